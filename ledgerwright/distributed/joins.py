@@ -34,9 +34,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
 def join_as_of_day(rows: DataFrame, events: DataFrame, key: str, day: str) -> DataFrame:
     """Give each row the values of its key's latest event on or before its day, or nulls.
 
-    ``events`` has one row per key and day, and no null values; wrap values that may be null in a
-    struct. The search runs over the distinct days of a key, so the calendar bounds its window
-    however many rows the key has.
+    ``events`` has one row per key and day, where a null day means from the beginning. Its values
+    must not be null; wrap those that may be in a struct. The search runs over the distinct days
+    of a key, so the calendar bounds its window however many rows the key has.
     """
     values = [name for name in events.columns if name not in (key, day)]
     asked = rows.select(key, day).distinct().withColumn("_asked", F.lit(True))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwright.distributed.joins import join_back
+from ledgerwright.sources.scratch import materialize
 
 # A sketched quantile is off by at most 1 / _ACCURACY of the rows.
 _ACCURACY = 10_000
@@ -13,16 +14,19 @@ _BRACKET = [0.5 - 3 / _ACCURACY, 0.5 + 3 / _ACCURACY]
 
 
 def lower_median(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """Per group, the value at position n/2, rounded up, of its n non-null values.
+    """Per group, the ``count`` n of its non-null values and the one at position n/2, rounded up.
 
     A quantile sketch finds a narrow bracket that must hold the median. A second pass counts the
     values inside the bracket one by one and all others in two lumps, so only a sliver of each
     group is shuffled and sorted. ``rows`` is read twice.
+
+    The brackets and the result are stored, so that Spark knows their size and can join them to
+    the rows without a shuffle.
     """
     rows = rows.where(F.col(value).isNotNull())
     rough = F.col(value).cast("double")
-    brackets = rows.groupBy(group).agg(
-        F.percentile_approx(rough, _BRACKET, _ACCURACY).alias("_bracket")
+    brackets = materialize(
+        rows.groupBy(group).agg(F.percentile_approx(rough, _BRACKET, _ACCURACY).alias("_bracket"))
     )
     low, high = F.col("_bracket")[0], F.col("_bracket")[1]
     zone = F.when(rough < low, -1).when(rough > high, 1).otherwise(0)
@@ -33,9 +37,9 @@ def lower_median(rows: DataFrame, group: str, value: str, name: str) -> DataFram
     )
     whole_group = Window.partitionBy(group)
     reached = F.sum("count").over(whole_group.orderBy("_zone", name))
-    return (
-        counts.withColumn("_past_half", reached * 2 >= F.sum("count").over(whole_group))
-        .where("_past_half")
-        .groupBy(group)
+    return materialize(
+        counts.withColumns({"_reached": reached, "count": F.sum("count").over(whole_group)})
+        .where(F.col("_reached") * 2 >= F.col("count"))
+        .groupBy(group, "count")
         .agg(F.min(name).alias(name))
     )

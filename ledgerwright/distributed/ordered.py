@@ -141,8 +141,10 @@ def in_order(
         )
         .where("_is_cut")
     )
+    # One task per block; hashing would give some tasks several and others none.
+    spread = blocked.repartitionById(max(1, len(blocked.inputFiles())), _BLOCK)
     within_block = Window.partitionBy(_BLOCK, *group)
-    return join_back(blocked, F.broadcast(carries), [_BLOCK, *group], "left").select(
+    return join_back(spread, F.broadcast(carries), [_BLOCK, *group], "left").select(
         *rows.columns,
         *[
             measure.of_row(F.col(f"_carried_{name}"), within_block).alias(name)

@@ -13,6 +13,23 @@ from ledgerwright.functions.money import whole_times
 MONTHS = 12
 
 
+def _first_day(year: Column, month: Column) -> Column:
+    return F.make_date(year, month, F.lit(1))
+
+
+_DESCRIPTIONS = {
+    "fiscal_year": lambda year, month: year.cast("string"),
+    "fiscal_period": lambda year, month: F.lpad(month.cast("string"), 3, "0"),
+    "posting_date": _first_day,
+    "calendar_year": lambda year, month: year,
+    "calendar_month": lambda year, month: month,
+    "calendar_quarter": lambda year, month: whole_times(month + 2, 3).cast("int"),
+    "month_name": lambda year, month: F.date_format(_first_day(year, month), "MMMM"),
+    "period_start_date": _first_day,
+    "period_end_date": lambda year, month: F.last_day(_first_day(year, month)),
+}
+
+
 @dataclass(frozen=True)
 class FiscalCalendar:
     """Period 1 is January of ``first_year`` and the last is December of ``last_year``.
@@ -64,19 +81,7 @@ class FiscalCalendar:
         elapsed = F.when(self.has_period(), F.col("fiscal_period_key") - 1).cast("int")
         year = (whole_times(elapsed, MONTHS) + self.first_year).cast("int")
         month = elapsed % MONTHS + 1
-        start = F.make_date(year, month, F.lit(1))
-        columns = {
-            "fiscal_year": year.cast("string"),
-            "fiscal_period": F.lpad(month.cast("string"), 3, "0"),
-            "posting_date": start,
-            "calendar_year": year,
-            "calendar_month": month,
-            "calendar_quarter": F.quarter(start),
-            "month_name": F.date_format(start, "MMMM"),
-            "period_start_date": start,
-            "period_end_date": F.last_day(start),
-        }
-        return [columns[name].alias(name) for name in names or columns]
+        return [_DESCRIPTIONS[name](year, month).alias(name) for name in names or _DESCRIPTIONS]
 
     def periods(self, spark: SparkSession) -> DataFrame:
         """The calendar as a dimension table, one row per month."""

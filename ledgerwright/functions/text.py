@@ -27,8 +27,8 @@ def match_reference() -> Column:
 
 
 def reference_mark() -> Column:
-    """What survives of a reference when it is retyped: its ASCII letters and digits, in capitals."""
-    return F.upper(F.regexp_replace("reference", "[^A-Za-z0-9]+", ""))
+    """What survives when a reference is retyped: its ASCII letters and digits, in capitals."""
+    return F.upper(F.regexp_replace("reference", r"\P{Alnum}", ""))
 
 
 def composed(text: Column) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,16 +16,18 @@ from ledgerwright.sources.scratch import materialize
 
 _SATURDAY = 5
 _HOURS_PER_BAND = 3
-_ROUND_CENTS = 100_000
+_WHOLE_THOUSANDS_IN_CENTS = 100_000
+
+# One way of looking at a line: the context in which it is judged, and what is observed there.
+Aspect = tuple[list[Column | str], list[Column | str]]
 
 
-def _aspects() -> dict[str, tuple[list[Column | str], list[Column | str]]]:
-    """Per aspect of a line: the context in which it is judged, and what is observed there."""
+def _aspects() -> dict[str, Aspect]:
     entry_delay = F.datediff(F.col("entered_at").cast("date"), "posting_date")
     return {
         "account": (["doc_type_key", "debit_credit"], ["account_type", "fs_line_item"]),
         "amount": (["gl_account_key"], [magnitude("amount_local"), F.sign("amount_local")]),
-        "round_amount": (["category"], [cents("amount_local") % _ROUND_CENTS == 0]),
+        "even_amount": (["category"], [cents("amount_local") % _WHOLE_THOUSANDS_IN_CENTS == 0]),
         "user": (["created_by"], ["category"]),
         "entry_time": (
             ["created_by"],
@@ -40,50 +45,48 @@ def journal_anomaly_scores(ledger: Ledger) -> DataFrame:
     observation's surprise is the base-2 logarithm of how much rarer it is than the commonest one
     there. A document gets, per aspect, the highest surprise of its lines, and the sum as score.
     """
-    aspects = list(_aspects())
-    observed = materialize(_observations(ledger))
-    # A context has only a handful of possible observations, which bounds this window.
-    commonest = F.max("count").over(Window.partitionBy("context"))
-    habits = (
-        observed.groupBy("context", "observation")
-        .count()
-        .select("observation", F.log2(commonest / F.col("count")).alias("surprise"))
-    )
-    surprises = [
-        F.max(F.when(F.col("aspect") == place, F.col("surprise"))).alias(f"{name}_surprise")
-        for place, name in enumerate(aspects)
-    ]
-    parts = F.array(*[f"{name}_surprise" for name in aspects])
+    aspects = _aspects()
+    surprises = [f"{name}_surprise" for name in aspects]
+    observed = materialize(_observations(ledger, aspects))
+    habits = materialize(_habits(observed, list(aspects)))
+    for aspect, surprise in zip(aspects, surprises):
+        observed = observed.join(habits.toDF(aspect, surprise), aspect)
+
+    parts = F.array(*surprises)
     main_part = F.array_position(parts, F.array_max(parts)).cast("int")
+    main_reason = F.when(F.col("score") > 0, F.element_at(F.lit(list(aspects)), main_part))
     documents = (
-        join_back(observed, habits, ["observation"])
-        .groupBy("document_number")
-        .agg(*surprises)
-        .withColumn("score", F.aggregate(parts, F.lit(0.0), lambda a, b: a + b))
+        observed.groupBy("document_number")
+        .agg(*[F.max(name).alias(name) for name in surprises])
+        .withColumn("score", reduce(add, map(F.col, surprises)))
     )
     ranked = in_order(documents, [], [F.desc("score"), "document_number"], place=row_number())
     return ranked.select(
-        "document_number",
-        "place",
-        "score",
-        F.when(F.col("score") > 0, F.element_at(F.lit(aspects), main_part)).alias("main_reason"),
-        *[f"{name}_surprise" for name in aspects],
+        "document_number", "place", "score", main_reason.alias("main_reason"), *surprises
     )
 
 
-def _observations(ledger: Ledger) -> DataFrame:
-    """What each document shows, once however many lines show it, as hashes to keep rows narrow."""
-    observations = [
-        F.struct(
-            F.lit(place).alias("aspect"),
-            F.xxhash64(F.lit(place), *context).alias("context"),
-            F.xxhash64(F.lit(place), *context, F.lit(place), *seen).alias("observation"),
-        )
-        for place, (context, seen) in enumerate(_aspects().values())
-    ]
+def _observations(ledger: Ledger, aspects: dict[str, Aspect]) -> DataFrame:
+    """The different kinds of line in each document, as hashes to keep the rows narrow."""
+    hashes = {}
+    for name, (context, seen) in aspects.items():
+        hashes[f"{name}_context"] = F.xxhash64(F.lit(name), *context)
+        hashes[name] = F.xxhash64(hashes[f"{name}_context"], *seen)
     return (
         ledger.postings.join(ledger.accounts, "gl_account_key", "left")
         .join(ledger.document_types, "doc_type_key", "left")
-        .select("document_number", F.inline(F.array(*observations)))
+        .select("document_number", *[value.alias(name) for name, value in hashes.items()])
         .distinct()
     )
+
+
+def _habits(observed: DataFrame, aspects: list[str]) -> DataFrame:
+    """Every ``observation`` that was made, with its ``surprise``."""
+    pairs = [
+        F.struct(F.col(f"{name}_context").alias("context"), F.col(name).alias("observation"))
+        for name in aspects
+    ]
+    counts = observed.select(F.inline(F.array(*pairs))).groupBy("context", "observation").count()
+    # A context has only a handful of possible observations, which bounds this window.
+    commonest = F.max("count").over(Window.partitionBy("context"))
+    return counts.select("observation", F.log2(commonest / F.col("count")).alias("surprise"))

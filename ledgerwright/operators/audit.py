@@ -7,7 +7,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwright.distributed.joins import join_back
 from ledgerwright.distributed.medians import lower_median
 from ledgerwright.distributed.ordered import in_order, running_sum
 from ledgerwright.functions.lines import is_debit, is_positive, line_count
@@ -67,15 +66,13 @@ def amount_outliers(ledger: Ledger, deviations: int = 50, fewest_lines: int = 30
         .join(ledger.accounts, account, "left_semi")
         .transform(distinct_lines, account, "amount_local")
     )
-    busy = lines.groupBy(account).count().where(F.col("count") >= fewest_lines)
-    medians = materialize(
-        lower_median(lines, account, "amount_local", "median_amount").join(busy, account, "semi")
-    )
+    medians = lower_median(lines, account, "amount_local", "median_amount")
+    medians = medians.where(F.col("count") >= fewest_lines).drop("count")
     excess, spread = F.col("amount_local") - F.col("median_amount"), F.col("median_deviation")
     centered = lines.join(medians, account).withColumn("deviation", F.abs(excess).cast(AMOUNT))
     spreads = lower_median(centered, account, "deviation", "median_deviation").where(spread > 0)
     return (
-        join_back(centered, spreads, [account])
+        centered.join(spreads, account)
         .where(excess > spread * deviations)
         .join(ledger.accounts, account)
         .select(*LINE_KEY, "gl_account", "amount_local", "median_amount", "median_deviation")
@@ -103,8 +100,9 @@ def monetary_unit_sample(
 
     reached = F.col("cumulative_amount").cast(TOTAL)
     hits = points_up_to(reached) - points_up_to(reached - F.col("amount_local"))
+    past_last_point = (reached + (interval - first_point)) % interval
     return (
         in_order(debits, ["company_code"], LINE_KEY, cumulative_amount=running_sum("amount_local"))
+        .where(past_last_point < F.col("amount_local"))
         .withColumns({"cumulative_amount": reached, "hits": hits})
-        .where(F.col("hits") > 0)
     )

@@ -15,7 +15,7 @@ from ledgerwright.functions.lines import (
     is_debit,
     line_count,
 )
-from ledgerwright.functions.money import difference, total, whole_times
+from ledgerwright.functions.money import difference, or_zero, total, whole_times
 from ledgerwright.functions.parsing import matches
 from ledgerwright.ledger import Ledger
 from ledgerwright.operators.account_rules import follows_rule
@@ -23,7 +23,7 @@ from ledgerwright.operators.cleaning import distinct_lines, union_all
 from ledgerwright.tables import MASTER_DATA, POSTINGS, WAREHOUSE_TABLES
 
 # Ever wider ranges of document numbers; the last holds every number of up to 18 digits.
-_NUMBER_RANGES = (10**6, 10**12, 10**18)
+_NUMBER_RANGES = (10**4, 10**9, 10**14, 10**18)
 
 
 def has_postings(ledger: Ledger) -> bool:
@@ -136,8 +136,8 @@ def orphan_keys(ledger: Ledger) -> DataFrame:
 def document_number_gaps(ledger: Ledger) -> DataFrame:
     """The runs of numbers that are missing from the ledger's one sequence of documents.
 
-    Gaps are found between the numbers of each range of a million, then between what those ranges
-    cover, and so on upwards. No window ever holds more than a million rows.
+    Gaps are found between the numbers of each range of 10,000, then between what those ranges
+    cover, and so on upwards. No window ever holds more than 100,000 rows.
     """
     number = F.col("document_number")
     covered = (
@@ -186,13 +186,15 @@ def posting_rule_conformance(ledger: Ledger) -> DataFrame:
     """How many lines, and what amount, depart from the account rules, per document type and side."""
     return (
         ledger.postings.where(has_side())
+        .groupBy("doc_type_key", "gl_account_key", "debit_credit")
+        .agg(line_count().alias("lines"), total().alias("amount"))
         .join(ledger.accounts, "gl_account_key")
         .join(ledger.document_types, "doc_type_key")
         .withColumn("off_rule", ~follows_rule())
         .groupBy("doc_type", "debit_credit")
         .agg(
-            line_count().alias("lines"),
-            F.count_if("off_rule").alias("off_rule_lines"),
-            total(where=F.col("off_rule")).alias("off_rule_amount"),
+            F.sum("lines").alias("lines"),
+            or_zero(F.sum(F.when(F.col("off_rule"), F.col("lines")))).alias("off_rule_lines"),
+            total("amount", where=F.col("off_rule")).alias("off_rule_amount"),
         )
     )

@@ -33,10 +33,10 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     Absent columns and NaN become null, and further columns are left out.
     """
     rows = normalize_nulls(normalize_columns(rows))
-    present = set(rows.columns)
-    return rows.select(
+    values = {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(
         *[
-            (F.col(name) if name in present else F.lit(None)).cast(sql_type).alias(name)
+            f"CAST({values.get(name, 'NULL')} AS {sql_type}) AS `{name}`"
             for name, sql_type in table.types.items()
         ]
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwright.distributed.joins import join_as_of_day, join_back
+from ledgerwright.distributed.joins import join_as_of_day
 from ledgerwright.distributed.medians import lower_median
 from ledgerwright.functions.money import HOME_CURRENCY, is_usable_rate, rounded_ratio
 from ledgerwright.ledger import Ledger
@@ -61,4 +61,4 @@ def usd_rate_outliers(ledger: Ledger, tolerance_percent: int = 5) -> DataFrame:
     )
     medians = lower_median(lines, "fiscal_period_key", "implied_rate", "median_rate")
     is_outlier = F.abs(rate - median) * 100 > F.abs(median) * tolerance_percent
-    return join_back(lines, medians, ["fiscal_period_key"]).where(is_outlier)
+    return lines.join(medians, "fiscal_period_key").where(is_outlier).select(*lines.columns, median)

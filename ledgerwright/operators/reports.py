@@ -46,7 +46,8 @@ def expense_lines(ledger: Ledger) -> DataFrame:
     return ledger.postings.join(ledger.accounts, "gl_account_key").where(incurs_expense())
 
 
-def _revenue_and_expenses() -> list[Column]:
+def revenue_and_expenses() -> list[Column]:
+    """Aggregates: credits to revenue accounts, and debits to expense accounts."""
     return [
         total(where=earns_revenue()).alias("revenue"),
         total(where=incurs_expense()).alias("expenses"),
@@ -106,7 +107,7 @@ def company_pnl(ledger: Ledger) -> DataFrame:
     totals = (
         ledger.postings.join(ledger.accounts, "gl_account_key")
         .groupBy("company_code_key")
-        .agg(*_revenue_and_expenses(), document_count().alias("documents"))
+        .agg(*revenue_and_expenses(), document_count().alias("documents"))
     )
     labelled = companies.join(totals, "company_code_key").drop("company_code_key")
     return labelled.orderBy(F.desc("revenue"), "company_code")
@@ -166,7 +167,7 @@ def profit_center_pnl(ledger: Ledger) -> DataFrame:
     totals = (
         ledger.postings.join(ledger.accounts, "gl_account_key")
         .groupBy("profit_center_key")
-        .agg(*_revenue_and_expenses())
+        .agg(*revenue_and_expenses())
     )
     labelled = ledger.profit_centers.join(totals, "profit_center_key").drop("profit_center_key")
     return labelled.orderBy(F.desc("revenue"), "profit_center")

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwright.distributed.joins import first_per_key, join_as_of_day
 from ledgerwright.distributed.ordered import in_order, row_number, running_sum
 from ledgerwright.functions.lines import (
     document_count,
-    has_side,
     is_credit,
     is_debit,
     is_positive,
@@ -18,7 +17,7 @@ from ledgerwright.functions.lines import (
 from ledgerwright.functions.money import total
 from ledgerwright.functions.text import words
 from ledgerwright.ledger import Ledger
-from ledgerwright.operators.cleaning import distinct_lines
+from ledgerwright.operators.cleaning import distinct_lines, union_all
 from ledgerwright.operators.master_data import is_update
 from ledgerwright.operators.reports import expense_lines
 from ledgerwright.sources.scratch import materialize
@@ -82,24 +81,31 @@ def department_spend_as_of(ledger: Ledger) -> DataFrame:
 
     ``moved_spend`` is the part that the dimension alone would have put in another department.
     """
-    moves = first_per_key(
-        ledger.cost_center_changes.where(is_update()).withColumn(
-            "posting_date", F.col("changed_at").cast("date")
-        ),
-        ["cost_center", "posting_date"],
-        F.desc("changed_at"),
-        F.desc("change_id"),
-    ).select("cost_center", "posting_date", F.struct("department").alias("move"))
-    debits = (
-        ledger.postings.where(is_debit())
-        .dropna(subset="posting_date")
-        .join(ledger.cost_centers, "cost_center_key")
+    centers = ledger.cost_centers.select(
+        "cost_center_key", "cost_center", F.col("department").alias("original")
+    )
+    updates = ledger.cost_center_changes.where(is_update()).withColumn(
+        "posting_date", F.col("changed_at").cast("date")
+    )
+    last_of_day = first_per_key(
+        updates, ["cost_center", "posting_date"], F.desc("changed_at"), F.desc("change_id")
+    )
+    has_moved = ~F.col("department").eqNullSafe(F.col("original"))
+    assignments = union_all(
+        [
+            centers.withColumn("department", F.col("original")),
+            centers.join(last_of_day, "cost_center"),
+        ]
+    ).select(
+        "cost_center_key",
+        "posting_date",
+        F.struct("department", has_moved.alias("has_moved")).alias("assignment"),
     )
-    move, original = F.col("move"), F.col("department")
-    department = F.when(move.isNotNull(), move["department"]).otherwise(original)
+    debits = ledger.postings.where(is_debit()).dropna(subset="posting_date")
     return (
-        join_as_of_day(debits, moves, "cost_center", "posting_date")
-        .withColumns({"department": department, "has_moved": ~department.eqNullSafe(original)})
+        join_as_of_day(debits, assignments, "cost_center_key", "posting_date")
+        .dropna(subset="assignment")
+        .select("*", "assignment.*")
         .groupBy(F.year("posting_date").alias("posting_year"), "department")
         .agg(
             total().alias("total_spend"),
@@ -131,29 +137,25 @@ def account_flow_matrix(ledger: Ledger) -> DataFrame:
     first added up per account, so the chart of accounts bounds the work for a document however
     many lines it has.
     """
-    lines = ledger.postings.where(has_side() & is_positive())
+    lines = ledger.postings.where(is_positive())
     account_totals = (
         distinct_lines(lines, "debit_credit", "gl_account_key", "amount_local")
         .groupBy("document_number", "debit_credit", "gl_account_key")
         .agg(F.sum(F.col("amount_local").cast("double")).alias("amount"))
         .join(ledger.accounts, "gl_account_key")
     )
-
-    def accounts_on(side: Column) -> Column:
-        return F.collect_list(F.when(side, F.struct("gl_account", "amount")))
-
-    documents = account_totals.groupBy("document_number").agg(
-        accounts_on(is_debit()).alias("debits"),
-        accounts_on(is_credit()).alias("credits"),
-        F.sum(F.when(is_credit(), F.col("amount"))).alias("credited"),
+    debited = account_totals.where(is_debit()).select(
+        "document_number", F.col("gl_account").alias("debit_account"), "amount"
+    )
+    share = F.col("amount") / F.sum("amount").over(Window.partitionBy("document_number"))
+    credited = account_totals.where(is_credit()).select(
+        "document_number", F.col("gl_account").alias("credit_account"), share.alias("share")
     )
-    flow = F.col("debit.amount") * F.col("credit.amount") / F.col("credited")
     return (
-        documents.select(F.explode("debits").alias("debit"), "credits", "credited")
-        .withColumn("credit", F.explode("credits"))
-        .groupBy(
-            F.col("credit.gl_account").alias("credit_account"),
-            F.col("debit.gl_account").alias("debit_account"),
+        debited.join(credited, "document_number")
+        .groupBy("credit_account", "debit_account")
+        .agg(
+            F.sum(F.col("amount") * F.col("share")).alias("amount"),
+            line_count().alias("documents"),
         )
-        .agg(F.sum(flow).alias("amount"), line_count().alias("documents"))
     )

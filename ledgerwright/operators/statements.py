@@ -20,10 +20,7 @@ from ledgerwright.functions.lines import (
     REVENUE,
     credit_total,
     debit_total,
-    document_count,
-    earns_revenue,
     has_side,
-    incurs_expense,
     of_type,
     on_statement_line,
     signed_amount,
@@ -31,8 +28,12 @@ from ledgerwright.functions.lines import (
 from ledgerwright.functions.money import AMOUNT, TOTAL, difference, or_zero, total
 from ledgerwright.functions.periods import MONTHS
 from ledgerwright.ledger import Ledger
-from ledgerwright.operators.cleaning import distinct_lines
-from ledgerwright.operators.reports import profit_and_loss_lines, revenue_lines
+from ledgerwright.operators.cleaning import distinct_lines, union_all
+from ledgerwright.operators.reports import (
+    profit_and_loss_lines,
+    revenue_and_expenses,
+    revenue_lines,
+)
 from ledgerwright.tables import LINE_KEY
 
 _ACCOUNT_HIERARCHY = ["account_type", "account_group", "fs_line_item"]
@@ -142,20 +143,34 @@ def pnl_cube(ledger: Ledger) -> DataFrame:
     """Revenue, expenses and exact document counts by country, segment and year, with all totals.
 
     ``totalled`` adds 4 if a row is totalled over countries, 2 for segments and 1 for years.
+
+    A distinct count under a cube would shuffle every document eight times. Instead documents are
+    shuffled once, to find the set of cells that each touches, and only the few different sets are
+    cubed, each standing for all its documents.
     """
     axes = ["country", "segment", "fiscal_year"]
-    return (
+    totalled = F.grouping_id().cast("int").alias("totalled")
+    lines = (
         ledger.postings_in_calendar.join(ledger.companies, "company_code_key")
         .join(ledger.profit_centers, "profit_center_key")
         .join(ledger.accounts, "gl_account_key")
-        .cube(*axes)
-        .agg(
-            F.grouping_id().cast("int").alias("totalled"),
-            total(where=earns_revenue()).alias("revenue"),
-            total(where=incurs_expense()).alias("expenses"),
-            document_count().alias("documents"),
-        )
-        .select("totalled", *axes, "revenue", "expenses", "documents")
+    )
+    amounts = [total(name).alias(name) for name in ("revenue", "expenses")]
+    results = lines.groupBy(*axes).agg(*revenue_and_expenses()).cube(*axes).agg(totalled, *amounts)
+    documents = (
+        lines.groupBy("document_number")
+        .agg(F.sort_array(F.collect_set(F.struct(*axes))).alias("cells"))
+        .groupBy("cells")
+        .count()
+        .select("*", F.inline("cells"))
+        .cube("cells", *axes)
+        .agg(totalled, F.max("count").alias("documents"))
+        .dropna(subset="cells")
+    )
+    return (
+        union_all([results, documents])
+        .groupBy("totalled", *axes)
+        .agg(*amounts, F.sum("documents").alias("documents"))
     )
 
 

@@ -1,11 +1,16 @@
-"""A Spark session with the settings the jobs are tuned for."""
+"""Starting a Spark session with the settings the jobs are tuned for, and keeping it busy."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # Results do not depend on these settings; any Spark 4.1 session gives the same rows.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -14,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A table has a folder per period; listing that few is quicker without a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -27,3 +34,11 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
+    # Each thread takes over the caller's job group and other local properties.
+    tasks = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor() as pool:
+        return [future.result() for future in [pool.submit(task) for task in tasks]]

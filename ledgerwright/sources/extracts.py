@@ -38,7 +38,7 @@ def read_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     in_file = Window.partitionBy("file_path").orderBy("split_start")
     lines_before = F.sum("lines").over(in_file) - F.col("lines")
-    splits = (
+    splits = materialize(
         lines.groupBy(*split)
         .agg(
             line_count().alias("lines"),

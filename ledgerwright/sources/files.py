@@ -45,9 +45,14 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"{self} was created by another writer")
 
+    def created(self) -> str:
+        """Make this folder if it is missing, and return its full URI."""
+        self._files.mkdirs(self._path)
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def new_temporary_folder(self, prefix: str) -> str:
         """Make a new folder in this one, which is removed again when the application ends."""
         folder = Location(self._spark, f"{self}/{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(folder._path)
+        folder.created()
         self._files.deleteOnExit(folder._path)
         return str(folder)

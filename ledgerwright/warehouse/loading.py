@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerwright.ledger import CALENDAR_NOTE, Ledger
 from ledgerwright.operators import checks, postings
 from ledgerwright.operators.dimensions import build_dimension
+from ledgerwright.session import side_by_side
 from ledgerwright.sources.scratch import materialize
 from ledgerwright.sources.store import Draft, Store
 from ledgerwright.tables import (
@@ -19,6 +21,7 @@ from ledgerwright.tables import (
     POSTINGS,
     REJECTED_DOCUMENTS,
     SOURCE_DOCUMENTS,
+    Dimension,
 )
 from ledgerwright.warehouse.verification import require, require_unique_members
 
@@ -46,8 +49,11 @@ def refresh_warehouse(source: Ledger, store: Store) -> Ledger:
 
 def write_dimensions(source: Ledger, draft: Draft) -> None:
     """Replace the five master-data dimensions, with fresh keys."""
-    for dimension in MASTER_DATA:
+
+    def write(dimension: Dimension) -> None:
         draft.replace_table(dimension, build_dimension(source.read(dimension), dimension))
+
+    side_by_side(source.spark, [partial(write, dimension) for dimension in MASTER_DATA])
     require_unique_members(draft, *MASTER_DATA)
 
 
@@ -69,8 +75,12 @@ def load_report(warehouse: Ledger) -> DataFrame:
 
 
 def _verify(stored: Ledger, expected: Ledger) -> None:
-    due = {row.table_name: row.row_count for row in checks.table_stats(expected).collect()}
-    for row in load_report(stored).collect():
+    """Compare the seven rows of the load report with the counts of what was to be written."""
+    counts, report = side_by_side(
+        stored.spark, [checks.table_stats(expected).collect, load_report(stored).collect]
+    )
+    due = {row.table_name: row.row_count for row in counts}
+    for row in report:
         logger.info("%s holds %d rows", row.table_name, row.row_count)
         require(
             row.row_count == due[row.table_name],

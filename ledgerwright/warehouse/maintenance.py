@@ -23,9 +23,9 @@ def upsert_documents(draft: Draft, lines: DataFrame) -> DataFrame:
     """
     stored = draft.read(POSTINGS)
     outdated = materialize(
-        stored.join(lines, "document_number", "left_semi")
-        .select("document_number", "fiscal_period_key")
+        stored.select("document_number", "fiscal_period_key")
         .distinct()
+        .join(lines, "document_number", "left_semi")
     )
     # One value per partition of the table.
     affected = outdated.select("fiscal_period_key").union(lines.select("fiscal_period_key"))
