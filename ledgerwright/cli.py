@@ -31,7 +31,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ledgerwright", description="General-ledger jobs on Spark")
+    parser = argparse.ArgumentParser(
+        prog="ledgerwright", description="General-ledger jobs on Spark"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", help="run a job")
@@ -58,7 +60,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ledgerwright").setLevel(logging.INFO)
     if options.command == "sql":
-        job, settings = sql_query, {"statement": options.statement, "parameters": options.parameters}
+        job = sql_query
+        settings = {"statement": options.statement, "parameters": options.parameters}
     else:
         job = jobs()[options.job]
         settings = {"output_dir": options.output_dir} if options.output_dir else {}

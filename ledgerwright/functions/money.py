@@ -45,23 +45,18 @@ def whole_times(dividend: Column | str, divisor: int) -> Column:
     return F.call_function("div", as_column(dividend), F.lit(divisor))
 
 
-def rounded_ratio(dividend: Column, divisor: Column, places: int) -> Column:
-    """The quotient of two decimals, halves away from zero; null if the divisor is 0.
+def percent(part: Column, whole: Column) -> Column:
+    """``part`` in percent of ``whole`` to one place, halves away from zero; null if ``whole`` is 0.
 
-    Decimal division rounds its own result, and rounding that again can tip a near tie the wrong
-    way. Taking the remainder off first makes the division exact.
+    Dividing two totals keeps only six places, and rounding those again can tip a near tie the
+    wrong way. Taking the remainder off first makes the division exact.
     """
-    scaled = dividend * 10**places
-    remainder = F.try_mod(scaled, divisor)
-    away_from_zero = F.when((dividend < 0) == (divisor < 0), 1).otherwise(-1)
-    step = F.when(F.abs(remainder) * 2 >= F.abs(divisor), away_from_zero).otherwise(0)
-    units = F.try_divide(scaled - remainder, divisor).cast("decimal(28,0)") + step
-    return units * F.lit(f"1e-{places}").cast(f"decimal({places + 1},{places})")
-
-
-def percent(part: Column, whole: Column) -> Column:
-    """``part`` in percent of ``whole`` to one place; null if ``whole`` is 0."""
-    return rounded_ratio(part * 100, whole, 1).cast(PERCENT)
+    scaled = part * 1000
+    remainder = F.try_mod(scaled, whole)
+    away_from_zero = F.when((part < 0) == (whole < 0), 1).otherwise(-1)
+    step = F.when(F.abs(remainder) * 2 >= F.abs(whole), away_from_zero).otherwise(0)
+    per_mille = F.try_divide(scaled - remainder, whole) + step
+    return (per_mille / 10).cast(PERCENT)
 
 
 def is_usable_rate(rate: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Strict reading of delivered text. Spark's own casts and JSON reader forgive too much for a ledger."""
+"""Strict reading of delivered text. Spark's casts and JSON reader forgive too much on their own."""
 
 from __future__ import annotations
 

@@ -10,14 +10,9 @@ from pyspark.sql import functions as F
 SHORTEST_WORD = 3
 
 
-def _is_ascii(text: Column) -> Column:
-    return F.octet_length(text) == F.length(text)
-
-
 def ascii_upper(text: Column) -> Column:
     """Upper-case a to z and leave every other letter alone."""
-    letter_by_letter = F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
-    return F.when(_is_ascii(text), F.upper(text)).otherwise(letter_by_letter)
+    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
 
 
 def match_reference() -> Column:
@@ -28,15 +23,16 @@ def match_reference() -> Column:
 
 def reference_mark() -> Column:
     """What survives when a reference is retyped: its ASCII letters and digits, in capitals."""
-    return F.upper(F.regexp_replace("reference", r"\P{Alnum}", ""))
+    return ascii_upper(F.regexp_replace("reference", r"\P{Alnum}", ""))
 
 
 def composed(text: Column) -> Column:
-    """Unicode form NFC, from the ICU library that ships with Spark, so no Python worker is needed."""
+    """Unicode form NFC, by the ICU library that ships with Spark; no Python worker is needed."""
     normalized = F.java_method(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False)
     )
-    return F.when(~_is_ascii(text), normalized).otherwise(text)
+    is_beyond_ascii = F.octet_length(text) > F.length(text)
+    return F.when(is_beyond_ascii, normalized).otherwise(text)
 
 
 def words(text: Column) -> Column:

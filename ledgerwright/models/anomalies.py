@@ -8,7 +8,6 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwright.distributed.joins import join_back
 from ledgerwright.distributed.ordered import in_order, row_number
 from ledgerwright.functions.money import cents, magnitude
 from ledgerwright.ledger import Ledger

@@ -24,7 +24,7 @@ _HALF_TRUST = 10
 
 
 def bill_delays(ledger: Ledger) -> DataFrame:
-    """The bills that their reference identifies, with the date they were first ``paid``, if ever."""
+    """The bills that their reference identifies, with the day they were first ``paid``."""
     lines = receivable_lines(ledger).dropna(subset=[*_ITEM, "posting_date"])
     details = [name for name in ["posting_date", *_FACTORS] if name not in _ITEM]
     bills = (

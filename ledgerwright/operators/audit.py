@@ -96,13 +96,12 @@ def monetary_unit_sample(
     )
 
     def points_up_to(amount: Column) -> Column:
-        return whole_times(amount + (interval - first_point), interval)
+        return whole_times(amount.cast("bigint") + (interval - first_point), interval)
 
     reached = F.col("cumulative_amount").cast(TOTAL)
     hits = points_up_to(reached) - points_up_to(reached - F.col("amount_local"))
-    past_last_point = (reached + (interval - first_point)) % interval
     return (
         in_order(debits, ["company_code"], LINE_KEY, cumulative_amount=running_sum("amount_local"))
-        .where(past_last_point < F.col("amount_local"))
         .withColumns({"cumulative_amount": reached, "hits": hits})
+        .where(F.col("hits") > 0)
     )

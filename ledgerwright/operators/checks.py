@@ -33,27 +33,16 @@ def has_postings(ledger: Ledger) -> bool:
 
 def table_stats(ledger: Ledger) -> DataFrame:
     """The row count of each of the seven warehouse tables, dimensions first."""
-    names = [table.name for table in WAREHOUSE_TABLES]
-    rows = union_all(
-        ledger.read(table).select(F.lit(place).alias("place"), F.lit(1).alias("rows"))
+    counts = union_all(
+        ledger.read(table).select(
+            F.lit(table.name).alias("table_name"),
+            F.lit(place).alias("place"),
+            F.lit(table.label).alias("label"),
+            line_count().alias("row_count"),
+        )
         for place, table in enumerate(WAREHOUSE_TABLES, start=1)
     )
-    # A row without a count keeps the place of an empty table.
-    places = ledger.spark.range(1, len(names) + 1, numPartitions=1)
-    counts = (
-        union_all([rows, places.select(F.col("id").cast("int").alias("place"))])
-        .groupBy("place")
-        .agg(F.count("rows").alias("row_count"))
-    )
-    name = F.element_at(F.lit(names), F.col("place"))
-    label = F.initcap(F.translate(F.regexp_replace(name, "^(dim|fact)_", ""), "_", " "))
-    return counts.select(
-        name.alias("table_name"),
-        "place",
-        label.alias("label"),
-        "row_count",
-        (F.col("row_count") > 0).alias("has_rows"),
-    ).orderBy("place")
+    return counts.withColumn("has_rows", F.col("row_count") > 0)
 
 
 def ledger_balance_check(ledger: Ledger) -> DataFrame:
@@ -163,7 +152,7 @@ def document_number_gaps(ledger: Ledger) -> DataFrame:
 
 
 def period_cutoff_errors(ledger: Ledger) -> DataFrame:
-    """The lines whose fiscal period does not hold their posting date, with the kind of ``fault``."""
+    """The lines whose fiscal period does not hold their posting date, with the ``fault``."""
     booked, dated = F.col("fiscal_period_key"), ledger.calendar.period_of("posting_date")
     fault = first_failure(
         no_date=F.col("posting_date").isNotNull(),
@@ -183,7 +172,7 @@ def period_cutoff_errors(ledger: Ledger) -> DataFrame:
 
 
 def posting_rule_conformance(ledger: Ledger) -> DataFrame:
-    """How many lines, and what amount, depart from the account rules, per document type and side."""
+    """The lines and the amount that depart from the account rules, per document type and side."""
     return (
         ledger.postings.where(has_side())
         .groupBy("doc_type_key", "gl_account_key", "debit_credit")

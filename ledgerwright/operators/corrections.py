@@ -93,8 +93,6 @@ def correction_chains(ledger: Ledger) -> DataFrame:
 
 def _amendment_links(postings: DataFrame) -> DataFrame:
     numbers = postings.select(F.col("document_number").alias("target")).distinct()
-    mentions = (
-        postings.select(F.col("document_number").alias("source"), F.col("reference").alias("target"))
-        .where(F.col("source") != F.col("target"))
-    )
-    return join_back(mentions, numbers, ["target"], "left_semi").distinct()
+    mentions = postings.select("document_number", "reference").toDF("source", "target")
+    of_others = mentions.where(F.col("source") != F.col("target"))
+    return join_back(of_others, numbers, ["target"], "left_semi").distinct()

@@ -1,4 +1,4 @@
-"""Supplier bills that may have been keyed in twice."""
+"""Risks in supplier accounts: bills keyed in twice, and bills paid by whoever keyed them in."""
 
 from __future__ import annotations
 
@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 from ledgerwright.distributed.joins import join_back
 from ledgerwright.distributed.similarity import one_edit_apart
-from ledgerwright.functions.lines import PAYABLES, is_credit, is_positive, on_statement_line
-from ledgerwright.functions.text import reference_mark
+from ledgerwright.functions.lines import (
+    PAYABLES,
+    is_credit,
+    is_debit,
+    is_positive,
+    line_count,
+    on_statement_line,
+)
+from ledgerwright.functions.money import total
+from ledgerwright.functions.text import match_reference, reference_mark
 from ledgerwright.ledger import Ledger
 from ledgerwright.operators.cleaning import distinct_lines
 from ledgerwright.sources.scratch import materialize
@@ -16,6 +24,34 @@ from ledgerwright.sources.scratch import materialize
 _BLOCK = ["company_code_key", "amount"]
 
 
+def _payable_lines(ledger: Ledger) -> DataFrame:
+    """The credits (bills) and debits (payments) on supplier accounts."""
+    accounts = ledger.accounts.where(on_statement_line(PAYABLES))
+    return ledger.postings.where(is_positive()).join(accounts, "gl_account_key", "left_semi")
+
+
+def duty_conflicts(ledger: Ledger) -> DataFrame:
+    """The users who entered both a supplier bill and a payment of its reference and amount.
+
+    Keeping these two duties apart is the basic control against paying invented bills. ``cases``
+    counts the different pairs of reference and amount, and ``paid`` sums the user's payments.
+    """
+    case = ["company_code_key", "created_by", "reference", "amount_local"]
+    lines = _payable_lines(ledger).withColumn("reference", match_reference()).dropna(subset=case)
+    return (
+        distinct_lines(lines, *case, "debit_credit")
+        .groupBy(*case)
+        .agg(F.count_if(is_credit()).alias("bills"), F.count_if(is_debit()).alias("payments"))
+        .where((F.col("bills") > 0) & (F.col("payments") > 0))
+        .join(ledger.companies, "company_code_key")
+        .groupBy("company_code", "created_by")
+        .agg(
+            line_count().alias("cases"),
+            total(F.col("amount_local") * F.col("payments")).alias("paid"),
+        )
+    )
+
+
 def duplicate_invoice_candidates(ledger: Ledger, within_days: int = 30) -> DataFrame:
     """Pairs of bills of one company and amount, close in date, with nearly the same reference.
 
@@ -58,9 +94,9 @@ def duplicate_invoice_candidates(ledger: Ledger, within_days: int = 30) -> DataF
 def _bills_with_rivals(ledger: Ledger) -> DataFrame:
     """The supplier bills whose company has another of the same amount; most have none."""
     bills = (
-        ledger.postings.where(is_credit() & is_positive())
+        _payable_lines(ledger)
+        .where(is_credit())
         .dropna(subset=["company_code_key", "posting_date"])
-        .join(ledger.accounts.where(on_statement_line(PAYABLES)), "gl_account_key", "left_semi")
         .transform(
             distinct_lines,
             "company_code_key",

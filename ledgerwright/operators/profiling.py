@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwright.functions.lines import line_count
-from ledgerwright.functions.money import or_zero
+from ledgerwright.functions.money import AMOUNT, cents, or_zero
 from ledgerwright.functions.periods import FiscalCalendar
 from ledgerwright.functions.text import match_reference
 from ledgerwright.ledger import Ledger
+from ledgerwright.operators.cleaning import union_all
+from ledgerwright.sources.scratch import materialize
 from ledgerwright.tables import Table
 
 # A percentile is off by at most 1 / _PERCENTILE_ACCURACY of an account's lines.
@@ -32,31 +34,54 @@ DOCUMENT_SKETCHES = Table(
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Nulls, distinct values and the commonest value's rows per column, in one scan.
+    """Nulls, distinct values and the commonest value's rows per column, reading each column once.
 
     Text columns also get their number of blanks and their greatest length.
     """
-    names = rows.columns
-    text_columns = [name for name, sql_type in rows.dtypes if sql_type == "string"]
-    values = F.array(*[F.col(name).cast("string") for name in names])
-    value, count = F.col("value"), F.col("count")
-    is_text = F.col("column_name").isin(text_columns)
+    value, count, is_null = F.col("value"), F.col("count"), F.col("is_null")
+    texts = {name: F.col(name) for name, kind in rows.dtypes if kind == "string"}
+    others = {name: _as_number(name, kind) for name, kind in rows.dtypes if name not in texts}
+    text_counts = _value_counts(rows, texts).withColumns(
+        {"blanks": F.when(F.trim(value) == "", count).otherwise(0), "length": F.length(value)}
+    )
     return (
-        rows.select(F.posexplode(values).alias("column", "value"))
-        .groupBy("column", "value")
-        .count()
-        .groupBy(F.get(F.lit(names), F.col("column")).alias("column_name"))
+        union_all([text_counts.drop("value"), _value_counts(rows, others).drop("value")])
+        .groupBy("column_name")
         .agg(
-            or_zero(F.max(F.when(value.isNull(), count))).alias("null_count"),
-            F.count(value).alias("distinct_count"),
-            or_zero(F.max(F.when(value.isNotNull(), count))).alias("top_count"),
-            or_zero(F.sum(F.when(F.trim(value) == "", count))).alias("blank_count"),
-            F.max(F.length(value)).alias("max_length"),
+            or_zero(F.max(F.when(is_null, count))).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+            or_zero(F.max(F.when(~is_null, count))).alias("top_count"),
+            F.sum("blanks").alias("blank_count"),
+            F.max("length").alias("max_length"),
         )
-        .withColumns({name: F.when(is_text, F.col(name)) for name in ("blank_count", "max_length")})
     )
 
 
+def _as_number(column: str, sql_type: str) -> Column:
+    """A different bigint for each value of a column, which is far cheaper to group than text."""
+    if sql_type == "date":
+        return F.unix_date(column).cast("bigint")
+    if sql_type == "timestamp_ntz":
+        seconds = (F.col(column) - F.lit("1970-01-01").cast(sql_type)).cast("decimal(18,6)")
+        return (seconds * 10**6).cast("bigint")
+    return cents(column) if sql_type == AMOUNT else F.col(column).cast("bigint")
+
+
+def _value_counts(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """The ``count`` of each ``value`` per column. Every column has a row for null, if only of 0."""
+    names = F.lit(list(columns))
+    counts = (
+        rows.select(F.posexplode(F.array(*columns.values())).alias("place", "value"))
+        .groupBy("place", "value")
+        .count()
+        .select(F.get(names, "place").alias("column_name"), "value", "count")
+    )
+    no_nulls = rows.sparkSession.range(1).select(
+        F.explode(names).alias("column_name"), F.lit(0).alias("count")
+    )
+    return union_all([counts, no_nulls]).withColumn("is_null", F.col("value").isNull())
+
+
 def frequent_references(ledger: Ledger, one_in: int = 500) -> DataFrame:
     """The references on at least one in ``one_in`` referenced lines, with exact line counts.
 
@@ -65,11 +90,11 @@ def frequent_references(ledger: Ledger, one_in: int = 500) -> DataFrame:
     number of hash buckets; a frequent reference can only lie in a frequent bucket.
     """
     references = (
-        ledger.postings.select(match_reference().alias("match_reference"))
-        .dropna()
+        ledger.postings.where(F.trim("reference") != "")
+        .select(match_reference().alias("match_reference"))
         .withColumn("bucket", F.pmod(F.xxhash64("match_reference"), F.lit(_REFERENCE_BUCKETS)))
     )
-    buckets = references.groupBy("bucket").agg(line_count().alias("lines"))
+    buckets = materialize(references.groupBy("bucket").agg(line_count().alias("lines")))
     is_frequent = F.col("lines") * one_in >= F.col("all_lines")
     # No more than one_in buckets can each hold that share.
     frequent_buckets = F.broadcast(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwright.distributed.joins import join_as_of_day
 from ledgerwright.distributed.medians import lower_median
-from ledgerwright.functions.money import HOME_CURRENCY, is_usable_rate, rounded_ratio
+from ledgerwright.functions.money import HOME_CURRENCY, is_usable_rate
 from ledgerwright.ledger import Ledger
 from ledgerwright.operators.cleaning import distinct_lines
 from ledgerwright.operators.postings import current_revisions, resolve_dimension_keys
@@ -52,7 +52,7 @@ def fx_rate_backfill(ledger: Ledger) -> DataFrame:
 def usd_rate_outliers(ledger: Ledger, tolerance_percent: int = 5) -> DataFrame:
     """The lines whose dollar amount implies a rate far from the median of their period."""
     local, rate, median = F.col("amount_local"), F.col("implied_rate"), F.col("median_rate")
-    implied_rate = rounded_ratio(F.col("amount_usd"), local, 6).cast(_IMPLIED_RATE)
+    implied_rate = (F.col("amount_usd") / local).cast(_IMPLIED_RATE)
     lines = materialize(
         ledger.postings_in_calendar.where(local >= _SMALLEST_TELLING_AMOUNT)
         .dropna(subset="amount_usd")

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwright.ledger import open_ledger
-from ledgerwright.operators import allocation, closing, payment_matching, receivables, statements
+from ledgerwright.operators import (
+    aging,
+    allocation,
+    closing,
+    payment_matching,
+    receivables,
+    statements,
+)
 
 
 def trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +30,11 @@ def income_statement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.income_statement_rollup(open_ledger(spark, data_dir))
 
 
+def cash_flow_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's yearly receipts and payments, by what they were for."""
+    return statements.cash_flow_statement(open_ledger(spark, data_dir))
+
+
 def pnl_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, expenses and documents by country, segment and year, with all totals."""
     return statements.pnl_cube(open_ledger(spark, data_dir))
@@ -70,7 +82,12 @@ def allocation_loops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open customer items by age at the end of the calendar."""
-    return receivables.receivables_aging(open_ledger(spark, data_dir))
+    return aging.receivables_aging(open_ledger(spark, data_dir))
+
+
+def payables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open supplier items by age at the end of the calendar."""
+    return aging.payables_aging(open_ledger(spark, data_dir))
 
 
 def receivables_fifo_clearing(spark: SparkSession, data_dir: str) -> DataFrame:

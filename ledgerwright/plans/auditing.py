@@ -28,6 +28,11 @@ def duplicate_invoice_candidates(spark: SparkSession, data_dir: str) -> DataFram
     return payables.duplicate_invoice_candidates(open_ledger(spark, data_dir))
 
 
+def duty_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users who paid supplier bills that they had entered themselves."""
+    return payables.duty_conflicts(open_ledger(spark, data_dir))
+
+
 def reversal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents paired with the documents that undo them."""
     return corrections.reversal_pairs(open_ledger(spark, data_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerwright.distributed.joins import join_back
 from ledgerwright.functions.conditions import holds
 from ledgerwright.functions.lines import credit_total, debit_total, document_count, line_count
-from ledgerwright.ledger import Ledger, open_ledger
+from ledgerwright.ledger import open_ledger
 from ledgerwright.operators import cleaning, dimensions, master_data, pages, postings
 from ledgerwright.sources.store import Draft, Store
 from ledgerwright.tables import (
@@ -130,8 +130,9 @@ def merge_cost_center_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Apply master data changes to the stored cost centers, keeping their keys."""
+    changes = open_ledger(spark, data_dir).cost_center_changes
     with _started(spark, data_dir, output_dir, COST_CENTERS).new_version() as draft:
-        return maintenance.merge_cost_centers(draft, open_ledger(spark, data_dir).cost_center_changes)
+        return maintenance.merge_cost_centers(draft, changes)
 
 
 def cost_center_history(

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgerwright.functions.conditions import all_of, are_present, first_failure
 from ledgerwright.functions.lines import line_count
-from ledgerwright.functions.parsing import parse_value
+from ledgerwright.functions.parsing import matches, parse_value
+from ledgerwright.functions.text import ascii_upper
 from ledgerwright.sources.scratch import materialize
 from ledgerwright.tables import LINE_KEY, LOADED, POSTING_COLUMNS, POSTINGS, Table
 
@@ -66,10 +67,13 @@ def _fields(line: Column) -> Column:
 
 def _layout(header: Column) -> Column:
     """A header's ``width``, and for each posting column its first place from 0, or -1."""
-    names = F.transform(_fields(header), lambda name: F.lower(F.trim(name)))
+    names = F.transform(_fields(header), lambda name: ascii_upper(F.trim(name)))
     return F.struct(
         F.size(names).alias("width"),
-        *[(F.array_position(names, name) - 1).cast("int").alias(name) for name in POSTING_COLUMNS],
+        *[
+            (F.array_position(names, name.upper()) - 1).cast("int").alias(name)
+            for name in POSTING_COLUMNS
+        ],
     )
 
 
@@ -81,7 +85,7 @@ def parse_extract_lines(lines: DataFrame) -> DataFrame:
 
     def written(name: str) -> Column:
         field = F.trim(F.get("fields", F.col("header")[name]))
-        return F.when(~F.lower(field).isin("", "nan"), field)
+        return F.when(~matches(field, "(?i:nan)?"), field)
 
     values = (
         lines.withColumn("fields", _fields(F.col("raw_text")))

@@ -50,9 +50,15 @@ class Location:
         self._files.mkdirs(self._path)
         return self._files.makeQualified(self._path).toUri().toString()
 
-    def new_temporary_folder(self, prefix: str) -> str:
-        """Make a new folder in this one, which is removed again when the application ends."""
-        folder = Location(self._spark, f"{self}/{prefix}-{uuid.uuid4().hex}")
-        folder.created()
-        self._files.deleteOnExit(folder._path)
-        return str(folder)
+
+class TemporaryFolder(Location):
+    """A new folder under ``parent``, removed on request or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/step-{uuid.uuid4().hex}")
+        self.created()
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -14,7 +14,7 @@ from ledgerwright.tables import JOURNAL_MESSAGES, LOADED, Table
 
 _PAYLOAD = """
     document_number string, company_code string, posting_date string, header_text string,
-    lines array<struct<gl_account: string, cost_center: string, debit_credit: string, amount: string>>
+    lines array<struct<gl_account string, cost_center string, debit_credit string, amount string>>
 """
 _WITH_CENTS = r"[0-9]+\.[0-9]{2}"
 

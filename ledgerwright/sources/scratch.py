@@ -5,13 +5,18 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwright.sources.files import Location
+from ledgerwright.sources.files import TemporaryFolder
 
 logger = logging.getLogger(__name__)
 
+_made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -41,6 +46,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     only the columns they need. Unlike a cache it survives the loss of executors.
     """
     spark = rows.sparkSession
-    folder = Location(spark, shared_folder(spark)).new_temporary_folder("step")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if (made_in_scope := _made_in_scope.get()) is not None:
+        made_in_scope.append(folder)
+    rows.write.mode("append").parquet(str(folder))
+    return spark.read.schema(rows.schema).parquet(str(folder))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free whatever the block materializes as soon as it ends, as long-running jobs must."""
+    made: list[TemporaryFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()

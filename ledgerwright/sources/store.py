@@ -35,6 +35,7 @@ class Snapshot:
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    _opened: dict[tuple[str, ...], DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def has(self, table: Table) -> bool:
         return table.name in self.folders
@@ -44,11 +45,16 @@ class Snapshot:
         return self._read(table, self.folders.get(table.name, []))
 
     def _read(self, table: Table, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(table.schema)
-        base = f"{self.root}/{table.name}"
-        if folders:
-            reader = reader.option("basePath", base)
-        return reader.parquet(*[f"{base}/{folder}" for folder in folders]).select(*table.columns)
+        # A load's files never change, so they need to be listed only once.
+        contents = (table.name, table.schema, *folders)
+        if contents not in self._opened:
+            base = f"{self.root}/{table.name}"
+            reader = self.spark.read.schema(table.schema)
+            if folders:
+                reader = reader.option("basePath", base)
+            rows = reader.parquet(*[f"{base}/{folder}" for folder in folders])
+            self._opened[contents] = rows.select(*table.columns)
+        return self._opened[contents]
 
 
 class Draft(Snapshot):

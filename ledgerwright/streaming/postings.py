@@ -80,7 +80,8 @@ def append_lines(ledger: Ledger, store: Store) -> DataStreamWriter:
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         same_span = F.col("entered_at").between(*value_range(batch, "entered_at"))
-        unseen = batch.distinct().join(received_lines(draft).where(same_span), LINE_KEY, "left_anti")
+        seen = received_lines(draft).where(same_span)
+        unseen = batch.distinct().join(seen, LINE_KEY, "left_anti")
         judged = materialize(judge_lines(unseen, ledger))
         is_loaded = F.col("status") == LOADED
         draft.append_table(ARRIVED_POSTINGS, judged.where(is_loaded))

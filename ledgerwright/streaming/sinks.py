@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerwright.distributed.joins import first_per_key
 from ledgerwright.operators.cleaning import union_all
+from ledgerwright.sources.scratch import scratch_scope
 from ledgerwright.sources.store import Draft, Snapshot, Store
 from ledgerwright.tables import Table
 
@@ -32,7 +33,7 @@ def to_store(
             # The batch still has to run, so that Spark's own state catches up.
             batch.write.format("noop").mode("append").save()
             return
-        with store.new_version() as draft:
+        with scratch_scope(), store.new_version() as draft:
             apply(draft, batch)
             draft.notes[_LAST_BATCH] = number
 

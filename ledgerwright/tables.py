@@ -24,6 +24,11 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"`{column}` {sql_type}" for column, sql_type in self.types.items())
 
+    @property
+    def label(self) -> str:
+        """The name for display, such as Gl Account."""
+        return self.name.removeprefix("dim_").removeprefix("fact_").replace("_", " ").title()
+
     def extended(self, name: str, **types: str) -> Table:
         """An undivided table with these columns and some more, such as a quarantine."""
         return Table(name, {**self.types, **types})

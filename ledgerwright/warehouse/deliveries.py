@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwright.ledger import Ledger
+from ledgerwright.operators.cleaning import union_all
 from ledgerwright.sources import extracts, messages
-from ledgerwright.sources.scratch import materialize
-from ledgerwright.sources.store import Store
+from ledgerwright.sources.scratch import materialize, scratch_scope
+from ledgerwright.sources.store import Snapshot, Store
 from ledgerwright.tables import LOADED, POSTINGS
 
 logger = logging.getLogger(__name__)
@@ -41,12 +42,20 @@ def append_posting_extracts(store: Store, folder: str) -> ExtractLoad:
 def ingest_journal_messages(store: Store, received: DataFrame, ledger: Ledger) -> DataFrame:
     """Store the lines of accepted messages, and quarantine refused messages with their payload.
 
-    Returns the stored lines, and for each refused message a row with ``line_item`` 0.
+    A message that an earlier run has dealt with is left alone. Returns all stored lines, and for
+    each refused message a row with ``line_item`` 0.
     """
-    judged = materialize(messages.judge_messages(received, ledger))
     is_loaded = F.col("status") == LOADED
-    with store.new_version() as draft:
-        lines = draft.replace_table(messages.JOURNAL_LINES, judged.where(is_loaded))
-        refused = draft.replace_table(messages.REFUSED_MESSAGES, judged.where(~is_loaded))
-    notices = refused.select("message_id", F.lit(0).alias("line_item"), "status")
-    return lines.unionByName(notices, allowMissingColumns=True)
+    with scratch_scope(), store.new_version() as draft:
+        unseen = received.join(_message_outcomes(draft), "message_id", "left_anti")
+        judged = materialize(messages.judge_messages(unseen, ledger))
+        draft.append_table(messages.JOURNAL_LINES, judged.where(is_loaded))
+        draft.append_table(messages.REFUSED_MESSAGES, judged.where(~is_loaded))
+    return _message_outcomes(draft)
+
+
+def _message_outcomes(snapshot: Snapshot) -> DataFrame:
+    refusals = snapshot.read(messages.REFUSED_MESSAGES).select(
+        "message_id", F.lit(0).alias("line_item"), "status"
+    )
+    return union_all([snapshot.read(messages.JOURNAL_LINES), refusals])

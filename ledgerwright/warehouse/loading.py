@@ -13,7 +13,7 @@ from ledgerwright.ledger import CALENDAR_NOTE, Ledger
 from ledgerwright.operators import checks, postings
 from ledgerwright.operators.dimensions import build_dimension
 from ledgerwright.session import side_by_side
-from ledgerwright.sources.scratch import materialize
+from ledgerwright.sources.scratch import materialize, scratch_scope
 from ledgerwright.sources.store import Draft, Store
 from ledgerwright.tables import (
     FISCAL_PERIODS,
@@ -34,17 +34,17 @@ def refresh_warehouse(source: Ledger, store: Store) -> Ledger:
     A new member can renumber a dimension, so postings and dimensions only make sense together.
     They are written first, verified as stored, and then published in one step.
     """
-    with store.new_version() as draft:
+    with scratch_scope(), store.new_version() as draft:
         write_dimensions(source, draft)
         draft.replace_table(FISCAL_PERIODS, source.calendar.periods(source.spark))
         draft.notes[CALENDAR_NOTE] = asdict(source.calendar)
 
-        documents = {SOURCE_DOCUMENTS.name: source.source_documents}
-        stored = Ledger(source.spark, draft, source.calendar, frames=documents)
-        lines = postings.expand_double_entry(judge_and_quarantine(stored, draft))
+        warehouse = Ledger(source.spark, draft, source.calendar)
+        with_new_keys = warehouse.with_table(SOURCE_DOCUMENTS, source.source_documents)
+        lines = postings.expand_double_entry(judge_and_quarantine(with_new_keys, draft))
         draft.replace_table(POSTINGS, lines)
-        _verify(stored, expected=source.with_postings(lines))
-    return Ledger(source.spark, store.snapshot(draft.version), source.calendar)
+        _verify(warehouse, expected=source.with_postings(lines))
+    return warehouse
 
 
 def write_dimensions(source: Ledger, draft: Draft) -> None:

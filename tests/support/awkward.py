@@ -30,8 +30,34 @@ _TEXTS = [
     "İzin ΟΔΟΣ Straße \U0001f4ce",
     "long " * 2000,
 ]
-_REFERENCES = [None, "", " ", "-", "INV-1", "inv 1", " INV-1", "INV-2", "INV-12", "NV1", "é", "É", "A"]
-_AMOUNTS = [None, "0.00", "-100.00", "0.07", "100.00", "100.00", "100.00", "100.01", "150.00", "50000.00", "4999999.99"]
+_REFERENCES = [
+    None,
+    "",
+    " ",
+    "-",
+    "INV-1",
+    "inv 1",
+    " INV-1",
+    "INV-2",
+    "INV-12",
+    "NV1",
+    "é",
+    "É",
+    "A",
+]
+_AMOUNTS = [
+    None,
+    "0.00",
+    "-100.00",
+    "0.07",
+    "100.00",
+    "100.00",
+    "100.00",
+    "100.01",
+    "150.00",
+    "50000.00",
+    "4999999.99",
+]
 _DAYS = [
     None,
     date(1999, 12, 31),
@@ -118,7 +144,9 @@ def _postings(chance: random.Random, accounts: list[int]) -> list[dict]:
             "amount_local": _decimal(chance.choice(_AMOUNTS)),
             "amount_usd": _decimal(chance.choice(_AMOUNTS)),
             "tax_code": chance.choice([None, "T1", "t1", "T2"]),
-            "reference": chance.choice([chance.choice(numbers), "INV-1", chance.choice(_REFERENCES)]),
+            "reference": chance.choice(
+                [chance.choice(numbers), "INV-1", chance.choice(_REFERENCES)]
+            ),
             "document_header_text": chance.choice(_TEXTS),
             "created_by": chance.choice([None, "feed", "feed", "Feed", "clerk"]),
             "entered_at": chance.choice(_TIMES) + chance.choice(_PAUSES),
@@ -130,7 +158,13 @@ def _postings(chance: random.Random, accounts: list[int]) -> list[dict]:
                 name = chance.choice(list(shared))
                 own[name] = chance.choice(lines)[name]
             lines.append(
-                {**shared, **own, "document_number": number, "line_item": item, "debit_credit": side}
+                {
+                    **shared,
+                    **own,
+                    "document_number": number,
+                    "line_item": item,
+                    "debit_credit": side,
+                }
             )
     return lines
 
@@ -147,12 +181,16 @@ def _source_documents(chance: random.Random) -> list[dict]:
         ledgers.document(
             document_id,
             revision=revision,
-            company_code=_mostly(chance, chance.choice(["0100", "0200", "a/b=c"]), [None, "", "200"]),
+            company_code=_mostly(
+                chance, chance.choice(["0100", "0200", "a/b=c"]), [None, "", "200"]
+            ),
             cost_center=_mostly(chance, "K1", [None, "K1 ", "k1", "\U0001f600"]),
             profit_center=_mostly(chance, "P1", [None, "p1", "P3"]),
             doc_type=_mostly(chance, chance.choice(["CI", "SI", "FA", "JE", "ZZ"]), [None, "XX"]),
             posting_date=chance.choice(_DAYS),
-            base_amount=_mostly(chance, chance.choice([0.1, 1.005, 2.675, 100.0, 6e6]), odd_numbers),
+            base_amount=_mostly(
+                chance, chance.choice([0.1, 1.005, 2.675, 100.0, 6e6]), odd_numbers
+            ),
             fx_rate=chance.choice([1.15, 0.9999995, 1.0000004, chance.choice(odd_rates)]),
             usd_rate=_mostly(chance, 1.05, odd_rates),
             account_selector=_mostly(chance, chance.randint(-9, 9), [None, -(2**63), 2**63 - 1]),

@@ -31,7 +31,8 @@ _ARROW_TYPES = {
 }
 
 # Keys deliberately do not follow the order of the codes.
-CASH, DEBTORS, PLANT, CREDITORS, RESERVES, SALES, FEES, RENT, WAGES = 19, 18, 17, 16, 15, 14, 13, 12, 11
+CASH, DEBTORS, PLANT, CREDITORS, RESERVES = 19, 18, 17, 16, 15
+SALES, FEES, RENT, WAGES = 14, 13, 12, 11
 GROUP_DEBTORS, GROUP_CREDITORS, OTHER_DEBTORS = 23, 22, 21
 MASTER_DATA = {
     "dim_company_code": [
@@ -57,7 +58,10 @@ MASTER_DATA = {
         (2, "K2", "Canteen", "Services", "Owner 2", "Office"),
         (3, "K1", "Workshop", "Making", "Owner 3", "Plant"),
     ],
-    "dim_profit_center": [(1, "P1", "Pumps", "Machines", "Trade"), (2, "P2", "Rugs", "Home", "Trade")],
+    "dim_profit_center": [
+        (1, "P1", "Pumps", "Machines", "Trade"),
+        (2, "P2", "Rugs", "Home", "Trade"),
+    ],
     "dim_document_type": [
         (1, "CI", "Customer bill", "AR"),
         (2, "SI", "Supplier bill", "AP"),

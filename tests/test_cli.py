@@ -25,7 +25,14 @@ def test_a_warehouse_can_be_loaded_then_reported_on_and_queried(spark, make, tmp
     assert rows(spark.read.parquet(saved), "total_revenue") == [("123.45",)]
 
     capsys.readouterr()
-    cli.main(["sql", warehouse, "SELECT MIN(amount_local) FROM fact_gl_posting WHERE debit_credit = ?", "D"])
+    cli.main(
+        [
+            "sql",
+            warehouse,
+            "SELECT MIN(amount_local) FROM fact_gl_posting WHERE debit_credit = ?",
+            "D",
+        ]
+    )
     assert "|23.45" in capsys.readouterr().out
 
 

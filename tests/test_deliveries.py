@@ -67,7 +67,7 @@ def test_an_empty_inbox_appends_nothing(store, inbox):
     assert deliveries.append_posting_extracts(store, inbox()).appended == 0
 
 
-def test_messages_are_accepted_or_refused_as_a_whole(make, store):
+def test_messages_are_accepted_or_refused_as_a_whole_and_only_once(make, store):
     def payload(credit="10.50", **header):
         lines = [
             {"gl_account": "6000", "debit_credit": "D", "amount": "10.50"},
@@ -86,6 +86,9 @@ def test_messages_are_accepted_or_refused_as_a_whole(make, store):
     ]
     sent = [(n, datetime(2024, 3, 1), text) for n, text in enumerate(payloads)]
     ledger = make.ledger(journal_messages=sent * 2)
+    deliveries.ingest_journal_messages(
+        store, ledger.read(JOURNAL_MESSAGES).where("message_id < 3"), ledger
+    )
     result = deliveries.ingest_journal_messages(store, ledger.read(JOURNAL_MESSAGES), ledger)
     assert rows(result, "message_id", "line_item", "status", "gl_account_key", "amount_local") == [
         (0, 1, "loaded", RENT, "10.50"),

@@ -29,7 +29,11 @@ def test_ordered_measures_continue_across_blocks(spark, group):
     chance = random.Random(1)
     # The long run of nulls makes a value travel over blocks that have none of their own.
     data = [
-        (n, chance.choice(["hot", "hot", "cold", None]), None if 60 < n < 220 else chance.randint(-9, 9))
+        (
+            n,
+            chance.choice(["hot", "hot", "cold", None]),
+            None if 60 < n < 220 else chance.randint(-9, 9),
+        )
         for n in range(300)
     ]
     found = ordered.in_order(
@@ -53,7 +57,9 @@ def test_ordered_measures_continue_across_blocks(spark, group):
         for i, (row, total) in enumerate(zip(team, accumulate(value or 0 for value in values))):
             highest = max((value for value in values[:i] if value is not None), default=None)
             before, latest = (first_present(reversed(values[:end])) for end in (i, i + 1))
-            expected.append((*row, total, i + 1, highest, before, latest, first_present(values[i + 1 :])))
+            expected.append(
+                (*row, total, i + 1, highest, before, latest, first_present(values[i + 1 :]))
+            )
     assert rows(found) == sorted(expected)
 
 
@@ -107,7 +113,11 @@ def test_connected_components_follow_long_paths_hubs_and_circles(spark, configur
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     names = [f"n{n}" for n in random.Random(2).sample(range(10_000), 400)]
     path, star, circle = names[:300], names[300:380], names[380:]
-    edges = [*pairwise(path), *[(leaf, star[0]) for leaf in star[1:]], *pairwise(circle + circle[:1])]
+    edges = [
+        *pairwise(path),
+        *[(leaf, star[0]) for leaf in star[1:]],
+        *pairwise(circle + circle[:1]),
+    ]
     found = connected_components(spark.createDataFrame(edges, "source string, target string"))
     assert groups_of(found) == sorted(map(sorted, [path, star, circle]))
 
@@ -120,7 +130,9 @@ def test_strong_components_do_not_depend_on_what_fits_a_task(spark, edges_per_ta
     edges = [edge for ring in rings for edge in pairwise(ring + ring[:1])]
     edges += [(a[0], b[0]) for a, b in pairwise(rings)]
     edges += [tuple(chance.sample(nodes[38:], 2)) for _ in range(40)]
-    found = strong_components(spark.createDataFrame(edges, "source long, target long"), edges_per_task)
+    found = strong_components(
+        spark.createDataFrame(edges, "source long, target long"), edges_per_task
+    )
     assert groups_of(found) == mutually_reachable(edges)
 
 
@@ -128,28 +140,36 @@ def test_strong_components_do_not_depend_on_what_fits_a_task(spark, edges_per_ta
 def test_clearing_equals_paying_off_bills_one_by_one(spark, clear):
     chance = random.Random(4)
     data = [
-        (chance.choice(["hot", "hot", "cold"]), n, chance.random() < 0.5, Decimal(chance.randint(1, 6)))
+        (
+            chance.choice(["hot", "hot", "cold"]),
+            n,
+            chance.random() < 0.5,
+            Decimal(chance.randint(1, 6)),
+        )
         for n in range(200)
     ]
     frame = spark.createDataFrame(data, "team string, n int, is_bill boolean, amount decimal(18,2)")
 
     backwards = clear is clear_latest_first
     queue = data[::-1] if backwards else data
+    bills = [(team, n) for team, n, is_bill, _ in queue if is_bill]
+    payments = [(team, n) for team, n, is_bill, _ in queue if not is_bill]
     left = {n: amount for _, n, _, amount in data}
     expected = []
-    for (team, payment, pays_not, _), (bill_team, bill, is_bill, _) in product(queue, repeat=2):
-        applied = min(left[payment], left[bill])
-        if team == bill_team and is_bill and not pays_not and applied and not (backwards and bill > payment):
+    for (team, payment), (bill_team, bill) in product(payments, bills):
+        may_pay = team == bill_team and (bill < payment or not backwards)
+        if may_pay and (applied := min(left[payment], left[bill])):
             left[payment] -= applied
             left[bill] -= applied
             expected.append((bill, payment, f"{applied:.2f}"))
-    assert rows(clear(frame, ["team"], ["n"]), "bill.n", F.col("payment.n").alias("m"), "applied") == sorted(expected)
+    cleared = clear(frame, ["team"], ["n"]).selectExpr("bill.n AS b", "payment.n AS p", "applied")
+    assert rows(cleared) == sorted(expected)
 
 
 def test_one_edit_apart_finds_every_pair_within_a_block(spark):
     texts = ["".join(letters) for size in range(1, 5) for letters in product("AB", repeat=size)]
-    frame = spark.createDataFrame([(1, text) for text in texts] + [(2, "AAC")], "block int, text string")
-    expected = duckdb.execute(
-        "SELECT 1, a, b FROM unnest($1) x (a), unnest($1) y (b) WHERE levenshtein(a, b) = 1", [texts]
-    ).fetchall()
+    blocked = [(1, text) for text in texts] + [(2, "AAC")]
+    frame = spark.createDataFrame(blocked, "block int, text string")
+    all_pairs = "SELECT 1, a, b FROM unnest($1) x (a), unnest($1) y (b) WHERE levenshtein(a, b) = 1"
+    expected = duckdb.execute(all_pairs, [texts]).fetchall()
     assert rows(one_edit_apart(frame, ["block"], "text", "other")) == sorted(expected)

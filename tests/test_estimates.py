@@ -24,10 +24,12 @@ def test_percentiles_are_amounts_within_half_a_percent_of_their_rank(request, sp
     )
     amounts = {row["gl_account"]: row["amounts"] for row in exact.to_pylist()}
     found = defaultdict(list)
-    for account, percentile, lines, amount in rows(quality.approx_amount_percentiles(spark, data_dir)):
+    estimates = quality.approx_amount_percentiles(spark, data_dir)
+    for account, percentile, lines, amount in rows(estimates):
         assert lines == len(amounts[account])
         lowest = max(1, math.floor((percentile - 0.5) / 100 * lines))
-        assert Decimal(amount) in amounts[account][lowest - 1 : math.ceil((percentile + 0.5) / 100 * lines)]
+        highest = math.ceil((percentile + 0.5) / 100 * lines)
+        assert Decimal(amount) in amounts[account][lowest - 1 : highest]
         found[account].append(Decimal(amount))
     assert found.keys() == amounts.keys()
     assert all(len(values) == 3 and values == sorted(values) for values in found.values())

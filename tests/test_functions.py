@@ -80,7 +80,20 @@ def test_values_must_be_written_properly(spark, sql_type, expected):
 def test_only_a_single_standard_json_object_is_one(spark):
     # The broken texts are made up for the test.
     objects = ["{}", ' {"marker": [1, {"a": null}]}\n']
-    others = [None, "", "[]", "[{}]", "null", "{} x", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a":']
+    others = [
+        None,
+        "",
+        "[]",
+        "[{}]",
+        "null",
+        "{} x",
+        "{},{}",
+        "{}]",
+        "{'a': 1}",
+        '{"a": NaN}',
+        '{"a": 01}',
+        '{"a":',
+    ]
     found = applied(spark, is_json_object(F.col("reference")), objects + others)
     assert [text for text, is_object in found.items() if is_object] == objects
 

@@ -12,7 +12,9 @@ from tests.support.comparison import assert_same_table, run_sql
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The selected cases, started ahead of time because one small job cannot keep Spark busy."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
 
     def run(job, data_dir):
         return jobs()[job](spark.newSession(), data_dir).toArrow()

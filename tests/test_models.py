@@ -11,7 +11,17 @@ from ledgerwright import open_ledger
 from ledgerwright.models import anomalies, forecast, payment_delays, peer_groups, tax_codes
 from ledgerwright.plans import learning
 from tests.support.comparison import rows, run_sql
-from tests.support.ledgers import CASH, CREDITORS, DEBTORS, RENT, RESERVES, SALES, WAGES, entry, line
+from tests.support.ledgers import (
+    CASH,
+    CREDITORS,
+    DEBTORS,
+    RENT,
+    RESERVES,
+    SALES,
+    WAGES,
+    entry,
+    line,
+)
 
 BILL_DELAYS = """
     WITH lines AS (
@@ -65,7 +75,9 @@ def test_the_forecast_beats_repeating_last_year_and_never_sees_its_own_year(spar
     assert error < 0.9 * sum(abs(float(actual) - revenue[s, m]) for s, m, actual, _ in months)
 
     past_only = ledger.with_postings(ledger.postings.where("fiscal_period_key <= 36"))
-    assert [row[3] for row in rows(forecast.revenue_forecast(past_only))] == [row[3] for row in months]
+    assert [row[3] for row in rows(forecast.revenue_forecast(past_only))] == [
+        row[3] for row in months
+    ]
 
 
 def test_expense_categories_beat_the_commonest_label(spark, sample_dir, tmp_path):
@@ -81,7 +93,8 @@ def test_suggestions_come_only_from_earlier_lines(spark, make):
     earlier = [line(9, 1, RENT, "D", None, "2024-12-31", tax_code="OLD", company_code_key=None)]
     for lines, category, code in [(recent, None, None), (recent + earlier, "Premises", "OLD")]:
         folder = make.folder(lines)
-        assert rows(learning.expense_category_suggestion(spark, folder), "suggested") == [(category,)] * 8
+        categories = learning.expense_category_suggestion(spark, folder)
+        assert rows(categories, "suggested") == [(category,)] * 8
         assert rows(learning.tax_code_suggestion(spark, folder), "suggested") == [(code,)] * 8
 
 
@@ -97,12 +110,16 @@ def test_actual_payment_delays_match_a_direct_search(request, spark, data):
     data_dir = request.getfixturevalue(data)
     found = payment_delays.bill_delays(open_ledger(spark, data_dir))
     expected = run_sql(BILL_DELAYS, data_dir)
-    assert rows(found, *expected.column_names) == sorted(tuple(r.values()) for r in expected.to_pylist())
+    assert rows(found, *expected.column_names) == sorted(
+        tuple(r.values()) for r in expected.to_pylist()
+    )
 
 
 def test_predicted_payment_delays_beat_the_median(spark, sample_dir):
     bills = run_sql(BILL_DELAYS, sample_dir).to_pylist()
-    median = np.median([(b["paid"] - b["posting_date"]).days for b in bills if b["paid"] and b["paid"] < NEW_YEAR])
+    median = np.median(
+        [(b["paid"] - b["posting_date"]).days for b in bills if b["paid"] and b["paid"] < NEW_YEAR]
+    )
     scored = learning.payment_delay_prediction(spark, sample_dir).toPandas()
     assert len(scored) == sum(bill["posting_date"] >= NEW_YEAR for bill in bills)
     error = (scored.actual_days - scored.predicted_days).abs().mean()

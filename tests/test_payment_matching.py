@@ -9,7 +9,9 @@ from tests.support.ledgers import CREDITORS, DEBTORS, line
 def test_each_kind_of_payment_finds_its_bills(make):
     def item(number, partner, side, amount, reference=None, account=DEBTORS):
         day = f"2024-01-{number:02d}"
-        return line(number, 1, account, side, amount, day, cost_center_key=partner, reference=reference)
+        return line(
+            number, 1, account, side, amount, day, cost_center_key=partner, reference=reference
+        )
 
     ledger = make.ledger(
         [

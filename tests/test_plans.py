@@ -36,7 +36,9 @@ def test_the_posting_build_shuffles_once_and_stays_in_the_jvm(ledger):
 
 
 def test_top_postings_are_cut_down_before_the_shuffle(ledger):
-    assert re.search(r"WindowGroupLimit.*3, Partial", plan_of(spend.top_postings_per_cost_center(ledger)))
+    assert re.search(
+        r"WindowGroupLimit.*3, Partial", plan_of(spend.top_postings_per_cost_center(ledger))
+    )
 
 
 def test_no_dimension_is_broadcast_without_a_size_check(ledger, configure):

@@ -12,15 +12,28 @@ from tests.support.ledgers import CASH, DEBTORS, FEES, MASTER_DATA, PLANT, docum
 
 def judged(make, documents, *columns, **tables):
     ledger = make.ledger(source_documents=documents, **tables)
-    return [row[1:] for row in rows(postings.judge_source_documents(ledger), "document_id", *columns)]
+    return [
+        row[1:] for row in rows(postings.judge_source_documents(ledger), "document_id", *columns)
+    ]
 
 
 def test_a_document_becomes_a_debit_and_a_credit(make):
     ledger = make.ledger(
-        source_documents=[document(7, account_selector=1, tax_code="T1"), document(8, doc_type="FA")]
+        source_documents=[
+            document(7, account_selector=1, tax_code="T1"),
+            document(8, doc_type="FA"),
+        ]
     )
-    columns = ["document_number", "line_item", "debit_credit", "gl_account_key", "fiscal_period_key"]
-    assert rows(postings.build_postings(ledger), *columns, "amount_local", "amount_usd", "tax_code") == [
+    columns = [
+        "document_number",
+        "line_item",
+        "debit_credit",
+        "gl_account_key",
+        "fiscal_period_key",
+    ]
+    assert rows(
+        postings.build_postings(ledger), *columns, "amount_local", "amount_usd", "tax_code"
+    ) == [
         ("0000000007", 1, "D", DEBTORS, 26, "100.00", "110.00", "T1"),
         ("0000000007", 2, "C", FEES, 26, "100.00", "110.00", "T1"),
         ("0000000008", 1, "D", PLANT, 26, "100.00", "110.00", None),
@@ -51,8 +64,12 @@ def test_amounts_are_rounded_as_they_print(spark):
     ties = [float(f"{chance.randrange(10 ** chance.randint(1, 8))}5e-3") for _ in range(5_000)]
     amounts = [near for tie in ties for near in (math.nextafter(tie, 0), tie)]
     frame = spark.createDataFrame([(amount,) for amount in amounts], "base_amount double")
-    expected = [Decimal(repr(amount)).quantize(Decimal("0.01"), ROUND_HALF_UP) for amount in amounts]
-    assert ordered_rows(postings.cap_amounts(frame), "capped_amount") == [(str(x),) for x in expected]
+    expected = [
+        Decimal(repr(amount)).quantize(Decimal("0.01"), ROUND_HALF_UP) for amount in amounts
+    ]
+    assert ordered_rows(postings.cap_amounts(frame), "capped_amount") == [
+        (str(x),) for x in expected
+    ]
 
 
 def test_the_selector_walks_through_the_pools_in_order_of_code(make):

@@ -6,7 +6,18 @@ from ledgerwright import Ledger, open_ledger
 from ledgerwright.operators import checks, pages, reports
 from ledgerwright.sources.sql import sql_query, sql_scalar
 from tests.support.comparison import ordered_rows, rows
-from tests.support.ledgers import CASH, CREDITORS, DEBTORS, FEES, PLANT, RENT, SALES, WAGES, entry, line
+from tests.support.ledgers import (
+    CASH,
+    CREDITORS,
+    DEBTORS,
+    FEES,
+    PLANT,
+    RENT,
+    SALES,
+    WAGES,
+    entry,
+    line,
+)
 
 
 @pytest.fixture
@@ -34,7 +45,11 @@ def test_monthly_pnl_counts_a_debit_to_revenue_as_an_expense(ledger):
         ("2024", 2, "February", 1, "115.00", "100.00", "15.00"),
         ("2024", 12, "December", 4, "0.00", "50.01", "-50.01"),
     ]
-    assert ordered_rows(reports.monthly_trend(ledger), "period") == [("2024-01",), ("2024-02",), ("2024-12",)]
+    assert ordered_rows(reports.monthly_trend(ledger), "period") == [
+        ("2024-01",),
+        ("2024-02",),
+        ("2024-12",),
+    ]
 
 
 def test_company_and_profit_center_results_ignore_a_debit_to_revenue(ledger):
@@ -42,7 +57,9 @@ def test_company_and_profit_center_results_ignore_a_debit_to_revenue(ledger):
         ("0200", "North", "Norland", "EUR", "1000.00", "400.00", 4),
         ("0100", "Isles", "Islandia", "GBP", "115.00", "50.01", 2),
     ]
-    assert ordered_rows(reports.profit_center_pnl(ledger), "profit_center", "revenue", "expenses") == [
+    assert ordered_rows(
+        reports.profit_center_pnl(ledger), "profit_center", "revenue", "expenses"
+    ) == [
         ("P1", "1000.00", "400.00"),
         ("P2", "115.00", "50.01"),
     ]
@@ -53,13 +70,18 @@ def test_expenses_come_largest_first_and_entities_smallest_first(ledger):
         ("Overheads", "Premises", "400.00", 1),
         ("Overheads", "Staff", "50.01", 1),
     ]
-    assert rows(reports.expense_share(ledger)) == [("Premises", "400.00", "88.9"), ("Staff", "50.01", "11.1")]
+    assert rows(reports.expense_share(ledger)) == [
+        ("Premises", "400.00", "88.9"),
+        ("Staff", "50.01", "11.1"),
+    ]
     ranking = reports.entity_revenue_ranking(ledger)
     assert ordered_rows(ranking, "company_code", "place") == [("0100", 1), ("0200", 2)]
 
 
 def test_spend_is_every_debit(ledger):
-    assert ordered_rows(reports.cost_center_spend(ledger), "cost_center", "total_spend", "documents") == [
+    assert ordered_rows(
+        reports.cost_center_spend(ledger), "cost_center", "total_spend", "documents"
+    ) == [
         ("K1", "5000.00", 1),
         ("K3", "1500.00", 3),
         ("K2", "165.01", 2),
@@ -100,7 +122,9 @@ def test_one_cent_unbalances_the_ledger(ledger):
 
 def test_a_line_without_a_side_lowers_only_the_net_result(make):
     ledger = make.ledger([line(1, 1, RENT, None, "10.00")])
-    assert rows(reports.monthly_pnl(ledger), "revenue", "expenses", "net_amount") == [("0.00", "0.00", "-10.00")]
+    assert rows(reports.monthly_pnl(ledger), "revenue", "expenses", "net_amount") == [
+        ("0.00", "0.00", "-10.00")
+    ]
     assert rows(reports.kpi_summary(ledger)) == [("0.00", "0.00", "0.00", "0.0")]
 
 

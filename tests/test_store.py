@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from ledgerwright.sources.scratch import materialize, shared_folder
+from ledgerwright.sources.scratch import materialize, scratch_scope, shared_folder
 from ledgerwright.tables import Table
 from tests.support.comparison import rows
 
@@ -19,9 +19,15 @@ def readings(spark):
 
 def test_rows_are_appended_by_name_with_null_for_nan_and_absent_columns(spark, store, readings):
     assert store.append_table(READINGS, readings((1, 1.5))) == 1
-    shuffled = spark.createDataFrame([(math.nan, "x", 2), (2.5, "y", None)], "VALUE double, extra string, Period int")
+    shuffled = spark.createDataFrame(
+        [(math.nan, "x", 2), (2.5, "y", None)], "VALUE double, extra string, Period int"
+    )
     assert store.append_table(READINGS, shuffled) == 2
-    assert rows(store.snapshot().read(READINGS)) == [(None, 2.5, None), (1, 1.5, None), (2, None, None)]
+    assert rows(store.snapshot().read(READINGS)) == [
+        (None, 2.5, None),
+        (1, 1.5, None),
+        (2, None, None),
+    ]
 
 
 def test_replacing_with_no_rows_clears_a_table_and_earlier_versions_stay_readable(store, readings):
@@ -33,7 +39,9 @@ def test_replacing_with_no_rows_clears_a_table_and_earlier_versions_stay_readabl
 
 def test_replacing_partitions_leaves_the_files_of_the_others_alone(store, readings):
     store.replace_table(READINGS, readings((1, 1.0), (11, 11.0), (2, 2.0), (None, 0.0)))
-    untouched = [path for path in store.snapshot().read(READINGS).inputFiles() if "period=11" in path]
+    untouched = [
+        path for path in store.snapshot().read(READINGS).inputFiles() if "period=11" in path
+    ]
     with store.new_version() as draft:
         draft.replace_partitions(READINGS, readings((1, 9.0)), [1, 2, None])
     stored = store.snapshot().read(READINGS)
@@ -69,6 +77,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(path.startswith(folder) for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_frees_only_the_intermediate_results_made_in_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        inside = materialize(outside).inputFiles()
+    assert inside and not any(Path(path.removeprefix("file:")).exists() for path in inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

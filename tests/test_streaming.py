@@ -58,9 +58,13 @@ def test_a_copy_in_a_later_batch_is_not_appended_again(feed):
 
 def test_a_late_line_joins_two_sessions(feed):
     def sessions_after(*minutes):
-        batch = [line(m, 1, RENT, "D", "1.00", entered_at=NINE + timedelta(minutes=m)) for m in minutes]
+        batch = [
+            line(m, 1, RENT, "D", "1.00", entered_at=NINE + timedelta(minutes=m)) for m in minutes
+        ]
         stored = sessions.SESSIONS.read(feed(sessions.track_sessions, batch))
-        return [(f"{start:%H:%M}", lines) for start, lines in rows(stored, "session_start", "lines")]
+        return [
+            (f"{start:%H:%M}", lines) for start, lines in rows(stored, "session_start", "lines")
+        ]
 
     assert sessions_after(10, 70, 101) == [("09:10", 1), ("10:10", 1), ("10:41", 1)]
     assert sessions_after(40) == [("09:10", 3), ("10:41", 1)]
@@ -79,7 +83,9 @@ def test_an_earlier_receipt_that_arrives_last_takes_over_the_match(feed):
     def matches_after(number, side, days):
         entered = NINE + timedelta(days=days)
         batch = [line(number, 1, DEBTORS, side, "5.00", reference="R", entered_at=entered)]
-        return rows(matching.RECEIPT_MATCHES.read(feed(matching.track_receipts, batch)), "receipt_document")
+        return rows(
+            matching.RECEIPT_MATCHES.read(feed(matching.track_receipts, batch)), "receipt_document"
+        )
 
     assert matches_after(1, "D", 0) == [(None,)]
     assert matches_after(2, "C", 90) == [("0000000002",)]
@@ -119,7 +125,8 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, store, tmp_path)
     folder.mkdir()
     for n in range(3):
         write_table(folder / f"{n}.parquet", POSTINGS, [line(1, n, RENT, "D", "1.00")])
-    assert rows(streams.stream_unbalanced_documents(spark, str(tmp_path), store.root), "lines") == [(3,)]
+    unbalanced = streams.stream_unbalanced_documents(spark, str(tmp_path), store.root)
+    assert rows(unbalanced, "lines") == [(3,)]
     assert store.snapshot().version == 3
     assert not list(Path(store.root).glob("replay-*"))
 

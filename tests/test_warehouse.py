@@ -19,8 +19,14 @@ def contents(spark, store):
 def test_a_refresh_renumbers_dimensions_keeps_rejects_and_is_repeatable(spark, make, store):
     source = make.ledger(source_documents=[document(1), document(2, cost_center="nowhere")])
     warehouse = loading.refresh_warehouse(source, store)
-    assert rows(warehouse.cost_centers, "cost_center_key", "cost_center") == [(1, "K1"), (2, "K2"), (3, "K3")]
-    assert rows(reports.cost_center_spend(warehouse), "cost_center", "total_spend") == [("K3", "100.00")]
+    assert rows(warehouse.cost_centers, "cost_center_key", "cost_center") == [
+        (1, "K1"),
+        (2, "K2"),
+        (3, "K3"),
+    ]
+    assert rows(reports.cost_center_spend(warehouse), "cost_center", "total_spend") == [
+        ("K3", "100.00")
+    ]
     assert rows(checks.orphan_keys(warehouse)) == []
     rejected = warehouse.read(tables.REJECTED_DOCUMENTS)
     assert rows(rejected, "document_id", "cost_center", "reason") == [(2, "nowhere", "cost_center")]
@@ -57,7 +63,9 @@ def test_master_data_with_a_repeated_code_is_refused(make, store):
 def test_a_warehouse_remembers_its_calendar(spark, make, store):
     folder = make.folder(source_documents=[document(1, posting_date=date(2031, 5, 5))])
     loading.refresh_warehouse(open_ledger(spark, folder, FiscalCalendar(2030, 2031)), store)
-    assert rows(reports.monthly_trend(open_ledger(spark, store.root))) == [("2031-05", "100.00", "0.00")]
+    assert rows(reports.monthly_trend(open_ledger(spark, store.root))) == [
+        ("2031-05", "100.00", "0.00")
+    ]
 
 
 def test_an_upsert_replaces_whole_documents_even_across_periods(spark, make, store):
@@ -76,7 +84,9 @@ def test_an_upsert_replaces_whole_documents_even_across_periods(spark, make, sto
         ("0000000002", 18, "7.00", "kept"),
         ("0000000003", 26, "100.00", "inserted"),
     ]
-    assert rows(jobs.upsert_postings(spark, folder, store.root), *columns) == [row[:3] for row in merged]
+    assert rows(jobs.upsert_postings(spark, folder, store.root), *columns) == [
+        row[:3] for row in merged
+    ]
 
 
 def test_an_upsert_into_a_refreshed_warehouse_uses_its_keys(spark, make, store):
