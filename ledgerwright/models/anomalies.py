@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwright.distributed.ordered import in_order, row_number
+from ledgerwright.functions.conditions import holds
+from ledgerwright.functions.lines import is_positive
 from ledgerwright.functions.money import cents, magnitude
 from ledgerwright.ledger import Ledger
 from ledgerwright.sources.scratch import materialize
@@ -23,10 +25,11 @@ Aspect = tuple[list[Column | str], list[Column | str]]
 
 def _aspects() -> dict[str, Aspect]:
     entry_delay = F.datediff(F.col("entered_at").cast("date"), "posting_date")
+    is_even = cents("amount_local") % _WHOLE_THOUSANDS_IN_CENTS == 0
     return {
         "account": (["doc_type_key", "debit_credit"], ["account_type", "fs_line_item"]),
         "amount": (["gl_account_key"], [magnitude("amount_local"), F.sign("amount_local")]),
-        "even_amount": (["category"], [cents("amount_local") % _WHOLE_THOUSANDS_IN_CENTS == 0]),
+        "even_amount": (["category"], [holds(is_positive() & is_even)]),
         "user": (["created_by"], ["category"]),
         "entry_time": (
             ["created_by"],

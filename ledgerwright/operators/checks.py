@@ -19,7 +19,7 @@ from ledgerwright.functions.money import difference, or_zero, total, whole_times
 from ledgerwright.functions.parsing import matches
 from ledgerwright.ledger import Ledger
 from ledgerwright.operators.account_rules import follows_rule
-from ledgerwright.operators.cleaning import distinct_lines, union_all
+from ledgerwright.operators.cleaning import distinct_lines, per_document, union_all
 from ledgerwright.tables import MASTER_DATA, POSTINGS, WAREHOUSE_TABLES
 
 # Ever wider ranges of document numbers; the last holds every number of up to 18 digits.
@@ -68,21 +68,25 @@ def monthly_balance_check(ledger: Ledger) -> DataFrame:
     )
 
 
-def document_balances(lines: DataFrame, *aggregates: Column) -> DataFrame:
-    """Lines, debits, credits and variance of each document, and any further aggregates."""
-    return (
-        distinct_lines(lines, "debit_credit", "amount_local")
-        .groupBy("document_number")
-        .agg(
-            line_count().alias("lines"),
-            debit_total().alias("debits"),
-            credit_total().alias("credits"),
-            difference(debit_total(), credit_total()).alias("variance"),
-            *aggregates,
-        )
+def yearly_control_totals(ledger: Ledger) -> DataFrame:
+    """Lines, debits and credits of each fiscal year, by which two states of a ledger compare."""
+    return ledger.postings_in_calendar.groupBy("fiscal_year").agg(
+        line_count().alias("lines"),
+        debit_total().alias("debit_total"),
+        credit_total().alias("credit_total"),
     )
 
 
+def balance_figures() -> list[Column]:
+    """Aggregates: the lines, debits, credits and variance of a document."""
+    return [
+        line_count().alias("lines"),
+        debit_total().alias("debits"),
+        credit_total().alias("credits"),
+        difference(debit_total(), credit_total()).alias("variance"),
+    ]
+
+
 def unbalanced_documents(ledger: Ledger) -> DataFrame:
     """The documents that break double entry, with the most basic ``fault`` each one has."""
     fault = first_failure(
@@ -90,7 +94,10 @@ def unbalanced_documents(ledger: Ledger) -> DataFrame:
         one_sided=F.some(is_debit()) & F.some(is_credit()),
         unbalanced=debit_total() == credit_total(),
     )
-    return document_balances(ledger.postings, fault.alias("fault")).dropna(subset="fault")
+    documents = per_document(
+        ledger.postings, ["debit_credit", "amount_local"], *balance_figures(), fault.alias("fault")
+    )
+    return documents.dropna(subset="fault")
 
 
 def orphan_keys(ledger: Ledger) -> DataFrame:

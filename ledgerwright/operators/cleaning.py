@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwright.distributed.hot_keys import per_key
 from ledgerwright.tables import LINE_KEY, Table
 
 
@@ -54,3 +55,12 @@ def distinct_lines(lines: DataFrame, *columns: Column | str) -> DataFrame:
     shuffles nothing else and merges copies before the shuffle.
     """
     return lines.select(*LINE_KEY, *columns).distinct()
+
+
+def per_document(lines: DataFrame, columns: Collection[str], *aggregates: Column) -> DataFrame:
+    """Aggregates over the given columns of each document's lines, counting copies once."""
+
+    def summarize(part: DataFrame) -> DataFrame:
+        return distinct_lines(part, *columns).groupBy("document_number").agg(*aggregates)
+
+    return per_key(lines, "document_number", summarize)

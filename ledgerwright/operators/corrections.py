@@ -10,7 +10,7 @@ from ledgerwright.distributed.joins import join_back
 from ledgerwright.distributed.ordered import in_order, row_number
 from ledgerwright.functions.lines import is_credit, is_debit, line_count
 from ledgerwright.ledger import Ledger
-from ledgerwright.operators.cleaning import distinct_lines
+from ledgerwright.operators.cleaning import per_document
 from ledgerwright.sources.scratch import materialize
 
 
@@ -54,17 +54,15 @@ def reversal_pairs(ledger: Ledger) -> DataFrame:
 def _simple_transfers(postings: DataFrame) -> DataFrame:
     """The documents whose only two lines move one amount between two accounts of one company."""
     fields = {"company": "company_code_key", "account": "gl_account_key", "amount": "amount_local"}
-    documents = (
-        distinct_lines(postings, "debit_credit", *fields.values())
-        .groupBy("document_number")
-        .agg(
-            line_count().alias("lines"),
-            *[
-                F.max(F.when(on_side, F.col(column))).alias(f"{side}_{name}")
-                for side, on_side in [("debit", is_debit()), ("credit", is_credit())]
-                for name, column in fields.items()
-            ],
-        )
+    documents = per_document(
+        postings,
+        ["debit_credit", *fields.values()],
+        line_count().alias("lines"),
+        *[
+            F.max(F.when(on_side, F.col(column))).alias(f"{side}_{name}")
+            for side, on_side in [("debit", is_debit()), ("credit", is_credit())]
+            for name, column in fields.items()
+        ],
     )
     return documents.where(
         (F.col("lines") == 2)

@@ -24,7 +24,7 @@ from ledgerwright.functions.lines import (
 from ledgerwright.functions.money import difference, total
 from ledgerwright.functions.text import match_reference
 from ledgerwright.ledger import Ledger
-from ledgerwright.operators.cleaning import distinct_lines
+from ledgerwright.operators.cleaning import distinct_lines, per_document
 from ledgerwright.operators.postings import number_documents, priced_documents
 
 
@@ -33,10 +33,8 @@ def source_ledger_reconciliation(ledger: Ledger) -> DataFrame:
     source = number_documents(priced_documents(ledger)).select(
         "document_number", "document_id", F.col("amount_local").alias("source_amount")
     )
-    stored = (
-        distinct_lines(ledger.postings, "debit_credit", "amount_local")
-        .groupBy("document_number")
-        .agg(debit_total().alias("ledger_amount"))
+    stored = per_document(
+        ledger.postings, ["debit_credit", "amount_local"], debit_total().alias("ledger_amount")
     )
     gap = difference("source_amount", "ledger_amount")
     status = first_failure(

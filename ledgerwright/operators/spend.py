@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwright.distributed.hot_keys import per_key
 from ledgerwright.distributed.joins import first_per_key, join_as_of_day
 from ledgerwright.distributed.ordered import in_order, row_number, running_sum
 from ledgerwright.functions.lines import (
@@ -138,11 +141,19 @@ def account_flow_matrix(ledger: Ledger) -> DataFrame:
     many lines it has.
     """
     lines = ledger.postings.where(is_positive())
+    return (
+        per_key(lines, "document_number", partial(_document_flows, accounts=ledger.accounts))
+        .groupBy("credit_account", "debit_account")
+        .agg(F.sum("flow").alias("amount"), line_count().alias("documents"))
+    )
+
+
+def _document_flows(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     account_totals = (
         distinct_lines(lines, "debit_credit", "gl_account_key", "amount_local")
         .groupBy("document_number", "debit_credit", "gl_account_key")
         .agg(F.sum(F.col("amount_local").cast("double")).alias("amount"))
-        .join(ledger.accounts, "gl_account_key")
+        .join(accounts, "gl_account_key")
     )
     debited = account_totals.where(is_debit()).select(
         "document_number", F.col("gl_account").alias("debit_account"), "amount"
@@ -151,11 +162,5 @@ def account_flow_matrix(ledger: Ledger) -> DataFrame:
     credited = account_totals.where(is_credit()).select(
         "document_number", F.col("gl_account").alias("credit_account"), share.alias("share")
     )
-    return (
-        debited.join(credited, "document_number")
-        .groupBy("credit_account", "debit_account")
-        .agg(
-            F.sum(F.col("amount") * F.col("share")).alias("amount"),
-            line_count().alias("documents"),
-        )
-    )
+    flow = F.col("amount") * F.col("share")
+    return debited.join(credited, "document_number").withColumn("flow", flow)

@@ -91,7 +91,10 @@ def replace_table(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def upsert_postings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new and corrected documents into a stored ledger; list its lines with their origin."""
-    store = _started(spark, data_dir, output_dir, POSTINGS, without_copies=True)
+    store = Store(spark, output_dir)
+    if not store.snapshot().has(POSTINGS):
+        with store.new_version() as draft:
+            maintenance.store_distinct(draft, open_ledger(spark, data_dir).postings)
     with store.new_version() as draft:
         origins = maintenance.upsert_documents(draft, _built_lines(data_dir, draft))
     return join_back(store.snapshot().read(POSTINGS), origins, ["document_number"], "left").select(
@@ -160,17 +163,10 @@ def load_extract_files(
     return deliveries.append_posting_extracts(Store(spark, output_dir), data_dir).lines
 
 
-def _started(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    table: Table,
-    without_copies: bool = False,
-) -> Store:
+def _started(spark: SparkSession, data_dir: str, output_dir: str | None, table: Table) -> Store:
     store = Store(spark, output_dir)
     if not store.snapshot().has(table):
-        rows = open_ledger(spark, data_dir).read(table)
-        store.replace_table(table, rows.distinct() if without_copies else rows)
+        store.replace_table(table, open_ledger(spark, data_dir).read(table))
     return store
 
 

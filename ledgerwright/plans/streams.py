@@ -19,12 +19,17 @@ from ledgerwright.streaming.feeds import catch_up, replay
 from ledgerwright.tables import LINE_KEY, POSTING_COLUMNS, POSTINGS, SOURCE_DOCUMENTS, Table
 
 
+def _lines_with(*columns: str) -> Table:
+    """The posting feed cut down to side, amount and what else a job reads."""
+    return POSTINGS.narrowed(POSTINGS.name, "debit_credit", "amount_local", *columns)
+
+
 def _run(
     job: Callable[[Ledger, Store], DataStreamWriter],
+    feed: Table,
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None,
-    feed: Table = POSTINGS,
 ) -> Snapshot:
     source, store = ParquetFolder(spark, data_dir), Store(spark, output_dir)
     catch_up(job(Ledger(spark, source).with_table(feed, replay(source, feed, store)), store))
@@ -35,7 +40,7 @@ def stream_build_postings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Post source documents as they arrive, with later revisions replacing earlier ones."""
-    stored = _run(postings.post_documents, spark, data_dir, output_dir, feed=SOURCE_DOCUMENTS)
+    stored = _run(postings.post_documents, SOURCE_DOCUMENTS, spark, data_dir, output_dir)
     return postings.BUILT_POSTINGS.read(stored).select(*POSTING_COLUMNS)
 
 
@@ -43,7 +48,7 @@ def stream_ledger_append(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append arriving lines to the ledger exactly once, and quarantine faulty ones."""
-    stored = _run(postings.append_lines, spark, data_dir, output_dir)
+    stored = _run(postings.append_lines, POSTINGS, spark, data_dir, output_dir)
     return postings.received_lines(stored).select(*LINE_KEY, "status", "amount_local", "entered_at")
 
 
@@ -51,14 +56,17 @@ def stream_monthly_pnl(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each company's monthly revenue and expenses current."""
-    return totals.MONTHLY_PNL.read(_run(totals.track_monthly_pnl, spark, data_dir, output_dir))
+    feed = _lines_with("company_code_key", "gl_account_key", "fiscal_period_key")
+    stored = _run(totals.track_monthly_pnl, feed, spark, data_dir, output_dir)
+    return totals.MONTHLY_PNL.read(stored)
 
 
 def stream_posting_volume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep posting volume per document category over sliding hours."""
-    stored = _run(totals.track_posting_volume, spark, data_dir, output_dir)
+    feed = _lines_with("doc_type_key", "entered_at")
+    stored = _run(totals.track_posting_volume, feed, spark, data_dir, output_dir)
     return totals.POSTING_VOLUME.read(stored)
 
 
@@ -66,14 +74,17 @@ def stream_entry_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each user's working sessions."""
-    return sessions.SESSIONS.read(_run(sessions.track_sessions, spark, data_dir, output_dir))
+    feed = _lines_with("created_by", "entered_at")
+    stored = _run(sessions.track_sessions, feed, spark, data_dir, output_dir)
+    return sessions.SESSIONS.read(stored)
 
 
 def stream_unbalanced_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the list of documents that do not balance so far."""
-    stored = _run(matching.track_unbalanced_documents, spark, data_dir, output_dir)
+    feed = _lines_with(*LINE_KEY)
+    stored = _run(matching.track_unbalanced_documents, feed, spark, data_dir, output_dir)
     return stored.read(matching.UNBALANCED_DOCUMENTS)
 
 
@@ -81,4 +92,6 @@ def stream_receipt_matching(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep every customer bill with the receipt that settled it in full."""
-    return matching.RECEIPT_MATCHES.read(_run(matching.track_receipts, spark, data_dir, output_dir))
+    feed = _lines_with(*LINE_KEY, "company_code_key", "gl_account_key", "reference", "entered_at")
+    stored = _run(matching.track_receipts, feed, spark, data_dir, output_dir)
+    return matching.RECEIPT_MATCHES.read(stored)

@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwright.tables import POSTINGS
+from ledgerwright.distributed.hot_keys import distinct_in_order
+from ledgerwright.tables import LINE_KEY, POSTINGS
 
 AUDIT_LINES = POSTINGS.extended("audit_lines", company_code="string", fiscal_year="string")
 
@@ -26,18 +27,16 @@ _LINES_PER_FILE = 1_000_000
 
 
 def write_audit_files(lines: DataFrame, folder: str) -> None:
-    """Write lines into one folder per company and year; both are also columns of the files."""
-    (
-        lines.select(
-            *AUDIT_LINES.columns,
-            F.col("company_code").alias("company"),
-            F.col("fiscal_year").alias("year"),
-        )
-        .hint("rebalance", "company", "year")
-        .write.options(**_FORMAT, maxRecordsPerFile=_LINES_PER_FILE)
-        .partitionBy("company", "year")
-        .csv(folder)
+    """Write each line once, in document order, into one folder per company and year.
+
+    Both are columns of the files too, so that a file makes sense on its own.
+    """
+    folders = {"company": "company_code", "year": "fiscal_year"}
+    labelled = lines.select(
+        *AUDIT_LINES.columns, *[F.col(column).alias(name) for name, column in folders.items()]
     )
+    writer = distinct_in_order(labelled, LINE_KEY, list(folders)).write.partitionBy(*folders)
+    writer.options(**_FORMAT, maxRecordsPerFile=_LINES_PER_FILE).csv(folder)
 
 
 def read_audit_files(spark: SparkSession, folder: str) -> DataFrame:

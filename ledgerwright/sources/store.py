@@ -67,8 +67,9 @@ class Draft(Snapshot):
         """Add rows by column name and keep the earlier ones."""
         return self._put(table, self._write(table, rows), kept=self.folders.get(table.name, []))
 
-    def replace_table(self, table: Table, rows: DataFrame) -> DataFrame:
-        return self._put(table, self._write(table, rows), kept=[])
+    def replace_table(self, table: Table, rows: DataFrame, is_sorted: bool = False) -> DataFrame:
+        """Discard the earlier rows. Rows sorted by partition are written without a shuffle."""
+        return self._put(table, self._write(table, rows, is_sorted), kept=[])
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, values: Collection[int | None]
@@ -91,17 +92,17 @@ class Draft(Snapshot):
         self.folders[table.name] = kept + written
         return self._read(table, written)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, is_sorted: bool = False) -> list[str]:
         load = f"load={self.version:06d}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{table.name}/{load}"
         rows = conform(rows, table)
         if not table.partition_by:
             rows.write.parquet(path)
             return [load]
-        # Rebalancing gives each partition few files, yet splits a heavy one over many tasks.
-        rows.hint("rebalance", table.partition_by).write.parquet(
-            path, partitionBy=table.partition_by
-        )
+        if not is_sorted:
+            # This gives each partition few files, yet splits a heavy one over many tasks.
+            rows = rows.hint("rebalance", table.partition_by)
+        rows.write.parquet(path, partitionBy=table.partition_by)
         names = Location(self.spark, path).names()
         return [f"{load}/{name}" for name in names if name.startswith(f"{table.partition_by}=")]
 

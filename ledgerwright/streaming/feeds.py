@@ -28,17 +28,19 @@ def replay(source: ParquetFolder, table: Table, store: Store, batches: int = 3)
     A batch is made of whole files. A table with too few is first copied into smaller ones, which
     the job's store remembers so that a restart sees the same files.
     """
-    spark, rows = source.spark, source.read(table)
-    folder = store.snapshot().notes.get(_REPLAY_FOLDER)
-    if folder is None and len(rows.inputFiles()) >= batches:
-        folder = source.path(table)
-    if folder is None:
-        with store.new_version() as draft:
-            folder = draft.notes[_REPLAY_FOLDER] = f"{store.root}/replay-{uuid.uuid4().hex}"
-            rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return watch(spark, folder, table, max(1, math.ceil(files / batches)))
+    spark = source.spark
+    copy = store.snapshot().notes.get(_REPLAY_FOLDER)
+    folder = copy or source.path(table)
+    rows = spark.read.schema(table.schema).parquet(folder)
+    files = len(rows.inputFiles())
+    if copy or files >= batches:
+        return watch(spark, folder, table, max(1, math.ceil(files / batches)))
+
+    with store.new_version() as draft:
+        copy = draft.notes[_REPLAY_FOLDER] = f"{store.root}/replay-{uuid.uuid4().hex}"
+        rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(copy)
+    return replay(source, table, store, batches)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -14,7 +14,7 @@ from ledgerwright.distributed.joins import join_back
 from ledgerwright.functions.lines import is_positive
 from ledgerwright.functions.money import AMOUNT, TOTAL
 from ledgerwright.ledger import Ledger
-from ledgerwright.operators.checks import document_balances
+from ledgerwright.operators.checks import balance_figures
 from ledgerwright.operators.receivables import (
     SETTLEMENT_KEY,
     SETTLEMENT_TIME,
@@ -61,12 +61,15 @@ def track_unbalanced_documents(ledger: Ledger, store: Store) -> DataStreamWriter
     def apply(draft: Draft, batch: DataFrame) -> None:
         arrived = draft.append_table(_DOCUMENT_LINES, batch)
         touched = arrived.select("document_number").distinct()
-        their_lines = (
+        unbalanced = (
             draft.read(_DOCUMENT_LINES)
             .where(F.col("document_number").between(*value_range(arrived, "document_number")))
             .transform(join_back, touched, ["document_number"], "left_semi")
+            .distinct()
+            .groupBy("document_number")
+            .agg(*balance_figures())
+            .where(F.col("variance") != 0)
         )
-        unbalanced = document_balances(their_lines).where(F.col("variance") != 0)
         others = draft.read(UNBALANCED_DOCUMENTS).join(touched, "document_number", "left_anti")
         draft.replace_table(UNBALANCED_DOCUMENTS, others.unionByName(unbalanced))
 

@@ -80,11 +80,10 @@ def append_lines(ledger: Ledger, store: Store) -> DataStreamWriter:
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         same_span = F.col("entered_at").between(*value_range(batch, "entered_at"))
-        seen = received_lines(draft).where(same_span)
-        unseen = batch.distinct().join(seen, LINE_KEY, "left_anti")
-        judged = materialize(judge_lines(unseen, ledger))
-        is_loaded = F.col("status") == LOADED
-        draft.append_table(ARRIVED_POSTINGS, judged.where(is_loaded))
-        draft.append_table(QUARANTINED_POSTINGS, judged.where(~is_loaded))
+        judged, is_loaded = judge_lines(batch, ledger), F.col("status") == LOADED
+        for table, belongs in [(ARRIVED_POSTINGS, is_loaded), (QUARANTINED_POSTINGS, ~is_loaded)]:
+            seen = draft.read(table).where(same_span)
+            unseen = judged.where(belongs).distinct().join(seen, LINE_KEY, "left_anti")
+            draft.append_table(table, unseen)
 
     return to_store(ledger.postings, store, apply)

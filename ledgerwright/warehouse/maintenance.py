@@ -7,12 +7,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwright.distributed.hot_keys import distinct_in_order
 from ledgerwright.functions.lines import line_count
 from ledgerwright.functions.money import total
 from ledgerwright.operators import master_data
 from ledgerwright.sources.scratch import materialize
 from ledgerwright.sources.store import Draft
-from ledgerwright.tables import COST_CENTERS, POSTINGS
+from ledgerwright.tables import COST_CENTERS, LINE_KEY, POSTINGS
 from ledgerwright.warehouse.verification import require_none, require_unique_members
 
 
@@ -50,10 +51,18 @@ def replace_periods(draft: Draft, lines: DataFrame, periods: Collection[int]) ->
     draft.replace_partitions(POSTINGS, chosen, periods)
 
 
+def store_distinct(draft: Draft, postings: DataFrame) -> DataFrame:
+    """Store each line of ``postings`` once, sorted by document within each period."""
+    lines = distinct_in_order(postings, LINE_KEY, [POSTINGS.partition_by])
+    return draft.replace_table(POSTINGS, lines, is_sorted=True)
+
+
 def compact(draft: Draft, postings: DataFrame) -> DataFrame:
-    """Store each line of ``postings`` once, and report per period what that removed."""
-    lines = materialize(postings.groupBy(*POSTINGS.columns).agg(line_count().alias("copies")))
-    stored = draft.replace_table(POSTINGS, lines)
+    """Store the ledger without repeated rows, verify it, and report per period what was removed."""
+    stored = store_distinct(draft, postings)
+    lines = postings.groupBy(*LINE_KEY, "fiscal_period_key", "amount_local").agg(
+        line_count().alias("copies")
+    )
     copies = F.col("copies")
     report = materialize(
         lines.unionByName(stored.select("fiscal_period_key"), allowMissingColumns=True)

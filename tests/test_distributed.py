@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from ledgerwright.distributed import ordered
 from ledgerwright.distributed.clearing import clear_latest_first, clear_oldest_first
 from ledgerwright.distributed.graphs import connected_components, strong_components
+from ledgerwright.distributed.hot_keys import distinct_in_order, per_key
 from ledgerwright.distributed.medians import lower_median
 from ledgerwright.distributed.series import fill_with_zeros
 from ledgerwright.distributed.similarity import one_edit_apart
-from tests.support.comparison import rows
+from tests.support.comparison import ordered_rows, rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -63,6 +64,31 @@ def test_ordered_measures_continue_across_blocks(spark, group):
     assert rows(found) == sorted(expected)
 
 
+@pytest.fixture
+def a_third_alike(spark):
+    """Keys 1 to 3,000, of which every third is replaced by 0."""
+    return spark.range(1, 3_001).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+
+
+def test_work_per_key_gets_the_hot_key_separately(a_third_alike):
+    parts = []
+
+    def count(part):
+        parts.append(part)
+        return part.groupBy("key").count()
+
+    assert rows(per_key(a_third_alike, "key", count)) == rows(a_third_alike.groupBy("key").count())
+    ordinary, hot = parts
+    assert ordinary.where("key = 0").isEmpty()
+    assert hot.count() < 1_050
+
+
+def test_distinct_rows_come_in_order_however_many_copies_there_were(a_third_alike):
+    found = distinct_in_order(a_third_alike.selectExpr("key % 2 AS odd", "key"), ["key"], ["odd"])
+    keys = [0, *[key for key in range(3_001) if key % 3]]
+    assert ordered_rows(found) == sorted((key % 2, key) for key in keys)
+
+
 def test_lower_median_is_exact_for_small_tied_and_large_groups(spark):
     small = spark.createDataFrame(
         [("one", 5), ("two", 9), ("two", 1), ("two", None), (None, 4), (None, 4), (None, 7)],
