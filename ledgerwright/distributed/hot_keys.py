@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwright.distributed.joins import first_per_key
+from ledgerwright.session import shuffle_partitions
 
 _BUCKETS_PER_PARTITION = 64
 
@@ -39,7 +40,7 @@ def distinct_in_order(rows: DataFrame, key: Sequence[str], order: Sequence[str])
 
 def _split_hot(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of keys that may fill half a partition, if any."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     bucket = F.pmod(F.xxhash64(*key), F.lit(partitions * _BUCKETS_PER_PARTITION))
     counts = rows.groupBy(bucket.alias("bucket")).count()
     is_heavy = F.col("count") * (2 * partitions) > counts.agg(F.sum("count")).scalar()

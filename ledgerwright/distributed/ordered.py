@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerwright.distributed.joins import join_back
 from ledgerwright.functions.money import as_column, or_zero
+from ledgerwright.session import shuffle_partitions
 from ledgerwright.sources.scratch import materialize
 
 _BLOCK = "_block"
@@ -142,7 +143,7 @@ def in_order(
         .where("_is_cut")
     )
     # One task per block; hashing would give some tasks several and others none.
-    spread = blocked.repartitionById(max(1, len(blocked.inputFiles())), _BLOCK)
+    spread = blocked.repartitionById(shuffle_partitions(rows.sparkSession), _BLOCK)
     within_block = Window.partitionBy(_BLOCK, *group)
     return join_back(spread, F.broadcast(carries), [_BLOCK, *group], "left").select(
         *rows.columns,

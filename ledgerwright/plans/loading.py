@@ -1,7 +1,7 @@
 """Loading and maintaining the stored warehouse.
 
-The jobs that change a ledger work on the one in ``output_dir``. Where that has no postings or cost
-centers yet, they start it with a copy of those in ``data_dir``, which is never changed itself.
+The jobs that change a ledger work on the warehouse in ``output_dir`` and use its keys. Tables that
+it does not have yet are first copied from ``data_dir``, which is never changed itself.
 """
 
 from __future__ import annotations
@@ -14,20 +14,20 @@ from pyspark.sql import functions as F
 from ledgerwright.distributed.joins import join_back
 from ledgerwright.functions.conditions import holds
 from ledgerwright.functions.lines import credit_total, debit_total, document_count, line_count
-from ledgerwright.ledger import open_ledger
+from ledgerwright.ledger import Ledger, open_ledger
 from ledgerwright.operators import cleaning, dimensions, master_data, pages, postings
 from ledgerwright.sources.store import Draft, Store
 from ledgerwright.tables import (
     COST_CENTERS,
-    FISCAL_PERIODS,
     JOURNAL_MESSAGES,
     LINE_KEY,
+    MASTER_DATA,
     POSTINGS,
     SOURCE_DOCUMENTS,
-    Table,
 )
 from ledgerwright.warehouse import deliveries, loading, maintenance
 
+_LEDGER = (*MASTER_DATA, POSTINGS)
 _OPEN_PERIODS = 3
 
 
@@ -83,20 +83,19 @@ def append_table(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def replace_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace a stored ledger's lines with those built from the source documents."""
-    store = _started(spark, data_dir, output_dir, POSTINGS)
+    source, store = open_ledger(spark, data_dir), Store(spark, output_dir)
+    maintenance.adopt(store, source, MASTER_DATA)
     with store.new_version() as draft:
-        draft.replace_table(POSTINGS, _built_lines(data_dir, draft))
+        draft.replace_table(POSTINGS, _built_lines(source, draft))
     return _period_totals(store)
 
 
 def upsert_postings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new and corrected documents into a stored ledger; list its lines with their origin."""
-    store = Store(spark, output_dir)
-    if not store.snapshot().has(POSTINGS):
-        with store.new_version() as draft:
-            maintenance.store_distinct(draft, open_ledger(spark, data_dir).postings)
+    source, store = open_ledger(spark, data_dir), Store(spark, output_dir)
+    maintenance.adopt(store, source, _LEDGER, distinct=True)
     with store.new_version() as draft:
-        origins = maintenance.upsert_documents(draft, _built_lines(data_dir, draft))
+        origins = maintenance.upsert_documents(draft, _built_lines(source, draft))
     return join_back(store.snapshot().read(POSTINGS), origins, ["document_number"], "left").select(
         *LINE_KEY,
         "gl_account_key",
@@ -114,28 +113,33 @@ def replace_fiscal_periods(
     periods: Collection[int] | None = None,
 ) -> DataFrame:
     """Reload chosen periods of a stored ledger, by default the last quarter; total every period."""
-    store = _started(spark, data_dir, output_dir, POSTINGS)
+    source, store = open_ledger(spark, data_dir), Store(spark, output_dir)
+    maintenance.adopt(store, source, _LEDGER)
     if periods is None:
         last_period = open_ledger(spark, store.root).calendar.last_period
         periods = range(last_period - _OPEN_PERIODS + 1, last_period + 1)
     with store.new_version() as draft:
-        maintenance.replace_periods(draft, _built_lines(data_dir, draft), periods)
+        maintenance.replace_periods(draft, _built_lines(source, draft), periods)
     return _period_totals(store, holds(F.col("fiscal_period_key").isin(*periods)).alias("replaced"))
 
 
 def compact_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the ledger by period without repeated rows, and report what was removed."""
-    with Store(spark, output_dir).new_version() as draft:
-        return maintenance.compact(draft, open_ledger(spark, data_dir).postings)
+    source, store = open_ledger(spark, data_dir), Store(spark, output_dir)
+    maintenance.adopt(store, source, MASTER_DATA)
+    with store.new_version() as draft:
+        holder = draft if draft.has(POSTINGS) else source
+        return maintenance.compact(draft, holder.read(POSTINGS))
 
 
 def merge_cost_center_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Apply master data changes to the stored cost centers, keeping their keys."""
-    changes = open_ledger(spark, data_dir).cost_center_changes
-    with _started(spark, data_dir, output_dir, COST_CENTERS).new_version() as draft:
-        return maintenance.merge_cost_centers(draft, changes)
+    source, store = open_ledger(spark, data_dir), Store(spark, output_dir)
+    maintenance.adopt(store, source, [COST_CENTERS])
+    with store.new_version() as draft:
+        return maintenance.merge_cost_centers(draft, source.cost_center_changes)
 
 
 def cost_center_history(
@@ -163,20 +167,11 @@ def load_extract_files(
     return deliveries.append_posting_extracts(Store(spark, output_dir), data_dir).lines
 
 
-def _started(spark: SparkSession, data_dir: str, output_dir: str | None, table: Table) -> Store:
-    store = Store(spark, output_dir)
-    if not store.snapshot().has(table):
-        store.replace_table(table, open_ledger(spark, data_dir).read(table))
-    return store
-
-
-def _built_lines(data_dir: str, draft: Draft) -> DataFrame:
-    """Lines for the source documents. A refreshed warehouse has its own keys, which then apply."""
-    source = open_ledger(draft.spark, data_dir)
-    if draft.has(FISCAL_PERIODS):
-        warehouse = open_ledger(draft.spark, draft.root)
-        source = warehouse.with_table(SOURCE_DOCUMENTS, source.source_documents)
-    return postings.expand_double_entry(loading.judge_and_quarantine(source, draft))
+def _built_lines(source: Ledger, draft: Draft) -> DataFrame:
+    """Lines for the source documents, keyed to the stored dimensions."""
+    warehouse = open_ledger(draft.spark, draft.root)
+    to_post = warehouse.with_table(SOURCE_DOCUMENTS, source.source_documents)
+    return postings.expand_double_entry(loading.judge_and_quarantine(to_post, draft))
 
 
 def _period_totals(store: Store, *labels: Column) -> DataFrame:

@@ -15,6 +15,8 @@ from ledgerwright.functions.text import ascii_upper
 from ledgerwright.sources.scratch import materialize
 from ledgerwright.tables import LINE_KEY, LOADED, POSTING_COLUMNS, POSTINGS, Table
 
+# A file is known by its path and when it was written (in UTC), which is its lines' entry time.
+LOADED_EXTRACTS = Table("loaded_extracts", {"file_path": "string", "entered_at": "timestamp_ntz"})
 REJECTED_EXTRACT_LINES = Table(
     "rejected_extract_lines",
     {"file_path": "string", "line_no": "bigint", "raw_text": "string", "status": "string"},
@@ -28,11 +30,12 @@ def read_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
     the lines of the file's earlier splits, so no task ever holds a whole file.
     """
     split = ["file_path", "split_start"]
+    written_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     lines = materialize(
         spark.read.text(folder, lineSep="\n").select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("entered_at"),
+            F.convert_timezone(None, F.lit("UTC"), written_at).alias("entered_at"),
             F.monotonically_increasing_id().alias("position"),
             F.regexp_replace("value", r"\r\z", "").alias("raw_text"),
         )

@@ -27,14 +27,19 @@ class ExtractLoad:
 
 
 def append_posting_extracts(store: Store, folder: str) -> ExtractLoad:
-    """Append the good lines of all files in a folder to the ledger, and quarantine the others."""
-    lines = materialize(
-        extracts.parse_extract_lines(extracts.read_extract_lines(store.spark, folder))
-    )
+    """Append the good lines of the files in a folder to the ledger, and quarantine the others.
+
+    Files that an earlier run loaded may stay in the folder. One that is sent again loads again.
+    """
+    known = extracts.LOADED_EXTRACTS
     is_loaded = F.col("status") == LOADED
     with store.new_version() as draft:
+        delivered = extracts.read_extract_lines(store.spark, folder)
+        unseen = delivered.join(draft.read(known), known.columns, "left_anti")
+        lines = materialize(extracts.parse_extract_lines(unseen))
         appended = draft.append_table(POSTINGS, lines.where(is_loaded)).count()
         draft.append_table(extracts.REJECTED_EXTRACT_LINES, lines.where(~is_loaded))
+        draft.append_table(known, lines.select(*known.columns).distinct())
     logger.info("Appended %d lines from %s", appended, folder)
     return ExtractLoad(appended, lines)
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +12,36 @@ from pyspark.sql import functions as F
 from ledgerwright.distributed.hot_keys import distinct_in_order
 from ledgerwright.functions.lines import line_count
 from ledgerwright.functions.money import total
+from ledgerwright.ledger import CALENDAR_NOTE, Ledger
 from ledgerwright.operators import master_data
+from ledgerwright.session import side_by_side
 from ledgerwright.sources.scratch import materialize
-from ledgerwright.sources.store import Draft
-from ledgerwright.tables import COST_CENTERS, LINE_KEY, POSTINGS
+from ledgerwright.sources.store import Draft, Store
+from ledgerwright.tables import COST_CENTERS, LINE_KEY, POSTINGS, Table
 from ledgerwright.warehouse.verification import require_none, require_unique_members
 
 
+def adopt(store: Store, source: Ledger, tables: Collection[Table], distinct: bool = False) -> None:
+    """Start a store off with copies, keys included, of those tables of ``source`` that it lacks.
+
+    With ``distinct``, repeated posting lines are copied once.
+    """
+    stored = store.snapshot()
+    missing = [table for table in tables if source.has(table) and not stored.has(table)]
+    if not missing:
+        return
+
+    def copy(table: Table) -> None:
+        if table is POSTINGS and distinct:
+            _store_distinct(draft, source.postings)
+        else:
+            draft.replace_table(table, source.read(table))
+
+    with store.new_version() as draft:
+        draft.notes.setdefault(CALENDAR_NOTE, asdict(source.calendar))
+        side_by_side(store.spark, [partial(copy, table) for table in missing])
+
+
 def upsert_documents(draft: Draft, lines: DataFrame) -> DataFrame:
     """Store whole documents: each loses any lines it had and gets those in ``lines``.
 
@@ -51,7 +76,7 @@ def replace_periods(draft: Draft, lines: DataFrame, periods: Collection[int]) ->
     draft.replace_partitions(POSTINGS, chosen, periods)
 
 
-def store_distinct(draft: Draft, postings: DataFrame) -> DataFrame:
+def _store_distinct(draft: Draft, postings: DataFrame) -> DataFrame:
     """Store each line of ``postings`` once, sorted by document within each period."""
     lines = distinct_in_order(postings, LINE_KEY, [POSTINGS.partition_by])
     return draft.replace_table(POSTINGS, lines, is_sorted=True)
@@ -59,7 +84,7 @@ def store_distinct(draft: Draft, postings: DataFrame) -> DataFrame:
 
 def compact(draft: Draft, postings: DataFrame) -> DataFrame:
     """Store the ledger without repeated rows, verify it, and report per period what was removed."""
-    stored = store_distinct(draft, postings)
+    stored = _store_distinct(draft, postings)
     lines = postings.groupBy(*LINE_KEY, "fiscal_period_key", "amount_local").agg(
         line_count().alias("copies")
     )

@@ -16,7 +16,7 @@ from tests.support.ledgers import CASH, RENT, entry
 def inbox(tmp_path):
     def fill(**files):
         folder = tmp_path / "inbox"
-        folder.mkdir()
+        folder.mkdir(exist_ok=True)
         for name, text in files.items():
             (folder / f"{name}.txt").write_bytes(text.encode())
         return str(folder)
@@ -55,6 +55,13 @@ def test_good_lines_join_the_earlier_ones_and_others_are_quarantined(make, store
     assert rows(quarantine, "line_no", "raw_text", "status") == [(3, "3|one", "bad_value")] * 2
 
 
+def test_files_left_in_the_inbox_are_not_loaded_a_second_time(store, inbox):
+    text = "document_number|line_item\n2|1\n"
+    assert deliveries.append_posting_extracts(store, inbox(first=text)).appended == 1
+    assert deliveries.append_posting_extracts(store, inbox(resent=text)).appended == 1
+    assert deliveries.append_posting_extracts(store, inbox()).appended == 0
+
+
 def test_a_file_read_in_many_splits_keeps_its_header_and_line_numbers(spark, configure, inbox):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     numbers = range(2, 1_000)

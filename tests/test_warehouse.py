@@ -112,10 +112,11 @@ def test_a_reloaded_period_without_documents_ends_up_empty(spark, make, store):
         ]
 
 
-def test_compacting_a_second_time_removes_nothing(spark, make, store):
+def test_compaction_leaves_a_usable_warehouse_with_nothing_more_to_remove(spark, make, store):
     folder = make.folder(entry(1, RENT, CASH, "5.00") * 3)
     assert rows(jobs.compact_ledger(spark, folder, store.root)) == [(25, 6, 2, 2, "20.00")]
-    assert rows(jobs.compact_ledger(spark, store.root, store.root)) == [(25, 2, 2, 0, "0.00")]
+    assert rows(jobs.compact_ledger(spark, folder, store.root)) == [(25, 2, 2, 0, "0.00")]
+    assert rows(reports.kpi_summary(open_ledger(spark, store.root)), "net_income") == [("-5.00",)]
 
 
 def test_merging_changes_again_keeps_every_key(spark, make, store):
