@@ -1,7 +1,7 @@
 """Connected and strongly connected components of graphs given as ``source``, ``target`` edges.
 
-Both take a number of passes that grows with the logarithm of the graph's size rather than with
-the length of its paths. Every pass is stored, so plans stay short and survive lost executors.
+Neither walks a path step by step: a chain or circle of a million nodes takes about twenty passes
+at most. Every pass is stored, so plans stay short and survive lost executors.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerwright.distributed import graph_tasks
 from ledgerwright.distributed.joins import join_back
 from ledgerwright.operators.cleaning import union_all
+from ledgerwright.session import side_by_side
 from ledgerwright.sources.scratch import materialize
 
 # The most edges of one connected piece that a single task is asked to hold.
@@ -96,9 +97,13 @@ def _split_by_reach(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     The nodes of one component have the same ancestors and the same descendants. Where the first
     ancestor and the first descendant, in a random order, are one node, the component is its own.
     """
-    ancestors = _first_ancestors(edges, seed).toDF("node", "ancestor")
-    descendants = _first_ancestors(_reversed(edges), seed).toDF("node", "descendant")
-    reach = materialize(ancestors.join(descendants, "node"))
+    ancestors, descendants = side_by_side(
+        edges.sparkSession,
+        [partial(_first_ancestors, direction, seed) for direction in (edges, _reversed(edges))],
+    )
+    reach = materialize(
+        ancestors.toDF("node", "ancestor").join(descendants.toDF("node", "descendant"), "node")
+    )
     is_settled = F.col("ancestor") == F.col("descendant")
     open_nodes = reach.where(~is_settled)
     remaining = edges.join(open_nodes.withColumnRenamed("node", "source"), "source").join(
@@ -109,22 +114,44 @@ def _split_by_reach(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _first_ancestors(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the ``label`` that comes first among itself and all nodes that reach it."""
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    labels = materialize(nodes.withColumn("label", F.col("node")))
+    """For each node, the ``label`` that comes first among itself and all nodes that reach it.
+
+    Labels travel along the edges and along two shortcuts, which shorten long paths: from the node
+    that a label names, and from a ``far`` ancestor that lies twice as far back after every pass.
+    """
+    labels = materialize(
+        edges.union(edges.select("source", "source"))
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.max_by("source", F.col("source") != F.col("target")).alias("far"))
+        .withColumn("label", F.col("node"))
+    )
     rank = F.struct(F.xxhash64("label", F.lit(seed)), "label")
     while True:
-        # A node's label reaches it too, and hearing from it directly shortens long paths.
-        paths = edges.union(labels.select("label", "node"))
-        heard = paths.join(labels.toDF("source", "label"), "source").select("target", "label")
+        paths = union_all(
+            [
+                edges,
+                labels.select("label", "node").toDF("source", "target"),
+                labels.select("far", "node", F.lit(True)).toDF("source", "target", "is_far"),
+            ]
+        )
+        heard = paths.join(labels.withColumnRenamed("node", "source"), "source").select(
+            F.col("target").alias("node"),
+            "label",
+            F.when(F.col("is_far"), F.col("far")).alias("far"),
+        )
+        own = labels.select("node", "label", F.col("label").alias("before"))
         updated = materialize(
-            union_all([labels.withColumn("before", F.col("label")), heard.toDF("node", "label")])
+            union_all([own, heard])
             .groupBy("node")
-            .agg(F.min_by("label", rank).alias("label"), F.max("before").alias("before"))
+            .agg(
+                F.min_by("label", rank).alias("label"),
+                F.max("far").alias("far"),
+                F.max("before").alias("before"),
+            )
         )
         labels = updated.drop("before")
         if updated.where(F.col("label") != F.col("before")).isEmpty():
-            return labels
+            return labels.select("node", "label")
 
 
 def _without_dead_ends(edges: DataFrame) -> DataFrame:

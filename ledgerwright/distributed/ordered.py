@@ -21,6 +21,8 @@ from ledgerwright.sources.scratch import materialize
 
 _BLOCK = "_block"
 _POSITION = "_position"
+# monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
+_POSITIONS_PER_BLOCK = 2**33
 
 
 class Measure(Protocol):
@@ -129,26 +131,34 @@ def in_order(
         .sortWithinPartitions(*group, *order)
         .withColumns({_BLOCK: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
     )
-    blocks = Window.partitionBy(*group or [F.lit(0)])
-    carried = {f"_carried_{name}": measure for name, measure in measures.items()}
-    # Each border between two blocks cuts at most one group, so there are at most two rows per
-    # shuffle partition here, whatever the size of the data.
-    carries = (
-        blocked.groupBy(_BLOCK, *group)
-        .agg(*[measure.of_block().alias(name) for name, measure in carried.items()])
-        .withColumns(
-            {name: measure.carried(F.col(name), blocks) for name, measure in carried.items()}
-            | {"_is_cut": F.count(F.lit(1)).over(blocks) > 1}
-        )
-        .where("_is_cut")
-    )
     # One task per block; hashing would give some tasks several and others none.
     spread = blocked.repartitionById(shuffle_partitions(rows.sparkSession), _BLOCK)
+    carries = F.broadcast(_carries(blocked, group, measures))
     within_block = Window.partitionBy(_BLOCK, *group)
-    return join_back(spread, F.broadcast(carries), [_BLOCK, *group], "left").select(
+    return join_back(spread, carries, [_BLOCK, *group], "left").select(
         *rows.columns,
         *[
             measure.of_row(F.col(f"_carried_{name}"), within_block).alias(name)
             for name, measure in measures.items()
         ],
     )
+
+
+def _carries(blocked: DataFrame, group: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    """What is carried into each block, for the groups that may lie in several.
+
+    Such a group must be the first of some block. That leaves at most two rows per block here,
+    whatever the size of the data.
+    """
+    if group:
+        starts_block = F.col(_POSITION) == F.col(_BLOCK) * _POSITIONS_PER_BLOCK
+        first_groups = blocked.where(starts_block).select(*group)
+        blocked = join_back(blocked, F.broadcast(first_groups), group, "left_semi")
+    blocks = Window.partitionBy(*group)
+    carried = {f"_carried_{name}": measure for name, measure in measures.items()}
+    summaries = blocked.groupBy(_BLOCK, *group).agg(
+        *[measure.of_block().alias(name) for name, measure in carried.items()]
+    )
+    return summaries.withColumns(
+        {name: measure.carried(F.col(name), blocks) for name, measure in carried.items()}
+    )

@@ -19,16 +19,21 @@ def one_edit_apart(rows: DataFrame, block: Sequence[str], text: str, other: str)
     value, gap = F.col(text), F.col("_gap")
     head = F.substr(value, F.lit(1), gap)
     tails = F.array(F.substr(value, gap + 1), F.substr(value, gap + 2))
+    # A text has as many patterns as characters, so they carry its digest and not the text itself.
+    texts = rows.select(*block, text).distinct().withColumn("_id", F.unhex(F.sha2(text, 256)))
     patterns = (
-        rows.select(*block, text)
-        .distinct()
-        .withColumn("_gap", F.explode(F.sequence(F.lit(0), F.length(value))))
+        texts.withColumn("_gap", F.explode(F.sequence(F.lit(0), F.length(value))))
         .withColumn("_tail", F.explode(F.array_distinct(tails)))
-        .select(*block, text, F.xxhash64(gap, head, "_tail").alias("_pattern"))
+        .select("_id", *block, F.xxhash64(gap, head, "_tail").alias("_pattern"))
     )
+    as_other = {"_id": "_other_id", text: other}
     return (
-        patterns.join(patterns.withColumnRenamed(text, other), [*block, "_pattern"])
-        .where((value != F.col(other)) & (F.levenshtein(text, other, 1) == 1))
-        .select(*block, text, other)
+        patterns.join(patterns.withColumnsRenamed(as_other), [*block, "_pattern"])
+        .where(F.col("_id") != F.col("_other_id"))
+        .select(*block, "_id", "_other_id")
         .distinct()
+        .join(texts, [*block, "_id"])
+        .join(texts.withColumnsRenamed(as_other), [*block, "_other_id"])
+        .where(F.levenshtein(text, other, 1) == 1)
+        .select(*block, text, other)
     )

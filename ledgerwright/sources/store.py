@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -121,9 +122,7 @@ class Store:
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The newest version, or an earlier one by its number."""
         if version is None:
-            names = Location(self.spark, f"{self.root}/_versions").names()
-            numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-            version = max(numbers, default=0)
+            version = self._newest_version()
         contents = json.loads(self._version_file(version).read_text()) if version else {}
         return Snapshot(self.spark, self.root, version, **contents)
 
@@ -146,5 +145,16 @@ class Store:
         with self.new_version() as draft:
             return draft.replace_table(table, rows)
 
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so the last is found without listing a stream's thousands."""
+
+        def is_missing(version: int) -> bool:
+            return not self._version_file(version).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def _version_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_versions/{version:06d}.json")

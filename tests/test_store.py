@@ -37,6 +37,13 @@ def test_replacing_with_no_rows_clears_a_table_and_earlier_versions_stay_readabl
     assert rows(store.snapshot(1).read(READINGS)) == [(1, 1.5, None)]
 
 
+def test_readers_always_get_the_newest_version(store):
+    for version in range(1, 20):
+        with store.new_version() as draft:
+            draft.notes["written"] = version
+        assert (store.snapshot().version, store.snapshot().notes) == (version, {"written": version})
+
+
 def test_replacing_partitions_leaves_the_files_of_the_others_alone(store, readings):
     store.replace_table(READINGS, readings((1, 1.0), (11, 11.0), (2, 2.0), (None, 0.0)))
     untouched = [
