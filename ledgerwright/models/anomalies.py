@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from operator import add
 
@@ -15,6 +16,8 @@ from ledgerwright.functions.money import cents, magnitude
 from ledgerwright.ledger import Ledger
 from ledgerwright.sources.scratch import materialize
 
+# On a log scale, amounts up to this many standard deviations above the mean are ordinary.
+_ORDINARY_DEVIATIONS = 2
 _SATURDAY = 5
 _HOURS_PER_BAND = 3
 _WHOLE_THOUSANDS_IN_CENTS = 100_000
@@ -45,18 +48,21 @@ def journal_anomaly_scores(ledger: Ledger) -> DataFrame:
     For each aspect the ledger shows how often each observation is made in its context: which
     accounts a document type uses, how large an account's amounts are, when a user works. An
     observation's surprise is the base-2 logarithm of how much rarer it is than the commonest one
-    there. A document gets, per aspect, the highest surprise of its lines, and the sum as score.
+    there. Rarity cannot tell a large amount from an enormous one, so ``size`` is measured as well.
+    A document gets, per reason, the highest surprise of its lines, and their sum as its score.
     """
     aspects = _aspects()
-    surprises = [f"{name}_surprise" for name in aspects]
+    reasons = [*aspects, "size"]
+    surprises = [f"{name}_surprise" for name in reasons]
     observed = materialize(_observations(ledger, aspects))
     habits = materialize(_habits(observed, list(aspects)))
-    for aspect, surprise in zip(aspects, surprises):
-        observed = observed.join(habits.toDF(aspect, surprise), aspect)
+    observed = _with_size_surprise(observed)
+    for aspect in aspects:
+        observed = observed.join(habits.toDF(aspect, f"{aspect}_surprise"), aspect)
 
     parts = F.array(*surprises)
     main_part = F.array_position(parts, F.array_max(parts)).cast("int")
-    main_reason = F.when(F.col("score") > 0, F.element_at(F.lit(list(aspects)), main_part))
+    main_reason = F.when(F.col("score") > 0, F.element_at(F.lit(reasons), main_part))
     documents = (
         observed.groupBy("document_number")
         .agg(*[F.max(name).alias(name) for name in surprises])
@@ -69,7 +75,7 @@ def journal_anomaly_scores(ledger: Ledger) -> DataFrame:
 
 
 def _observations(ledger: Ledger, aspects: dict[str, Aspect]) -> DataFrame:
-    """The different kinds of line in each document, as hashes to keep the rows narrow."""
+    """The different lines of each document. Observations are hashes, to keep the rows narrow."""
     hashes = {}
     for name, (context, seen) in aspects.items():
         hashes[f"{name}_context"] = F.xxhash64(F.lit(name), *context)
@@ -77,7 +83,12 @@ def _observations(ledger: Ledger, aspects: dict[str, Aspect]) -> DataFrame:
     return (
         ledger.postings.join(ledger.accounts, "gl_account_key", "left")
         .join(ledger.document_types, "doc_type_key", "left")
-        .select("document_number", *[value.alias(name) for name, value in hashes.items()])
+        .select(
+            "document_number",
+            "gl_account_key",
+            F.log(F.abs("amount_local")).alias("size"),
+            *[value.alias(name) for name, value in hashes.items()],
+        )
         .distinct()
     )
 
@@ -92,3 +103,15 @@ def _habits(observed: DataFrame, aspects: list[str]) -> DataFrame:
     # A context has only a handful of possible observations, which bounds this window.
     commonest = F.max("count").over(Window.partitionBy("context"))
     return counts.select("observation", F.log2(commonest / F.col("count")).alias("surprise"))
+
+
+def _with_size_surprise(observed: DataFrame) -> DataFrame:
+    """How much less likely an amount is than an ordinary one, if an account's are log-normal."""
+    # Rounded, so that the order in which doubles are added up cannot change a rank.
+    accounts = observed.groupBy("gl_account_key").agg(
+        F.round(F.avg("size"), 6).alias("mean"), F.round(F.stddev_pop("size"), 6).alias("spread")
+    )
+    deviations = F.try_divide(F.col("size") - F.col("mean"), F.col("spread"))
+    excess = F.greatest(deviations, F.lit(_ORDINARY_DEVIATIONS)) ** 2 - _ORDINARY_DEVIATIONS**2
+    sized = observed.join(materialize(accounts), "gl_account_key", "left")
+    return sized.withColumn("size_surprise", excess / (2 * math.log(2)))

@@ -36,7 +36,7 @@ def post_documents(ledger: Ledger, store: Store) -> DataStreamWriter:
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        judged = materialize(judge_documents(batch, ledger))
+        judged = materialize(batch)
         rejected = judged.dropna(subset="reason")
         withdrawn = rejected.select(
             "document_number", "revision", F.explode(F.lit(list(DOUBLE_ENTRY))).alias("line_item")
@@ -45,7 +45,7 @@ def post_documents(ledger: Ledger, store: Store) -> DataStreamWriter:
         BUILT_POSTINGS.upsert(draft, lines, removed=withdrawn, sequence="revision")
         REJECTED_REVISIONS.upsert(draft, rejected)
 
-    return to_store(ledger.source_documents, store, apply)
+    return to_store(judge_documents(ledger.source_documents, ledger), store, apply)
 
 
 def judge_lines(lines: DataFrame, ledger: Ledger) -> DataFrame:
@@ -80,10 +80,10 @@ def append_lines(ledger: Ledger, store: Store) -> DataStreamWriter:
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         same_span = F.col("entered_at").between(*value_range(batch, "entered_at"))
-        judged, is_loaded = judge_lines(batch, ledger), F.col("status") == LOADED
+        is_loaded = F.col("status") == LOADED
         for table, belongs in [(ARRIVED_POSTINGS, is_loaded), (QUARANTINED_POSTINGS, ~is_loaded)]:
             seen = draft.read(table).where(same_span)
-            unseen = judged.where(belongs).distinct().join(seen, LINE_KEY, "left_anti")
+            unseen = batch.where(belongs).distinct().join(seen, LINE_KEY, "left_anti")
             draft.append_table(table, unseen)
 
-    return to_store(ledger.postings, store, apply)
+    return to_store(judge_lines(ledger.postings, ledger), store, apply)

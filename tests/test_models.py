@@ -170,7 +170,7 @@ def test_planted_oddities_lead_the_review_queue(make):
     queue = rows(scores, "place", "document_number", "main_reason")
     assert [place for place, _, _ in queue] == list(range(1, 104))
     assert sorted(row[1:] for row in queue[:3]) == [
-        ("0000000201", "amount"),
+        ("0000000201", "size"),
         ("0000000202", "account"),
         ("0000000203", "entry_time"),
     ]
