@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from ledgerwright import plans
+from ledgerwright.ledger import YEARS_SETTING
 from ledgerwright.plans.exchange import sql_query
 from ledgerwright.session import build_session
 
@@ -43,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="a folder of Parquet tables, or a warehouse")
         command.add_argument("--save", metavar="FOLDER", help="write the result here, as Parquet")
         command.add_argument("--rows", type=int, default=50, help="rows to print without --save")
+        command.add_argument("--years", metavar="FIRST-LAST", help="the span of the calendar")
     run.add_argument("--output-dir", help="where a job that writes tables keeps them")
     sql.add_argument("statement")
     sql.add_argument("parameters", nargs="*", help="values for the statement's ? marks")
@@ -67,7 +69,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if settings and "output_dir" not in inspect.signature(job).parameters:
             parser.error(f"{options.job} writes no tables; use --save to keep its result")
 
-    result = job(build_session(), options.data_dir, **settings)
+    spark = build_session()
+    if options.years:
+        spark.conf.set(YEARS_SETTING, options.years)
+    result = job(spark, options.data_dir, **settings)
     if options.save:
         result.write.parquet(options.save)
     else:

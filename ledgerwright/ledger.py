@@ -16,6 +16,7 @@ from ledgerwright.tables import Table
 
 # The note under which a warehouse records the years its period keys count from.
 CALENDAR_NOTE = "calendar"
+YEARS_SETTING = "spark.ledgerwright.years"
 
 
 class TableSource(Protocol):
@@ -102,16 +103,24 @@ class Ledger:
         return self.read(tables.ALLOCATION_RULES)
 
 
+def session_calendar(spark: SparkSession) -> FiscalCalendar:
+    """The calendar of the years that the session names, as in ``2022-2030``, or the default one."""
+    years = spark.conf.get(YEARS_SETTING, "")
+    if not years:
+        return DEFAULT_CALENDAR
+    first_year, last_year = years.split("-")
+    return FiscalCalendar(int(first_year), int(last_year))
+
+
 def open_ledger(
-    spark: SparkSession, location: str, calendar: FiscalCalendar = DEFAULT_CALENDAR
+    spark: SparkSession, location: str, calendar: FiscalCalendar | None = None
 ) -> Ledger:
     """Open a published warehouse, or a plain folder with one ``<table>.parquet`` per table.
 
     A warehouse is pinned to the version that is current now, and brings its own calendar.
     """
     snapshot = Store(spark, location).snapshot()
-    if not snapshot.version:
-        return Ledger(spark, ParquetFolder(spark, location), calendar)
     if CALENDAR_NOTE in snapshot.notes:
         calendar = FiscalCalendar(**snapshot.notes[CALENDAR_NOTE])
-    return Ledger(spark, snapshot, calendar)
+    source = snapshot if snapshot.version else ParquetFolder(spark, location)
+    return Ledger(spark, source, calendar or session_calendar(spark))

@@ -32,11 +32,14 @@ _OPEN_PERIODS = 3
 
 
 def refresh_warehouse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_rejected: int | None = None,
 ) -> DataFrame:
     """Reload all seven tables from master data and source documents; report counts and balance."""
-    warehouse = loading.refresh_warehouse(open_ledger(spark, data_dir), Store(spark, output_dir))
-    return loading.load_report(warehouse)
+    source, store = open_ledger(spark, data_dir), Store(spark, output_dir)
+    return loading.load_report(loading.refresh_warehouse(source, store, max_rejected))
 
 
 def documents_to_dashboard(

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerwright.ledger import Ledger
+from ledgerwright.ledger import Ledger, session_calendar
 from ledgerwright.sources.parquet import ParquetFolder
 from ledgerwright.sources.store import Snapshot, Store
 from ledgerwright.streaming import matching, postings, sessions, totals
@@ -32,7 +32,8 @@ def _run(
     output_dir: str | None,
 ) -> Snapshot:
     source, store = ParquetFolder(spark, data_dir), Store(spark, output_dir)
-    catch_up(job(Ledger(spark, source).with_table(feed, replay(source, feed, store)), store))
+    ledger = Ledger(spark, source, session_calendar(spark))
+    catch_up(job(ledger.with_table(feed, replay(source, feed, store)), store))
     return store.snapshot()
 
 

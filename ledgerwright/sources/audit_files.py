@@ -32,8 +32,9 @@ def write_audit_files(lines: DataFrame, folder: str) -> None:
     Both are columns of the files too, so that a file makes sense on its own.
     """
     folders = {"company": "company_code", "year": "fiscal_year"}
-    labelled = lines.select(
-        *AUDIT_LINES.columns, *[F.col(column).alias(name) for name, column in folders.items()]
+    # An empty code and a null one share a folder name, so they have to sort together.
+    labelled = lines.select(*AUDIT_LINES.columns).withColumns(
+        {name: F.nullif(column, F.lit("")) for name, column in folders.items()}
     )
     writer = distinct_in_order(labelled, LINE_KEY, list(folders)).write.partitionBy(*folders)
     writer.options(**_FORMAT, maxRecordsPerFile=_LINES_PER_FILE).csv(folder)

@@ -14,11 +14,12 @@ from bisect import bisect_left
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwright.operators.cleaning import conform
+from ledgerwright.operators.cleaning import conform, union_all
 from ledgerwright.sources.files import Location
 from ledgerwright.sources.scratch import output_folder
 from ledgerwright.tables import Table
@@ -49,14 +50,19 @@ class Snapshot:
         # A load's files never change, so they need to be listed only once.
         contents = (table.name, table.schema, *folders)
         if contents not in self._opened:
-            base = f"{self.root}/{table.name}"
-            reader = self.spark.read.schema(table.schema)
-            if folders:
-                reader = reader.option("basePath", base)
-            rows = reader.parquet(*[f"{base}/{folder}" for folder in folders])
-            self._opened[contents] = rows.select(*table.columns)
+            # A stream appends undivided loads, which Spark cannot scan together with divided ones.
+            layouts = [list(alike) for _, alike in groupby(sorted(folders, key=_depth), _depth)]
+            scans = [self._scan(table, alike) for alike in layouts or [[]]]
+            self._opened[contents] = union_all(scans)
         return self._opened[contents]
 
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        base = f"{self.root}/{table.name}"
+        reader = self.spark.read.schema(table.schema)
+        if folders:
+            reader = reader.option("basePath", base)
+        return reader.parquet(*[f"{base}/{folder}" for folder in folders]).select(*table.columns)
+
 
 class Draft(Snapshot):
     """The next version while it is being written. Only its writer can read it.
@@ -79,6 +85,9 @@ class Draft(Snapshot):
 
         A named partition for which ``rows`` holds nothing ends up empty.
         """
+        stored = self.folders.get(table.name, [])
+        if not all(map(_depth, stored)):
+            raise ValueError(f"{table.name} has loads that are not divided; compact it first")
         chosen = {
             f"{table.partition_by}={_NULL_PARTITION if value is None else value}"
             for value in values
@@ -86,7 +95,7 @@ class Draft(Snapshot):
         written = self._write(table, rows)
         if strays := sorted({_partition(folder) for folder in written} - chosen):
             raise ValueError(f"rows fall outside the replaced partitions: {strays}")
-        kept = [f for f in self.folders.get(table.name, []) if _partition(f) not in chosen]
+        kept = [folder for folder in stored if _partition(folder) not in chosen]
         return self._put(table, written, kept)
 
     def _put(self, table: Table, written: list[str], kept: list[str]) -> DataFrame:
@@ -94,7 +103,7 @@ class Draft(Snapshot):
         return self._read(table, written)
 
     def _write(self, table: Table, rows: DataFrame, is_sorted: bool = False) -> list[str]:
-        load = f"load={self.version:06d}-{uuid.uuid4().hex[:12]}"
+        load = _load_prefix(self.version) + uuid.uuid4().hex[:12]
         path = f"{self.root}/{table.name}/{load}"
         rows = conform(rows, table)
         if not table.partition_by:
@@ -108,6 +117,14 @@ class Draft(Snapshot):
         return [f"{load}/{name}" for name in names if name.startswith(f"{table.partition_by}=")]
 
 
+def _load_prefix(version: int) -> str:
+    return f"load={version:06d}-"
+
+
+def _depth(folder: str) -> int:
+    return folder.count("/")
+
+
 def _partition(folder: str) -> str:
     return folder.rpartition("/")[2]
 
@@ -145,6 +162,24 @@ class Store:
         with self.new_version() as draft:
             return draft.replace_table(table, rows)
 
+    def unused_loads(self, table: Table, versions_kept: int = 2) -> list[str]:
+        """The folders of a table that none of the newest versions reads, for you to expire.
+
+        Folders of the version that may be being written right now are not among them.
+        """
+        newest = self._newest_version()
+        in_use = {
+            folder.partition("/")[0]
+            for version in range(newest, 0, -1)[: max(1, versions_kept)]
+            for folder in self.snapshot(version).folders.get(table.name, [])
+        }
+        base = f"{self.root}/{table.name}"
+        return [
+            f"{base}/{load}"
+            for load in Location(self.spark, base).names()
+            if load not in in_use and not load.startswith(_load_prefix(newest + 1))
+        ]
+
     def _newest_version(self) -> int:
         """Versions have no gaps, so the last is found without listing a stream's thousands."""
 

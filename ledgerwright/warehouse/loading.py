@@ -28,11 +28,12 @@ from ledgerwright.warehouse.verification import require, require_unique_members
 logger = logging.getLogger(__name__)
 
 
-def refresh_warehouse(source: Ledger, store: Store) -> Ledger:
+def refresh_warehouse(source: Ledger, store: Store, max_rejected: int | None = None) -> Ledger:
     """Replace the warehouse in ``store`` and return it as published.
 
     A new member can renumber a dimension, so postings and dimensions only make sense together.
-    They are written first, verified as stored, and then published in one step.
+    They are written first, verified as stored, and then published in one step. A broken feed
+    still balances, so ``max_rejected`` can keep it from replacing a good warehouse.
     """
     with scratch_scope(), store.new_version() as draft:
         write_dimensions(source, draft)
@@ -42,6 +43,9 @@ def refresh_warehouse(source: Ledger, store: Store) -> Ledger:
         warehouse = Ledger(source.spark, draft, source.calendar)
         with_new_keys = warehouse.with_table(SOURCE_DOCUMENTS, source.source_documents)
         lines = postings.expand_double_entry(judge_and_quarantine(with_new_keys, draft))
+        if max_rejected is not None:
+            rejected = draft.read(REJECTED_DOCUMENTS).count()
+            require(rejected <= max_rejected, f"{rejected} documents were rejected")
         draft.replace_table(POSTINGS, lines)
         _verify(warehouse, expected=source.with_postings(lines))
     return warehouse

@@ -52,4 +52,5 @@ def _tuples(table: pa.Table) -> list[tuple]:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is not None, value) for value in row if not isinstance(value, float)]
-    return [(present, str(type(value)), value) for present, value in exact]
+    inexact = [value for value in row if isinstance(value, float)]
+    return [(present, str(type(value)), value) for present, value in exact], inexact

@@ -1,6 +1,7 @@
 import pytest
 
 from ledgerwright import cli
+from ledgerwright.ledger import YEARS_SETTING
 from tests.support.comparison import rows
 from tests.support.ledgers import document
 
@@ -36,6 +37,13 @@ def test_a_warehouse_can_be_loaded_then_reported_on_and_queried(spark, make, tmp
     assert "|23.45" in capsys.readouterr().out
 
 
+def test_the_calendar_can_be_given_other_years(spark, make, configure, tmp_path):
+    configure({YEARS_SETTING: ""})
+    saved = str(tmp_path / "calendar")
+    cli.main(["run", "fiscal_calendar", make.folder(), "--years", "2030-2031", "--save", saved])
+    assert set(rows(spark.read.parquet(saved), "fiscal_year")) == {("2030",), ("2031",)}
+
+
 def test_a_report_refuses_an_output_folder():
     with pytest.raises(SystemExit):
         cli.main(["run", "monthly_pnl", "anywhere", "--output-dir", "elsewhere"])

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -61,6 +62,24 @@ def test_rows_outside_the_replaced_partitions_are_refused(store, readings):
         draft.replace_partitions(READINGS, readings((3, 1.0)), [1])
 
 
+def test_undivided_loads_can_be_read_but_not_replaced_by_partition(store, readings):
+    store.append_table(READINGS, readings((1, 1.0)))
+    store.append_table(replace(READINGS, partition_by=None), readings((1, 2.0)))
+    assert rows(store.snapshot().read(READINGS), "period", "value") == [(1, 1.0), (1, 2.0)]
+    with pytest.raises(ValueError, match="compact"), store.new_version() as draft:
+        draft.replace_partitions(READINGS, readings(), [1])
+
+
+def test_only_loads_that_nobody_needs_are_offered_for_expiry(store, readings):
+    store.replace_table(READINGS, readings((1, 1.0)))
+    store.replace_table(READINGS, readings((1, 2.0)))
+    with store.new_version() as draft:
+        draft.append_table(READINGS, readings((1, 3.0)))
+        assert store.unused_loads(READINGS) == []
+    [unused] = store.unused_loads(READINGS)
+    assert all(unused in path for path in store.snapshot(1).read(READINGS).inputFiles())
+
+
 def test_a_failed_version_publishes_none_of_its_tables(spark, store, readings):
     store.replace_table(READINGS, readings((1, 1.5)))
     with pytest.raises(KeyboardInterrupt), store.new_version() as draft:

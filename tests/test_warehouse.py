@@ -53,6 +53,13 @@ def test_a_load_that_does_not_balance_is_not_published(spark, make, store, monke
     assert rows(loading.refresh_warehouse(grown, store).postings, "cost_center_key") == [(4,)] * 4
 
 
+def test_a_feed_with_too_many_rejects_is_not_published(make, store):
+    source = make.ledger(source_documents=[document(n, base_amount=None) for n in range(3)])
+    with pytest.raises(VerificationError, match="3 documents"):
+        loading.refresh_warehouse(source, store, max_rejected=2)
+    assert store.snapshot().version == 0
+
+
 def test_master_data_with_a_repeated_code_is_refused(make, store):
     companies = [*MASTER_DATA["dim_company_code"], (9, "0100", "Twin", None, None, None)]
     with pytest.raises(VerificationError, match="0100"):
