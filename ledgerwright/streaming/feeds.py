@@ -18,8 +18,9 @@ _FILES_PER_BATCH = 4
 
 def watch(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
     """The rows of the files in a folder, and of those that land there later, as a stream."""
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # By default Spark would ignore a file that lands with a time stamp more than a week old.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(table.schema).parquet(folder)
 
 
 def replay(source: ParquetFolder, table: Table, store: Store, batches: int = 3) -> DataFrame:

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from ledgerwright import cli
@@ -11,10 +13,12 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
 
-def test_every_job_is_listed_with_its_purpose(capsys):
+def test_every_job_is_listed_with_its_purpose_and_documented(capsys):
     cli.main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == cli.jobs().keys()
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in listed if f"| `{name}`" not in catalogue] == []
 
 
 def test_a_warehouse_can_be_loaded_then_reported_on_and_queried(spark, make, tmp_path, capsys):

@@ -1,5 +1,6 @@
 """Streaming jobs must not care where batches end, in what order rows come, or when they stop."""
 
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -25,7 +26,12 @@ def feed(spark, make, store, tmp_path):
     ledger = make.ledger()
 
     def deliver(job, batch, table=POSTINGS):
-        write_table(landing / f"{len(list(landing.iterdir()))}.parquet", table, batch)
+        number = len(list(landing.iterdir()))
+        path = landing / f"{number}.parquet"
+        write_table(path, table, batch)
+        # Each file looks a month older than the one before, as a delayed copy can.
+        written = (NINE - timedelta(days=30 * number)).timestamp()
+        os.utime(path, (written, written))
         stream = watch(spark, str(landing), table, files_per_batch=1)
         catch_up(job(ledger.with_table(table, stream), store))
         return store.snapshot()
