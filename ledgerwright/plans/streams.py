@@ -77,7 +77,7 @@ def stream_entry_sessions(
     """Keep each user's working sessions."""
     feed = _lines_with("created_by", "entered_at")
     stored = _run(sessions.track_sessions, feed, spark, data_dir, output_dir)
-    return sessions.SESSIONS.read(stored)
+    return sessions.SESSIONS.read(stored).drop("last_day")
 
 
 def stream_unbalanced_documents(

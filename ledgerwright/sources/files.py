@@ -45,6 +45,9 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"{self} was created by another writer")
 
+    def set_modified(self, milliseconds: int) -> None:
+        self._files.setTimes(self._path, milliseconds, -1)
+
     def created(self) -> str:
         """Make this folder if it is missing, and return its full URI."""
         self._files.mkdirs(self._path)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerwright.sources.files import Location
 from ledgerwright.sources.parquet import ParquetFolder
 from ledgerwright.sources.store import Store
 from ledgerwright.tables import Table
@@ -41,6 +43,10 @@ def replay(source: ParquetFolder, table: Table, store: Store, batches: int = 3)
         copy = draft.notes[_REPLAY_FOLDER] = f"{store.root}/replay-{uuid.uuid4().hex}"
         rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(copy)
+        # A stream takes files by age. Parallel tasks wrote these in no particular order.
+        now = int(time.time() * 1000)
+        for age, name in enumerate(reversed(Location(spark, copy).names())):
+            Location(spark, f"{copy}/{name}").set_modified(now - 1000 * age)
     return replay(source, table, store, batches)
 
 

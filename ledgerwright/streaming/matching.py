@@ -38,7 +38,7 @@ UNBALANCED_DOCUMENTS = Table(
 )
 
 _RECEIVABLE_LINES = POSTINGS.narrowed(
-    "receivable_lines", *LINE_KEY, *SETTLEMENT_KEY, "debit_credit", "entered_at"
+    "receivable_lines", *LINE_KEY, *SETTLEMENT_KEY, "debit_credit", "entered_at", entry_day="date"
 )
 RECEIPT_MATCHES = KeyedTable(
     Table(
@@ -81,14 +81,15 @@ def track_receipts(ledger: Ledger, store: Store) -> DataStreamWriter:
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         arrived = draft.append_table(_RECEIVABLE_LINES, batch)
-        earliest, _ = value_range(arrived, "entered_at")
+        earliest, _ = value_range(arrived, "entry_day")
         touched = arrived.select(*SETTLEMENT_KEY).distinct()
         affected = (
             draft.read(_RECEIVABLE_LINES)
-            .where(F.col("entered_at") >= earliest - F.lit(SETTLEMENT_TIME))
+            .where(F.col("entry_day") >= earliest - SETTLEMENT_TIME.days)
             .transform(join_back, touched, SETTLEMENT_KEY, "left_semi")
         )
         RECEIPT_MATCHES.upsert(draft, match_receipts(affected.distinct()))
 
     relevant = receivable_lines(ledger).where(is_positive())
-    return to_store(relevant.select(*_RECEIVABLE_LINES.columns), store, apply)
+    dated = relevant.withColumn("entry_day", F.col("entered_at").cast("date"))
+    return to_store(dated.select(*_RECEIVABLE_LINES.columns), store, apply)

@@ -74,15 +74,15 @@ def received_lines(snapshot: Snapshot) -> DataFrame:
 def append_lines(ledger: Ledger, store: Store) -> DataStreamWriter:
     """Append each arriving line once, to the ledger or, if it is faulty, to the quarantine.
 
-    A copy has the entry time of its original, so however late it comes, only stored lines from
-    the batch's own span of entry times need to be compared.
+    However late a copy comes, its original lies within the batch's range of document numbers, so
+    only that part of the stored lines is compared.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        same_span = F.col("entered_at").between(*value_range(batch, "entered_at"))
+        in_range = F.col("document_number").between(*value_range(batch, "document_number"))
         is_loaded = F.col("status") == LOADED
         for table, belongs in [(ARRIVED_POSTINGS, is_loaded), (QUARANTINED_POSTINGS, ~is_loaded)]:
-            seen = draft.read(table).where(same_span)
+            seen = draft.read(table).where(in_range)
             unseen = batch.where(belongs).distinct().join(seen, LINE_KEY, "left_anti")
             draft.append_table(table, unseen)
 

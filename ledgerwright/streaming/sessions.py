@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerwright.functions.lines import debit_total, line_count
 from ledgerwright.functions.money import TOTAL, total
 from ledgerwright.ledger import Ledger
+from ledgerwright.operators.cleaning import union_all
 from ledgerwright.sources.store import Draft, Store
 from ledgerwright.streaming.sinks import KeyedTable, to_store, value_range
 from ledgerwright.tables import Table
@@ -26,6 +27,7 @@ SESSIONS = KeyedTable(
             "session_end": "timestamp_ntz",
             "lines": "bigint",
             "debit_total": TOTAL,
+            "last_day": "date",
         },
     ),
     ["created_by", "session_start"],
@@ -40,12 +42,14 @@ def track_sessions(ledger: Ledger, store: Store) -> DataStreamWriter:
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        first, last = value_range(batch, "entered_at")
-        within_reach = (F.col("session_end") >= first - _pause()) & (
-            F.col("session_start") <= last + _pause()
+        first, last = value_range(batch, F.col("entered_at").cast("date"))
+        within_reach = (F.col("last_day") >= first - 1) & (
+            F.col("session_start").cast("date") <= last + 1
         )
         nearby = SESSIONS.read(draft, where=within_reach)
-        SESSIONS.upsert(draft, merge_spells(_spells(batch).unionByName(nearby)), removed=nearby)
+        merged = merge_spells(union_all([_spells(batch), nearby]))
+        last_day = F.col("session_end").cast("date")
+        SESSIONS.upsert(draft, merged.withColumn("last_day", last_day), removed=nearby)
 
     return to_store(ledger.postings.dropna(subset="created_by"), store, apply)
 

@@ -41,9 +41,12 @@ def to_store(
     return writer.option("checkpointLocation", f"{store.root}/_checkpoint")
 
 
-def value_range(rows: DataFrame, column: str) -> tuple[Column, Column]:
-    """A column's lowest and highest value as literals, which a Parquet scan can skip files by."""
-    sql_type = dict(rows.dtypes)[column]
+def value_range(rows: DataFrame, column: Column | str) -> tuple[Column, Column]:
+    """The lowest and highest value as literals, by which a Parquet scan can skip files.
+
+    Spark does that for dates and text, but not for timestamps without a zone.
+    """
+    sql_type = rows.select(column).schema[0].dataType
     low, high = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
     return F.lit(low).cast(sql_type), F.lit(high).cast(sql_type)
 

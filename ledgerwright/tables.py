@@ -33,9 +33,9 @@ class Table:
         """An undivided table with these columns and some more, such as a quarantine."""
         return Table(name, {**self.types, **types})
 
-    def narrowed(self, name: str, *columns: str) -> Table:
-        """An undivided table with only some of these columns."""
-        return Table(name, {column: self.types[column] for column in columns})
+    def narrowed(self, name: str, *columns: str, **types: str) -> Table:
+        """An undivided table with only some of these columns, and any of its own."""
+        return Table(name, {column: self.types[column] for column in columns} | types)
 
 
 @dataclass(frozen=True)
