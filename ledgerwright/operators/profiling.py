@@ -64,7 +64,11 @@ def _as_number(column: str, sql_type: str) -> Column:
     if sql_type == "timestamp_ntz":
         seconds = (F.col(column) - F.lit("1970-01-01").cast(sql_type)).cast("decimal(18,6)")
         return (seconds * 10**6).cast("bigint")
-    return cents(column) if sql_type == AMOUNT else F.col(column).cast("bigint")
+    if sql_type == AMOUNT:
+        return cents(column)
+    if sql_type in ("int", "bigint"):
+        return F.col(column).cast("bigint")
+    raise TypeError(f"cannot profile {column}: {sql_type} is not a type of the ledger")
 
 
 def _value_counts(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:

@@ -39,7 +39,7 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Reload all seven tables from master data and source documents; report counts and balance."""
     source, store = open_ledger(spark, data_dir), Store(spark, output_dir)
-    return loading.load_report(loading.refresh_warehouse(source, store, max_rejected))
+    return loading.refresh_warehouse(source, store, max_rejected).read(loading.REFRESH_REPORT)
 
 
 def documents_to_dashboard(

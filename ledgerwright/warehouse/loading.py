@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwright.functions.money import TOTAL
 from ledgerwright.ledger import CALENDAR_NOTE, Ledger
 from ledgerwright.operators import checks, postings
 from ledgerwright.operators.dimensions import build_dimension
@@ -22,11 +23,24 @@ from ledgerwright.tables import (
     REJECTED_DOCUMENTS,
     SOURCE_DOCUMENTS,
     Dimension,
+    Table,
 )
 from ledgerwright.warehouse.verification import require, require_unique_members
 
 logger = logging.getLogger(__name__)
 
+# What the last refresh found in the tables it had written; it is published with them.
+REFRESH_REPORT = Table(
+    "refresh_report",
+    {
+        "table_name": "string",
+        "row_count": "bigint",
+        "debit_total": TOTAL,
+        "credit_total": TOTAL,
+        "balanced": "boolean",
+    },
+)
+
 
 def refresh_warehouse(source: Ledger, store: Store, max_rejected: int | None = None) -> Ledger:
     """Replace the warehouse in ``store`` and return it as published.
@@ -47,7 +61,14 @@ def refresh_warehouse(source: Ledger, store: Store, max_rejected: int | None = N
             rejected = draft.read(REJECTED_DOCUMENTS).count()
             require(rejected <= max_rejected, f"{rejected} documents were rejected")
         draft.replace_table(POSTINGS, lines)
-        _verify(warehouse, expected=source.with_postings(lines))
+        report, due = side_by_side(
+            source.spark,
+            [
+                partial(draft.replace_table, REFRESH_REPORT, _load_report(warehouse)),
+                checks.table_stats(source.with_postings(lines)).collect,
+            ],
+        )
+        _verify(report, {row.table_name: row.row_count for row in due})
     return warehouse
 
 
@@ -68,7 +89,7 @@ def judge_and_quarantine(source: Ledger, draft: Draft) -> DataFrame:
     return judged
 
 
-def load_report(warehouse: Ledger) -> DataFrame:
+def _load_report(warehouse: Ledger) -> DataFrame:
     """Each table's row count and, for the posting table, its debit-credit balance."""
     balance = checks.ledger_balance_check(warehouse).withColumn("table_name", F.lit(POSTINGS.name))
     counts = checks.table_stats(warehouse).select("table_name", "row_count")
@@ -78,13 +99,9 @@ def load_report(warehouse: Ledger) -> DataFrame:
     )
 
 
-def _verify(stored: Ledger, expected: Ledger) -> None:
-    """Compare the seven rows of the load report with the counts of what was to be written."""
-    counts, report = side_by_side(
-        stored.spark, [checks.table_stats(expected).collect, load_report(stored).collect]
-    )
-    due = {row.table_name: row.row_count for row in counts}
-    for row in report:
+def _verify(report: DataFrame, due: dict[str, int]) -> None:
+    """Compare the report's seven rows with the row counts of what was to be written."""
+    for row in report.collect():
         logger.info("%s holds %d rows", row.table_name, row.row_count)
         require(
             row.row_count == due[row.table_name],
