@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -42,7 +43,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
-    # Each thread takes over the caller's job group and other local properties.
+    # Each thread takes over the caller's job group, other local properties and scratch scope.
     tasks = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor() as pool:
-        return [future.result() for future in [pool.submit(task) for task in tasks]]
+        futures = [pool.submit(copy_context().run, task) for task in tasks]
+        return [future.result() for future in futures]

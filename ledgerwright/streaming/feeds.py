@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import time
 import uuid
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,7 +15,7 @@ from ledgerwright.sources.parquet import ParquetFolder
 from ledgerwright.sources.store import Store
 from ledgerwright.tables import Table
 
-_REPLAY_FOLDER = "replay_folder"
+_REPLAY = "replay"
 _FILES_PER_BATCH = 4
 
 
@@ -31,23 +32,28 @@ def replay(source: ParquetFolder, table: Table, store: Store, batches: int = 3)
     A batch is made of whole files. A table with too few is first copied into smaller ones, which
     the job's store remembers so that a restart sees the same files.
     """
-    spark = source.spark
-    copy = store.snapshot().notes.get(_REPLAY_FOLDER)
-    folder = copy or source.path(table)
-    rows = spark.read.schema(table.schema).parquet(folder)
-    files = len(rows.inputFiles())
-    if copy or files >= batches:
-        return watch(spark, folder, table, max(1, math.ceil(files / batches)))
-
+    spark, rows, notes = source.spark, source.read(table), store.snapshot().notes
+    folder, files = source.path(table), len(rows.inputFiles())
+    if _REPLAY in notes or files < batches:
+        size = rows.count()
+        copy = notes.get(_REPLAY) or _copy_in_pieces(rows, size, batches * _FILES_PER_BATCH, store)
+        if copy["rows"] != size:
+            raise ValueError(f"{table.name} has changed since its replay began; use a new store")
+        folder, files = copy["folder"], copy["files"]
+    return watch(spark, folder, table, max(1, math.ceil(files / batches)))
+
+
+def _copy_in_pieces(rows: DataFrame, size: int, pieces: int, store: Store) -> dict[str, Any]:
+    folder = f"{store.root}/replay-{uuid.uuid4().hex}"
+    rows.write.option("maxRecordsPerFile", math.ceil(size / pieces)).parquet(folder)
+    names = [name for name in Location(store.spark, folder).names() if name.endswith(".parquet")]
+    # A stream takes files by age, and parallel tasks wrote these in no particular order.
+    now = int(time.time() * 1000)
+    for age, name in enumerate(reversed(names)):
+        Location(store.spark, f"{folder}/{name}").set_modified(now - 1000 * age)
     with store.new_version() as draft:
-        copy = draft.notes[_REPLAY_FOLDER] = f"{store.root}/replay-{uuid.uuid4().hex}"
-        rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(copy)
-        # A stream takes files by age. Parallel tasks wrote these in no particular order.
-        now = int(time.time() * 1000)
-        for age, name in enumerate(reversed(Location(spark, copy).names())):
-            Location(spark, f"{copy}/{name}").set_modified(now - 1000 * age)
-    return replay(source, table, store, batches)
+        draft.notes[_REPLAY] = {"folder": folder, "files": len(names), "rows": size}
+    return draft.notes[_REPLAY]
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -80,9 +80,9 @@ def append_lines(ledger: Ledger, store: Store) -> DataStreamWriter:
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         in_range = F.col("document_number").between(*value_range(batch, "document_number"))
+        seen = received_lines(draft).where(in_range)
         is_loaded = F.col("status") == LOADED
         for table, belongs in [(ARRIVED_POSTINGS, is_loaded), (QUARANTINED_POSTINGS, ~is_loaded)]:
-            seen = draft.read(table).where(in_range)
             unseen = batch.where(belongs).distinct().join(seen, LINE_KEY, "left_anti")
             draft.append_table(table, unseen)
 

@@ -23,9 +23,9 @@ def feed(spark, make, store, tmp_path):
     """Land one file, run a job until it has caught up, and return what it has stored."""
     landing = tmp_path / "landing"
     landing.mkdir()
-    ledger = make.ledger()
 
-    def deliver(job, batch, table=POSTINGS):
+    def deliver(job, batch, table=POSTINGS, **master_data):
+        ledger = make.ledger(**master_data)
         number = len(list(landing.iterdir()))
         path = landing / f"{number}.parquet"
         write_table(path, table, batch)
@@ -62,6 +62,13 @@ def test_a_copy_in_a_later_batch_is_not_appended_again(feed):
     assert rows(stored.read(postings.QUARANTINED_POSTINGS), "line_item", "status") == [(2, "side")]
 
 
+def test_a_quarantined_line_is_not_also_loaded_once_its_company_is_known(feed):
+    batch = [line(1, 1, RENT, "D", "5.00")]
+    feed(postings.append_lines, batch, dim_company_code=[])
+    stored = feed(postings.append_lines, batch)
+    assert rows(postings.received_lines(stored), "status") == [("company",)]
+
+
 def test_a_late_line_joins_two_sessions(feed):
     def sessions_after(*minutes):
         batch = [
@@ -126,6 +133,13 @@ def test_a_job_that_stops_around_publishing_a_batch_resumes_exactly(
     assert_same_table(resumed.toArrow(), run_sql(reference_sql(job.__name__), awkward_dir))
 
 
+def test_a_replay_does_not_quietly_ignore_a_table_that_has_grown(spark, make, store):
+    lines = [line(1, n, RENT, "D", "1.00") for n in range(2)]
+    streams.stream_unbalanced_documents(spark, make.folder(lines[:1]), store.root)
+    with pytest.raises(ValueError, match="changed"):
+        streams.stream_unbalanced_documents(spark, make.folder(lines), store.root)
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, store, tmp_path):
     folder = tmp_path / f"{POSTINGS.name}.parquet"
     folder.mkdir()
