@@ -28,7 +28,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
     Spark applies the limit in every task before the shuffle, so a hot key sends one row per task.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    name = "_place" + "_" * max(map(len, rows.columns))
+    return rows.withColumn(name, place).where(F.col(name) == 1).drop(name)
 
 
 def join_as_of_day(rows: DataFrame, events: DataFrame, key: str, day: str) -> DataFrame:

@@ -45,6 +45,11 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"{self} was created by another writer")
 
+    def rename(self, name: str) -> None:
+        """Give this file another name within its folder."""
+        if not self._files.rename(self._path, self._path.getParent().suffix(f"/{name}")):
+            raise OSError(f"{self} could not be renamed to {name}")
+
     def set_modified(self, milliseconds: int) -> None:
         self._files.setTimes(self._path, milliseconds, -1)
 

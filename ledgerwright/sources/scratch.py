@@ -8,13 +8,18 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwright.session import shuffle_partitions
 from ledgerwright.sources.files import TemporaryFolder
 
 logger = logging.getLogger(__name__)
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
 
 
@@ -24,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerwright-"))
     return context.getCheckpointDir()
@@ -39,18 +44,43 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into a Parquet table that lasts until the application ends.
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new shared folder that lasts until its scope, or else the application, ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if (made_in_scope := _made_in_scope.get()) is not None:
+        made_in_scope.append(folder)
+    return folder
+
+
+def materialize(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
+    """Compute rows once, into a Parquet table in a scratch folder.
 
     This cuts the lineage, fixes values that depend on partitioning, and lets later steps read
-    only the columns they need. Unlike a cache it survives the loss of executors.
+    only the columns they need. Unlike a cache it survives the loss of executors. With
+    ``bucket_by``, a later join on that column leaves these rows where they are.
     """
     spark = rows.sparkSession
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    if (made_in_scope := _made_in_scope.get()) is not None:
-        made_in_scope.append(folder)
-    rows.write.mode("append").parquet(str(folder))
-    return spark.read.schema(rows.schema).parquet(str(folder))
+    folder = scratch_folder(spark)
+    writer = rows.write.format("parquet").mode("append").option("compression", "zstd")
+    with _freeing_shuffle_files(spark):
+        if bucket_by is None:
+            writer.save(str(folder))
+            stored = spark.read.schema(rows.schema).parquet(str(folder))
+        else:
+            # Buckets need a catalog entry, but only until the table has been resolved.
+            name = f"scratch_{uuid.uuid4().hex}"
+            buckets = shuffle_partitions(spark)
+            writer.bucketBy(buckets, bucket_by).saveAsTable(name, path=str(folder))
+            stored = spark.table(name)
+            spark.sql(f"DROP TABLE {name}")
+    _folders[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free tables that ``materialize`` returned, once nothing will read them again."""
+    for table in stored:
+        _folders[table].remove()
 
 
 @contextmanager
@@ -64,3 +94,16 @@ def scratch_scope() -> Iterator[None]:
         _made_in_scope.reset(outer)
         for folder in made:
             folder.remove()
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, not at some later garbage collection."""
+    if spark.conf.get(_FREE_SHUFFLE_FILES) == "true":
+        yield
+        return
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, "false")
