@@ -3,16 +3,16 @@
 No loop is needed for this. Each side's amounts are laid end to end on one axis, and a payment
 settles the bills that it overlaps there.
 
-Both functions take rows with an ``is_bill`` flag and a positive ``amount``. They return one row
-per ``bill`` and ``payment`` (structs of the ``order`` columns and the amount) with the amount
-``applied`` between them.
+The two ``clear`` functions take rows with an ``is_bill`` flag and a positive ``amount``. They return
+one row per ``bill`` and ``payment`` (structs of the ``order`` columns and the amount) with the
+amount ``applied`` between them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwright.distributed.ordered import highest_before, in_order, preceding, running_sum
@@ -52,6 +52,19 @@ def clear_latest_first(rows: DataFrame, group: Sequence[str], order: Sequence[st
     return _overlaps(placed.withColumns(stretch).where(F.col("start") < F.col("end")), group, order)
 
 
+def pair_off(rows: DataFrame, group: Sequence[str], order: Sequence[str], bill: Column) -> DataFrame:
+    """Each payment in turn with the latest earlier ``bill`` of its group that none has taken.
+
+    Bills and payments nest like brackets, so at each depth a payment directly follows its bill.
+    Payments that find none are left out.
+    """
+    is_bill = F.col("is_bill")
+    nested = in_order(rows, group, order, depth=running_sum(F.when(is_bill, 1).otherwise(-1)))
+    levelled = nested.withColumn("depth", F.col("depth") - is_bill.cast("int"))
+    paired = in_order(levelled, [*group, "depth"], order, bill=preceding(F.when(is_bill, bill)))
+    return paired.where(~is_bill & F.col("bill").isNotNull()).drop("depth")
+
+
 def _overlaps(placed: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Every overlap starts where one of its two rows starts, so one pass over all starts that
     remembers the latest row of each side meets each overlap exactly once."""

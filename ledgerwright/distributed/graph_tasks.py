@@ -27,36 +27,3 @@ def merge_batches(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.Dat
             while (root != root[root]).any():
                 root = root[root]
         yield pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-
-def strong_components(edges: pd.DataFrame) -> pd.DataFrame:
-    """Label each node with a node of its strong component, by Kosaraju's two searches."""
-    successors, predecessors = {}, {}
-    for source, target in zip(edges["source"], edges["target"]):
-        successors.setdefault(source, []).append(target)
-        predecessors.setdefault(target, []).append(source)
-    visited, labelled = set(), set()
-    finished = [node for start in successors for node in _depth_first(start, successors, visited)]
-    labels = [
-        (node, start)
-        for start in reversed(finished)
-        for node in _depth_first(start, predecessors, labelled)
-    ]
-    return pd.DataFrame(labels, columns=["node", "component"])
-
-
-def _depth_first(start, neighbours: dict, visited: set) -> Iterator:
-    """The nodes not yet visited that ``start`` reaches, each after all that lie beyond it."""
-    if start in visited:
-        return
-    visited.add(start)
-    path = [(start, iter(neighbours.get(start, ())))]
-    while path:
-        node, onward = path[-1]
-        step = next((other for other in onward if other not in visited), None)
-        if step is None:
-            path.pop()
-            yield node
-        else:
-            visited.add(step)
-            path.append((step, iter(neighbours.get(step, ()))))

@@ -1,11 +1,13 @@
 """Connected and strongly connected components of graphs given as ``source``, ``target`` edges.
 
 Neither walks a path step by step: a chain or circle of a million nodes takes about twenty passes
-at most. Every pass is stored, so plans stay short and survive lost executors.
+at most. Every pass is stored, so plans stay short and survive lost executors, and is freed as soon
+as no later one needs it.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 from itertools import count
 
@@ -16,12 +18,10 @@ from ledgerwright.distributed import graph_tasks
 from ledgerwright.distributed.joins import join_back
 from ledgerwright.operators.cleaning import union_all
 from ledgerwright.session import side_by_side
-from ledgerwright.sources.scratch import materialize
+from ledgerwright.sources.scratch import materialize, release
 
-# The most edges of one connected piece that a single task is asked to hold.
-EDGES_PER_TASK = 200_000
-# Small pieces are bundled up to about this many edges, to spread the cost of a Python call.
-_EDGES_PER_BUNDLE = 500
+# Trimming stops once a pass leaves this share of the edges, as it would along a long chain.
+_TRIMMING_STALLS_AT = 0.95
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -40,6 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .orderBy("source", "target")
             .mapInPandas(partial(graph_tasks.merge_batches, seed=seed), schema)
         )
+        release(edges)
         labels = sightings.groupBy("node").agg(F.min("component").alias("component"))
         passes.append(labels)
         edges = materialize(
@@ -60,31 +61,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def strong_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def strong_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that lies on a cycle with others, with one of them as its ``component``.
 
-    No cycle leaves a connected piece of the graph, so pieces whose size has been checked are
-    solved side by side in tasks. Larger ones are split by label propagation until none is left.
+    Dead ends are trimmed away, and what remains is split by label propagation, in turn, until no
+    edge is left.
     """
-    schema = _label_schema(edges)
-    found = []
+    found = [edges.sparkSession.createDataFrame([], _label_schema(edges))]
+    edges = _trimmed(edges)
     for seed in count():
-        edges = materialize(_without_dead_ends(edges))
-        pieces = join_back(edges, connected_components(edges).toDF("source", "piece"), ["source"])
-        pieces = materialize(join_back(pieces, pieces.groupBy("piece").count(), ["piece"]))
-        fits_a_task = F.col("count") <= edges_per_task
-        bundle = F.pmod(F.xxhash64("piece"), F.lit(pieces.count() // _EDGES_PER_BUNDLE + 1))
-        found.append(
-            pieces.where(fits_a_task)
-            .select("source", "target", bundle.alias("bundle"))
-            .groupBy("bundle")
-            .applyInPandas(graph_tasks.strong_components, schema)
-        )
-        large = pieces.where(~fits_a_task).select("source", "target")
-        if large.isEmpty():
+        if edges.isEmpty():
             break
-        settled, edges = _split_by_reach(large, seed)
+        settled, remaining = _split_by_reach(edges, seed)
         found.append(settled)
+        edges, done = _trimmed(remaining), edges
+        release(done)
 
     labels = materialize(union_all(found))
     cycles = labels.groupBy("component").count().where(F.col("count") > 1)
@@ -102,8 +93,11 @@ def _split_by_reach(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
         [partial(_first_ancestors, direction, seed) for direction in (edges, _reversed(edges))],
     )
     reach = materialize(
-        ancestors.toDF("node", "ancestor").join(descendants.toDF("node", "descendant"), "node")
+        ancestors.select("node", F.col("label").alias("ancestor")).join(
+            descendants.select("node", F.col("label").alias("descendant")), "node"
+        )
     )
+    release(ancestors, descendants)
     is_settled = F.col("ancestor") == F.col("descendant")
     open_nodes = reach.where(~is_settled)
     remaining = edges.join(open_nodes.withColumnRenamed("node", "source"), "source").join(
@@ -149,9 +143,20 @@ def _first_ancestors(edges: DataFrame, seed: int) -> DataFrame:
                 F.max("before").alias("before"),
             )
         )
-        labels = updated.drop("before")
-        if updated.where(F.col("label") != F.col("before")).isEmpty():
-            return labels.select("node", "label")
+        release(labels)
+        labels = updated
+        if labels.where(F.col("label") != F.col("before")).isEmpty():
+            return labels
+
+
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """The edges, stored, without dead ends and without those that their removal lays bare."""
+    edges = materialize(_without_dead_ends(edges))
+    before = math.inf
+    while 0 < (size := edges.count()) < before * _TRIMMING_STALLS_AT:
+        edges, done, before = materialize(_without_dead_ends(edges)), edges, size
+        release(done)
+    return edges
 
 
 def _without_dead_ends(edges: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwright.session import shuffle_partitions
+
 
 def join_back(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -22,6 +24,29 @@ def join_back(
     return rows.join(summary.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], per_piece: int = 64
+) -> DataFrame:
+    """An inner join whose heavy keys are spread over many tasks, with every pair kept.
+
+    Adaptive execution judges skew by the size of the input, so it misses a key whose few rows give
+    very many pairs. Here such a key's right rows are dealt into pieces of about ``per_piece``, at
+    most one per partition, and its left rows visit every piece.
+    """
+    partitions = shuffle_partitions(left.sparkSession)
+    needed = F.least(F.ceil(F.count("*") / per_piece), F.lit(partitions))
+    pieces = right.groupBy(*keys).agg(needed.alias("_piece"))
+    each_piece = F.explode(F.sequence(F.lit(0), F.col("_piece") - 1))
+    own_piece = F.pmod(F.xxhash64(*right.columns), "_piece")
+    left, right = (
+        join_back(rows, pieces, keys)
+        .withColumn("_piece", piece)
+        .repartition(partitions, *keys, "_piece")
+        for rows, piece in [(left, each_piece), (right, own_piece)]
+    )
+    return left.join(right, [*keys, "_piece"]).drop("_piece")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """The first row of each key in the given order.
 

@@ -1,7 +1,9 @@
-"""Exact medians of groups too large to sort in one task."""
+"""Exact medians and percentiles of groups too large to sort in one task."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,36 +12,46 @@ from ledgerwright.sources.scratch import materialize
 
 # A sketched quantile is off by at most 1 / _ACCURACY of the rows.
 _ACCURACY = 10_000
-_BRACKET = [0.5 - 3 / _ACCURACY, 0.5 + 3 / _ACCURACY]
+_MARGIN = 3 / _ACCURACY
 
 
 def lower_median(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """Per group, the ``count`` n of its non-null values and the one at position n/2, rounded up.
+    """Per group, the ``count`` n of its non-null values and the one at position n/2, rounded up."""
+    return lower_percentiles(rows, group, value, name, [50]).drop("percentile")
+
+
+def lower_percentiles(
+    rows: DataFrame, group: str, value: str, name: str, percentiles: Sequence[int]
+) -> DataFrame:
+    """Per group and ``percentile``, the ``count`` of non-null values and the first that reaches it.
 
-    A quantile sketch finds a narrow bracket that must hold the median. A second pass counts the
-    values inside the bracket one by one and all others in two lumps, so only a sliver of each
-    group is shuffled and sorted. ``rows`` is read twice.
+    A quantile sketch, which works in doubles, finds a narrow bracket that must hold that value. A
+    second pass counts the real values inside the bracket one by one and all others in two lumps, so
+    only a sliver of each group is shuffled and sorted. ``rows`` is read twice.
 
     The brackets and the result are stored, so that Spark knows their size and can join them to
     the rows without a shuffle.
     """
     rows = rows.where(F.col(value).isNotNull())
     rough = F.col(value).cast("double")
+    shares = [min(max(p / 100 + off, 0.0), 1.0) for p in percentiles for off in (-_MARGIN, _MARGIN)]
     brackets = materialize(
-        rows.groupBy(group).agg(F.percentile_approx(rough, _BRACKET, _ACCURACY).alias("_bracket"))
+        rows.groupBy(group).agg(F.percentile_approx(rough, shares, _ACCURACY).alias("_ends"))
     )
-    low, high = F.col("_bracket")[0], F.col("_bracket")[1]
+    low, high = (F.col("_ends")[2 * F.col("_nth") + end] for end in (0, 1))
     zone = F.when(rough < low, -1).when(rough > high, 1).otherwise(0)
     counts = (
         join_back(rows, brackets, [group])
-        .groupBy(group, zone.alias("_zone"), F.when(zone == 0, F.col(value)).alias(name))
+        .select("*", F.posexplode(F.lit(list(percentiles))).alias("_nth", "percentile"))
+        .withColumn("_zone", zone)
+        .groupBy(group, "percentile", "_zone", F.when(F.col("_zone") == 0, F.col(value)).alias(name))
         .count()
     )
-    whole_group = Window.partitionBy(group)
+    whole_group = Window.partitionBy(group, "percentile")
     reached = F.sum("count").over(whole_group.orderBy("_zone", name))
     return materialize(
         counts.withColumns({"_reached": reached, "count": F.sum("count").over(whole_group)})
-        .where(F.col("_reached") * 2 >= F.col("count"))
-        .groupBy(group, "count")
+        .where(F.col("_reached") * 100 >= F.col("count") * F.col("percentile"))
+        .groupBy(group, "percentile", "count")
         .agg(F.min(name).alias(name))
     )

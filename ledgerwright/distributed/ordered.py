@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ledgerwright.distributed.joins import join_back
 from ledgerwright.functions.money import as_column, or_zero
-from ledgerwright.session import shuffle_partitions
 from ledgerwright.sources.scratch import materialize
 
 _BLOCK = "_block"
@@ -124,18 +123,18 @@ def in_order(
     """Add one column per measure, taken over each group's rows in the given order.
 
     With no group columns all rows form one group. The blocks come from a sample, so they are
-    stored before they are used twice; the result does not depend on where they are cut.
+    stored before they are used twice; the result does not depend on where they are cut. They are
+    stored in buckets, so that cutting them is the only shuffle of the rows.
     """
     blocked = materialize(
         rows.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
-        .withColumns({_BLOCK: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
+        .withColumns({_BLOCK: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}),
+        bucket_by=_BLOCK,
     )
-    # One task per block; hashing would give some tasks several and others none.
-    spread = blocked.repartitionById(shuffle_partitions(rows.sparkSession), _BLOCK)
     carries = F.broadcast(_carries(blocked, group, measures))
     within_block = Window.partitionBy(_BLOCK, *group)
-    return join_back(spread, carries, [_BLOCK, *group], "left").select(
+    return join_back(blocked, carries, [_BLOCK, *group], "left").select(
         *rows.columns,
         *[
             measure.of_row(F.col(f"_carried_{name}"), within_block).alias(name)

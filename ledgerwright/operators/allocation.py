@@ -12,7 +12,7 @@ from ledgerwright.functions.money import or_zero, total
 from ledgerwright.ledger import Ledger
 from ledgerwright.operators.cleaning import union_all
 from ledgerwright.operators.reports import expense_lines
-from ledgerwright.sources.scratch import materialize
+from ledgerwright.sources.scratch import materialize, release
 
 _CYCLES_PER_CHECKPOINT = 5
 
@@ -45,6 +45,7 @@ def cost_allocation(ledger: Ledger, cycles: int = 20) -> DataFrame:
     )
 
     held = direct.select("cost_center_key", F.col("direct_cost").cast("double").alias("cost"))
+    checkpoints = []
     for cycle in range(1, cycles + 1):
         held = (
             join_back(shares, held, ["cost_center_key"])
@@ -53,6 +54,8 @@ def cost_allocation(ledger: Ledger, cycles: int = 20) -> DataFrame:
         )
         if cycle % _CYCLES_PER_CHECKPOINT == 0:
             held = materialize(held)
+            release(*checkpoints)
+            checkpoints = [held]
 
     per_center = (
         union_all([direct, held, shares])

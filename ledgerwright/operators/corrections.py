@@ -92,5 +92,8 @@ def correction_chains(ledger: Ledger) -> DataFrame:
 def _amendment_links(postings: DataFrame) -> DataFrame:
     numbers = postings.select(F.col("document_number").alias("target")).distinct()
     mentions = postings.select("document_number", "reference").toDF("source", "target")
-    of_others = mentions.where(F.col("source") != F.col("target"))
+    # Most references are no document numbers at all, and need not be shuffled to find that out.
+    lowest, highest = (postings.agg(end("document_number")).scalar() for end in (F.min, F.max))
+    target = F.col("target")
+    of_others = mentions.where(target.between(lowest, highest) & (target != F.col("source")))
     return join_back(of_others, numbers, ["target"], "left_semi").distinct()

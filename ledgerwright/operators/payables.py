@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwright.distributed.joins import join_back
+from ledgerwright.distributed.joins import join_back, join_many_to_many
 from ledgerwright.distributed.similarity import one_edit_apart
 from ledgerwright.functions.lines import (
     PAYABLES,
+    debit_total,
     is_credit,
-    is_debit,
     is_positive,
     line_count,
     on_statement_line,
@@ -31,24 +31,21 @@ def _payable_lines(ledger: Ledger) -> DataFrame:
 
 
 def duty_conflicts(ledger: Ledger) -> DataFrame:
-    """The users who entered both a supplier bill and a payment of its reference and amount.
+    """The users who entered both a supplier bill and a payment of its reference, of any amount.
 
     Keeping these two duties apart is the basic control against paying invented bills. ``cases``
-    counts the different pairs of reference and amount, and ``paid`` sums the user's payments.
+    counts the different references, and ``paid`` sums the user's payments of them.
     """
-    case = ["company_code_key", "created_by", "reference", "amount_local"]
+    case = ["company_code_key", "created_by", "reference"]
     lines = _payable_lines(ledger).withColumn("reference", match_reference()).dropna(subset=case)
     return (
-        distinct_lines(lines, *case, "debit_credit")
+        distinct_lines(lines, *case, "debit_credit", "amount_local")
         .groupBy(*case)
-        .agg(F.count_if(is_credit()).alias("bills"), F.count_if(is_debit()).alias("payments"))
-        .where((F.col("bills") > 0) & (F.col("payments") > 0))
+        .agg(F.some(is_credit()).alias("billed"), debit_total().alias("paid"))
+        .where(F.col("billed") & (F.col("paid") > 0))
         .join(ledger.companies, "company_code_key")
         .groupBy("company_code", "created_by")
-        .agg(
-            line_count().alias("cases"),
-            total(F.col("amount_local") * F.col("payments")).alias("paid"),
-        )
+        .agg(line_count().alias("cases"), total("paid").alias("paid"))
     )
 
 
@@ -57,7 +54,7 @@ def duplicate_invoice_candidates(ledger: Ledger, within_days: int = 30) -> DataF
 
     References are compared by their letters and digits alone, and may be one typing slip apart.
     Similar references are found first, so bills only ever meet on an equality of company, amount,
-    reference and stretch of days.
+    reference and stretch of days. The bills of a heavy standing reference meet in many tasks.
     """
     bills = materialize(_bills_with_rivals(ledger))
     # A document's lines that look alike are searched for once, and never paired with each other.
@@ -73,7 +70,7 @@ def duplicate_invoice_candidates(ledger: Ledger, within_days: int = 30) -> DataF
     ).withColumnRenamed("sought", "second_mark")
     second = _as_side("second", entries.withColumn("stretch", stretch))
     days_apart = F.abs(F.col("first_day") - F.col("second_day"))
-    pairs = first.join(second, [*_BLOCK, "second_mark", "stretch"]).where(
+    pairs = join_many_to_many(first, second, [*_BLOCK, "second_mark", "stretch"]).where(
         (F.col("first_document") < F.col("second_document")) & (days_apart <= within_days)
     )
 

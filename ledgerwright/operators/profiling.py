@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwright.distributed.medians import lower_percentiles
 from ledgerwright.functions.lines import line_count
 from ledgerwright.functions.money import AMOUNT, cents, or_zero
 from ledgerwright.functions.periods import FiscalCalendar
@@ -16,8 +17,6 @@ from ledgerwright.operators.cleaning import union_all
 from ledgerwright.sources.scratch import materialize
 from ledgerwright.tables import Table
 
-# A percentile is off by at most 1 / _PERCENTILE_ACCURACY of an account's lines.
-_PERCENTILE_ACCURACY = 1_000
 # 2**13 hashes per sketch give a standard error of about 1.1%, and exact counts below 8,192.
 _SKETCH_BITS = 13
 _REFERENCE_BUCKETS = 2**14
@@ -118,19 +117,10 @@ def frequent_references(ledger: Ledger, one_in: int = 500) -> DataFrame:
 def approx_amount_percentiles(
     ledger: Ledger, percentiles: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """Percentiles of each account's amounts, from one pass with a quantile sketch."""
-    shares = [percentile / 100 for percentile in percentiles]
-    return (
-        ledger.postings.dropna(subset="amount_local")
-        .join(ledger.accounts, "gl_account_key")
-        .groupBy("gl_account")
-        .agg(
-            F.lit(list(percentiles)).alias("percentile"),
-            line_count().alias("lines"),
-            F.percentile_approx("amount_local", shares, _PERCENTILE_ACCURACY).alias("amount"),
-        )
-        .select("gl_account", "lines", F.inline(F.arrays_zip("percentile", "amount")))
-        .select("gl_account", "percentile", "lines", "amount")
+    """Percentiles of each account's amounts. A sketch finds the place, and the rows the amount."""
+    lines = ledger.postings.join(ledger.accounts, "gl_account_key")
+    return lower_percentiles(lines, "gl_account", "amount_local", "amount", percentiles).select(
+        "gl_account", "percentile", F.col("count").alias("lines"), "amount"
     )
 
 

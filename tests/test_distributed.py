@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwright.distributed import ordered
-from ledgerwright.distributed.clearing import clear_latest_first, clear_oldest_first
+from ledgerwright.distributed.clearing import clear_latest_first, clear_oldest_first, pair_off
 from ledgerwright.distributed.graphs import connected_components, strong_components
 from ledgerwright.distributed.hot_keys import distinct_in_order, per_key
+from ledgerwright.distributed.joins import join_many_to_many
 from ledgerwright.distributed.medians import lower_median
 from ledgerwright.distributed.series import fill_with_zeros
 from ledgerwright.distributed.similarity import one_edit_apart
@@ -148,17 +149,14 @@ def test_connected_components_follow_long_paths_hubs_and_circles(spark, configur
     assert groups_of(found) == sorted(map(sorted, [path, star, circle]))
 
 
-@pytest.mark.parametrize("edges_per_task", [8, 1_000])
-def test_strong_components_do_not_depend_on_what_fits_a_task(spark, edges_per_task):
+def test_strong_components_are_the_nodes_that_reach_each_other(spark):
     chance = random.Random(3)
     nodes = chance.sample(range(2**60, 2**60 + 1_000), 70)
     rings = [nodes[:30], nodes[30:33], nodes[33:35], nodes[35:40]]
     edges = [edge for ring in rings for edge in pairwise(ring + ring[:1])]
     edges += [(a[0], b[0]) for a, b in pairwise(rings)]
     edges += [tuple(chance.sample(nodes[38:], 2)) for _ in range(40)]
-    found = strong_components(
-        spark.createDataFrame(edges, "source long, target long"), edges_per_task
-    )
+    found = strong_components(spark.createDataFrame(edges, "source long, target long"))
     assert groups_of(found) == mutually_reachable(edges)
 
 
@@ -199,3 +197,24 @@ def test_one_edit_apart_finds_every_pair_within_a_block(spark):
     all_pairs = "SELECT 1, a, b FROM unnest($1) x (a), unnest($1) y (b) WHERE levenshtein(a, b) = 1"
     expected = duckdb.execute(all_pairs, [texts]).fetchall()
     assert rows(one_edit_apart(frame, ["block"], "text", "other")) == sorted(expected)
+
+
+def test_pairing_off_equals_a_stack_of_open_bills(spark):
+    chance = random.Random(6)
+    data = [(n, chance.random() < 0.5) for n in range(200)]
+    stack, expected = [], []
+    for n, is_bill in data:
+        if is_bill:
+            stack.append(n)
+        elif stack:
+            expected.append((n, stack.pop()))
+    paired = pair_off(spark.createDataFrame(data, "n int, is_bill boolean"), [], ["n"], F.col("n"))
+    assert rows(paired, "n", "bill") == expected
+
+
+def test_the_pairs_of_a_heavy_key_all_come_and_from_several_tasks(spark):
+    left, right = (spark.range(600).selectExpr("id div 590 AS key", f"id AS {n}") for n in "ab")
+    pairs = join_many_to_many(left, right, ["key"])
+    assert pairs.distinct().count() == pairs.count() == 590**2 + 10**2
+    per_task = [count for _, count in rows(pairs.groupBy(F.spark_partition_id()).count())]
+    assert max(per_task) < 0.5 * sum(per_task)
