@@ -6,14 +6,15 @@ center and profit center as its bill, so those four stand in for the business pa
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwright.distributed.clearing import clear_latest_first
+from ledgerwright.distributed.clearing import clear_latest_first, pair_off
 from ledgerwright.distributed.joins import first_per_key, join_back
-from ledgerwright.distributed.ordered import following, in_order, preceding
+from ledgerwright.distributed.ordered import in_order, row_number, running_sum
 from ledgerwright.functions.lines import (
     PAYABLES,
     RECEIVABLES,
@@ -32,6 +33,10 @@ from ledgerwright.tables import LINE_KEY
 _PARTNER = ["company_code_key", "gl_account_key", "cost_center_key", "profit_center_key"]
 # On one day, bills come before payments.
 _IN_TIME = ["posting_date", "is_payment", *LINE_KEY]
+# A payment is tried against every sum of bills that lie within so many consecutive open ones.
+_NEIGHBOURS = 6
+# Bills of nearly a payment's amount are looked for in this many size classes on either side of it.
+_CLASSES_PER_TOLERANCE = 4
 
 
 def unreferenced_payment_matching(ledger: Ledger, tolerance_percent: int = 3) -> DataFrame:
@@ -40,20 +45,25 @@ def unreferenced_payment_matching(ledger: Ledger, tolerance_percent: int = 3) ->
     A reference is usable if exactly one of the company's bills carries it. The other payments
     are tried against their partner's earlier open bills, on the firmest ``basis`` first:
 
-    - ``same_amount``: the latest bill that is open for exactly this amount;
+    - ``same_amount``: the latest bill that is still open for exactly this amount;
+    - ``several_bills``: bills that add up to it, either the oldest ones or any close to each other;
     - ``small_difference``: a bill within the tolerance, as after a discount or a bank fee;
-    - ``part_payment`` or ``several_bills``: the latest open bills, as far as the money goes;
+    - ``part_payment`` or ``on_account``: one or more of the latest bills, as far as the money goes;
     - ``unmatched``: no open bill is left, so the bill's columns are null.
 
     No bill is given more than it has open, and no payment is applied beyond its amount.
     """
     items = materialize(_open_items(ledger))
     proposals = []
-    for match in (_same_amount, partial(_small_difference, percent=tolerance_percent), _spread):
-        matched = materialize(match(items))
-        proposals.append(matched)
-        used = matched.select(F.inline(F.array("bill", "payment"))).select(*LINE_KEY)
-        items = items.join(used, LINE_KEY, "left_anti")
+    small_difference = partial(_small_difference, percent=tolerance_percent)
+    for match in (_same_amount, _oldest_bills, _neighbouring_bills, small_difference, _spread):
+        while not (matched := materialize(match(items))).isEmpty():
+            proposals.append(matched)
+            used = matched.select(F.inline(F.array("bill", "payment"))).select(*LINE_KEY)
+            items = materialize(items.join(used, LINE_KEY, "left_anti"))
+            # In the other two searches, a payment that lost its bills to another may try again.
+            if match in (_same_amount, _oldest_bills, _spread):
+                break
     unmatched = items.where("is_payment").select(
         *_PARTNER, _item().alias("payment"), F.lit("unmatched").alias("basis")
     )
@@ -112,45 +122,98 @@ def _item() -> Column:
     return F.struct(*_IN_TIME, "amount")
 
 
-def _whole_bill(payments: DataFrame, basis: str) -> DataFrame:
-    return payments.select(
-        *_PARTNER,
-        "bill",
-        _item().alias("payment"),
-        F.least("amount", "bill.amount").alias("applied"),
-        F.lit(basis).alias("basis"),
-    )
+def _whole_bills(pairs: DataFrame, basis: str) -> DataFrame:
+    applied = F.least("payment.amount", "bill.amount").alias("applied")
+    return pairs.select(*_PARTNER, "bill", "payment", applied, F.lit(basis).alias("basis"))
+
+
+def _paired(items: DataFrame, by: str, bill: Column) -> DataFrame:
+    return pair_off(items, [*_PARTNER, by], _IN_TIME, bill).withColumn("payment", _item())
+
+
+def _of_paying_partners(items: DataFrame) -> DataFrame:
+    paying = items.where("is_payment").select(*_PARTNER).distinct()
+    return join_back(items, paying, _PARTNER, "left_semi")
 
 
 def _same_amount(items: DataFrame) -> DataFrame:
-    """Payments that directly follow a bill among their partner's items of that amount."""
-    neighbours = in_order(items, [*_PARTNER, "amount"], _IN_TIME, bill=preceding(_item()))
-    return _whole_bill(
-        neighbours.where(F.col("is_payment") & ~F.col("bill.is_payment")), "same_amount"
+    return _whole_bills(_paired(items, "amount", _item()), "same_amount")
+
+
+def _oldest_bills(items: DataFrame) -> DataFrame:
+    """Payments that clear an account up to some bill, however many bills that takes."""
+    bills = _of_paying_partners(items).where("is_bill")
+    bills = in_order(bills, _PARTNER, _IN_TIME, owed=running_sum("amount"))
+    ends = bills.select(*_PARTNER, _item().alias("last"), F.col("owed").alias("amount"))
+    fitting = (
+        items.where("is_payment")
+        .select(*_PARTNER, "amount", _item().alias("payment"))
+        .transform(join_back, ends, [*_PARTNER, "amount"])
+        .where(F.col("last") < F.col("payment"))
+    )
+    earliest = first_per_key(fitting, _PARTNER, "payment").drop("amount")
+    pairs = join_back(bills.withColumn("bill", _item()), earliest, _PARTNER)
+    return _whole_bills(pairs.where(F.col("bill") <= F.col("last")), "several_bills")
+
+
+def _neighbouring_bills(items: DataFrame) -> DataFrame:
+    """Payments that equal a sum of bills. Where two need the same bill, the earlier one gets it."""
+    payments = items.where("is_payment")
+    amounts = payments.select(*_PARTNER, "amount").distinct()
+    sums = join_back(_sums_of_neighbours(items), amounts, amounts.columns, "left_semi")
+    claims = _paired(union_all([sums, payments]), "amount", F.col("bills")).select(
+        *_PARTNER, "payment", F.explode("bill").alias("bill")
+    )
+    winners = claims.groupBy("bill").agg(F.min("payment").alias("payment"))
+    losers = claims.join(winners, ["bill", "payment"], "left_anti")
+    return _whole_bills(claims.join(losers, "payment", "left_anti"), "several_bills")
+
+
+def _sums_of_neighbours(items: DataFrame) -> DataFrame:
+    """Every choice of ``bills`` that lie close together, as one bill at the time of the last."""
+    bills = _of_paying_partners(items).where("is_bill")
+    place = F.col("place")
+    windows = (
+        in_order(bills, _PARTNER, _IN_TIME, place=row_number())
+        .withColumn("window", F.explode(F.sequence(place, place + _NEIGHBOURS - 1)))
+        .groupBy(*_PARTNER, "window")
+        .agg(
+            F.sort_array(F.collect_list(_item()), asc=False).alias("bills"),
+            F.max(place).alias("place"),
+        )
+        .where((place == F.col("window")) & (F.size("bills") > 1))
+    )
+    # Each bit of a choice picks one bill, and the odd choices are those that pick the last.
+    choices = F.sequence(F.lit(3), (2 ** F.size("bills") - 1).cast("int"), F.lit(2))
+    chosen = F.filter("bills", lambda _, nth: F.bit_get("choice", nth) == 1)
+    summed = F.aggregate(
+        "bills.amount", F.lit(0).cast(AMOUNT), lambda so_far, one: (so_far + one).try_cast(AMOUNT)
+    )
+    return (
+        windows.withColumn("choice", F.explode(choices))
+        .select(*_PARTNER, chosen.alias("bills"), F.col("bills")[0].alias("last"))
+        .select(*_PARTNER, "bills", "last.*")
+        .withColumns({"amount": summed, "is_bill": F.lit(True)})
     )
 
 
 def _small_difference(items: DataFrame, percent: int) -> DataFrame:
-    """Payments with the bill nearest in amount, if it is near enough; a bill takes the closest."""
-    as_bill = F.when(F.col("is_bill"), _item())
-    neighbours = in_order(
-        items, _PARTNER, ["amount", *_IN_TIME], lower=preceding(as_bill), higher=following(as_bill)
+    """Payments with the nearest of the earlier bills that the size classes around them offer."""
+    class_width = -math.log(1 - percent / 100) / _CLASSES_PER_TOLERANCE
+    own_class = F.floor(F.try_divide(F.log("amount"), F.lit(class_width)))
+    reach = F.when(F.col("is_payment"), _CLASSES_PER_TOLERANCE).otherwise(0)
+    classed = _of_paying_partners(items).withColumn(
+        "size_class", F.explode(F.sequence(own_class - reach, own_class + reach))
     )
     gap = F.abs(F.col("bill.amount") - F.col("amount"))
-    candidates = (
-        neighbours.where("is_payment")
-        .withColumn("bill", F.explode(F.array("lower", "higher")))
-        .where(gap * 100 <= F.col("bill.amount") * percent)
-        .where(F.col("bill.posting_date") <= F.col("posting_date"))
-    )
-    best_for_payment = first_per_key(candidates, LINE_KEY, gap, "bill")
-    return _whole_bill(
-        first_per_key(best_for_payment, ["bill"], gap, *_IN_TIME), "small_difference"
+    offers = _paired(classed, "size_class", _item()).where(
+        gap * 100 <= F.col("bill.amount") * percent
     )
+    return _whole_bills(first_per_key(offers, LINE_KEY, gap, "bill"), "small_difference")
 
 
 def _spread(items: DataFrame) -> DataFrame:
     exceeds_bill = F.col("applied") < F.col("payment.amount")
-    return clear_latest_first(items, _PARTNER, _IN_TIME).withColumn(
-        "basis", F.when(exceeds_bill, "several_bills").otherwise("part_payment")
+    return clear_latest_first(_of_paying_partners(items), _PARTNER, _IN_TIME).withColumn(
+        "basis", F.when(exceeds_bill, "on_account").otherwise("part_payment")
     )

@@ -42,6 +42,45 @@ def test_each_kind_of_payment_finds_its_bills(make):
     ]
 
 
+def test_sums_repeated_amounts_and_later_bills_do_not_mislead(make):
+    # Each partner's items in date order; payments are negative.
+    partners = {
+        1: [100, 200, 5000, -300],
+        2: [50, 50, 50, 9000, -50, -50, -50],
+        3: [1000, 7000, -990, 995],
+        4: [5000, 100, 6000, 200, 7000, -300],
+        5: [*[10] * 9, 4000, -90],
+        6: [70, 40, -100],
+    }
+    lines = [
+        line(
+            100 * partner + n,
+            1,
+            DEBTORS,
+            "D" if amount > 0 else "C",
+            f"{abs(amount)}.00",
+            f"2024-01-{n:02d}",
+            cost_center_key=partner,
+        )
+        for partner, amounts in partners.items()
+        for n, amount in enumerate(amounts, start=1)
+    ]
+    numbers = [F.col(name).cast("int") for name in ("payment_document", "bill_document")]
+    assert rows(unreferenced_payment_matching(make.ledger(lines)), *numbers, "applied", "basis") == [
+        (104, 101, "100.00", "several_bills"),
+        (104, 102, "200.00", "several_bills"),
+        (205, 203, "50.00", "same_amount"),
+        (206, 202, "50.00", "same_amount"),
+        (207, 201, "50.00", "same_amount"),
+        (303, 301, "990.00", "small_difference"),
+        (406, 402, "100.00", "several_bills"),
+        (406, 404, "200.00", "several_bills"),
+        *[(511, bill, "10.00", "several_bills") for bill in range(501, 510)],
+        (603, 601, "60.00", "on_account"),
+        (603, 602, "40.00", "on_account"),
+    ]
+
+
 def test_proposals_never_overdraw_a_bill_or_a_payment(spark, awkward_dir):
     proposals = unreferenced_payment_matching(open_ledger(spark, awkward_dir)).dropna().toPandas()
     assert len(proposals) and (proposals.days >= 0).all() and (proposals.applied > 0).all()
@@ -71,3 +110,6 @@ def test_payments_whose_reference_is_hidden_find_their_true_bills(spark, sample_
     proposals = unreferenced_payment_matching(ledger.with_postings(postings))
     found = set(rows(proposals, "payment_document", "bill_document"))
     assert len(found & held_out) > 0.9 * len(held_out)
+    hidden = dict(held_out)
+    proposed = {(payment, bill) for payment, bill in found if payment in hidden and bill}
+    assert len(proposed & held_out) > 0.9 * len(proposed)
