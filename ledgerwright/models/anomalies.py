@@ -9,6 +9,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwright.distributed.joins import join_back
 from ledgerwright.distributed.ordered import in_order, row_number
 from ledgerwright.functions.conditions import holds
 from ledgerwright.functions.lines import is_positive
@@ -18,6 +19,8 @@ from ledgerwright.sources.scratch import materialize
 
 # On a log scale, amounts up to this many standard deviations above the mean are ordinary.
 _ORDINARY_DEVIATIONS = 2
+# A context with fewer lines than this is itself unusual, and has no habits of its own to trust.
+_ESTABLISHED = 20
 _SATURDAY = 5
 _HOURS_PER_BAND = 3
 _WHOLE_THOUSANDS_IN_CENTS = 100_000
@@ -48,7 +51,10 @@ def journal_anomaly_scores(ledger: Ledger) -> DataFrame:
     For each aspect the ledger shows how often each observation is made in its context: which
     accounts a document type uses, how large an account's amounts are, when a user works. An
     observation's surprise is the base-2 logarithm of how much rarer it is than the commonest one
-    there. Rarity cannot tell a large amount from an enormous one, so ``size`` is measured as well.
+    there. A context with few lines, such as a new user, is surprising in itself and is judged
+    mostly by the habits of the whole ledger. Rarity cannot tell a large amount from an enormous
+    one, so ``size`` is measured as well.
+
     A document gets, per reason, the highest surprise of its lines, and their sum as its score.
     """
     aspects = _aspects()
@@ -58,7 +64,8 @@ def journal_anomaly_scores(ledger: Ledger) -> DataFrame:
     habits = materialize(_habits(observed, list(aspects)))
     observed = _with_size_surprise(observed)
     for aspect in aspects:
-        observed = observed.join(habits.toDF(aspect, f"{aspect}_surprise"), aspect)
+        key = [f"{aspect}_context", aspect]
+        observed = observed.join(habits.toDF(*key, f"{aspect}_surprise"), key)
 
     parts = F.array(*surprises)
     main_part = F.array_position(parts, F.array_max(parts)).cast("int")
@@ -79,7 +86,7 @@ def _observations(ledger: Ledger, aspects: dict[str, Aspect]) -> DataFrame:
     hashes = {}
     for name, (context, seen) in aspects.items():
         hashes[f"{name}_context"] = F.xxhash64(F.lit(name), *context)
-        hashes[name] = F.xxhash64(hashes[f"{name}_context"], *seen)
+        hashes[name] = F.xxhash64(F.lit(name), *seen)
     return (
         ledger.postings.join(ledger.accounts, "gl_account_key", "left")
         .join(ledger.document_types, "doc_type_key", "left")
@@ -94,15 +101,35 @@ def _observations(ledger: Ledger, aspects: dict[str, Aspect]) -> DataFrame:
 
 
 def _habits(observed: DataFrame, aspects: list[str]) -> DataFrame:
-    """Every ``observation`` that was made, with its ``surprise``."""
-    pairs = [
-        F.struct(F.col(f"{name}_context").alias("context"), F.col(name).alias("observation"))
+    """Every ``context`` and ``observation`` that was made in it, with its ``surprise``."""
+    triples = [
+        F.struct(
+            F.lit(name).alias("aspect"),
+            F.col(f"{name}_context").alias("context"),
+            F.col(name).alias("observation"),
+        )
         for name in aspects
     ]
-    counts = observed.select(F.inline(F.array(*pairs))).groupBy("context", "observation").count()
-    # A context has only a handful of possible observations, which bounds this window.
-    commonest = F.max("count").over(Window.partitionBy("context"))
-    return counts.select("observation", F.log2(commonest / F.col("count")).alias("surprise"))
+    lines = observed.select(F.inline(F.array(*triples)))
+    counts = lines.groupBy(*lines.columns).count()
+    # An aspect has only a handful of possible observations, which bounds both windows.
+    aspect, context = Window.partitionBy("aspect"), Window.partitionBy("context")
+    everywhere = (
+        counts.groupBy("aspect", "observation")
+        .agg(F.sum("count").alias("lines"))
+        .withColumn("share", F.col("lines") / F.sum("lines").over(aspect))
+        .select("observation", "share", F.max("share").over(aspect).alias("top_share"))
+    )
+    # The lines that a context lacks to be established are taken to follow the whole ledger.
+    lacking = F.greatest(_ESTABLISHED - F.col("lines"), F.lit(0))
+    weight = F.col("count") + lacking * F.col("share")
+    commonest = F.greatest(F.max(weight).over(context), lacking * F.col("top_share"))
+    surprise = F.log2(commonest / weight) + F.log2(1 + lacking / F.col("lines"))
+    return (
+        join_back(counts, everywhere, ["observation"])
+        .withColumn("lines", F.sum("count").over(context))
+        .select("context", "observation", surprise.alias("surprise"))
+    )
 
 
 def _with_size_surprise(observed: DataFrame) -> DataFrame:

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwright.distributed.joins import join_back
+from ledgerwright.functions.lines import line_count
 from ledgerwright.functions.money import magnitude
 from ledgerwright.functions.text import words
 from ledgerwright.ledger import Ledger
 from ledgerwright.operators.cleaning import distinct_lines
 from ledgerwright.operators.reports import expense_lines
-from ledgerwright.tables import LINE_KEY
+from ledgerwright.tables import LINE_KEY, Table
 
-# The model keeps only the commonest terms, which bounds its size and leaves out one-off names.
-_VOCABULARY = 2**12
+# How often each term came with each label. The rows without a term count the examples themselves.
+CATEGORY_MODEL = Table("category_model", {"term": "string", "label": "string", "uses": "bigint"})
 
 
 def expense_examples(ledger: Ledger) -> DataFrame:
@@ -37,24 +35,58 @@ def expense_examples(ledger: Ledger) -> DataFrame:
     )
 
 
-def train_category_model(examples: DataFrame) -> PipelineModel:
-    """Multinomial naive Bayes, which needs a fixed number of passes however many examples exist."""
-    stages = [
-        StringIndexer(inputCol="actual", outputCol="label"),
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY),
-        NaiveBayes(),
-    ]
-    return Pipeline(stages=stages).fit(examples)
-
-
-def suggest_categories(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
-    """The likeliest statement line and its probability; both null without a model."""
-    suggested, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if model is not None:
-        labeller, vectorizer, classifier = model.stages
-        examples = classifier.transform(vectorizer.transform(examples))
-        suggested = F.get(F.lit(labeller.labels), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array("probability"))
-    return examples.select(
-        *LINE_KEY, "actual", suggested.alias("suggested"), confidence.alias("confidence")
+def train_category_model(examples: DataFrame) -> DataFrame:
+    """Multinomial naive Bayes as a table of counts, which holds every term however rare."""
+    terms = F.explode(F.array_append("terms", F.lit(None).cast("string")))
+    return (
+        examples.select(terms.alias("term"), F.col("actual").alias("label"))
+        .groupBy("term", "label")
+        .agg(line_count().alias("uses"))
+    )
+
+
+def suggest_categories(model: DataFrame, examples: DataFrame) -> DataFrame:
+    """The likeliest statement line and its probability; both null if the model is empty.
+
+    Counts are smoothed by adding one, and terms that training never saw are ignored. The labels are
+    statement lines, so the chart of accounts bounds every list of them here.
+    """
+    is_term = F.col("term").isNotNull()
+    evidence = (
+        model.where(is_term)
+        .groupBy("term")
+        .agg(F.map_from_entries(F.collect_list(F.struct("label", "uses"))).alias("uses"))
+    )
+    # All examples have terms, so every label has counts of both kinds.
+    labels = model.groupBy("label").agg(
+        F.sum(F.when(~is_term, F.col("uses"))).alias("examples"),
+        F.sum(F.when(is_term, F.col("uses"))).alias("terms"),
+    )
+    all_labels = labels.agg(F.sort_array(F.collect_list(F.struct(*labels.columns)))).scalar()
+
+    def log_odds(label: Column) -> Column:
+        start = F.log(label.examples) - F.size("seen") * F.log(label.terms + F.col("vocabulary"))
+        return F.aggregate(
+            "seen.uses", start, lambda odds, uses: odds + F.log1p(F.nvl(uses[label.label], F.lit(0)))
+        )
+
+    by_term = F.array_sort(
+        F.collect_list(F.when(F.col("uses").isNotNull(), F.struct("nth", "uses"))),
+        lambda one, other: one.nth - other.nth,
+    )
+    best = F.array_max("odds")
+    relative = F.aggregate("odds", F.lit(0.0), lambda so_far, odds: so_far + F.exp(odds - best))
+    return (
+        examples.select(*LINE_KEY, "actual", F.posexplode("terms").alias("nth", "term"))
+        .transform(join_back, evidence, ["term"], "left")
+        .groupBy(*LINE_KEY, "actual")
+        .agg(by_term.alias("seen"))
+        .withColumns({"labels": all_labels, "vocabulary": evidence.agg(line_count()).scalar()})
+        .withColumn("odds", F.transform("labels", log_odds))
+        .select(
+            *LINE_KEY,
+            "actual",
+            F.get("labels.label", F.array_position("odds", best).cast("int") - 1).alias("suggested"),
+            F.try_divide(F.lit(1), relative).alias("confidence"),
+        )
     )

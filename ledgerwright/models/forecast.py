@@ -7,39 +7,48 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwright.functions.money import TOTAL, or_zero, total
+from ledgerwright.functions.money import total
 from ledgerwright.functions.periods import MONTHS
 from ledgerwright.ledger import Ledger
 from ledgerwright.operators.reports import revenue_lines
 from ledgerwright.sources.scratch import materialize
 
-# A line counts for no more than this many standard deviations above the mean, on a log scale.
-_CAP_DEVIATIONS = 3
-
 
 def revenue_forecast(ledger: Ledger) -> DataFrame:
     """A forecast of the calendar's last year from the years before it, beside the actual figures.
 
     A few years give too little to learn twelve separate months, so each segment gets a level and
-    one yearly wave, fitted by least squares. Growth is learned from all segments together, and
-    one-off giant sales are capped so that they do not come back as a season.
+    one yearly wave, fitted by least squares. The wave is damped by the share of it that the
+    segment's noise alone would produce, so that a one-off giant sale does not come back as a
+    season. Growth is learned from all segments together. Every sale counts in full.
     """
     calendar = ledger.calendar
     lines = revenue_lines(ledger).select(
         "segment", "amount_local", *calendar.describe("calendar_year", "calendar_month")
     )
     is_past = F.col("calendar_year") < calendar.last_year
-    history = materialize(_capped_monthly_revenue(lines.where(is_past)))
+    history = materialize(
+        lines.where(is_past)
+        .groupBy("segment", "calendar_year", "calendar_month")
+        .agg(total().cast("double").alias("revenue"))
+    )
 
     # Over whole years the level and the two waves are orthogonal, so each fit is a plain mean.
-    revenue = F.col("revenue") / (calendar.last_period - MONTHS)
+    months = calendar.last_period - MONTHS
+    revenue = F.col("revenue") / months
     angle = F.col("calendar_month") * (2 * math.pi / MONTHS)
     seasons = history.groupBy("segment").agg(
         F.sum(revenue).alias("level"),
         F.sum(2 * revenue * F.cos(angle)).alias("cosine"),
         F.sum(2 * revenue * F.sin(angle)).alias("sine"),
+        F.sum(revenue * F.col("revenue")).alias("mean_square"),
     )
-    usual = F.col("level") + F.col("cosine") * F.cos(angle) + F.col("sine") * F.sin(angle)
+    strength = F.col("cosine") ** 2 + F.col("sine") ** 2
+    unexplained = F.col("mean_square") - F.col("level") ** 2 - strength / 2
+    # Noise alone gives each of the two waves this variance; three figures were fitted.
+    chance = 2 * unexplained / (months - 3)
+    damping = F.greatest(1 - F.try_divide(2 * chance, strength), F.lit(0.0))
+    usual = F.col("level") + damping * (F.col("cosine") * F.cos(angle) + F.col("sine") * F.sin(angle))
     growth = _growth(history, calendar.first_year, calendar.last_year)
     forecasts = seasons.withColumn(
         "calendar_month", F.explode(F.sequence(F.lit(1), F.lit(MONTHS)))
@@ -53,16 +62,6 @@ def revenue_forecast(ledger: Ledger) -> DataFrame:
     )
 
 
-def _capped_monthly_revenue(lines: DataFrame) -> DataFrame:
-    size = F.log("amount_local")
-    cap = lines.agg(F.exp(F.avg(size) + _CAP_DEVIATIONS * F.stddev_pop(size)).try_cast(TOTAL))
-    return (
-        lines.withColumn("capped", F.least(or_zero("amount_local"), cap.scalar()))
-        .groupBy("segment", "calendar_year", "calendar_month")
-        .agg(F.sum("capped").cast("double").alias("revenue"))
-    )
-
-
 def _growth(history: DataFrame, first_year: int, year: int) -> Column:
     """The straight line through the past years' totals at ``year``, relative to their mean."""
     yearly = history.groupBy("calendar_year").agg(F.sum("revenue").alias("revenue"))

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +14,8 @@ from ledgerwright.models import (
     peer_groups,
     tax_codes,
 )
-from ledgerwright.sources.scratch import materialize, output_folder
+from ledgerwright.sources.scratch import materialize
+from ledgerwright.sources.store import Store
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,11 +30,8 @@ def expense_category_suggestion(
     ledger = open_ledger(spark, data_dir)
     examples = materialize(expense_categories.expense_examples(ledger))
     is_past = F.col("posting_date") < ledger.calendar.start_of_last_year
-    model = None
-    if not examples.where(is_past).isEmpty():
-        path = f"{output_folder(spark, output_dir)}/category-model-{uuid.uuid4().hex[:12]}"
-        expense_categories.train_category_model(examples.where(is_past)).save(path)
-        model = PipelineModel.load(path)
+    counts = expense_categories.train_category_model(examples.where(is_past))
+    model = Store(spark, output_dir).replace_table(expense_categories.CATEGORY_MODEL, counts)
     return expense_categories.suggest_categories(model, examples.where(~is_past))
 
 

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, datetime
+from itertools import product
 
 import numpy as np
 import pytest
@@ -85,7 +86,21 @@ def test_expense_categories_beat_the_commonest_label(spark, sample_dir, tmp_path
     commonest_share = scored.actual.value_counts(normalize=True).max()
     assert (scored.actual == scored.suggested).mean() > commonest_share + 0.35
     assert scored.confidence.between(0, 1).all()
-    assert list(tmp_path.glob("category-model-*/stages"))
+    assert list(tmp_path.glob("category_model/*/*.parquet"))
+
+
+def test_a_word_seen_once_among_thousands_decides_a_category(spark, make):
+    def expense(number, account, text, day="2024-01-15"):
+        return line(number, 1, account, "D", "5.00", day, document_header_text=text)
+
+    common = " ".join(map("".join, product("abcdefghi", repeat=4)))
+    earlier = [expense(1, RENT, f"{common} lease"), expense(2, WAGES, f"{common} overtime")]
+    recent = [expense(3, RENT, "Overtime", "2025-01-01"), expense(4, RENT, "new lease", "2025-01-01")]
+    scored = learning.expense_category_suggestion(spark, make.folder(earlier + recent * 2))
+    assert rows(scored, "document_number", "suggested", "confidence") == [
+        ("0000000003", "Staff", pytest.approx(2 / 3)),
+        ("0000000004", "Premises", pytest.approx(2 / 3)),
+    ]
 
 
 def test_suggestions_come_only_from_earlier_lines(spark, make):
@@ -175,3 +190,14 @@ def test_planted_oddities_lead_the_review_queue(make):
         ("0000000203", "entry_time"),
     ]
     assert scores.where(F.col("score") > 0).count() == 3
+
+
+def test_the_only_document_of_an_unknown_user_stands_out_most_at_an_odd_hour(make):
+    usual = [row for n in range(100) for row in entry(n, RENT, CREDITORS, f"{120 + n}.50")]
+    by_day = entry(201, RENT, CREDITORS, "150.50", created_by="newcomer")
+    at_night = entry(
+        202, RENT, CREDITORS, "150.50", created_by="stranger", entered_at=datetime(2024, 1, 15, 3)
+    )
+    scores = anomalies.journal_anomaly_scores(make.ledger(usual + by_day + at_night))
+    unusual = scores.where(F.col("score") > 0)
+    assert rows(unusual, "place", "document_number") == [(1, "0000000202"), (2, "0000000201")]
