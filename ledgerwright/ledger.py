@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from typing import Protocol
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +24,8 @@ class TableSource(Protocol):
 
     def read(self, table: Table) -> DataFrame: ...
 
+    def stream(self, table: Table, **options: Any) -> DataFrame: ...
+
 
 @dataclass(frozen=True)
 class Ledger:

@@ -1,7 +1,8 @@
-"""The streaming jobs, run over a stored table in several batches until they have caught up.
+"""The streaming jobs, run over a table where it lies until they have caught up with it.
 
 Each returns the table it maintains. Called again with the same ``output_dir``, a job resumes where
-it stopped. A live feed uses the same jobs, with ``streaming.feeds.watch`` as the stream.
+it stopped and takes in the files that have landed since. The streamed table is that of
+``feed_dir`` if one is given, and ``batch_bytes`` bounds the files of a batch.
 """
 
 from __future__ import annotations
@@ -11,11 +12,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerwright.ledger import Ledger, session_calendar
-from ledgerwright.sources.parquet import ParquetFolder
+from ledgerwright.ledger import Ledger, open_ledger
 from ledgerwright.sources.store import Snapshot, Store
 from ledgerwright.streaming import matching, postings, sessions, totals
-from ledgerwright.streaming.feeds import catch_up, replay
+from ledgerwright.streaming.feeds import BATCH_BYTES, catch_up, follow
 from ledgerwright.tables import LINE_KEY, POSTING_COLUMNS, POSTINGS, SOURCE_DOCUMENTS, Table
 
 
@@ -30,69 +30,106 @@ def _run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None,
+    feed_dir: str | None,
+    batch_bytes: int,
 ) -> Snapshot:
-    source, store = ParquetFolder(spark, data_dir), Store(spark, output_dir)
-    ledger = Ledger(spark, source, session_calendar(spark))
-    catch_up(job(ledger.with_table(feed, replay(source, feed, store)), store))
+    ledger, store = open_ledger(spark, data_dir), Store(spark, output_dir)
+    source = (open_ledger(spark, feed_dir) if feed_dir else ledger).source
+    catch_up(job(ledger.with_table(feed, follow(source, feed, store, batch_bytes)), store))
     return store.snapshot()
 
 
 def stream_build_postings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Post source documents as they arrive, with later revisions replacing earlier ones."""
-    stored = _run(postings.post_documents, SOURCE_DOCUMENTS, spark, data_dir, output_dir)
+    job = postings.post_documents
+    stored = _run(job, SOURCE_DOCUMENTS, spark, data_dir, output_dir, feed_dir, batch_bytes)
     return postings.BUILT_POSTINGS.read(stored).select(*POSTING_COLUMNS)
 
 
 def stream_ledger_append(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Append arriving lines to the ledger exactly once, and quarantine faulty ones."""
-    stored = _run(postings.append_lines, POSTINGS, spark, data_dir, output_dir)
+    job = postings.append_lines
+    stored = _run(job, POSTINGS, spark, data_dir, output_dir, feed_dir, batch_bytes)
     return postings.received_lines(stored).select(*LINE_KEY, "status", "amount_local", "entered_at")
 
 
 def stream_monthly_pnl(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep each company's monthly revenue and expenses current."""
     feed = _lines_with("company_code_key", "gl_account_key", "fiscal_period_key")
-    stored = _run(totals.track_monthly_pnl, feed, spark, data_dir, output_dir)
+    job = totals.track_monthly_pnl
+    stored = _run(job, feed, spark, data_dir, output_dir, feed_dir, batch_bytes)
     return totals.MONTHLY_PNL.read(stored)
 
 
 def stream_posting_volume(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep posting volume per document category over sliding hours."""
     feed = _lines_with("doc_type_key", "entered_at")
-    stored = _run(totals.track_posting_volume, feed, spark, data_dir, output_dir)
+    job = totals.track_posting_volume
+    stored = _run(job, feed, spark, data_dir, output_dir, feed_dir, batch_bytes)
     return totals.POSTING_VOLUME.read(stored)
 
 
 def stream_entry_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep each user's working sessions."""
     feed = _lines_with("created_by", "entered_at")
-    stored = _run(sessions.track_sessions, feed, spark, data_dir, output_dir)
-    return sessions.SESSIONS.read(stored).drop("last_day")
+    job = sessions.track_sessions
+    stored = _run(job, feed, spark, data_dir, output_dir, feed_dir, batch_bytes)
+    return sessions.SESSIONS.read(stored)
 
 
 def stream_unbalanced_documents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep the list of documents that do not balance so far."""
     feed = _lines_with(*LINE_KEY)
-    stored = _run(matching.track_unbalanced_documents, feed, spark, data_dir, output_dir)
-    return stored.read(matching.UNBALANCED_DOCUMENTS)
+    job = matching.track_unbalanced_documents
+    stored = _run(job, feed, spark, data_dir, output_dir, feed_dir, batch_bytes)
+    return matching.UNBALANCED_DOCUMENTS.read(stored)
 
 
 def stream_receipt_matching(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep every customer bill with the receipt that settled it in full."""
     feed = _lines_with(*LINE_KEY, "company_code_key", "gl_account_key", "reference", "entered_at")
-    stored = _run(matching.track_receipts, feed, spark, data_dir, output_dir)
+    job = matching.track_receipts
+    stored = _run(job, feed, spark, data_dir, output_dir, feed_dir, batch_bytes)
     return matching.RECEIPT_MATCHES.read(stored)

@@ -50,9 +50,6 @@ class Location:
         if not self._files.rename(self._path, self._path.getParent().suffix(f"/{name}")):
             raise OSError(f"{self} could not be renamed to {name}")
 
-    def set_modified(self, milliseconds: int) -> None:
-        self._files.setTimes(self._path, milliseconds, -1)
-
     def created(self) -> str:
         """Make this folder if it is missing, and return its full URI."""
         self._files.mkdirs(self._path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,3 +26,9 @@ class ParquetFolder:
 
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.path(table))
+
+    def stream(self, table: Table, **options: Any) -> DataFrame:
+        """A table's files, and those that land beside them later, as a stream."""
+        # Spark streams a single file only if a pattern names it, and the same pattern fits a folder.
+        pattern = f"{self.root}/{{{table.name}.parquet}}"
+        return self.spark.readStream.schema(table.schema).options(**options).parquet(pattern)

@@ -11,10 +11,10 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from itertools import groupby
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,12 +46,32 @@ class Snapshot:
         """A table's rows; none if it has not been written."""
         return self._read(table, self.folders.get(table.name, []))
 
+    def read_partitions(self, table: Table, values: Collection[int | None]) -> DataFrame:
+        """The rows of some partitions. The folders of the others are not even listed."""
+        chosen = _partition_names(table, values)
+        stored = self.folders.get(table.name, [])
+        return self._read(table, [folder for folder in stored if _partition(folder) in chosen])
+
+    def loads_per_partition(self, table: Table) -> Counter[int | None]:
+        values = (folder.rpartition("=")[2] for folder in self.folders.get(table.name, []))
+        return Counter(None if value == _NULL_PARTITION else int(value) for value in values)
+
+    def stream(self, table: Table, **options: Any) -> DataFrame:
+        """A table's files as a stream. A checkpoint carries over to later versions that add some."""
+        base = f"{self.root}/{table.name}"
+        return union_all(
+            self.spark.readStream.schema(table.schema)
+            .options(basePath=base, **options)
+            .parquet(f"{base}/{{{','.join(alike or ['none'])}}}")
+            .select(*table.columns)
+            for alike in _by_layout(self.folders.get(table.name, []))
+        )
+
     def _read(self, table: Table, folders: list[str]) -> DataFrame:
         # A load's files never change, so they need to be listed only once.
         contents = (table.name, table.schema, *folders)
         if contents not in self._opened:
-            # A stream appends undivided loads, which Spark cannot scan together with divided ones.
-            layouts = [list(alike) for _, alike in groupby(sorted(folders, key=_depth), _depth)]
+            layouts = [alike for alike in _by_layout(folders) if alike]
             scans = [self._scan(table, alike) for alike in layouts or [[]]]
             self._opened[contents] = union_all(scans)
         return self._opened[contents]
@@ -88,10 +108,7 @@ class Draft(Snapshot):
         stored = self.folders.get(table.name, [])
         if not all(map(_depth, stored)):
             raise ValueError(f"{table.name} has loads that are not divided; compact it first")
-        chosen = {
-            f"{table.partition_by}={_NULL_PARTITION if value is None else value}"
-            for value in values
-        }
+        chosen = _partition_names(table, values)
         written = self._write(table, rows)
         if strays := sorted({_partition(folder) for folder in written} - chosen):
             raise ValueError(f"rows fall outside the replaced partitions: {strays}")
@@ -129,6 +146,15 @@ def _partition(folder: str) -> str:
     return folder.rpartition("/")[2]
 
 
+def _partition_names(table: Table, values: Collection[int | None]) -> set[str]:
+    return {f"{table.partition_by}={_NULL_PARTITION if one is None else one}" for one in values}
+
+
+def _by_layout(folders: list[str]) -> list[list[str]]:
+    """The undivided loads and the divided ones, which Spark cannot scan together."""
+    return [[folder for folder in folders if _depth(folder) == depth] for depth in (0, 1)]
+
+
 class Store:
     """A folder of published tables. Without ``root``, a new one in the cluster's shared folder."""
 

@@ -5,5 +5,5 @@ returns a writer for the caller to start with any trigger.
 
 Postings can arrive months late and none may be dropped, so no job uses a watermark. Totals whose
 number the calendar bounds live in Spark's state store. Whatever grows with the ledger lives in
-the job's own tables, of which a batch reads only the stretch that it can affect.
+the job's own tables, of which a batch reads only the key ranges that it can affect.
 """

@@ -1,61 +1,47 @@
-"""Streams of Parquet files: live from a landing folder, or replayed from a stored table."""
+"""Streaming a table's Parquet files where they lie."""
 
 from __future__ import annotations
 
-import math
-import time
-import uuid
-from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerwright.sources.files import Location
-from ledgerwright.sources.parquet import ParquetFolder
+from ledgerwright.ledger import TableSource
 from ledgerwright.sources.store import Store
 from ledgerwright.tables import Table
 
-_REPLAY = "replay"
-_FILES_PER_BATCH = 4
+BATCH_BYTES = 8 * 2**30
 
-
-def watch(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
-    """The rows of the files in a folder, and of those that land there later, as a stream."""
-    # By default Spark would ignore a file that lands with a time stamp more than a week old.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.schema(table.schema).parquet(folder)
+_FOLLOWED_FILES = Table(
+    "followed_files", {"path": "string", "length": "bigint", "modified_at": "timestamp"}
+)
 
 
-def replay(source: ParquetFolder, table: Table, store: Store, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about that many batches, to fill a job's tables with history.
+def follow(
+    source: TableSource, table: Table, store: Store, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """A table as a stream, in batches of whole files: at least one, else at most ``batch_bytes``.
 
-    A batch is made of whole files. A table with too few is first copied into smaller ones, which
-    the job's store remembers so that a restart sees the same files.
+    A job that resumes in ``store`` goes on with the files that have been added since. It cannot
+    take back what it has read, so it refuses to go on if one of the files that were there at its
+    last start has been changed or removed.
     """
-    spark, rows, notes = source.spark, source.read(table), store.snapshot().notes
-    folder, files = source.path(table), len(rows.inputFiles())
-    if _REPLAY in notes or files < batches:
-        size = rows.count()
-        copy = notes.get(_REPLAY) or _copy_in_pieces(rows, size, batches * _FILES_PER_BATCH, store)
-        if copy["rows"] != size:
-            raise ValueError(f"{table.name} has changed since its replay began; use a new store")
-        folder, files = copy["folder"], copy["files"]
-    return watch(spark, folder, table, max(1, math.ceil(files / batches)))
-
-
-def _copy_in_pieces(rows: DataFrame, size: int, pieces: int, store: Store) -> dict[str, Any]:
-    folder = f"{store.root}/replay-{uuid.uuid4().hex}"
-    rows.write.option("maxRecordsPerFile", math.ceil(size / pieces)).parquet(folder)
-    names = [name for name in Location(store.spark, folder).names() if name.endswith(".parquet")]
-    # A stream takes files by age, and parallel tasks wrote these in no particular order.
-    now = int(time.time() * 1000)
-    for age, name in enumerate(reversed(names)):
-        Location(store.spark, f"{folder}/{name}").set_modified(now - 1000 * age)
-    with store.new_version() as draft:
-        draft.notes[_REPLAY] = {"folder": folder, "files": len(names), "rows": size}
-    return draft.notes[_REPLAY]
+    _require_only_additions(source.read(table), store)
+    # By default Spark would ignore a file that lands with a time stamp more than a week old.
+    return source.stream(table, maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
 def catch_up(writer: DataStreamWriter) -> None:
     """Run a job over everything that has arrived, batch by batch, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _require_only_additions(rows: DataFrame, store: Store) -> None:
+    listed = store.spark.read.format("binaryFile").load(list(map(unquote, rows.inputFiles())))
+    files = listed.select("path", "length", "modificationTime").toDF(*_FOLLOWED_FILES.columns)
+    with store.new_version() as draft:
+        if draft.has(_FOLLOWED_FILES):
+            if gone := draft.read(_FOLLOWED_FILES).subtract(files).first():
+                raise ValueError(f"{gone.path} has changed since it was streamed; use a new store")
+        draft.replace_table(_FOLLOWED_FILES, files)

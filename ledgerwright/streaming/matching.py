@@ -6,12 +6,14 @@ references that it touches, with the same operators as the batch jobs.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerwright.distributed.joins import join_back
-from ledgerwright.functions.lines import is_positive
+from ledgerwright.functions.lines import is_credit, is_positive
 from ledgerwright.functions.money import AMOUNT, TOTAL
 from ledgerwright.ledger import Ledger
 from ledgerwright.operators.checks import balance_figures
@@ -21,24 +23,39 @@ from ledgerwright.operators.receivables import (
     match_receipts,
     receivable_lines,
 )
+from ledgerwright.sources.scratch import materialize
 from ledgerwright.sources.store import Draft, Store
-from ledgerwright.streaming.sinks import KeyedTable, to_store, value_range
+from ledgerwright.streaming.sinks import (
+    DAYS_PER_RANGE,
+    DOCUMENT_RANGE,
+    KeyedTable,
+    RangedTable,
+    day_range,
+    to_store,
+)
 from ledgerwright.tables import LINE_KEY, POSTINGS, Table
 
-_DOCUMENT_LINES = POSTINGS.narrowed("document_lines", *LINE_KEY, "debit_credit", "amount_local")
-UNBALANCED_DOCUMENTS = Table(
-    "unbalanced_documents",
-    {
-        "document_number": "string",
-        "lines": "bigint",
-        "debits": TOTAL,
-        "credits": TOTAL,
-        "variance": TOTAL,
-    },
+_DOCUMENT_LINES = RangedTable(
+    POSTINGS.narrowed("document_lines", *LINE_KEY, "debit_credit", "amount_local"), DOCUMENT_RANGE
+)
+UNBALANCED_DOCUMENTS = KeyedTable(
+    Table(
+        "unbalanced_documents",
+        {
+            "document_number": "string",
+            "lines": "bigint",
+            "debits": TOTAL,
+            "credits": TOTAL,
+            "variance": TOTAL,
+        },
+    ),
+    ["document_number"],
+    DOCUMENT_RANGE,
 )
 
-_RECEIVABLE_LINES = POSTINGS.narrowed(
-    "receivable_lines", *LINE_KEY, *SETTLEMENT_KEY, "debit_credit", "entered_at", entry_day="date"
+_RECEIVABLE_LINES = RangedTable(
+    POSTINGS.narrowed("receivable_lines", *LINE_KEY, *SETTLEMENT_KEY, "debit_credit", "entered_at"),
+    day_range("entered_at"),
 )
 RECEIPT_MATCHES = KeyedTable(
     Table(
@@ -52,6 +69,7 @@ RECEIPT_MATCHES = KeyedTable(
         },
     ),
     LINE_KEY,
+    DOCUMENT_RANGE,
 )
 
 
@@ -59,37 +77,38 @@ def track_unbalanced_documents(ledger: Ledger, store: Store) -> DataStreamWriter
     """Keep the list of documents whose lines so far do not balance."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        arrived = draft.append_table(_DOCUMENT_LINES, batch)
+        arrived = materialize(batch)
+        ranges = _DOCUMENT_LINES.append(draft, arrived)
         touched = arrived.select("document_number").distinct()
         unbalanced = (
-            draft.read(_DOCUMENT_LINES)
-            .where(F.col("document_number").between(*value_range(arrived, "document_number")))
-            .transform(join_back, touched, ["document_number"], "left_semi")
+            join_back(_DOCUMENT_LINES.read(draft, ranges), touched, touched.columns, "left_semi")
             .distinct()
             .groupBy("document_number")
             .agg(*balance_figures())
             .where(F.col("variance") != 0)
         )
-        others = draft.read(UNBALANCED_DOCUMENTS).join(touched, "document_number", "left_anti")
-        draft.replace_table(UNBALANCED_DOCUMENTS, others.unionByName(unbalanced))
+        listed = UNBALANCED_DOCUMENTS.read(draft, ranges).join(touched, touched.columns, "left_semi")
+        UNBALANCED_DOCUMENTS.upsert(draft, unbalanced, removed=listed)
 
-    return to_store(ledger.postings.select(*_DOCUMENT_LINES.columns), store, apply)
+    return to_store(ledger.postings.select(*_DOCUMENT_LINES.table.columns), store, apply)
 
 
 def track_receipts(ledger: Ledger, store: Store) -> DataStreamWriter:
     """Keep every customer bill with the receipt that settled it, whichever of them came first."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        arrived = draft.append_table(_RECEIVABLE_LINES, batch)
-        earliest, _ = value_range(arrived, "entry_day")
+        arrived = materialize(batch)
+        # A new line matters to the bills of the time before it, and those to the receipts after them.
+        reach = range(math.ceil(SETTLEMENT_TIME.days / DAYS_PER_RANGE) + 1)
+        of_bills = {new - n for new in _RECEIVABLE_LINES.append(draft, arrived) for n in reach}
+        of_receipts = {billed + n for billed in of_bills for n in reach}
         touched = arrived.select(*SETTLEMENT_KEY).distinct()
         affected = (
-            draft.read(_RECEIVABLE_LINES)
-            .where(F.col("entry_day") >= earliest - SETTLEMENT_TIME.days)
+            _RECEIVABLE_LINES.read(draft, of_receipts)
+            .where(is_credit() | F.col("key_range").isin(*of_bills))
             .transform(join_back, touched, SETTLEMENT_KEY, "left_semi")
         )
         RECEIPT_MATCHES.upsert(draft, match_receipts(affected.distinct()))
 
     relevant = receivable_lines(ledger).where(is_positive())
-    dated = relevant.withColumn("entry_day", F.col("entered_at").cast("date"))
-    return to_store(dated.select(*_RECEIVABLE_LINES.columns), store, apply)
+    return to_store(relevant.select(*_RECEIVABLE_LINES.table.columns), store, apply)

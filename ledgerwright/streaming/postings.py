@@ -15,17 +15,20 @@ from ledgerwright.operators.cleaning import union_all
 from ledgerwright.operators.postings import DOUBLE_ENTRY, expand_double_entry, judge_documents
 from ledgerwright.sources.scratch import materialize
 from ledgerwright.sources.store import Draft, Snapshot, Store
-from ledgerwright.streaming.sinks import KeyedTable, to_store, value_range
+from ledgerwright.streaming.sinks import DOCUMENT_RANGE, KeyedTable, RangedTable, to_store
 from ledgerwright.tables import LINE_KEY, LOADED, POSTINGS, REJECTED_DOCUMENTS
 
-BUILT_POSTINGS = KeyedTable(POSTINGS.extended("built_postings"), LINE_KEY)
+BUILT_POSTINGS = KeyedTable(POSTINGS.extended("built_postings"), LINE_KEY, DOCUMENT_RANGE)
 REJECTED_REVISIONS = KeyedTable(
-    REJECTED_DOCUMENTS.extended("rejected_revisions"), ["document_id", "revision"]
+    REJECTED_DOCUMENTS.extended("rejected_revisions"),
+    ["document_id", "revision"],
+    "document_id div 1000000",
 )
 
 # Arriving lines are kept in order of arrival, a few files per batch, until they are compacted.
 ARRIVED_POSTINGS = replace(POSTINGS, partition_by=None)
 QUARANTINED_POSTINGS = POSTINGS.extended("quarantined_postings", status="string")
+_RECEIVED_KEYS = RangedTable(POSTINGS.narrowed("received_keys", *LINE_KEY), DOCUMENT_RANGE)
 
 
 def post_documents(ledger: Ledger, store: Store) -> DataStreamWriter:
@@ -74,16 +77,16 @@ def received_lines(snapshot: Snapshot) -> DataFrame:
 def append_lines(ledger: Ledger, store: Store) -> DataStreamWriter:
     """Append each arriving line once, to the ledger or, if it is faulty, to the quarantine.
 
-    However late a copy comes, its original lies within the batch's range of document numbers, so
-    only that part of the stored lines is compared.
+    However late a copy comes, only the keys received in its own range of document numbers are
+    compared with it. The ledger itself is never read.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        in_range = F.col("document_number").between(*value_range(batch, "document_number"))
-        seen = received_lines(draft).where(in_range)
+        seen = _RECEIVED_KEYS.read(draft, _RECEIVED_KEYS.ranges_of(batch))
+        unseen = materialize(batch.dropDuplicates(LINE_KEY).join(seen, LINE_KEY, "left_anti"))
         is_loaded = F.col("status") == LOADED
-        for table, belongs in [(ARRIVED_POSTINGS, is_loaded), (QUARANTINED_POSTINGS, ~is_loaded)]:
-            unseen = batch.where(belongs).distinct().join(seen, LINE_KEY, "left_anti")
-            draft.append_table(table, unseen)
+        draft.append_table(ARRIVED_POSTINGS, unseen.where(is_loaded))
+        draft.append_table(QUARANTINED_POSTINGS, unseen.where(~is_loaded))
+        _RECEIVED_KEYS.append(draft, unseen)
 
     return to_store(judge_lines(ledger.postings, ledger), store, apply)

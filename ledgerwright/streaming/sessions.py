@@ -12,8 +12,9 @@ from ledgerwright.functions.lines import debit_total, line_count
 from ledgerwright.functions.money import TOTAL, total
 from ledgerwright.ledger import Ledger
 from ledgerwright.operators.cleaning import union_all
+from ledgerwright.sources.scratch import materialize
 from ledgerwright.sources.store import Draft, Store
-from ledgerwright.streaming.sinks import KeyedTable, to_store, value_range
+from ledgerwright.streaming.sinks import DAYS_PER_RANGE, KeyedTable, day_range, to_store
 from ledgerwright.tables import Table
 
 LONGEST_PAUSE = timedelta(minutes=30)
@@ -27,11 +28,13 @@ SESSIONS = KeyedTable(
             "session_end": "timestamp_ntz",
             "lines": "bigint",
             "debit_total": TOTAL,
-            "last_day": "date",
         },
     ),
     ["created_by", "session_start"],
+    day_range("session_end"),
 )
+# The most days that a stored session spans; it bounds how much later one can end than a line in it.
+_LONGEST_SESSION = "longest_session_days"
 
 
 def track_sessions(ledger: Ledger, store: Store) -> DataStreamWriter:
@@ -42,14 +45,21 @@ def track_sessions(ledger: Ledger, store: Store) -> DataStreamWriter:
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        first, last = value_range(batch, F.col("entered_at").cast("date"))
-        within_reach = (F.col("last_day") >= first - 1) & (
-            F.col("session_start").cast("date") <= last + 1
-        )
-        nearby = SESSIONS.read(draft, where=within_reach)
-        merged = merge_spells(union_all([_spells(batch), nearby]))
-        last_day = F.col("session_end").cast("date")
-        SESSIONS.upsert(draft, merged.withColumn("last_day", last_day), removed=nearby)
+        spells = materialize(_spells(batch))
+        longest = draft.notes.get(_LONGEST_SESSION, 0)
+        days = spells.select(F.unix_date(F.col("session_start").cast("date"))).distinct().collect()
+        within_reach = {
+            stretch
+            for (day,) in days
+            for stretch in range(
+                (day - 1) // DAYS_PER_RANGE, (day + 1 + longest) // DAYS_PER_RANGE + 1
+            )
+        }
+        nearby = SESSIONS.read(draft, within_reach)
+        merged = materialize(merge_spells(union_all([spells, nearby])))
+        SESSIONS.upsert(draft, merged.subtract(nearby), removed=nearby.subtract(merged))
+        (span,) = merged.agg(F.max(F.datediff("session_end", "session_start"))).first()
+        draft.notes[_LONGEST_SESSION] = max(longest, span or 0)
 
     return to_store(ledger.postings.dropna(subset="created_by"), store, apply)
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,8 +15,12 @@ from ledgerwright.sources.scratch import scratch_scope
 from ledgerwright.sources.store import Draft, Snapshot, Store
 from ledgerwright.tables import Table
 
+DAYS_PER_RANGE = 30
+# A million consecutive document numbers share all but their last six digits.
+DOCUMENT_RANGE = "xxhash64(left(document_number, length(document_number) - 6))"
+
 _LAST_BATCH = "last_stream_batch"
-_LOADS_BEFORE_COMPACTION = 32
+_LOADS_BEFORE_COMPACTION = 8
 
 
 def to_store(
@@ -41,30 +45,69 @@ def to_store(
     return writer.option("checkpointLocation", f"{store.root}/_checkpoint")
 
 
-def value_range(rows: DataFrame, column: Column | str) -> tuple[Column, Column]:
-    """The lowest and highest value as literals, by which a Parquet scan can skip files.
+def day_range(column: str) -> str:
+    """The SQL expression for the stretch of days in which a date or timestamp lies."""
+    return f"floor(unix_date(CAST({column} AS date)) / {DAYS_PER_RANGE})"
+
+
+@dataclass(frozen=True)
+class RangedTable:
+    """A table divided by ``key_range``, an SQL expression over its columns.
 
-    Spark does that for dates and text, but not for timestamps without a zone.
+    A batch reads, and now and then compacts, only the ranges that it touches, so its cost does not
+    grow with the table's history.
     """
-    sql_type = rows.select(column).schema[0].dataType
-    low, high = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return F.lit(low).cast(sql_type), F.lit(high).cast(sql_type)
+
+    table: Table
+    key_range: str
+
+    @property
+    def _stored(self) -> Table:
+        return replace(
+            self.table.extended(self.table.name, key_range="bigint"), partition_by="key_range"
+        )
+
+    def ranges_of(self, rows: DataFrame) -> set[int]:
+        return {value for (value,) in rows.selectExpr(self.key_range).distinct().collect()}
+
+    def append(
+        self,
+        draft: Draft,
+        rows: DataFrame,
+        condense: Callable[[DataFrame], DataFrame] = lambda stored: stored.distinct(),
+    ) -> set[int]:
+        """Add rows and return their ranges. ``condense`` gives what a compacted range keeps."""
+        before = draft.loads_per_partition(self._stored)
+        draft.append_table(self._stored, rows.withColumn("key_range", F.expr(self.key_range)))
+        loads = draft.loads_per_partition(self._stored)
+        if crowded := [value for value in loads if loads[value] > _LOADS_BEFORE_COMPACTION]:
+            draft.replace_partitions(self._stored, condense(self.read(draft, crowded)), crowded)
+        return set(loads - before)
+
+    def read(self, snapshot: Snapshot, ranges: Collection[int] | None = None) -> DataFrame:
+        """The rows of some ranges or of all, with their ``key_range``."""
+        if ranges is None:
+            return snapshot.read(self._stored)
+        return snapshot.read_partitions(self._stored, ranges)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table whose rows are replaced by key, at the cost of the change and not of the table.
 
-    Changes are appended with a ``sequence`` number and readers take the highest per key. Now and
-    then the table is rewritten without the rows that have been superseded.
+    Changes are appended with a ``sequence`` number and readers take the highest per range and key.
+    Compacting a range drops the rows that have been superseded. A row that moves to another range
+    must be removed from its old one.
     """
 
     table: Table
     key: Sequence[str]
+    key_range: str = "0"
 
     @property
-    def _changes(self) -> Table:
-        return self.table.extended(self.table.name, sequence="bigint", is_removed="boolean")
+    def _changes(self) -> RangedTable:
+        columns = self.table.extended(self.table.name, sequence="bigint", is_removed="boolean")
+        return RangedTable(columns, self.key_range)
 
     def upsert(
         self,
@@ -81,17 +124,12 @@ class KeyedTable:
         if removed is not None:
             changes = union_all([changes, removed.withColumn("is_removed", F.lit(True))])
         number = F.col(sequence) if sequence else F.lit(draft.version)
-        draft.append_table(self._changes, changes.withColumn("sequence", number))
-        if len(draft.folders[self.table.name]) > _LOADS_BEFORE_COMPACTION:
-            draft.replace_table(self._changes, self._latest(draft.read(self._changes)))
-
-    def read(self, snapshot: Snapshot, where: Column | None = None) -> DataFrame:
-        """The current rows. ``where`` is applied early, so once it holds for a key it must also
-        hold for that key's later changes."""
-        changes = snapshot.read(self._changes)
-        if where is not None:
-            changes = changes.where(where)
-        return self._latest(changes).where(~F.col("is_removed")).select(*self.table.columns)
+        self._changes.append(draft, changes.withColumn("sequence", number), self._latest)
+
+    def read(self, snapshot: Snapshot, ranges: Collection[int] | None = None) -> DataFrame:
+        """The current rows of some ranges or of all."""
+        latest = self._latest(self._changes.read(snapshot, ranges))
+        return latest.where(~F.col("is_removed")).select(*self.table.columns)
 
     def _latest(self, changes: DataFrame) -> DataFrame:
-        return first_per_key(changes, self.key, F.desc("sequence"), "is_removed")
+        return first_per_key(changes, [*self.key, "key_range"], F.desc("sequence"), "is_removed")

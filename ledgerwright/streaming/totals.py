@@ -10,7 +10,7 @@ from ledgerwright.functions.money import TOTAL
 from ledgerwright.ledger import Ledger
 from ledgerwright.operators.reports import profit_and_loss_lines
 from ledgerwright.sources.store import Store
-from ledgerwright.streaming.sinks import KeyedTable, to_store
+from ledgerwright.streaming.sinks import KeyedTable, day_range, to_store
 from ledgerwright.tables import Table
 
 MONTHLY_PNL = KeyedTable(
@@ -37,6 +37,7 @@ POSTING_VOLUME = KeyedTable(
         },
     ),
     ["span_start", "category"],
+    day_range("span_start"),
 )
 
 

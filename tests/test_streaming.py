@@ -1,38 +1,62 @@
 """Streaming jobs must not care where batches end, in what order rows come, or when they stop."""
 
 import os
+from collections import Counter
 from datetime import datetime, timedelta
-from pathlib import Path
 
+import pyarrow.dataset
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerwright.plans import reference_sql, streams
+from ledgerwright import Store
+from ledgerwright.plans import loading, reference_sql, streams
 from ledgerwright.sources.files import Location
+from ledgerwright.sources.parquet import ParquetFolder
+from ledgerwright.sources.store import Snapshot
 from ledgerwright.streaming import matching, postings, sessions, sinks
-from ledgerwright.streaming.feeds import catch_up, watch
+from ledgerwright.streaming.feeds import catch_up, follow
 from ledgerwright.tables import POSTINGS, SOURCE_DOCUMENTS, Table
+from tests.support import awkward
 from tests.support.comparison import assert_same_table, rows, run_sql
-from tests.support.ledgers import CASH, DEBTORS, RENT, document, line, write_table
+from tests.support.ledgers import CASH, DEBTORS, RENT, SALES, document, line, write_table
 
 NINE = datetime(2024, 1, 15, 9)
 
 
+def land(folder, table, *files):
+    """Add one file per list of rows to a table's folder, each newer than the one before."""
+    landing = folder / f"{table.name}.parquet"
+    landing.mkdir(exist_ok=True)
+    for number, batch in enumerate(files, start=len(list(landing.iterdir()))):
+        write_table(landing / f"{number}.parquet", table, batch)
+        os.utime(landing / f"{number}.parquet", (number, NINE.timestamp() + number))
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def awkward_feeds(tmp_path_factory):
+    """The awkward postings and source documents, in three files each."""
+    folder, tables = tmp_path_factory.mktemp("feeds"), awkward.tables(seed=1)
+    for table in (POSTINGS, SOURCE_DOCUMENTS):
+        land(folder, table, *[tables[table.name][start::3] for start in range(3)])
+    return str(folder)
+
+
 @pytest.fixture
 def feed(spark, make, store, tmp_path):
     """Land one file, run a job until it has caught up, and return what it has stored."""
-    landing = tmp_path / "landing"
-    landing.mkdir()
 
     def deliver(job, batch, table=POSTINGS, **master_data):
         ledger = make.ledger(**master_data)
+        landing = tmp_path / f"{table.name}.parquet"
+        landing.mkdir(exist_ok=True)
         number = len(list(landing.iterdir()))
         path = landing / f"{number}.parquet"
         write_table(path, table, batch)
         # Each file looks a month older than the one before, as a delayed copy can.
         written = (NINE - timedelta(days=30 * number)).timestamp()
         os.utime(path, (written, written))
-        stream = watch(spark, str(landing), table, files_per_batch=1)
+        stream = follow(ParquetFolder(spark, str(tmp_path)), table, store)
         catch_up(job(ledger.with_table(table, stream), store))
         return store.snapshot()
 
@@ -89,7 +113,7 @@ def test_a_document_leaves_the_list_when_a_later_line_evens_it(feed):
     debit, credit = line(1, 1, RENT, "D", "5.00"), line(1, 2, CASH, "C", "5.00")
     for batch, expected in [([debit], [("5.00",)]), ([debit], [("5.00",)]), ([credit], [])]:
         stored = feed(matching.track_unbalanced_documents, batch)
-        assert rows(stored.read(matching.UNBALANCED_DOCUMENTS), "variance") == expected
+        assert rows(matching.UNBALANCED_DOCUMENTS.read(stored), "variance") == expected
 
 
 def test_an_earlier_receipt_that_arrives_last_takes_over_the_match(feed):
@@ -112,10 +136,14 @@ def test_an_earlier_receipt_that_arrives_last_takes_over_the_match(feed):
         (streams.stream_monthly_pnl, True),
         (streams.stream_entry_sessions, True),
         (streams.stream_ledger_append, False),
+        (streams.stream_build_postings, True),
+        (streams.stream_posting_volume, False),
+        (streams.stream_unbalanced_documents, True),
+        (streams.stream_receipt_matching, False),
     ],
 )
 def test_a_job_that_stops_around_publishing_a_batch_resumes_exactly(
-    spark, awkward_dir, store, monkeypatch, job, published
+    spark, awkward_dir, awkward_feeds, store, monkeypatch, job, published
 ):
     publish = Location.publish_text
 
@@ -128,27 +156,64 @@ def test_a_job_that_stops_around_publishing_a_batch_resumes_exactly(
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Location, "publish_text", stop_at_second_batch)
-        job(spark, awkward_dir, store.root)
-    resumed = job(spark, awkward_dir, store.root)
+        job(spark, awkward_dir, store.root, awkward_feeds, batch_bytes=1)
+    resumed = job(spark, awkward_dir, store.root, awkward_feeds, batch_bytes=1)
     assert_same_table(resumed.toArrow(), run_sql(reference_sql(job.__name__), awkward_dir))
 
 
-def test_a_replay_does_not_quietly_ignore_a_table_that_has_grown(spark, make, store):
-    lines = [line(1, n, RENT, "D", "1.00") for n in range(2)]
-    streams.stream_unbalanced_documents(spark, make.folder(lines[:1]), store.root)
-    with pytest.raises(ValueError, match="changed"):
-        streams.stream_unbalanced_documents(spark, make.folder(lines), store.root)
-
-
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, store, tmp_path):
-    folder = tmp_path / f"{POSTINGS.name}.parquet"
-    folder.mkdir()
-    for n in range(3):
-        write_table(folder / f"{n}.parquet", POSTINGS, [line(1, n, RENT, "D", "1.00")])
-    unbalanced = streams.stream_unbalanced_documents(spark, str(tmp_path), store.root)
-    assert rows(unbalanced, "lines") == [(3,)]
-    assert store.snapshot().version == 3
-    assert not list(Path(store.root).glob("replay-*"))
+def test_a_one_file_source_resumes_with_a_second_file_but_not_with_a_changed_one(
+    spark, store, tmp_path
+):
+    def variances():
+        found = streams.stream_unbalanced_documents(spark, str(tmp_path), store.root)
+        return rows(found, "variance")
+
+    land(tmp_path, POSTINGS, [line(1, 1, RENT, "D", "1.00")])
+    assert variances() == [("1.00",)]
+    land(tmp_path, POSTINGS, [line(2, 1, RENT, "D", "2.00")])
+    assert variances() == [("1.00",), ("2.00",)]
+    write_table(next(tmp_path.glob("*/0.parquet")), POSTINGS, [line(3, 1, RENT, "D", "777.00")])
+    with pytest.raises(ValueError, match="0.parquet has changed"):
+        variances()
+
+
+def test_a_published_warehouse_is_streamed_with_what_is_appended_later(spark, make, store, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    loading.refresh_warehouse(spark, make.folder(source_documents=[document(1)]), warehouse)
+
+    def revenue():
+        found = streams.stream_monthly_pnl(spark, warehouse, store.root)
+        return rows(found, "fiscal_period_key", "revenue")
+
+    assert revenue() == [(26, "100.00")]
+    published = Store(spark, warehouse)
+    lines = published.snapshot().read(POSTINGS)
+    for layout in (POSTINGS, postings.ARRIVED_POSTINGS):
+        published.append_table(layout, lines)
+    assert revenue() == [(26, "300.00")]
+
+
+def test_the_rows_a_batch_reads_do_not_grow_with_history(spark, store, tmp_path, monkeypatch):
+    """Every batch has ten new documents, and a copy of a line of the very first."""
+    oldest = line(0, 1, SALES, "C", "1.00")
+    files = [
+        [oldest, *[line(500_000 * batch + n, 1, RENT, "D", "1.00") for n in range(1, 11)]]
+        for batch in range(40)
+    ]
+    rows_read, scan = Counter(), Snapshot._scan
+
+    def counting_scan(snapshot, table, folders):
+        for folder in folders:
+            stored = pyarrow.dataset.dataset(f"{snapshot.root}/{table.name}/{folder}")
+            rows_read[snapshot.version] += stored.count_rows()
+        return scan(snapshot, table, folders)
+
+    monkeypatch.setattr(Snapshot, "_scan", counting_scan)
+    source = land(tmp_path, POSTINGS, *files)
+    unbalanced = streams.stream_unbalanced_documents(spark, source, store.root, batch_bytes=1)
+    assert unbalanced.count() == 401
+    per_batch = [rows_read[version] for version in range(2, 41)]
+    assert max(per_batch[20:]) <= 1.1 * max(per_batch[:20]) < 400
 
 
 def test_compaction_keeps_the_current_rows_and_the_removals(spark, store, monkeypatch):
