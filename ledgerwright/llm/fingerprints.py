@@ -43,7 +43,7 @@ def build_lexicon(docs: DataFrame, min_idf: float = 2.3, max_idf: float = 10.0)
     idf = F.log(F.lit(docs.count()) / F.col("count"))
     return materialize(
         docs.select(F.explode(_distinct_terms()).alias("term"))
-        .groupBy("term")
+        .groupBy(F.xxhash64("term").alias("term"))
         .count()
         .where(idf.between(min_idf, max_idf))
         .select("term")
@@ -77,8 +77,8 @@ def fingerprint(
             F.xxhash64(text_or_empty()).alias(text_hash),
             F.struct(*[f"`{name}`" for name in passed_on]).alias(others),
         )
-        .select(*keys, text_hash, others, F.posexplode_outer(_distinct_terms()).alias(position, term))
-        .join(lexicon.select(F.col("term").alias(known)), F.col(term) == F.col(known), "left")
+        .select("*", F.posexplode_outer(_distinct_terms()).alias(position, term))
+        .join(lexicon.select(F.col("term").alias(known)), F.xxhash64(term) == F.col(known), "left")
         .where(F.col(known).isNotNull() | is_first)
         .withColumn(others, F.when(is_first, F.col(others)))
         .groupBy(text_hash, *keys)
@@ -108,8 +108,7 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def _distinct_terms() -> Column:
-    terms = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_TERM), 0)
-    return F.array_distinct(F.transform(terms, lambda term: F.xxhash64(term)))
+    return F.array_distinct(F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_TERM), 0))
 
 
 def _signatures(terms: Column, text_hash: Column, subsets: Subsets) -> Column:
@@ -120,18 +119,21 @@ def _signatures(terms: Column, text_hash: Column, subsets: Subsets) -> Column:
 
 
 def _tier_signatures(terms: Column, tier: int, subsets: Subsets) -> Column:
-    def subset_of(term: Column) -> Column:
-        draw = F.xxhash64(term, F.lit(subsets.seed), F.lit(tier))
-        return F.pmod(draw, F.lit(subsets.per_tier * 4**tier))
+    def with_subset(term: Column) -> Column:
+        draw = F.xxhash64(term, F.lit(subsets.seed * subsets.tiers + tier))
+        subset = F.pmod(draw, F.lit(subsets.per_tier * 4**tier))
+        return F.struct(term.alias("term"), subset.alias("subset"))
 
     def signature(members: Column) -> Column:
         digits = F.lpad(F.hex(F.shiftrightunsigned(F.xxhash64(members), 32)), 8, "0")
         return F.when(F.size(members) > 0, digits).otherwise("")
 
-    return bind(
-        F.filter(terms, lambda term: subset_of(term) < subsets.per_tier),
-        lambda pool: F.transform(
-            F.sequence(F.lit(0), F.lit(subsets.per_tier - 1)),
-            lambda subset: bind(F.filter(pool, lambda term: subset_of(term) == subset), signature),
-        ),
-    )
+    def of_subsets(pool: Column) -> Column:
+        members = (
+            F.filter(pool, lambda one: one.subset == subset).term
+            for subset in range(subsets.per_tier)
+        )
+        return F.transform(F.array(*members), signature)
+
+    drawn = F.transform(terms, with_subset)
+    return bind(F.filter(drawn, lambda one: one.subset < subsets.per_tier), of_subsets)
