@@ -8,41 +8,21 @@ on their words.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from functools import partial
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwright.distributed.joins import first_per_key
 from ledgerwright.llm import columns, rarity
-from ledgerwright.llm.arrays import (
-    as_lists,
-    count_pairs,
-    in_slices,
-    offsets,
-    owners,
-    positions,
-    reduce_runs,
-    runs,
-)
-from ledgerwright.llm.hashed_words import HashedWords, set_digests
+from ledgerwright.llm.line_postings import LINES, describe_lines, keep_partnered, passes_filters
 from ledgerwright.llm.thresholds import Jaccard
 from ledgerwright.operators.cleaning import union_all
 from ledgerwright.sources.scratch import materialize, release
 
-# Up to this many words, a bitmap of 64 bits still tells unrelated sets apart.
-_WORDS_PER_PART = 64
 # A line is first tried against this many of the earliest lines of its cell, and only then against
 # all. One match settles it, so a crowd of near copies is never compared pair by pair.
-_EARLIEST_TRIED = (1, 16, None)
-
-_LINES = f"""document {columns.DOCUMENT_KEY_TYPE}, line_no int, digest binary,
-    parts array<struct<size: long, bitmap: long, prefix: array<int>>>"""
+_EARLIEST_TRIED = (4, None)
 
 
 def remove_duplicate_lines(
@@ -105,7 +85,7 @@ def _staying_lines(docs: DataFrame, jaccard: Jaccard, per_cell: int) -> DataFram
     """For each ``document``, the ``line_nos`` with a word that repeat no earlier line."""
     texts = docs.select(columns.document_key().alias("document"), columns.utf8_text())
     levels = docs.sparkSession.sparkContext.broadcast(rarity.frequency_levels(docs))
-    all_lines = texts.mapInArrow(partial(_describe_lines, jaccard=jaccard, levels=levels), _LINES)
+    all_lines = texts.mapInArrow(partial(describe_lines, jaccard=jaccard, levels=levels), LINES)
     firsts = materialize(
         first_per_key(all_lines, ["digest"], "document", "line_no").select(
             F.monotonically_increasing_id().alias("line"), "document", "line_no", "parts"
@@ -139,9 +119,8 @@ def _postings_with_partners(firsts: DataFrame, jaccard: Jaccard, per_cell: int)
 
     The postings of a crowded word are dealt over several cells, and all of them are kept.
     """
-    postings = (
-        firsts.select("line", F.inline("parts"))
-        .select("line", "size", "bitmap", F.posexplode("prefix").alias("position", "word"))
+    postings = firsts.select("line", F.inline("parts")).select(
+        "line", "size", "bitmap", F.posexplode("prefix").alias("position", "word")
     )
     crowded = materialize(
         postings.groupBy("word")
@@ -149,8 +128,11 @@ def _postings_with_partners(firsts: DataFrame, jaccard: Jaccard, per_cell: int)
         .where(F.col("cells") > 1)
     )
     ordinary = postings.join(crowded, "word", "left_anti")
-    is_partner = _passes_filters(jaccard) & (F.col("own.line") != F.col("other.line"))
-    partnered = ordinary.alias("own").join(ordinary.alias("other"), is_partner, "left_semi")
+    partnered = (
+        ordinary.repartition("word")
+        .sortWithinPartitions("word")
+        .mapInArrow(partial(keep_partnered, jaccard=jaccard), ordinary.schema)
+    )
     by_age = Window.partitionBy("word", "cell").orderBy("place")
     return materialize(
         partnered.withColumn("cells", F.lit(1))
@@ -161,21 +143,6 @@ def _postings_with_partners(firsts: DataFrame, jaccard: Jaccard, per_cell: int)
     )
 
 
-def _passes_filters(jaccard: Jaccard) -> Column:
-    """Whether postings ``own`` and ``other`` can be the first word that two similar sets share."""
-    size, other_size = F.col("own.size"), F.col("other.size")
-    by_length = jaccard.could_cover(size, other_size) & jaccard.could_cover(other_size, size)
-    words_left = F.least(size - F.col("own.position"), other_size - F.col("other.position"))
-    # Each word flips one bit, so every bit that differs stands for a word that one set lacks.
-    unshared = F.bit_count(F.col("own.bitmap").bitwiseXOR(F.col("other.bitmap")))
-    return (
-        (F.col("own.word") == F.col("other.word"))
-        & by_length
-        & jaccard.is_reached(words_left, size, other_size)
-        & jaccard.is_reached(F.shiftright(size + other_size - unshared, 1), size, other_size)
-    )
-
-
 def _candidates(
     probes: DataFrame, postings: DataFrame, jaccard: Jaccard, earliest: int | None
 ) -> DataFrame:
@@ -184,10 +151,13 @@ def _candidates(
         probes = probes.withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
     else:
         postings = postings.where(F.col("age") <= earliest)
-    meet = (F.col("own.cell") == F.col("other.cell")) & _passes_filters(jaccard)
+    figures = [F.col(f"{side}.{name}") for side in ("own", "other") for name in ("size", "position")]
+    differing = F.bit_count(F.col("own.bitmap").bitwiseXOR(F.col("other.bitmap")))
     return (
         probes.alias("own")
-        .join(postings.alias("other"), meet & (F.col("other.place") < F.col("own.place")))
+        .join(postings.alias("other"), ["word", "cell"])
+        .where(passes_filters(jaccard, *figures, differing))
+        .where(F.col("other.place") < F.col("own.place"))
         .select("own.line", F.col("other.line").alias("earlier"))
         .distinct()
     )
@@ -215,67 +185,9 @@ def _verified(pairs: DataFrame, word_sets: DataFrame, jaccard: Jaccard) -> DataF
         for members in (F.array_intersect("set", "earlier_set"), "set", "earlier_set")
     )
     return (
-        pairs.join(word_sets.toDF("earlier", "earlier_set"), "earlier")
-        .join(word_sets, "line")
+        pairs.join(word_sets, "line")
+        .join(word_sets.toDF("earlier", "earlier_set"), "earlier")
         .where(jaccard.is_reached(overlap, size, other_size))
         .select("line")
         .distinct()
     )
-
-
-def _describe_lines(
-    batches: Iterable[pa.RecordBatch], jaccard: Jaccard, levels: Broadcast
-) -> Iterator[pa.RecordBatch]:
-    """One row per line with a word: where it stands, a digest of its set, and what it posts."""
-    for docs in in_slices(batches):
-        words = HashedWords(docs["text"])
-        lines_per_text, words_per_line = words.lines()
-        number, vocabulary = pd.factorize(words.hashes)
-        rare_first = rarity.rare_first(vocabulary, levels.value)
-        vocabulary = vocabulary[rare_first]
-        line, rank, _ = count_pairs(owners(words_per_line), np.argsort(rare_first)[number])
-        line, sizes = runs(line)
-        yield pa.record_batch(
-            {
-                "document": docs["document"].take(owners(lines_per_text)[line]),
-                "line_no": positions(lines_per_text)[line].astype(np.int32),
-                "digest": set_digests(vocabulary[rank], sizes),
-                "parts": _parts(vocabulary, rank, sizes, jaccard),
-            }
-        )
-
-
-def _parts(
-    vocabulary: np.ndarray, rank: np.ndarray, sizes: np.ndarray, jaccard: Jaccard
-) -> pa.ListArray:
-    """For each set, the size, bitmap and prefix of its parts. Most sets are a single part.
-
-    A large set is divided by the hash of its words. If two sets are similar, then so is at least
-    one pair of their like parts, so the filters hold for parts and a posting has a fixed size
-    however long its line is. A set is also divided the way its smaller partners would be.
-    """
-    finest, coarsest = (
-        np.ceil(np.log2(np.maximum(size / _WORDS_PER_PART, 1))).astype(np.int64)
-        for size in (sizes, jaccard.least_overlap(sizes))
-    )
-    # The parts of a set are numbered like the nodes of a binary tree, from 1.
-    first_part = offsets(2 << finest)
-    owner, low_bits = owners(sizes), vocabulary.view(np.int64)[rank]
-    numbers, ranks = [], []
-    for step in range((finest - coarsest).max(initial=0) + 1):
-        chosen = np.flatnonzero((finest - step >= coarsest)[owner])
-        count = 1 << finest[owner[chosen]] - step
-        numbers.append(first_part[owner[chosen]] + count + (low_bits[chosen] & count - 1))
-        ranks.append(rank[chosen])
-    part, rank, _ = count_pairs(np.concatenate(numbers), np.concatenate(ranks))
-    part, part_sizes = runs(part)
-
-    members = vocabulary[rank]
-    bitmaps = reduce_runs(np.bitwise_xor, 1 << (members >> 26 & 63), part_sizes)
-    lengths = jaccard.prefix_length(part_sizes)
-    prefixes = members[np.repeat(offsets(part_sizes)[:-1], lengths) + positions(lengths)]
-    described = pa.StructArray.from_arrays(
-        [part_sizes, bitmaps.view(np.int64), as_lists((prefixes >> 32).astype(np.int32), lengths)],
-        names=["size", "bitmap", "prefix"],
-    )
-    return as_lists(described, np.diff(np.searchsorted(part, first_part)))

@@ -26,6 +26,10 @@ class Jaccard:
         """What a set shares with any similar one, and the least size of that. Not for columns."""
         return -(-size * self._shared // self._of)
 
+    def largest_partner(self, overlap, size):
+        """The largest set that is similar to one of this size with that overlap. Not for columns."""
+        return overlap * (self._of + self._shared) // self._shared - size
+
     def prefix_length(self, size):
         """In any fixed order, similar sets share one of their first so many members."""
         return size - self.least_overlap(size) + 1
