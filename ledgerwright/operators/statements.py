@@ -9,10 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwright.distributed.joins import join_back
 from ledgerwright.distributed.ordered import in_order, running_sum
 from ledgerwright.distributed.series import fill_with_zeros
-from ledgerwright.functions.conditions import holds
 from ledgerwright.functions.lines import (
     ASSET,
     CASH,
@@ -42,7 +40,8 @@ _ACCOUNT_HIERARCHY = ["account_type", "account_group", "fs_line_item"]
 _RECENT_DAYS = 30
 
 
-def _booked_lines(ledger: Ledger) -> DataFrame:
+def booked_lines(ledger: Ledger) -> DataFrame:
+    """The lines of either side in known periods, with their company and account."""
     return (
         ledger.postings_in_calendar.where(has_side())
         .join(ledger.companies, "company_code_key")
@@ -57,7 +56,7 @@ def trial_balance(ledger: Ledger) -> DataFrame:
     """
     account = ["company_code", "gl_account"]
     movements = (
-        _booked_lines(ledger)
+        booked_lines(ledger)
         .groupBy(*account, "fiscal_period_key")
         .agg(debit_total().alias("debits"), credit_total().alias("credits"))
         .transform(fill_with_zeros, account, "fiscal_period_key", ledger.calendar.last_period)
@@ -84,7 +83,7 @@ def balance_sheet(ledger: Ledger) -> DataFrame:
     position = ["company_code", "section", "fs_line_item"]
     change = F.when(of_type(ASSET), signed_amount()).otherwise(-signed_amount())
     yearly = (
-        _booked_lines(ledger)
+        booked_lines(ledger)
         .where(of_type(ASSET, LIABILITY, EQUITY, REVENUE, EXPENSE))
         .withColumns(
             {
@@ -141,23 +140,6 @@ def income_statement_rollup(ledger: Ledger) -> DataFrame:
     )
 
 
-def cash_flow_statement(ledger: Ledger) -> DataFrame:
-    """Where each company's cash came from and went to in each year, by the direct method.
-
-    The other lines of a document that touches a cash account say what the money was for: their
-    credits were ``received`` and their debits ``paid``. Moves between cash accounts do not show.
-    """
-    lines = _booked_lines(ledger)
-    is_cash = holds(on_statement_line(CASH))
-    cash_documents = lines.where(is_cash).select("document_number").distinct()
-    return (
-        join_back(lines.where(~is_cash), cash_documents, ["document_number"], "left_semi")
-        .groupBy("company_code", "fiscal_year", "account_type", "fs_line_item")
-        .agg(credit_total().alias("received"), debit_total().alias("paid"))
-        .withColumn("net_flow", difference("received", "paid"))
-    )
-
-
 def pnl_cube(ledger: Ledger) -> DataFrame:
     """Revenue, expenses and exact document counts by country, segment and year, with all totals.
 
