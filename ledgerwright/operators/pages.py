@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwright.functions.money import TOTAL, as_column, total
+from ledgerwright.functions.lines import (
+    EXPENSE,
+    REVENUE,
+    earns_revenue,
+    incurs_expense,
+    is_credit,
+    is_debit,
+    of_type,
+)
+from ledgerwright.functions.money import TOTAL, as_column, difference, percent, total
 from ledgerwright.functions.periods import month_label, quarter_label
 from ledgerwright.ledger import Ledger
 from ledgerwright.operators import checks, reports
@@ -23,18 +32,65 @@ def financial_overview_page(ledger: Ledger) -> DataFrame:
     """
     if not checks.has_postings(ledger):
         return ledger.spark.createDataFrame([], _FIGURES)
-    summed = _summed(ledger, "company_code_key", "gl_account_key", "fiscal_period_key")
-    kpis = reports.kpi_summary(summed)
-    trend = reports.monthly_trend(summed)
-    entities = reports.entity_revenue_ranking(summed)
-    expenses = reports.expense_share(summed)
-    return union_all(
-        [
-            _panel("kpi", kpis, kpis.columns, item=F.lit(_ALL)),
-            _panel("trend", trend, ["revenue", "expenses"], item="period"),
-            _panel("entity", entities, ["revenue"], item="company_code"),
-            _panel("expense", expenses, ["amount", "share_pct"], item="fs_line_item"),
-            _tables_panel(ledger),
+    revenue, expenses, spent = F.col("revenue"), F.col("expenses"), F.col("spent")
+    net_income = difference(revenue, expenses)
+    by_period, by_company, by_line, in_calendar = map(
+        F.col, ["by_period", "by_company", "by_line", "in_calendar"]
+    )
+    kpis = _figures(
+        "kpi",
+        F.lit(_ALL),
+        total_revenue=revenue,
+        total_expenses=expenses,
+        net_income=net_income,
+        margin_pct=F.when(revenue > 0, percent(net_income, revenue)).otherwise(0),
+    )
+    trend = _figures("trend", month_label(), revenue=revenue, expenses=expenses)
+    entity = _figures("entity", F.col("company_code"), revenue=F.col("earned"))
+    share = percent(spent, F.col("all_spent"))
+    expense = _figures("expense", F.col("fs_line_item"), amount=spent, share_pct=share)
+    figures = (
+        F.when(by_period & in_calendar, trend)
+        .when(by_company & F.col("company_code").isNotNull() & (F.col("earned") > 0), entity)
+        .when(by_line & F.col("has_spending"), expense)
+        .when(~(by_period | by_company | by_line) & in_calendar, kpis)
+    )
+    return _overview_totals(ledger).select(F.inline(figures)).unionByName(_tables_panel(ledger))
+
+
+def _overview_totals(ledger: Ledger) -> DataFrame:
+    """One pass over the revenue and expense lines: per period, company, statement line, and all."""
+    axes = {
+        "by_period": "fiscal_period_key", "by_company": "company_code", "by_line": "fs_line_item"
+    }
+    in_calendar = F.col("in_calendar")
+    totals = (
+        ledger.postings.join(ledger.accounts.where(of_type(REVENUE, EXPENSE)), "gl_account_key")
+        .join(ledger.companies, "company_code_key", "left")
+        .withColumn("in_calendar", ledger.calendar.has_period())
+        .withColumn("fiscal_period_key", F.when(in_calendar, F.col("fiscal_period_key")))
+        .groupingSets([[], *[[column] for column in axes.values()]], *axes.values())
+        .agg(
+            *[(F.grouping(column) == 0).alias(name) for name, column in axes.items()],
+            F.some(in_calendar).alias("in_calendar"),
+            F.some(incurs_expense()).alias("has_spending"),
+            total(where=in_calendar & is_credit()).alias("revenue"),
+            total(where=in_calendar & is_debit()).alias("expenses"),
+            total(where=earns_revenue()).alias("earned"),
+            total(where=incurs_expense()).alias("spent"),
+        )
+    )
+    # The window holds one row per period, company and statement line.
+    all_spent = F.sum(F.when(F.col("by_line"), F.col("spent"))).over(Window.partitionBy())
+    month = ledger.calendar.describe("fiscal_year", "calendar_month")
+    return totals.select("*", all_spent.alias("all_spent"), *month)
+
+
+def _figures(panel: str, item: Column, **measures: Column) -> Column:
+    return F.array(
+        *[
+            F.struct(F.lit(panel), item, F.lit(name), figure).cast(f"struct<{_FIGURES}>")
+            for name, figure in measures.items()
         ]
     )
 

@@ -6,9 +6,10 @@ import logging
 from dataclasses import asdict
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ledgerwright.functions.lines import line_count
 from ledgerwright.functions.money import TOTAL
 from ledgerwright.ledger import CALENDAR_NOTE, Ledger
 from ledgerwright.operators import checks, postings
@@ -50,45 +51,68 @@ def refresh_warehouse(source: Ledger, store: Store, max_rejected: int | None = N
     still balances, so ``max_rejected`` can keep it from replacing a good warehouse.
     """
     with scratch_scope(), store.new_version() as draft:
-        write_dimensions(source, draft)
-        draft.replace_table(FISCAL_PERIODS, source.calendar.periods(source.spark))
+        due = write_dimensions(source, draft)
         draft.notes[CALENDAR_NOTE] = asdict(source.calendar)
-
         warehouse = Ledger(source.spark, draft, source.calendar)
         with_new_keys = warehouse.with_table(SOURCE_DOCUMENTS, source.source_documents)
-        lines = postings.expand_double_entry(judge_and_quarantine(with_new_keys, draft))
-        if max_rejected is not None:
-            rejected = draft.read(REJECTED_DOCUMENTS).count()
-            require(rejected <= max_rejected, f"{rejected} documents were rejected")
-        draft.replace_table(POSTINGS, lines)
-        report, due = side_by_side(
-            source.spark,
-            [
-                partial(draft.replace_table, REFRESH_REPORT, _load_report(warehouse)),
-                checks.table_stats(source.with_postings(lines)).collect,
-            ],
+
+        judged, outcomes = _judge(with_new_keys)
+        rejected = outcomes["rejected"]
+        require(
+            max_rejected is None or rejected <= max_rejected, f"{rejected} documents were rejected"
         )
-        _verify(report, {row.table_name: row.row_count for row in due})
+        writes = [
+            (FISCAL_PERIODS, source.calendar.periods(source.spark)),
+            (REJECTED_DOCUMENTS, postings.rejected_documents(judged)),
+            (POSTINGS, postings.expand_double_entry(judged)),
+        ]
+        side_by_side(source.spark, [partial(draft.replace_table, *write) for write in writes])
+
+        due[FISCAL_PERIODS.name] = source.calendar.last_period
+        due[POSTINGS.name] = (outcomes["documents"] - rejected) * len(postings.DOUBLE_ENTRY)
+        _verify(draft.replace_table(REFRESH_REPORT, _load_report(warehouse)), due)
     return warehouse
 
 
-def write_dimensions(source: Ledger, draft: Draft) -> None:
-    """Replace the five master-data dimensions, with fresh keys."""
+def write_dimensions(source: Ledger, draft: Draft) -> dict[str, int]:
+    """Replace the five master-data dimensions, with fresh keys; returns the rows sent to each."""
 
-    def write(dimension: Dimension) -> None:
-        draft.replace_table(dimension, build_dimension(source.read(dimension), dimension))
+    def write(dimension: Dimension) -> tuple[str, int]:
+        sent = Observation()
+        members = build_dimension(source.read(dimension), dimension)
+        draft.replace_table(dimension, members.observe(sent, line_count().alias("rows")))
+        return dimension.name, sent.get["rows"]
 
-    side_by_side(source.spark, [partial(write, dimension) for dimension in MASTER_DATA])
+    counts = side_by_side(source.spark, [partial(write, dimension) for dimension in MASTER_DATA])
     require_unique_members(draft, *MASTER_DATA)
+    return dict(counts)
 
 
 def judge_and_quarantine(source: Ledger, draft: Draft) -> DataFrame:
     """Judge the source documents once, and store those that are rejected with their reasons."""
-    judged = materialize(postings.judge_source_documents(source))
+    judged, _ = _judge(source)
     draft.replace_table(REJECTED_DOCUMENTS, postings.rejected_documents(judged))
     return judged
 
 
+def _judge(source: Ledger) -> tuple[DataFrame, dict[str, int]]:
+    """The judged documents, stored with no more than a line or a rejection needs, and counted."""
+    judged, outcomes = postings.judge_source_documents(source), Observation()
+    is_rejected = F.col("reason").isNotNull()
+    of_all = ["document_id", "revision", *[c for c in judged.columns if c in POSTINGS.columns]]
+    needed = judged.select(
+        *of_all,
+        *[F.struct(f"{side}.gl_account_key").alias(side) for side in ("debit", "credit")],
+        *[
+            F.when(is_rejected, F.col(name)).alias(name)
+            for name in REJECTED_DOCUMENTS.columns
+            if name not in of_all
+        ],
+    )
+    counts = line_count().alias("documents"), F.count("reason").alias("rejected")
+    return materialize(needed.observe(outcomes, *counts)), outcomes.get
+
+
 def _load_report(warehouse: Ledger) -> DataFrame:
     """Each table's row count and, for the posting table, its debit-credit balance."""
     balance = checks.ledger_balance_check(warehouse).withColumn("table_name", F.lit(POSTINGS.name))
