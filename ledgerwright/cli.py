@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from ledgerwright import plans
+from ledgerwright.job_options import add_options, option_names
 from ledgerwright.ledger import YEARS_SETTING
 from ledgerwright.plans.exchange import sql_query
 from ledgerwright.session import build_session
@@ -37,15 +38,19 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
-    run = commands.add_parser("run", help="run a job")
-    run.add_argument("job", choices=jobs(), metavar="job")
-    sql = commands.add_parser("sql", help="run a statement over the warehouse tables")
-    for command in (run, sql):
-        command.add_argument("data_dir", help="a folder of Parquet tables, or a warehouse")
-        command.add_argument("--save", metavar="FOLDER", help="write the result here, as Parquet")
-        command.add_argument("--rows", type=int, default=50, help="rows to print without --save")
-        command.add_argument("--years", metavar="FIRST-LAST", help="the span of the calendar")
-    run.add_argument("--output-dir", help="where a job that writes tables keeps them")
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("data_dir", help="a folder of Parquet tables, or a warehouse")
+    common.add_argument("--save", metavar="FOLDER", help="write the result here, as Parquet")
+    common.add_argument("--rows", type=int, default=50, help="rows to print without --save")
+    common.add_argument("--years", metavar="FIRST-LAST", help="the span of the calendar")
+
+    run = commands.add_parser("run", help="run a job; 'run JOB --help' lists its options")
+    by_job = run.add_subparsers(dest="job", metavar="job", required=True)
+    for name, job in jobs().items():
+        add_options(by_job.add_parser(name, parents=[common], description=job.__doc__), job)
+    sql = commands.add_parser(
+        "sql", parents=[common], help="run a statement over the warehouse tables"
+    )
     sql.add_argument("statement")
     sql.add_argument("parameters", nargs="*", help="values for the statement's ? marks")
     return parser
@@ -60,14 +65,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ledgerwright").setLevel(logging.INFO)
-    if options.command == "sql":
-        job = sql_query
-        settings = {"statement": options.statement, "parameters": options.parameters}
-    else:
-        job = jobs()[options.job]
-        settings = {"output_dir": options.output_dir} if options.output_dir else {}
-        if settings and "output_dir" not in inspect.signature(job).parameters:
-            parser.error(f"{options.job} writes no tables; use --save to keep its result")
+    job = sql_query if options.command == "sql" else jobs()[options.job]
+    settings = {name: getattr(options, name) for name in option_names(job) if name in options}
 
     spark = build_session()
     if options.years:

@@ -5,7 +5,7 @@ import pytest
 from ledgerwright import cli
 from ledgerwright.ledger import YEARS_SETTING
 from tests.support.comparison import rows
-from tests.support.ledgers import document
+from tests.support.ledgers import CASH, DEBTORS, PLANT, SALES, document, entry
 
 
 @pytest.fixture(autouse=True)
@@ -51,3 +51,35 @@ def test_the_calendar_can_be_given_other_years(spark, make, configure, tmp_path)
 def test_a_report_refuses_an_output_folder():
     with pytest.raises(SystemExit):
         cli.main(["run", "monthly_pnl", "anywhere", "--output-dir", "elsewhere"])
+
+
+def test_a_job_takes_its_parameters_as_options(spark, make, tmp_path):
+    folder = make.folder(
+        entry(1, PLANT, CASH, "36.00", "2022-01-10") + entry(2, DEBTORS, SALES, "5.00")
+    )
+
+    def run(job, *options):
+        saved = str(tmp_path / f"{job}{len(list(tmp_path.iterdir()))}")
+        cli.main(["run", job, folder, *options, "--save", saved])
+        return spark.read.parquet(saved)
+
+    assert max(rows(run("month_end_close", "--last-period", "3"), "fiscal_period_key")) == (3,)
+    assert run("receivables_aging", "--as-of", "2023-12-31").isEmpty()
+    assert not run("receivables_aging").isEmpty()
+    codes = run(
+        "scan_table", "--table", "dim_company_code", "--columns", "company_code", "currency"
+    )
+    assert rows(codes) == [("0100", "GBP"), ("0200", "EUR")]
+
+
+def test_connection_settings_are_read_from_a_file(tmp_path):
+    settings = tmp_path / "database.json"
+    # A made-up address and user; nothing connects to them.
+    settings.write_text('{"url": "jdbc:example://host/books", "properties": {"user": "reader"}}')
+    options = cli._parser().parse_args(
+        ["run", "database_transfer", "in", "--database", str(settings)]
+    )
+    assert (options.database.url, options.database.properties) == (
+        "jdbc:example://host/books",
+        {"user": "reader"},
+    )
