@@ -87,16 +87,19 @@ def balance_figures() -> list[Column]:
     ]
 
 
-def unbalanced_documents(ledger: Ledger) -> DataFrame:
-    """The documents that break double entry, with the most basic ``fault`` each one has."""
-    fault = first_failure(
+def document_fault() -> Column:
+    """Aggregate: the most basic way in which a document breaks double entry, or null."""
+    return first_failure(
         bad_line=F.every(holds(has_side()) & F.col("amount_local").isNotNull()),
         one_sided=F.some(is_debit()) & F.some(is_credit()),
         unbalanced=debit_total() == credit_total(),
     )
-    documents = per_document(
-        ledger.postings, ["debit_credit", "amount_local"], *balance_figures(), fault.alias("fault")
-    )
+
+
+def unbalanced_documents(ledger: Ledger) -> DataFrame:
+    """The documents that break double entry, with the most basic ``fault`` each one has."""
+    figures = [*balance_figures(), document_fault().alias("fault")]
+    documents = per_document(ledger.postings, ["debit_credit", "amount_local"], *figures)
     return documents.dropna(subset="fault")
 
 

@@ -91,21 +91,42 @@ def depreciation_run(ledger: Ledger, life: int = 36) -> DataFrame:
 
     A purchase is written off over the ``life`` periods after its own. Its written-off total is
     rounded to cents each period, so the charges add up to the cost exactly.
-
-    Only the cents left over when a cost is divided by ``life`` are ever rounded. Purchases that
-    leave the same number are therefore added up before they are spread over the periods, which
-    bounds the rows of even the busiest cost center.
     """
+    charges = _depreciation(_purchases(ledger), ["cost_center_key"], ledger, life)
+    codes = ledger.cost_centers.select("cost_center_key", "cost_center")
+    return codes.join(charges, "cost_center_key").drop("cost_center_key")
+
+
+def depreciation_by_account(ledger: Ledger, life: int = 36) -> DataFrame:
+    """The assets of ``depreciation_run`` per known company, asset account and period instead."""
     purchases = (
+        _purchases(ledger, "company_code_key", "gl_account")
+        .join(ledger.cost_centers, "cost_center_key", "left_semi")
+        .join(ledger.companies, "company_code_key")
+    )
+    return _depreciation(purchases, ["company_code", "gl_account"], ledger, life)
+
+
+def _purchases(ledger: Ledger, *columns: str) -> DataFrame:
+    return (
         ledger.postings_in_calendar.where(is_debit() & is_positive())
         .where(F.col("fiscal_period_key") < ledger.calendar.last_period)
         .join(ledger.accounts.where(on_statement_line(FIXED_ASSETS)), "gl_account_key")
-        .transform(distinct_lines, "cost_center_key", "fiscal_period_key", "amount_local")
+        .transform(distinct_lines, "cost_center_key", "fiscal_period_key", "amount_local", *columns)
     )
+
+
+def _depreciation(purchases: DataFrame, by: list[str], ledger: Ledger, life: int) -> DataFrame:
+    """The ``assets``, their ``charge`` and their ``book_value`` per group and period.
+
+    Only the cents left over when a cost is divided by ``life`` are ever rounded. Purchases that
+    leave the same number are therefore added up before they are spread over the periods, which
+    bounds the rows of even the busiest group.
+    """
     assets, cost, odd_cents = F.col("assets"), F.col("cost"), F.col("odd_cents")
     cohorts = (
         purchases.groupBy(
-            "cost_center_key",
+            *by,
             F.col("fiscal_period_key").alias("bought"),
             (cents("amount_local") % life).alias("odd_cents"),
         )
@@ -121,16 +142,12 @@ def depreciation_run(ledger: Ledger, life: int = 36) -> DataFrame:
     periods_left = F.least(ledger.calendar.last_period - F.col("bought"), F.lit(life))
     return (
         # Shuffle the cohorts, not the many times more rows of their schedules.
-        cohorts.repartition("cost_center_key")
-        .join(ledger.cost_centers, "cost_center_key")
+        cohorts.repartition(*by)
         .withColumn("age", F.explode(F.sequence(F.lit(1), periods_left.cast("int"))))
-        .groupBy(
-            "cost_center_key", "cost_center", (F.col("bought") + age).alias("fiscal_period_key")
-        )
+        .groupBy(*by, (F.col("bought") + age).alias("fiscal_period_key"))
         .agg(
             F.sum(assets).alias("assets"),
             total(written_off(age) - written_off(age - 1)).alias("charge"),
             total(cost - written_off(age)).alias("book_value"),
         )
-        .drop("cost_center_key")
     )

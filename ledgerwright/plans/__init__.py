@@ -6,6 +6,7 @@ takes ``output_dir``; without it, they go to a new folder under ``spark.checkpoi
 Where SQL can state a job's result, ``sql/<job>.sql`` does so, in DuckDB's dialect.
 """
 
+import re
 from importlib.resources import files
 
 _SQL = files(__package__) / "sql"
@@ -13,7 +14,7 @@ _SQL = files(__package__) / "sql"
 
 def stated_in_sql() -> list[str]:
     """The names of the jobs whose result is also stated in SQL."""
-    return sorted(path.name.removesuffix(".sql") for path in _SQL.iterdir())
+    return sorted(path.name.removesuffix(".sql") for path in _SQL.iterdir() if path.is_file())
 
 
 def reference_sql(job: str) -> str:
@@ -22,8 +23,5 @@ def reference_sql(job: str) -> str:
 
 
 def expand_sql(statement: str) -> str:
-    """Replace every ``{{job}}`` in a statement with that job's SQL, as a subquery."""
-    for job in stated_in_sql():
-        if (mark := "{{" + job + "}}") in statement:
-            statement = statement.replace(mark, f"(\n{reference_sql(job)})")
-    return statement
+    """Replace every ``{{name}}`` in a statement with ``sql/<name>.sql``, as a subquery."""
+    return re.sub(r"{{([\w/]+)}}", lambda mark: f"(\n{reference_sql(mark[1])})", statement)

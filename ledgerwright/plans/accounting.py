@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwright.ledger import open_ledger
 from ledgerwright.operators import (
     aging,
     allocation,
+    budgets,
+    cash_flow,
     closing,
+    consolidation,
     payment_matching,
     receivables,
+    revaluation,
     statements,
 )
+from ledgerwright.sources.store import Store
+from ledgerwright.warehouse import period_close
 
 
 def trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +40,7 @@ def income_statement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cash_flow_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's yearly receipts and payments, by what they were for."""
-    return statements.cash_flow_statement(open_ledger(spark, data_dir))
+    return cash_flow.cash_flow_statement(open_ledger(spark, data_dir))
 
 
 def pnl_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,14 +73,14 @@ def late_posting_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return closing.late_posting_restatement(open_ledger(spark, data_dir))
 
 
-def depreciation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def depreciation_run(spark: SparkSession, data_dir: str, life: int = 36) -> DataFrame:
     """Monthly depreciation and book value per cost center."""
-    return closing.depreciation_run(open_ledger(spark, data_dir))
+    return closing.depreciation_run(open_ledger(spark, data_dir), life)
 
 
-def cost_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_allocation(spark: SparkSession, data_dir: str, cycles: int = 20) -> DataFrame:
     """Each cost center's expenses before and after service costs are passed on."""
-    return allocation.cost_allocation(open_ledger(spark, data_dir))
+    return allocation.cost_allocation(open_ledger(spark, data_dir), cycles)
 
 
 def allocation_loops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,14 +88,14 @@ def allocation_loops(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.allocation_loops(open_ledger(spark, data_dir))
 
 
-def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open customer items by age at the end of the calendar."""
-    return aging.receivables_aging(open_ledger(spark, data_dir))
+def receivables_aging(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """Open customer items by age on a day, by default the last of the calendar."""
+    return aging.receivables_aging(open_ledger(spark, data_dir), as_of)
 
 
-def payables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open supplier items by age at the end of the calendar."""
-    return aging.payables_aging(open_ledger(spark, data_dir))
+def payables_aging(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """Open supplier items by age on a day, by default the last of the calendar."""
+    return aging.payables_aging(open_ledger(spark, data_dir), as_of)
 
 
 def receivables_fifo_clearing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +106,33 @@ def receivables_fifo_clearing(spark: SparkSession, data_dir: str) -> DataFrame:
 def unreferenced_payment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed bills for the payments that lack a usable reference."""
     return payment_matching.unreferenced_payment_matching(open_ledger(spark, data_dir))
+
+
+def budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against budgeted expenses per cost center and period, with the year to date."""
+    return budgets.budget_variance(open_ledger(spark, data_dir))
+
+
+def fx_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open foreign-currency items at each period's closing rate, with the unrealised gain."""
+    return revaluation.fx_revaluation(open_ledger(spark, data_dir))
+
+
+def group_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group figures at each year end, without the business that the companies agree on."""
+    return consolidation.group_consolidation(open_ledger(spark, data_dir))
+
+
+def month_end_close(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    last_period: int | None = None,
+) -> DataFrame:
+    """Book depreciation and revaluation through a period, and give the adjusted balances."""
+    ledger = open_ledger(spark, data_dir)
+    if last_period is None:
+        last_period = ledger.calendar.last_period
+    closed = period_close.close_periods(ledger, Store(spark, output_dir), last_period)
+    entries = closed.read(period_close.CLOSING_ENTRIES)
+    return period_close.adjusted_balances(ledger, entries, last_period)

@@ -25,7 +25,7 @@ from ledgerwright.tables import (
     POSTINGS,
     SOURCE_DOCUMENTS,
 )
-from ledgerwright.warehouse import deliveries, loading, maintenance
+from ledgerwright.warehouse import deliveries, feeds, loading, maintenance
 
 _LEDGER = (*MASTER_DATA, POSTINGS)
 _OPEN_PERIODS = 3
@@ -170,6 +170,23 @@ def load_extract_files(
     return deliveries.append_posting_extracts(Store(spark, output_dir), data_dir).lines
 
 
+def load_all_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load documents, messages, extracts and earlier lines into one ledger; give each outcome."""
+    loaded = feeds.load_all_feeds(open_ledger(spark, data_dir), Store(spark, output_dir))
+    return feeds.line_outcomes(loaded).select(
+        "feed",
+        *LINE_KEY,
+        "outcome",
+        "company_code_key",
+        "gl_account_key",
+        "cost_center_key",
+        "fiscal_period_key",
+        "posting_date",
+        "debit_credit",
+        "amount_local",
+    )
+
+
 def _built_lines(source: Ledger, draft: Draft) -> DataFrame:
     """Lines for the source documents, keyed to the stored dimensions."""
     warehouse = open_ledger(draft.spark, draft.root)

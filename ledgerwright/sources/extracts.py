@@ -64,6 +64,24 @@ def read_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def split_extracts(files: DataFrame) -> DataFrame:
+    """The same as ``read_extract_lines``, from a table that holds each delivered file as a row."""
+    return (
+        files.withColumn("lines", F.split("file_text", r"\r?\n|\r\z"))
+        .withColumn("header", _layout(F.col("lines")[0]))
+        .select("*", F.posexplode_outer("lines").alias("index", "raw_text"))
+        .where((F.col("index") > 0) & (F.col("raw_text") != ""))
+        .select(
+            "file_id",
+            F.col("file_name").alias("file_path"),
+            (F.col("index") + 1).alias("line_no"),
+            F.col("landed_at").alias("entered_at"),
+            "header",
+            "raw_text",
+        )
+    )
+
+
 def _fields(line: Column) -> Column:
     return F.split(line, r"\|")
 

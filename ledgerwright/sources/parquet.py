@@ -29,6 +29,6 @@ class ParquetFolder:
 
     def stream(self, table: Table, **options: Any) -> DataFrame:
         """A table's files, and those that land beside them later, as a stream."""
-        # Spark streams a single file only if a pattern names it, and the same pattern fits a folder.
+        # Spark streams a single file only if a pattern names it, and the pattern fits a folder too.
         pattern = f"{self.root}/{{{table.name}.parquet}}"
         return self.spark.readStream.schema(table.schema).options(**options).parquet(pattern)

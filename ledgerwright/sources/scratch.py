@@ -98,7 +98,7 @@ def scratch_scope() -> Iterator[None]:
 
 @contextmanager
 def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark drop a write's shuffle files when it ends, not at a later garbage collection."""
     if spark.conf.get(_FREE_SHUFFLE_FILES) == "true":
         yield
         return

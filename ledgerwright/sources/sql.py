@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from ledgerwright.ledger import Ledger
 from ledgerwright.operators.cleaning import normalize_columns
+from ledgerwright.session import side_by_side
 from ledgerwright.tables import WAREHOUSE_TABLES
 
 
 def register_views(ledger: Ledger) -> None:
-    """Make the ledger's warehouse tables addressable by name in its session."""
+    """Make the ledger's warehouse tables addressable by name in its session, and no others."""
     for table in WAREHOUSE_TABLES:
         if ledger.has(table):
             ledger.read(table).createOrReplaceTempView(table.name)
+        else:
+            ledger.spark.catalog.dropTempView(table.name)
 
 
 def sql_query(ledger: Ledger, statement: str, parameters: Sequence[Any] = ()) -> DataFrame:
@@ -30,5 +34,16 @@ def sql_query(ledger: Ledger, statement: str, parameters: Sequence[Any] = ()) ->
 
 def sql_scalar(ledger: Ledger, statement: str, parameters: Sequence[Any] = ()) -> Any:
     """The first value of a statement's first row, or None if it gives no row."""
-    row = sql_query(ledger, statement, parameters).first()
+    return _first_value(sql_query(ledger, statement, parameters))
+
+
+def sql_scalars(ledger: Ledger, statements: Mapping[str, str]) -> dict[str, Any]:
+    """``sql_scalar`` for several named statements, which run at the same time."""
+    register_views(ledger)
+    actions = [partial(_first_value, ledger.spark.sql(text)) for text in statements.values()]
+    return dict(zip(statements, side_by_side(ledger.spark, actions)))
+
+
+def _first_value(result: DataFrame) -> Any:
+    row = result.first()
     return None if row is None else row[0]

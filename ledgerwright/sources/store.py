@@ -57,7 +57,7 @@ class Snapshot:
         return Counter(None if value == _NULL_PARTITION else int(value) for value in values)
 
     def stream(self, table: Table, **options: Any) -> DataFrame:
-        """A table's files as a stream. A checkpoint carries over to later versions that add some."""
+        """A table's files as a stream. A checkpoint carries over to versions that add some."""
         base = f"{self.root}/{table.name}"
         return union_all(
             self.spark.readStream.schema(table.schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from ledgerwright.functions.money import AMOUNT
+from ledgerwright.functions.money import AMOUNT, RATE
 
 
 @dataclass(frozen=True)
@@ -171,6 +171,33 @@ COST_CENTER_CHANGES = Table(
 ALLOCATION_RULES = Table(
     "allocation_rules", {"sender_key": "bigint", "receiver_key": "bigint", "weight": "int"}
 )
+POSTING_EXTRACTS = Table(
+    "posting_extracts",
+    {
+        "file_id": "bigint",
+        "file_name": "string",
+        "landed_at": "timestamp_ntz",
+        "file_text": "string",
+    },
+)
+SUBLEDGER_LINES = POSTINGS.narrowed(
+    "subledger_lines", *LINE_KEY, partner_key="bigint", currency="string", amount_original=AMOUNT
+)
+CLOSING_RATES = Table(
+    "closing_rates", {"rate_id": "bigint", "currency": "string", "rate_date": "date", "rate": RATE}
+)
+BUDGETS = Table(
+    "budgets",
+    {
+        "budget_id": "bigint",
+        "cost_center_key": "bigint",
+        "gl_account_key": "bigint",
+        "fiscal_period_key": "bigint",
+        "version": "int",
+        "status": "string",
+        "amount": AMOUNT,
+    },
+)
 
 MASTER_DATA = (COMPANIES, ACCOUNTS, COST_CENTERS, PROFIT_CENTERS, DOCUMENT_TYPES)
 WAREHOUSE_TABLES = (

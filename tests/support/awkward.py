@@ -117,10 +117,74 @@ def tables(seed: int) -> dict[str, list]:
             for _ in range(45)
         ],
     }
+    _repeat_and_shuffle(feeds, chance)
+    details = {
+        "posting_extracts": _extracts(chance, feeds["fact_gl_posting"]),
+        "subledger_lines": _subledger(chance, feeds["fact_gl_posting"]),
+        "closing_rates": _rates(chance),
+        "budgets": _budgets(chance, feeds["fact_gl_posting"]),
+    }
+    _repeat_and_shuffle(details, chance)
+    details["posting_extracts"] = list(dict.fromkeys(details["posting_extracts"]))
+    return master_data | feeds | details
+
+
+def _repeat_and_shuffle(feeds: dict[str, list], chance: random.Random) -> None:
     for rows in feeds.values():
         rows += chance.choices(rows, k=len(rows) // 8)
         chance.shuffle(rows)
-    return master_data | feeds
+
+
+def _extracts(chance: random.Random, postings: list[dict]) -> list[tuple]:
+    files = [
+        (0, "lost.txt", datetime(2024, 1, 1), None), (1, "empty.txt", datetime(2024, 1, 1), "")
+    ]
+    for file_id in range(2, 14):
+        lines = [" Line_Item|DOCUMENT_NUMBER|debit_credit|amount_local|extra"]
+        for posting in chance.sample(postings[:40], 5):
+            for item, side in enumerate("DC", start=1):
+                amount = _mostly(chance, "12.50", ["NaN", "1,5", "12.51", "1|2"])
+                lines.append(f"{item}|{posting['document_number']}|{side}|{amount}|")
+        text = chance.choice(["\n", "\r\n", "\n\n"]).join(lines)
+        files.append((file_id, "lines.txt", datetime(2024, 2, 15 - file_id), text))
+    return files
+
+
+def _subledger(chance: random.Random, postings: list[dict]) -> list[tuple]:
+    keys = sorted({(posting["document_number"], posting["line_item"]) for posting in postings})
+    return [
+        (
+            *key,
+            chance.choice([None, 1]),
+            _mostly(chance, chance.choice(["USD", "CHF"]), [None, "EUR", "usd", "XXX"]),
+            _decimal(_mostly(chance, "10.00", [None, "0.00", "-0.01", "9999999999999999.99"])),
+        )
+        for key in [*chance.sample(keys, len(keys) // 2), ("no such line", 1)]
+    ]
+
+
+def _rates(chance: random.Random) -> list[tuple]:
+    days = [None, date(2021, 5, 1), date(2023, 12, 31), date(2024, 1, 1), date(2026, 1, 1)]
+    rates = [None, "0", "-1", "0.5", "1.0005", "0.900499"]
+    return [
+        (rate_id, currency, chance.choice(days[start:]), _decimal(chance.choice(rates)))
+        for rate_id, (currency, start) in enumerate([("USD", 0), ("CHF", 2), (None, 0)] * 20)
+    ]
+
+
+def _budgets(chance: random.Random, postings: list[dict]) -> list[tuple]:
+    return [
+        (
+            budget_id,
+            _mostly(chance, posting["cost_center_key"], [None, 3, 99]),
+            posting["gl_account_key"],
+            posting["fiscal_period_key"],
+            chance.randint(1, 2),
+            _mostly(chance, "approved", [None, "draft", "APPROVED"]),
+            _decimal(chance.choice([None, "0.00", "-5.00", "30.00", "100.00"])),
+        )
+        for budget_id, posting in enumerate(postings[: len(postings) // 2] * 3)
+    ]
 
 
 def _mostly(chance: random.Random, usual, odd: list):

@@ -19,6 +19,10 @@ INPUT_TABLES = (
     tables.JOURNAL_MESSAGES,
     tables.COST_CENTER_CHANGES,
     tables.ALLOCATION_RULES,
+    tables.POSTING_EXTRACTS,
+    tables.SUBLEDGER_LINES,
+    tables.CLOSING_RATES,
+    tables.BUDGETS,
 )
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -28,6 +32,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(18,2)": pa.decimal128(18, 2),
+    "decimal(12,6)": pa.decimal128(12, 6),
 }
 
 # Keys deliberately do not follow the order of the codes.
