@@ -3,9 +3,9 @@
 No loop is needed for this. Each side's amounts are laid end to end on one axis, and a payment
 settles the bills that it overlaps there.
 
-The two ``clear`` functions take rows with an ``is_bill`` flag and a positive ``amount``. They return
-one row per ``bill`` and ``payment`` (structs of the ``order`` columns and the amount) with the
-amount ``applied`` between them.
+The two ``clear`` functions take rows with an ``is_bill`` flag and a positive ``amount``. They
+return one row per ``bill`` and ``payment`` (structs of the ``order`` columns and the amount) with
+the amount ``applied`` between them.
 """
 
 from __future__ import annotations
@@ -52,7 +52,9 @@ def clear_latest_first(rows: DataFrame, group: Sequence[str], order: Sequence[st
     return _overlaps(placed.withColumns(stretch).where(F.col("start") < F.col("end")), group, order)
 
 
-def pair_off(rows: DataFrame, group: Sequence[str], order: Sequence[str], bill: Column) -> DataFrame:
+def pair_off(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], bill: Column
+) -> DataFrame:
     """Each payment in turn with the latest earlier ``bill`` of its group that none has taken.
 
     Bills and payments nest like brackets, so at each depth a payment directly follows its bill.

@@ -44,7 +44,9 @@ def lower_percentiles(
         join_back(rows, brackets, [group])
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("_nth", "percentile"))
         .withColumn("_zone", zone)
-        .groupBy(group, "percentile", "_zone", F.when(F.col("_zone") == 0, F.col(value)).alias(name))
+        .groupBy(
+            group, "percentile", "_zone", F.when(F.col("_zone") == 0, F.col(value)).alias(name)
+        )
         .count()
     )
     whole_group = Window.partitionBy(group, "percentile")

@@ -67,7 +67,9 @@ def suggest_categories(model: DataFrame, examples: DataFrame) -> DataFrame:
     def log_odds(label: Column) -> Column:
         start = F.log(label.examples) - F.size("seen") * F.log(label.terms + F.col("vocabulary"))
         return F.aggregate(
-            "seen.uses", start, lambda odds, uses: odds + F.log1p(F.nvl(uses[label.label], F.lit(0)))
+            "seen.uses", start, lambda odds, uses: odds + F.log1p(
+                F.nvl(uses[label.label], F.lit(0))
+            )
         )
 
     by_term = F.array_sort(
@@ -86,7 +88,9 @@ def suggest_categories(model: DataFrame, examples: DataFrame) -> DataFrame:
         .select(
             *LINE_KEY,
             "actual",
-            F.get("labels.label", F.array_position("odds", best).cast("int") - 1).alias("suggested"),
+            F.get(
+                "labels.label", F.array_position("odds", best).cast("int") - 1
+            ).alias("suggested"),
             F.try_divide(F.lit(1), relative).alias("confidence"),
         )
     )

@@ -48,7 +48,8 @@ def revenue_forecast(ledger: Ledger) -> DataFrame:
     # Noise alone gives each of the two waves this variance; three figures were fitted.
     chance = 2 * unexplained / (months - 3)
     damping = F.greatest(1 - F.try_divide(2 * chance, strength), F.lit(0.0))
-    usual = F.col("level") + damping * (F.col("cosine") * F.cos(angle) + F.col("sine") * F.sin(angle))
+    wave = F.col("cosine") * F.cos(angle) + F.col("sine") * F.sin(angle)
+    usual = F.col("level") + damping * wave
     growth = _growth(history, calendar.first_year, calendar.last_year)
     forecasts = seasons.withColumn(
         "calendar_month", F.explode(F.sequence(F.lit(1), F.lit(MONTHS)))

@@ -87,7 +87,7 @@ def track_unbalanced_documents(ledger: Ledger, store: Store) -> DataStreamWriter
             .agg(*balance_figures())
             .where(F.col("variance") != 0)
         )
-        listed = UNBALANCED_DOCUMENTS.read(draft, ranges).join(touched, touched.columns, "left_semi")
+        listed = UNBALANCED_DOCUMENTS.read(draft, ranges).join(touched, "document_number")
         UNBALANCED_DOCUMENTS.upsert(draft, unbalanced, removed=listed)
 
     return to_store(ledger.postings.select(*_DOCUMENT_LINES.table.columns), store, apply)
@@ -98,7 +98,7 @@ def track_receipts(ledger: Ledger, store: Store) -> DataStreamWriter:
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         arrived = materialize(batch)
-        # A new line matters to the bills of the time before it, and those to the receipts after them.
+        # A new line matters to the bills before it, and they need all the receipts after them.
         reach = range(math.ceil(SETTLEMENT_TIME.days / DAYS_PER_RANGE) + 1)
         of_bills = {new - n for new in _RECEIVABLE_LINES.append(draft, arrived) for n in reach}
         of_receipts = {billed + n for billed in of_bills for n in reach}

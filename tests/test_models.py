@@ -95,7 +95,9 @@ def test_a_word_seen_once_among_thousands_decides_a_category(spark, make):
 
     common = " ".join(map("".join, product("abcdefghi", repeat=4)))
     earlier = [expense(1, RENT, f"{common} lease"), expense(2, WAGES, f"{common} overtime")]
-    recent = [expense(3, RENT, "Overtime", "2025-01-01"), expense(4, RENT, "new lease", "2025-01-01")]
+    recent = [
+        expense(3, RENT, "Overtime", "2025-01-01"), expense(4, RENT, "new lease", "2025-01-01")
+    ]
     scored = learning.expense_category_suggestion(spark, make.folder(earlier + recent * 2))
     assert rows(scored, "document_number", "suggested", "confidence") == [
         ("0000000003", "Staff", pytest.approx(2 / 3)),

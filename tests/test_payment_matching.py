@@ -66,7 +66,9 @@ def test_sums_repeated_amounts_and_later_bills_do_not_mislead(make):
         for n, amount in enumerate(amounts, start=1)
     ]
     numbers = [F.col(name).cast("int") for name in ("payment_document", "bill_document")]
-    assert rows(unreferenced_payment_matching(make.ledger(lines)), *numbers, "applied", "basis") == [
+    assert rows(
+        unreferenced_payment_matching(make.ledger(lines)), *numbers, "applied", "basis"
+    ) == [
         (104, 101, "100.00", "several_bills"),
         (104, 102, "200.00", "several_bills"),
         (205, 203, "50.00", "same_amount"),

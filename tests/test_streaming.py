@@ -177,7 +177,7 @@ def test_a_one_file_source_resumes_with_a_second_file_but_not_with_a_changed_one
         variances()
 
 
-def test_a_published_warehouse_is_streamed_with_what_is_appended_later(spark, make, store, tmp_path):
+def test_a_published_warehouse_is_streamed_with_later_appends(spark, make, store, tmp_path):
     warehouse = str(tmp_path / "warehouse")
     loading.refresh_warehouse(spark, make.folder(source_documents=[document(1)]), warehouse)
 
