@@ -30,9 +30,10 @@ def read_records(files: DataFrame) -> DataFrame:
     """One row per record of the ARC files given as ``path`` and ``content``.
 
     A version block says which header fields the records after it have, and a header says how many
-    bytes follow, so a payload may hold anything. Damage gives a row with an ``error``: ``bad_header``
-    for lines that are skipped up to the next sound header, or ``truncated``. ``offset`` counts
-    uncompressed bytes. An empty or null file has no records, and a repeated one is read twice.
+    bytes follow, so a payload may hold anything. Damage gives a row with an ``error``:
+    ``bad_header`` for lines that are skipped up to the next sound header, or ``truncated``.
+    ``offset`` counts uncompressed bytes. An empty or null file has no records, and a repeated one
+    is read twice.
     """
     return parse_files(files, _parse_records, _COLUMNS)
 

@@ -56,7 +56,9 @@ def write_files(rows: DataFrame, record: Column, folder: str, suffix: str, level
     members.write.text(folder, compression="none", lineSep="\0")
     for name in Location(rows.sparkSession, folder).names():
         if name.endswith(".txt"):
-            Location(rows.sparkSession, f"{folder}/{name}").rename(name.removesuffix(".txt") + suffix)
+            Location(
+                rows.sparkSession, f"{folder}/{name}"
+            ).rename(name.removesuffix(".txt") + suffix)
 
 
 def read_exactly(stream: BinaryIO, length: int) -> bytes | None:

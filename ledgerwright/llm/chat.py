@@ -29,7 +29,7 @@ _CALL_KEY = ["conv_id", "call_id"]
 def format_conversations(
     messages: DataFrame, tools: Mapping[str, Mapping], messages_per_part: int = 2000
 ) -> DataFrame:
-    """One row per conversation: ``conv_id``, ``part``, counts, ``problems``, ``valid`` and ``json``.
+    """Per conversation: ``conv_id``, ``part``, counts, ``problems``, ``valid`` and ``json``.
 
     ``tools`` gives the JSON Schema of each tool's arguments. A message's calls are put in
     topological order, and their results right after it in the same order. Nothing is dropped: what
@@ -46,9 +46,8 @@ def format_conversations(
     for schema in tools.values():
         check_schema(schema)
     parsed = materialize(_parse(messages, tools))
-    calls = parsed.select("conv_id", "position", F.posexplode("calls").alias("step", "call")).select(
-        "conv_id", "position", "step", "call.*"
-    )
+    each_call = F.posexplode("calls").alias("step", "call")
+    calls = parsed.select("*", each_call).select("conv_id", "position", "step", "call.*")
     results = parsed.where(F.col("answers").isNotNull()).withColumnRenamed("answers", "call_id")
     links = materialize(_link(calls, results))
     entries = union_all(

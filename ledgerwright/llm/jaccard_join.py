@@ -90,7 +90,9 @@ def _classify(docs: DataFrame, width: int, threshold: float, group_size: int) ->
     return described.join(classes, "digest", "left")
 
 
-def _may_have_partners(sets: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
+def _may_have_partners(
+    sets: DataFrame, texts: DataFrame, width: int, threshold: float
+) -> DataFrame:
     """All sets but those with too many shingles of their own to be similar to any other.
 
     Counting just the shingles in a part of the hash range proves that for most loners at a fraction

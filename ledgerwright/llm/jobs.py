@@ -35,7 +35,9 @@ def reference_sql(name: str) -> str:
     return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode every text and decode it again, with digests of the ids and of the decoded bytes."""
     ranks = read_ranks(vocabulary_file(ENCODING_VOCABULARY, tokenizer_dir))
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), ranks).withColumns(
@@ -55,7 +57,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 512
 ) -> DataFrame:
-    """Count each document's bytes and tokens, and mark those too long for a context of ``limit``."""
+    """Count each document's bytes and tokens, and mark those with more than ``limit`` tokens."""
     vocabulary = vocabulary_file(COUNTING_VOCABULARY, tokenizer_dir)
     counts = count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)

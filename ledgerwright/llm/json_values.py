@@ -31,7 +31,7 @@ _MAX_DEPTH = 100
 
 
 def parse(text: str) -> Any:
-    """Raises ``ValueError`` for all that has no canonical form. 1.0 and 1e0 become the integer 1."""
+    """Raises ``ValueError`` for all that has no canonical form. 1.0 and 1e0 both become 1."""
     try:
         value = json.loads(text, parse_float=_number, parse_constant=_number)
     except RecursionError as error:

@@ -151,7 +151,9 @@ def _candidates(
         probes = probes.withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
     else:
         postings = postings.where(F.col("age") <= earliest)
-    figures = [F.col(f"{side}.{name}") for side in ("own", "other") for name in ("size", "position")]
+    figures = [
+        F.col(f"{side}.{name}") for side in ("own", "other") for name in ("size", "position")
+    ]
     differing = F.bit_count(F.col("own.bitmap").bitwiseXOR(F.col("other.bitmap")))
     return (
         probes.alias("own")
@@ -176,7 +178,9 @@ def _word_sets(postings: DataFrame, texts: DataFrame) -> DataFrame:
 
     picked = columns.bind(columns.lines(F.col("text").cast("string")), pick)
     words = F.array_distinct(columns.words(columns.lower_ascii(F.col("text"))))
-    return texts.join(wanted, "document").select(F.inline(picked)).select("line", words.alias("set"))
+    return (
+        texts.join(wanted, "document").select(F.inline(picked)).select("line", words.alias("set"))
+    )
 
 
 def _verified(pairs: DataFrame, word_sets: DataFrame, jaccard: Jaccard) -> DataFrame:

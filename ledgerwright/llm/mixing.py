@@ -55,8 +55,8 @@ def plan_mix(
 
     Sizes are counted in words. The sources share ``budget`` times the corpus by weight; a target
     stops at ``max_copies`` times its source, and the excess is shared among the others. The result
-    has ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source`` and ``copies``. Each
-    source's taken words miss its target by half a document at most.
+    has ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source`` and ``copies``.
+    Each source's taken words miss its target by half a document at most.
 
     Rows equal in ``source`` and ``doc_id`` are one document of their summed size, and null is a
     source like any other. Documents without words, and sources without a positive weight, get no
@@ -102,7 +102,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row, unchanged, as many times as ``plan_mix`` gave its document copies."""
     name = columns.spare_name(docs)
     key = F.struct("source", "doc_id")
-    wanted = plan.where(F.col("copies") > 0).select(F.struct(key.alias("key"), "copies").alias(name))
+    entry = F.struct(key.alias("key"), "copies").alias(name)
+    wanted = plan.where(F.col("copies") > 0).select(entry)
     each_copy = F.explode(F.sequence(F.lit(1), F.col(name).copies))
     return docs.join(wanted, key == F.col(name).key).withColumn(name, each_copy).drop(name)
 
@@ -114,7 +115,9 @@ def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFra
     source are full gives a share per unit of weight for the rest; the true share is the highest.
     """
     weight, room = F.col("weight"), F.col("source_size") * max_copies
-    sources = materialize(sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0))))
+    sources = materialize(
+        sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
+    )
     all_words, all_weight = sources.agg(F.sum("source_size"), F.sum(_exact(weight))).first()
     filling = ordered.in_order(
         sources.where(weight > 0),
@@ -153,7 +156,7 @@ def _draw(seed: int, level: int) -> Column:
 
 
 def _duel(node: pa.Table) -> pa.Table:
-    """Bring every chance but one to 0 or 1. Large documents go first, so that a small one is left."""
+    """Bring every chance but one to 0 or 1. Large documents go first, so a small one is left."""
     node = node.sort_by([("size", "descending"), ("luck", "ascending")])
     size, chance, luck = (node[name].to_pylist() for name in ("size", "chance", "luck"))
     holder = None

@@ -102,7 +102,11 @@ def _shards(rows: DataFrame) -> int:
 
 
 def _cut(
-    batches: Iterable[pa.RecordBatch], split: Splitter, layout: Layout, block_bytes: int, shards: int
+    batches: Iterable[pa.RecordBatch],
+    split: Splitter,
+    layout: Layout,
+    block_bytes: int,
+    shards: int,
 ) -> Iterator[pa.RecordBatch]:
     first_block = TaskContext.get().partitionId() << 32
     for block, docs in enumerate(in_slices(batches, block_bytes), first_block):

@@ -29,7 +29,7 @@ def train(
     max_examples: int = 50_000,
     settings: Boosting = Boosting(),
 ) -> Forest:
-    """Learn the column ``label`` (0 or 1) of ``labels`` from the documents with the same ``doc_id``.
+    """Learn the column ``label`` (0 or 1) of ``labels`` from the documents of the same ``doc_id``.
 
     The trees are fitted in one process, on the statistics of at most ``max_examples`` documents
     that a hash of the id picks, so the same tables always give the same model. An id counts once,

@@ -56,8 +56,8 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     The base figures describe the text as it came: ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines`` (lines with a word that equal an earlier one) and ``n_repeat_words`` (words in a
     run of three that occurs twice). ``base_failed`` marks too few words or too many repeated ones.
-    A document is ``kept`` unless it fails so or loses too much; a figure at its limit passes. A null
-    or empty text has figures of 0 and an empty ``clean_text``, and is too short to keep.
+    A document is ``kept`` unless it fails so or loses too much; a figure at its limit passes. A
+    null or empty text has figures of 0 and an empty ``clean_text``, and is too short to keep.
     """
     text = columns.text_or_empty()
     judged = F.transform(
@@ -107,6 +107,7 @@ def _failed_rule(line: Column, rules: Rules) -> Column:
 def _line_figures(judged: Column) -> Column:
     passing = F.filter(judged, lambda one: one.rule.isNull()).line
     with_word = F.filter(judged.line, lambda line: line.rlike(WORD))
+    repeats = bind(with_word, lambda full: F.size(full) - F.size(F.array_distinct(full)))
 
     def failing(rule: str) -> Column:
         return F.size(F.filter(judged.rule, lambda failed: failed == rule))
@@ -115,7 +116,7 @@ def _line_figures(judged: Column) -> Column:
         F.array_join(passing, "\n").alias("clean_text"),
         F.length(F.array_join(judged.line, "")).alias("chars"),
         F.length(F.array_join(passing, "")).alias("clean_chars"),
-        bind(with_word, lambda full: F.size(full) - F.size(F.array_distinct(full))).alias("repeats"),
+        repeats.alias("repeats"),
         *[failing(rule).alias(rule) for rule in _RULES],
     )
 
@@ -154,7 +155,9 @@ def _verdict(text: Column, words: Column, lines: Column, rules: Rules) -> Column
     n_words, repeated = words["count"].cast("long"), words.repeated.cast("long")
     chars = lines.chars.cast("long")
     lost = chars - lines.clean_chars
-    base_failed = (n_words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * n_words)
+    base_failed = (
+        (n_words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * n_words)
+    )
     return F.struct(
         n_words.alias("n_words"),
         words.chars.cast("long").alias("word_chars"),

@@ -27,7 +27,7 @@ class Jaccard:
         return -(-size * self._shared // self._of)
 
     def largest_partner(self, overlap, size):
-        """The largest set that is similar to one of this size with that overlap. Not for columns."""
+        """The largest set similar to one of this size with that overlap. Not for columns."""
         return overlap * (self._of + self._shared) // self._shared - size
 
     def prefix_length(self, size):

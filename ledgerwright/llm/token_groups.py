@@ -23,7 +23,8 @@ from ledgerwright.llm.columns import DOCUMENT_KEY_TYPE
 from ledgerwright.llm.hashed_words import HashedWords, set_digests
 from ledgerwright.llm.thresholds import Jaccard
 
-DESCRIBED = f"document {DOCUMENT_KEY_TYPE}, size long, digest binary, short_digest long, min_hash long"
+DESCRIBED = f"""document {DOCUMENT_KEY_TYPE}, size long, digest binary, short_digest long,
+    min_hash long"""
 # ``members`` packs the size of each member and its shingles, as places in the sorted ``union``.
 GROUPS = "group long, nodes array<long>, copies array<long>, union array<long>, members binary"
 RARE_COLUMNS = "shingle long, group long, smallest long, largest long"

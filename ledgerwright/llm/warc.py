@@ -56,7 +56,9 @@ def sha1_base32(data: Column) -> Column:
     return bind(F.sha1(data), in_base32)
 
 
-def mark_revisits(records: DataFrame, prefer: Column | None = None, min_bytes: int = 0) -> DataFrame:
+def mark_revisits(
+    records: DataFrame, prefer: Column | None = None, min_bytes: int = 0
+) -> DataFrame:
     """Of responses with equal payloads of at least ``min_bytes``, turn all but one into revisits.
 
     The one with the highest ``prefer`` stays, by default the earliest; null loses, and ties go by
@@ -66,9 +68,13 @@ def mark_revisits(records: DataFrame, prefer: Column | None = None, min_bytes: i
     if prefer is None:
         prefer = -F.unix_micros(F.try_to_timestamp("date"))
     size = F.coalesce(F.length("payload"), F.lit(0))
-    digest = F.when((F.col("record_type") == "response") & (size >= min_bytes), F.col("payload_digest"))
+    digest = F.when(
+        (F.col("record_type") == "response") & (size >= min_bytes), F.col("payload_digest")
+    )
     name = spare_name(records)
-    candidate = F.struct(prefer.alias("prefer"), "record_id", "target_uri", "date", "payload_digest")
+    candidate = F.struct(
+        prefer.alias("prefer"), "record_id", "target_uri", "date", "payload_digest"
+    )
     originals = materialize(
         records.where(digest.isNotNull())
         .groupBy("payload_digest")
@@ -136,7 +142,9 @@ def _parse_records(stream: BinaryIO) -> Iterator[dict]:
             continue
         is_skipping = False
         record = {name: fields.get(field.lower()) for name, field in _FIELDS.items()}
-        record["payload_digest"] = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+        record["payload_digest"] = (
+            fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+        )
         yield record | _content(read_exactly(stream, int(fields["content-length"])), fields)
 
 

@@ -56,7 +56,9 @@ def test_records_get_types_dates_digests_and_stable_ids(spark, tmp_path, version
         ("ftp://a.example/f", "resource", then, "192.0.2.1", "application/octet-stream"),
         ("http://a.example/my%20page", "response", then, "192.0.2.1", warc.HTTP_RESPONSE),
     ]
-    assert (HTTP, TRICKY, digest(TRICKY)) in rows(stored, "http_headers", "payload", "payload_digest")
+    assert (HTTP, TRICKY, digest(TRICKY)) in rows(
+        stored, "http_headers", "payload", "payload_digest"
+    )
     assert rows(stored.where("error IS NULL"), *converted.columns) == rows(converted)
     ids = {uuid.UUID(urn.strip("<>")) for (urn,) in rows(stored, "record_id")}
     assert [one.version for one in ids] == [3] * 4
@@ -79,7 +81,9 @@ def test_damage_is_reported_and_sound_records_around_it_are_kept(spark):
 
 
 def test_later_copies_of_large_enough_payloads_become_revisits(spark, tmp_path):
-    pages = [(b"same", 2003), (b"same", 2001), (b"same", 2002), (b"own!", 2000), (b"", 2000), (b"", 2001)]
+    pages = [
+        (b"same", 2003), (b"same", 2001), (b"same", 2002), (b"own!", 2000), (b"", 2000), (b"", 2001)
+    ]
     content = b"".join(
         record(1, f"http://a.example/{n}", HTTP + payload, f"{year}0101000000")
         for n, (payload, year) in enumerate(pages)
@@ -89,7 +93,8 @@ def test_later_copies_of_large_enough_payloads_become_revisits(spark, tmp_path):
     stored = warc.read(spark, str(tmp_path / "out"))
     original = stored.where(F.col("target_uri") == "http://a.example/1").first().record_id
     revisits = stored.where(F.col("record_type") == "revisit")
-    assert rows(revisits, "target_uri", "refers_to", "http_headers", "payload", "payload_digest") == [
+    content = ["http_headers", "payload", "payload_digest"]
+    assert rows(revisits, "target_uri", "refers_to", *content) == [
         (f"http://a.example/{n}", original, HTTP, None, digest(b"same")) for n in (0, 2)
     ]
     tied = warc.mark_revisits(records, prefer=F.lit(0))
@@ -118,5 +123,7 @@ def test_every_record_is_a_gzip_member_of_its_own_however_long(spark, tmp_path):
 
 
 def test_no_files_give_an_empty_archive(spark, tmp_path):
-    warc.write(warc.mark_revisits(arc.to_warc(arc.read_records(files(spark)))), str(tmp_path / "out"))
+    warc.write(
+        warc.mark_revisits(arc.to_warc(arc.read_records(files(spark)))), str(tmp_path / "out")
+    )
     assert rows(warc.read(spark, str(tmp_path / "out"))) == []

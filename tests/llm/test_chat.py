@@ -69,13 +69,14 @@ def test_each_problem_is_named_and_no_message_is_lost(spark):
         return "assistant", "".join(calls)
 
     answered = [asks(call("a", 1)), result("a")]
+    circle = asks(call("a", uses("b")), call("b", uses("a")))
     cases = [
         ([], [*answered, asks(call("b", uses("a"))), result("b")]),
         (["unknown_role"], [(None, "hello")]),
         (["malformed_call"], [asks('<tool_call>{"id": "a", "name"')]),
         (["unknown_tool"], [asks(call("a", 1, name="sub")), result("a")]),
         (["invalid_arguments"], [asks(call("a", True)), result("a")]),
-        (["circular_calls"], [asks(call("a", uses("b")), call("b", uses("a"))), *map(result, "ab")]),
+        (["circular_calls"], [circle, result("a"), result("b")]),
         (["unknown_dependency"], [asks(call("b", uses("a"))), result("b"), *answered]),
         (["duplicate_call"], [*answered, asks(call("a", 2))]),
         (["duplicate_result"], [*answered, result("a", 2)]),
@@ -91,7 +92,9 @@ def test_each_problem_is_named_and_no_message_is_lost(spark):
 
 def test_odd_rows_and_a_conversation_in_parts(spark, many_partitions):
     long_text = "word " * 200_000
-    turns = [(None, None, "user", None), *[(None, 1, "user", long_text)] * 2, (None, 1, "system", "")]
+    turns = [
+        (None, None, "user", None), *[(None, 1, "user", long_text)] * 2, (None, 1, "system", "")
+    ]
     turns += [(1, n, "assistant", call(f"c{n}", n)) for n in range(30)]
     turns += [(1, 99 - n, *result(f"c{n}", n)) for n in range(30)]
     found = format_conversations(messages(spark, turns), TOOLS, messages_per_part=20)

@@ -66,7 +66,9 @@ def test_odd_rows_get_the_same_fingerprints_by_either_join(spark, lexicon, confi
     by_broadcast = rows(found, "doc_id", "fingerprint")
     assert len(by_broadcast) == len(texts) - 1
     assert_clashing_columns_kept(found)
-    assert not re.search("Python|Arrow|Pandas", found._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Arrow|Pandas", found._jdf.queryExecution().executedPlan().toString()
+    )
 
     monkeypatch.setattr(fingerprints, "_BROADCAST_TERMS", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -27,7 +27,9 @@ def texts(sample_dir):
 
 def test_the_round_trip_has_the_digests_of_the_library(spark, sample_dir, texts):
     ranks = read_ranks(vocabulary_file(jobs.ENCODING_VOCABULARY))
-    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     expected = []
     for doc_id, text in texts.items():
         ids = library.encode_ordinary(text)
@@ -54,22 +56,28 @@ def test_rules_match_their_sql_and_agree_with_the_labels(spark, sample_dir):
     assert_same_table(found.select(expected.column_names), expected)
 
     labels = column_by_id(sample_dir, "labels", "quality")
-    judged = [row for row in found.to_pylist() if row["doc_id"] in labels and not row["base_failed"]]
+    judged = [
+        row for row in found.to_pylist() if row["doc_id"] in labels and not row["base_failed"]
+    ]
     outcomes = Counter((labels[row["doc_id"]], row["kept"]) for row in judged)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]
 
 
-def test_the_classifier_is_accurate_on_held_out_labels_that_it_never_sees(spark, large_dir, tmp_path):
+def test_the_classifier_is_accurate_on_labels_that_it_never_sees(spark, large_dir, tmp_path):
     labels = column_by_id(large_dir, "labels", "quality")
     found = rows(jobs.quality_scores(spark, large_dir))
     assert all(held == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, held, _, _ in found)
-    held_out = {doc_id: predicted for doc_id, held, _, predicted in found if held and doc_id in labels}
+    held_out = {
+        doc_id: predicted for doc_id, held, _, predicted in found if held and doc_id in labels
+    }
     for label in (0, 1):
         hits = [predicted == label for n, predicted in held_out.items() if labels[n] == label]
         assert sum(hits) > 0.95 * len(hits)
 
     flipped = [(n, 1 - label if n in held_out else label) for n, label in labels.items()]
-    spark.createDataFrame(flipped, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame(
+        flipped, "doc_id long, quality int"
+    ).write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{large_dir}/documents.parquet")
     assert rows(jobs.quality_scores(spark, str(tmp_path))) == found

@@ -35,7 +35,9 @@ def crowded_corpus():
     """Families of lines around the threshold, at sizes where sets start to be divided."""
     draw, lines = random.Random(5), []
     for size, members in [(5, 30), (12, 150), (40, 30), (62, 40), (130, 40), (260, 20), (5000, 3)]:
-        lines += [edited(prose(size, size), draw.randint(0, size // 6 + 1), draw) for _ in range(members)]
+        lines += [
+            edited(prose(size, size), draw.randint(0, size // 6 + 1), draw) for _ in range(members)
+        ]
     lines += [prose(n, draw.randint(1, 12), vocabulary=12) for n in range(200)]
     draw.shuffle(lines)
     return [*ODD_TEXTS, *["\n".join(lines[n : n + 4]) for n in range(0, len(lines), 4)], *ODD_TEXTS]
@@ -49,7 +51,7 @@ def test_the_lines_removed_are_those_that_all_pairs_give(spark, threshold, posti
 
 
 def test_ties_repeated_rows_and_emptied_documents(spark):
-    texts = ["a b c d e\n\nx\nX", "a b c d e\n\nx\nX", "D C B A\nnew", "x\n \nnew", "first", "first", None, " "]
+    texts = [*["a b c d e\n\nx\nX"] * 2, "D C B A\nnew", "x\n \nnew", "first", "first", None, " "]
     docs = with_clashing_columns(corpus(spark, texts, [1, 1, 2, 3, 0, None, 5, 6]))
     kept = drop_duplicate_lines(docs)
     assert kept.columns == docs.columns

@@ -36,7 +36,9 @@ def test_sources_reach_their_targets_whatever_the_partitioning(spark, many_parti
     targets = reshared(source_sizes, dict(zip(counts, [3, 1, 2] * 2)), 1.5)
     assert [row.size for row in found] == sizes
     for row in found:
-        assert (row.source_size, row.target) == (source_sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            source_sizes[row.source], pytest.approx(targets[row.source])
+        )
         assert row.taken == row.copies * row.size
         assert abs(row.copies - row.target / max(row.source_size, 1)) < 1
     assert all(abs(taken[source] - targets[source]) <= 20 for source in counts)
@@ -44,7 +46,9 @@ def test_sources_reach_their_targets_whatever_the_partitioning(spark, many_parti
     # Small and large documents have the same chance of a further copy.
     for size in (3, 40):
         copies = [row.copies for row in found if (row.source, row.size) == ("B", size)]
-        assert sum(copies) / len(copies) == pytest.approx(targets["B"] / source_sizes["B"], abs=0.05)
+        assert sum(copies) / len(copies) == pytest.approx(
+            targets["B"] / source_sizes["B"], abs=0.05
+        )
     again = plan_mix(docs.repartition(5), weights_in_turn([3, 1, 2]), budget=1.5, fan_in=16)
     assert sorted(again.collect()) == found
 

@@ -33,7 +33,9 @@ def write_tables(spark, folder, texts, labels):
     docs = corpus(spark, [texts[n] for n in ids], ids, lang=[None] * len(ids), source=sources)
     docs = with_clashing_columns(docs.withColumn("n_chars", F.length("text").cast("long")))
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(
+        labels, "doc_id long, quality int"
+    ).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -70,7 +72,9 @@ def test_every_copy_in_the_mix_is_encoded(stages):
     assert set(copies(mixed).values()) == {1, 2}
     assert set(copies(mixed)) <= set(copies(stages[3])) - set(WORDLESS)
     decoded = bpe.decode(encoded, read_ranks(vocabulary_file(jobs.ENCODING_VOCABULARY)))
-    assert rows(decoded, "doc_id", "decoded") == rows(mixed.select("doc_id", F.encode("text", "utf-8")))
+    assert rows(decoded, "doc_id", "decoded") == rows(
+        mixed.select("doc_id", F.encode("text", "utf-8"))
+    )
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):

@@ -49,7 +49,9 @@ def test_statistics_of_a_small_text():
     found = text_statistics(pa.array([b"", b"To be, to BE.\n\n#1\n#1"]))
     figures = dict(zip(NAMES, found[1]))
     assert np.isfinite(found).all()
-    assert (figures["n_words"], figures["longest_word_bytes"], figures["words_per_line"]) == (6, 3, 2)
+    assert (figures["n_words"], figures["longest_word_bytes"], figures["words_per_line"]) == (
+        6, 3, 2
+    )
     shares = ["upper_case", "symbol", "distinct_word", "finished_line", "distinct_line"]
     assert [figures[f"{name}_share"] for name in shares] == pytest.approx(
         [3 / 21, 2 / 21, 4 / 6, 1 / 3, 2 / 3]
@@ -59,7 +61,9 @@ def test_statistics_of_a_small_text():
 def test_a_bounded_sample_of_odd_labels_is_enough_to_sort_unseen_texts(spark, monkeypatch):
     sizes = []
     monkeypatch.setattr(
-        quality_classifier, "fit_forest", lambda x, *more: sizes.append(len(x)) or fit_forest(x, *more)
+        quality_classifier, "fit_forest", lambda x, *more: sizes.append(len(x)) or fit_forest(
+            x, *more
+        )
     )
     docs = corpus(spark, [*map(text_of, range(300)), text_of(4), None], [*range(300), 4, None])
     known = [(n, 1 - n % 2) for n in range(200)] * 2 + [(None, 1), (250, None), (251, 7), (999, 0)]
@@ -72,7 +76,9 @@ def test_a_bounded_sample_of_odd_labels_is_enough_to_sort_unseen_texts(spark, mo
     accepted = keep_accepted(with_clashing_columns(docs.dropna()), model)
     assert rows(accepted, "doc_id") == sorted((n,) for n in [*range(0, 300, 2), 4])
     assert_clashing_columns_kept(accepted)
-    odd = dict(rows(score(corpus(spark, [*ODD_TEXTS, prose(1, 300_000)]), model), "doc_id", "score"))
+    odd = dict(
+        rows(score(corpus(spark, [*ODD_TEXTS, prose(1, 300_000)]), model), "doc_id", "score")
+    )
     assert odd[0] == odd[1] and all(0 < value < 1 for value in odd.values())
 
 

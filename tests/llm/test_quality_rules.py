@@ -24,17 +24,23 @@ def base_figures(text):
     lines = [line for line in text.split("\n") if WORD.search(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = len({n + k for n, window in enumerate(windows) if seen[window] > 1 for k in range(3)})
+    repeated = len(
+        {n + k for n, window in enumerate(windows) if seen[window] > 1 for k in range(3)}
+    )
     symbols = len(re.findall("[#*$%&|<>]", text))
     failed = len(words) < 50 or 2 * repeated > len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
 def test_base_figures_are_those_counted_by_hand(spark):
-    texts = [*ODD_TEXTS, "a a a", "a a a a", "x\n \nx\n \nx \n<#>", "A b c a b c", prose(1, 30_000, 40)]
+    texts = [
+        *ODD_TEXTS, "a a a", "a a a a", "x\n \nx\n \nx \n<#>", "A b c a b c", prose(1, 30_000, 40)
+    ]
     texts += [prose(seed, 45 + seed, vocabulary=4) for seed in range(20)]
     found = apply_quality_rules(corpus(spark, texts))
-    assert rows(found, "doc_id", *BASE) == [(n, *base_figures(t or "")) for n, t in enumerate(texts)]
+    assert rows(found, "doc_id", *BASE) == [
+        (n, *base_figures(t or "")) for n, t in enumerate(texts)
+    ]
 
 
 def test_each_line_is_counted_under_the_first_rule_it_fails(spark):
@@ -68,7 +74,9 @@ def test_odd_rows_and_columns_pass_through_without_python_or_a_shuffle(spark):
     ]
     assert_clashing_columns_kept(found)
     plain = apply_quality_rules(spark.range(1).select(F.col("id").cast("string").alias("text")))
-    assert not re.search("Python|Arrow|Exchange", plain._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Arrow|Exchange", plain._jdf.queryExecution().executedPlan().toString()
+    )
 
 
 def test_an_empty_table_has_no_verdicts(spark):

@@ -106,4 +106,6 @@ def test_tokenizers_that_split_in_another_way_are_refused(spark, name):
 def test_tables_without_any_token(spark, ranks, texts):
     docs, ids = corpus(spark, texts), range(len(texts))
     assert rows(bpe.decode(bpe.encode(docs, ranks), ranks)) == [(n, b"") for n in ids]
-    assert rows(count_tokens(docs, vocabulary_file("byte_bpe_50k.json"))) == [(n, 0, 0) for n in ids]
+    assert rows(count_tokens(docs, vocabulary_file("byte_bpe_50k.json"))) == [
+        (n, 0, 0) for n in ids
+    ]
