@@ -7,6 +7,8 @@ passes through every stage. This module belongs to ``ledgerwright.llm``.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from ledgerwright.llm import bpe, jobs, mixing, quality_classifier
 from ledgerwright.llm.jaccard_join import drop_near_duplicates
 from ledgerwright.llm.line_dedup import drop_duplicate_lines
 from ledgerwright.llm.vocabularies import read_ranks, vocabulary_file
+from ledgerwright.session import build_session
 from ledgerwright.sources.scratch import materialize, release
 
 
@@ -73,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if number:
             release(before)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output_dir)
