@@ -127,11 +127,11 @@ def _verify(report: DataFrame, due: dict[str, int]) -> None:
     """Compare the report's seven rows with the row counts of what was to be written."""
     for row in report.collect():
         logger.info("%s holds %d rows", row.table_name, row.row_count)
-        require(
-            row.row_count == due[row.table_name],
-            f"{row.table_name} holds {row.row_count} rows instead of {due[row.table_name]}",
-        )
         require(
             row.balanced is not False,
             f"debits of {row.debit_total} differ from credits of {row.credit_total}",
         )
+        require(
+            row.row_count == due[row.table_name],
+            f"{row.table_name} holds {row.row_count} rows instead of {due[row.table_name]}",
+        )

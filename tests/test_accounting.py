@@ -11,6 +11,7 @@ from ledgerwright.operators import (
     aging,
     allocation,
     audit,
+    cash_flow,
     closing,
     corrections,
     payables,
@@ -49,7 +50,7 @@ def test_assets_equal_the_other_sections_of_the_balance_sheet(two_years):
 
 
 def test_cash_flows_explain_the_cash_balance(two_years):
-    flows = statements.cash_flow_statement(two_years)
+    flows = cash_flow.cash_flow_statement(two_years)
     assert rows(flows, "fs_line_item", "net_flow") == [
         ("Payables", "-250.00"),
         ("Receivables", "600.00"),
