@@ -166,7 +166,7 @@ def _candidates(
 
 
 def _word_sets(postings: DataFrame, texts: DataFrame) -> DataFrame:
-    """The distinct words of each line that has a posting."""
+    """The distinct words of each line that has a posting, once however often its row repeats."""
     wanted = postings.groupBy("place.document").agg(
         F.collect_set(F.struct("line", "place.line_no")).alias("wanted")
     )
@@ -179,7 +179,10 @@ def _word_sets(postings: DataFrame, texts: DataFrame) -> DataFrame:
     picked = columns.bind(columns.lines(F.col("text").cast("string")), pick)
     words = F.array_distinct(columns.words(columns.lower_ascii(F.col("text"))))
     return (
-        texts.join(wanted, "document").select(F.inline(picked)).select("line", words.alias("set"))
+        texts.join(wanted, "document")
+        .select(F.inline(picked))
+        .distinct()
+        .select("line", words.alias("set"))
     )
 
 
