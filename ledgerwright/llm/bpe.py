@@ -12,9 +12,9 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import BinaryType
 
-from ledgerwright.llm.arrays import as_lists, offsets, positions
+from ledgerwright.llm.arrays import as_lists, offsets
 from ledgerwright.llm.pretokens import (
     BLOCK_BYTES,
     into_blocks,
@@ -49,33 +49,22 @@ def encode(
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Every row with the bytes that its ``ids`` stand for, as ``decoded``, in place of them.
 
-    The ids are joined to the vocabulary's token-byte table. That table is broadcast, so the tokens
-    of a row stay together and nothing is shuffled. Null or empty ``ids`` give no bytes; a null or
-    unknown id gives U+FFFD.
+    The ids are hash-joined to the token-byte table within each task. The vocabulary bounds that
+    table, so it is broadcast, and nothing is shuffled. Null or empty ``ids`` give no bytes; a null
+    or unknown id gives U+FFFD.
     """
-    token_bytes = encoded.sparkSession.createDataFrame(
-        pa.table({"id": pa.array(ranks.values(), pa.int32()), "piece": list(ranks)})
-    )
-    kept = encoded.drop("ids", "decoded").columns
-    # A row's other columns ride along on its first token only.
-    row = F.struct(F.lit(True), *[encoded[f"`{name}`"].alias(f"c{n}") for n, name in enumerate(kept)])
-    position = F.coalesce("position", F.lit(0))
-    missing = F.when(F.col("position").isNull(), F.lit(b"")).otherwise(F.lit(_UNKNOWN_TOKEN))
-    pieces = (
-        encoded.select(row.alias("row"), "ids")
-        .select("row", F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(token_bytes), "id", "left")
-        .select(
-            F.when(position == 0, F.col("row")).alias("row"),
-            position.alias("position"),
-            F.coalesce("piece", missing).alias("piece"),
-        )
-    )
-    schema = StructType([pieces.schema["row"]]).add("decoded", BinaryType())
-    return pieces.mapInArrow(_concatenate, schema).select(
-        *[F.col(f"row.c{n}").alias(name) for n, name in enumerate(kept)], "decoded"
+    token_bytes = encoded.sparkSession.sparkContext.broadcast(
+        pa.record_batch({"id": pa.array(ranks.values(), pa.int64()), "piece": list(ranks)})
     )
 
+    @F.arrow_udf(BinaryType())
+    def to_bytes(rows: pa.Array) -> pa.Array:
+        starts = range(0, max(len(rows), 1), _DOCUMENTS_PER_BATCH)
+        slices = (rows.slice(start, _DOCUMENTS_PER_BATCH) for start in starts)
+        return pa.concat_arrays([_join_pieces(ids, token_bytes.value) for ids in slices])
+
+    return encoded.withColumn("decoded", to_bytes("ids")).drop("ids")
+
 
 def encode_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """Merge the neighbours that form the lowest-ranked token, leftmost first, while any do.
@@ -123,25 +112,7 @@ def _reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"doc_id": block.doc_ids.slice(start, len(ids)), "ids": ids})
 
 
-def _concatenate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tokens in _whole_rows(batches):
-        found = tokens["position"].to_numpy()
-        starts = np.flatnonzero(found == 0)
-        sizes = np.diff(starts, append=len(found))
-        if not np.array_equal(found, positions(sizes)):
-            raise RuntimeError("the tokens of a row did not arrive together and in order")
-        decoded = pc.binary_join(as_lists(tokens["piece"], sizes), b"")
-        yield pa.record_batch({"row": tokens["row"].take(starts), "decoded": decoded})
-
-
-def _whole_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same tokens, in batches that never end in the middle of a row."""
-    pending = []
-    for batch in batches:
-        starts = np.flatnonzero(batch["position"].to_numpy() == 0)
-        if len(starts) and (pending or starts[-1]):
-            yield pa.concat_batches([*pending, batch.slice(0, starts[-1])])
-            pending, batch = [], batch.slice(starts[-1])
-        pending.append(batch)
-    if pending:
-        yield pa.concat_batches(pending)
+def _join_pieces(ids: pa.ListArray, token_bytes: pa.RecordBatch) -> pa.BinaryArray:
+    matches = pc.index_in(ids.flatten().cast(pa.int64()), token_bytes["id"])
+    pieces = token_bytes["piece"].take(matches).fill_null(_UNKNOWN_TOKEN)
+    return pc.binary_join(as_lists(pieces, ids.value_lengths().fill_null(0)), b"")
