@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwright.distributed.graphs import connected_components
-from ledgerwright.distributed.joins import first_per_key, join_back
+from ledgerwright.distributed.joins import first_per_key, join_back, join_many_to_many
 from ledgerwright.llm import columns, token_groups
 from ledgerwright.llm.thresholds import Jaccard
 from ledgerwright.sources.scratch import materialize, release
 
 _SHINGLES_PER_GROUP = 100_000
+_HASHES_PER_FAMILY = 4
 
 
 def similar_documents(
@@ -74,7 +75,7 @@ def _classify(docs: DataFrame, width: int, threshold: float, group_size: int) ->
     )
     sets = materialize(
         described.where(F.col("size") > 0)
-        .groupBy("digest", "short_digest", "size", "min_hash")
+        .groupBy("digest", "short_digest", "size", "lowest")
         .agg(
             F.min("document").alias("document"),
             F.min("document.doc_id").alias("doc_id"),
@@ -83,10 +84,11 @@ def _classify(docs: DataFrame, width: int, threshold: float, group_size: int) ->
         .withColumn("node", F.monotonically_increasing_id())
     )
     open_sets = materialize(_may_have_partners(sets, texts, width, threshold))
-    groups = materialize(_groups(open_sets, texts, width, group_size))
+    families = materialize(_with_families(open_sets))
+    groups = materialize(_groups(families, texts, width, group_size))
     links = materialize(_links(groups, jaccard))
     classes = materialize(_classes(sets, links))
-    release(sets, open_sets, groups, links)
+    release(sets, open_sets, families, groups, links)
     return described.join(classes, "digest", "left")
 
 
@@ -112,17 +114,34 @@ def _may_have_partners(
     return (
         sets.join(private, "short_digest", "left")
         .where(Jaccard(threshold).could_cover(shared_at_most, F.col("size")))
-        .select("node", "document", "size", "min_hash", "copies")
+        .select("node", "document", "size", "lowest", "copies")
     )
 
 
+def _with_families(sets: DataFrame) -> DataFrame:
+    """Add a ``family`` that similar sets mostly have in common, from their lowest shared hashes.
+
+    Skipping unshared hashes keeps a near copy in its family whatever its own edits hash to, and
+    asking for several keeps out texts that merely quote the same passage.
+    """
+    lowest = sets.select("node", F.explode("lowest").alias("hash"))
+    shared = lowest.groupBy("hash").count().where(F.col("count") > 1)
+    first_few = F.slice(F.sort_array(F.collect_list("hash")), 1, _HASHES_PER_FAMILY)
+    families = (
+        join_back(lowest, shared, ["hash"], "left_semi")
+        .groupBy("node")
+        .agg(F.xxhash64(first_few).alias("family"))
+    )
+    return sets.join(families, "node", "left").withColumn("family", F.coalesce("family", "node"))
+
+
 def _groups(sets: DataFrame, texts: DataFrame, width: int, group_size: int) -> DataFrame:
-    """The rows of the matrix. Similar sets mostly share their lowest hash, so that groups them."""
+    """The rows of the matrix: each family, dealt into groups of a bounded size."""
     needed = F.greatest(F.count("*") / group_size, F.sum("size") / _SHINGLES_PER_GROUP)
-    splits = sets.groupBy("min_hash").agg(F.ceil(needed).alias("splits"))
-    group = F.xxhash64("min_hash", F.pmod(F.xxhash64("document"), "splits"))
+    splits = sets.groupBy("family").agg(F.ceil(needed).alias("splits"))
+    group = F.xxhash64("family", F.pmod(F.xxhash64("document"), "splits"))
     return (
-        join_back(sets, splits, ["min_hash"])
+        join_back(sets, splits, ["family"])
         .select(group.alias("group"), "node", "copies", "document")
         .join(texts, "document")
         .select("group", "node", "copies", "text")
@@ -167,8 +186,9 @@ def _neighbouring_groups(groups: DataFrame, jaccard: Jaccard) -> DataFrame:
         .join(shared, "group")
         .mapInArrow(partial(token_groups.rare_columns, jaccard=jaccard), token_groups.RARE_COLUMNS)
     )
+    others = probes.toDF("shingle", "other", "other_smallest", "other_largest")
     return (
-        probes.join(probes.toDF("shingle", "other", "other_smallest", "other_largest"), "shingle")
+        join_many_to_many(probes, others, ["shingle"])
         .where(F.col("group") < F.col("other"))
         .where(jaccard.could_cover(F.col("largest"), F.col("other_smallest")))
         .where(jaccard.could_cover(F.col("other_largest"), F.col("smallest")))

@@ -24,12 +24,13 @@ from ledgerwright.llm.hashed_words import HashedWords, set_digests
 from ledgerwright.llm.thresholds import Jaccard
 
 DESCRIBED = f"""document {DOCUMENT_KEY_TYPE}, size long, digest binary, short_digest long,
-    min_hash long"""
+    lowest array<long>"""
 # ``members`` packs the size of each member and its shingles, as places in the sorted ``union``.
 GROUPS = "group long, nodes array<long>, copies array<long>, union array<long>, members binary"
 RARE_COLUMNS = "shingle long, group long, smallest long, largest long"
 LINKS = "node long, joined_to long, n_links long"
 
+_LOWEST_HASHES = 8
 _GROUPS_PER_BATCH = 64
 _COLUMNS_PER_PRODUCT = 8192
 
@@ -37,7 +38,7 @@ Batches = Iterable[pa.RecordBatch]
 
 
 def describe(batches: Batches, width: int) -> Iterator[pa.RecordBatch]:
-    """The size, digests and lowest hash of each document's set."""
+    """The size, digests and lowest hashes of each document's set."""
     for docs in in_slices(batches):
         shingles, sizes = _shingle_sets(docs["text"], width)
         yield pa.record_batch(
@@ -46,7 +47,7 @@ def describe(batches: Batches, width: int) -> Iterator[pa.RecordBatch]:
                 "size": sizes,
                 "digest": set_digests(shingles, sizes),
                 "short_digest": _short_digests(shingles, sizes),
-                "min_hash": reduce_runs(np.minimum, shingles, sizes).view(np.int64),
+                "lowest": _lowest_hashes(shingles, sizes),
             }
         )
 
@@ -195,6 +196,16 @@ def _short_digests(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return reduce_runs(np.add, scramble(shingles), sizes).view(np.int64)
 
 
+def _lowest_hashes(shingles: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Only the bottom of the hash range is sorted, where four times as many are to be expected."""
+    owner = owners(sizes)
+    low = np.flatnonzero((shingles >> 32).view(np.int64) * sizes[owner] < 4 * _LOWEST_HASHES << 32)
+    low = low[np.lexsort((shingles[low], owner[low]))]
+    found = np.bincount(owner[low], minlength=len(sizes))
+    lowest = shingles[low[positions(found) < _LOWEST_HASHES]] >> 1
+    return as_lists(lowest.view(np.int64), np.minimum(found, _LOWEST_HASHES))
+
+
 def _members(packed: pa.BinaryScalar) -> list[np.ndarray]:
     return [values.astype(np.int64) for values in unpack(packed.as_py())]
 

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from ledgerwright.llm import jaccard_join
 from ledgerwright.llm.jaccard_join import drop_near_duplicates, similar_documents
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -55,6 +56,21 @@ def test_components_and_links_are_those_of_all_pairs(spark, width, threshold, gr
     assert rows(found) == brute_force(texts, width, threshold)
 
 
+def test_a_crowd_of_near_copies_falls_into_few_bounded_groups(spark, monkeypatch):
+    links, sizes = jaccard_join._links, []
+
+    def counting_links(groups, jaccard):
+        sizes.extend(len(nodes) for (nodes,) in rows(groups, "nodes"))
+        return links(groups, jaccard)
+
+    monkeypatch.setattr(jaccard_join, "_links", counting_links)
+    text = prose(1, 200)
+    crowd = [f"{text} copy{n} of this text" for n in range(3000)]
+    found = similar_documents(corpus(spark, crowd)).select("component_id", "n_links")
+    assert rows(found.distinct()) == [(0, 2999)]
+    assert len(sizes) < 30 and max(sizes) < 200
+
+
 def test_a_similarity_exactly_at_the_threshold_links_and_odd_ids_are_rows_too(spark):
     letters = "a b c d e f g h i j".split()
     texts = [" ".join(letters), " ".join(letters[1:]), " ".join(letters[:8]), "x", "x", "x", None]
