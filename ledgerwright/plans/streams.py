@@ -24,6 +24,15 @@ def _lines_with(*columns: str) -> Table:
     return POSTINGS.narrowed(POSTINGS.name, "debit_credit", "amount_local", *columns)
 
 
+PNL_FEED = _lines_with("company_code_key", "gl_account_key", "fiscal_period_key")
+VOLUME_FEED = _lines_with("doc_type_key", "entered_at")
+SESSION_FEED = _lines_with("created_by", "entered_at")
+BALANCE_FEED = _lines_with(*LINE_KEY)
+RECEIPT_FEED = _lines_with(
+    *LINE_KEY, "company_code_key", "gl_account_key", "reference", "entered_at"
+)
+
+
 def _run(
     job: Callable[[Ledger, Store], DataStreamWriter],
     feed: Table,
@@ -73,9 +82,8 @@ def stream_monthly_pnl(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep each company's monthly revenue and expenses current."""
-    feed = _lines_with("company_code_key", "gl_account_key", "fiscal_period_key")
     job = totals.track_monthly_pnl
-    stored = _run(job, feed, spark, data_dir, output_dir, feed_dir, batch_bytes)
+    stored = _run(job, PNL_FEED, spark, data_dir, output_dir, feed_dir, batch_bytes)
     return totals.MONTHLY_PNL.read(stored)
 
 
@@ -87,9 +95,8 @@ def stream_posting_volume(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep posting volume per document category over sliding hours."""
-    feed = _lines_with("doc_type_key", "entered_at")
     job = totals.track_posting_volume
-    stored = _run(job, feed, spark, data_dir, output_dir, feed_dir, batch_bytes)
+    stored = _run(job, VOLUME_FEED, spark, data_dir, output_dir, feed_dir, batch_bytes)
     return totals.POSTING_VOLUME.read(stored)
 
 
@@ -101,9 +108,8 @@ def stream_entry_sessions(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep each user's working sessions."""
-    feed = _lines_with("created_by", "entered_at")
     job = sessions.track_sessions
-    stored = _run(job, feed, spark, data_dir, output_dir, feed_dir, batch_bytes)
+    stored = _run(job, SESSION_FEED, spark, data_dir, output_dir, feed_dir, batch_bytes)
     return sessions.SESSIONS.read(stored)
 
 
@@ -115,9 +121,8 @@ def stream_unbalanced_documents(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep the list of documents that do not balance so far."""
-    feed = _lines_with(*LINE_KEY)
     job = matching.track_unbalanced_documents
-    stored = _run(job, feed, spark, data_dir, output_dir, feed_dir, batch_bytes)
+    stored = _run(job, BALANCE_FEED, spark, data_dir, output_dir, feed_dir, batch_bytes)
     return matching.UNBALANCED_DOCUMENTS.read(stored)
 
 
@@ -129,7 +134,6 @@ def stream_receipt_matching(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep every customer bill with the receipt that settled it in full."""
-    feed = _lines_with(*LINE_KEY, "company_code_key", "gl_account_key", "reference", "entered_at")
     job = matching.track_receipts
-    stored = _run(job, feed, spark, data_dir, output_dir, feed_dir, batch_bytes)
+    stored = _run(job, RECEIPT_FEED, spark, data_dir, output_dir, feed_dir, batch_bytes)
     return matching.RECEIPT_MATCHES.read(stored)

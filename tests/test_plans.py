@@ -6,7 +6,9 @@ import pytest
 
 from ledgerwright import open_ledger
 from ledgerwright.distributed.joins import join_back
-from ledgerwright.operators import postings, reports, spend
+from ledgerwright.operators import pages, postings, reports, spend, statements
+from ledgerwright.sources.files import Location
+from ledgerwright.sources.scratch import materialize, release
 from ledgerwright.tables import POSTINGS
 
 
@@ -61,3 +63,25 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark, configure):
     joined = join_back(lines, lines.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_the_account_statement_needs_no_shuffle_once_its_blocks_are_cut(ledger):
+    plan = plan_of(statements.account_running_balance(ledger))
+    rows_to_window, _, _ = plan.partition("Bucketed: true")
+    assert "Window" in rows_to_window and "Exchange" not in rows_to_window
+
+
+def test_the_overview_page_reads_the_amounts_once_and_stores_nothing(ledger):
+    plan = plan_of(pages.financial_overview_page(ledger))
+    scans = [step for step in plan.splitlines() if "FileScan" in step]
+    assert sum("amount_local" in scan for scan in scans) == 1
+    assert not any("/step-" in scan for scan in scans)
+
+
+def test_a_released_table_leaves_neither_files_nor_a_catalog_entry(spark):
+    stored = materialize(spark.range(100), bucket_by="id")
+    files = stored.inputFiles()
+    assert stored.count() == 100
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+    release(stored)
+    assert not any(Location(spark, path).exists() for path in files)
