@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerwright.distributed.joins import join_back
 from ledgerwright.functions.money import as_column, or_zero
-from ledgerwright.sources.scratch import materialize
+from ledgerwright.sources.scratch import bucket_of_partition, materialize
 
 _BLOCK = "_block"
 _POSITION = "_position"
@@ -126,10 +126,11 @@ def in_order(
     stored before they are used twice; the result does not depend on where they are cut. They are
     stored in buckets, so that cutting them is the only shuffle of the rows.
     """
+    block = bucket_of_partition(rows.sparkSession)
     blocked = materialize(
         rows.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
-        .withColumns({_BLOCK: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}),
+        .withColumns({_BLOCK: block, _POSITION: F.monotonically_increasing_id()}),
         bucket_by=_BLOCK,
     )
     carries = F.broadcast(_carries(blocked, group, measures))
@@ -150,7 +151,7 @@ def _carries(blocked: DataFrame, group: Sequence[str], measures: dict[str, Measu
     whatever the size of the data.
     """
     if group:
-        starts_block = F.col(_POSITION) == F.col(_BLOCK) * _POSITIONS_PER_BLOCK
+        starts_block = F.col(_POSITION) % _POSITIONS_PER_BLOCK == 0
         first_groups = blocked.where(starts_block).select(*group)
         blocked = join_back(blocked, F.broadcast(first_groups), group, "left_semi")
     blocks = Window.partitionBy(*group)

@@ -8,9 +8,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import lru_cache
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwright.session import shuffle_partitions
 from ledgerwright.sources.files import TemporaryFolder
@@ -77,6 +79,15 @@ def materialize(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
     return stored
 
 
+def bucket_of_partition(spark: SparkSession) -> Column:
+    """A ``bucket_by`` value that rises with a row's shuffle partition and has a bucket to itself.
+
+    The partition numbers themselves would hash several to some buckets and none to others.
+    """
+    values = _one_value_per_bucket(spark, shuffle_partitions(spark))
+    return F.expr(f"array({values})")[F.spark_partition_id()]
+
+
 def release(*stored: DataFrame) -> None:
     """Free tables that ``materialize`` returned, once nothing will read them again."""
     for table in stored:
@@ -96,6 +107,14 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@lru_cache(maxsize=16)
+def _one_value_per_bucket(spark: SparkSession, buckets: int) -> str:
+    # With this many candidates, the chance that a given bucket gets none is e**-64.
+    candidates = spark.range(64 * buckets, numPartitions=1)
+    first = candidates.groupBy(F.pmod(F.hash("id"), buckets)).min("id").collect()
+    return ", ".join(f"{value}L" for value in sorted(value for _, value in first))
+
+
 @contextmanager
 def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a write's shuffle files when it ends, not at a later garbage collection."""

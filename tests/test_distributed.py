@@ -65,6 +65,12 @@ def test_ordered_measures_continue_across_blocks(spark, group):
     assert rows(found) == sorted(expected)
 
 
+def test_one_large_group_is_spread_evenly_over_all_tasks(spark):
+    numbered = ordered.in_order(spark.range(7_000), [], ["id"], place=ordered.row_number())
+    per_task = rows(numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("place") > 0)))
+    assert len(per_task) == 7 and max(count for _, count in per_task) < 1_500
+
+
 @pytest.fixture
 def a_third_alike(spark):
     """Keys 1 to 3,000, of which every third is replaced by 0."""
