@@ -14,12 +14,13 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwright.session import shuffle_partitions
+from ledgerwright.session import shuffle_partitions, with_settings
 from ledgerwright.sources.files import TemporaryFolder
 
 logger = logging.getLogger(__name__)
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Has Spark drop a write's shuffle files when it ends, and not at some later garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
@@ -64,7 +65,7 @@ def materialize(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     writer = rows.write.format("parquet").mode("append").option("compression", "zstd")
-    with _freeing_shuffle_files(spark):
+    with with_settings(spark, _FREE_SHUFFLE_FILES):
         if bucket_by is None:
             writer.save(str(folder))
             stored = spark.read.schema(rows.schema).parquet(str(folder))
@@ -113,16 +114,3 @@ def _one_value_per_bucket(spark: SparkSession, buckets: int) -> str:
     candidates = spark.range(64 * buckets, numPartitions=1)
     first = candidates.groupBy(F.pmod(F.hash("id"), buckets)).min("id").collect()
     return ", ".join(f"{value}L" for value in sorted(value for _, value in first))
-
-
-@contextmanager
-def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, not at a later garbage collection."""
-    if spark.conf.get(_FREE_SHUFFLE_FILES) == "true":
-        yield
-        return
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, "false")
