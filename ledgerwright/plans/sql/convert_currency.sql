@@ -7,7 +7,7 @@ WITH rates AS (
            CASE WHEN isfinite(usd_rate) AND usd_rate BETWEEN 0.000001 AND 100000
                 THEN round(usd_rate::VARCHAR::DECIMAL(38,25), 6)
            END::DECIMAL(19,6) AS to_usd
-    FROM (SELECT DISTINCT ON (document_id) * FROM source_documents ORDER BY document_id, revision DESC)
+    FROM (FROM source_documents QUALIFY row_number() OVER (PARTITION BY document_id ORDER BY revision DESC) = 1)
     LEFT JOIN dim_company_code USING (company_code)
 )
 SELECT document_id, capped_amount,

@@ -22,5 +22,5 @@ WITH chart AS (
 SELECT document_id, category,
        debits[(account_selector % debit_count + debit_count) % debit_count + 1] AS debit_account,
        credits[(account_selector % credit_count + credit_count) % credit_count + 1] AS credit_account
-FROM (SELECT DISTINCT ON (document_id) * FROM source_documents ORDER BY document_id, revision DESC)
+FROM (FROM source_documents QUALIFY row_number() OVER (PARTITION BY document_id ORDER BY revision DESC) = 1)
 LEFT JOIN counted USING (doc_type)

@@ -2,7 +2,7 @@ WITH months AS (
     SELECT n AS fiscal_period_key, (DATE '2022-01-01' + to_months(n::INTEGER - 1))::DATE AS first_day
     FROM range(1, 49) AS numbers (n)
 ), current_documents AS (
-    SELECT DISTINCT ON (document_id) * FROM source_documents ORDER BY document_id, revision DESC
+    FROM source_documents QUALIFY row_number() OVER (PARTITION BY document_id ORDER BY revision DESC) = 1
 )
 SELECT fiscal_period_key,
        year(first_day)::VARCHAR AS fiscal_year,

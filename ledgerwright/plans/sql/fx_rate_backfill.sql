@@ -1,6 +1,6 @@
 WITH documents AS (
     SELECT *, (isfinite(fx_rate) AND fx_rate BETWEEN 0.000001 AND 100000) IS TRUE AS is_donor
-    FROM (SELECT DISTINCT ON (document_id) * FROM source_documents ORDER BY document_id, revision DESC)
+    FROM (FROM source_documents QUALIFY row_number() OVER (PARTITION BY document_id ORDER BY revision DESC) = 1)
     JOIN dim_company_code USING (company_code)
     WHERE currency <> 'EUR' AND posting_date IS NOT NULL
 )

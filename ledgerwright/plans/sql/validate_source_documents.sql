@@ -11,7 +11,7 @@ WITH verdicts AS (
                       AND (currency = 'EUR' OR isfinite(fx_rate) AND fx_rate BETWEEN 0.000001 AND 100000)
                      ) IS NOT TRUE THEN 'rate'
            END AS reason
-    FROM (SELECT DISTINCT ON (document_id) * FROM source_documents ORDER BY document_id, revision DESC)
+    FROM (FROM source_documents QUALIFY row_number() OVER (PARTITION BY document_id ORDER BY revision DESC) = 1)
     JOIN {{resolve_dimension_keys}} USING (document_id)
     JOIN {{determine_accounts}} USING (document_id)
 )
