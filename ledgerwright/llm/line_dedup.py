@@ -18,11 +18,17 @@ from ledgerwright.llm import columns, rarity
 from ledgerwright.llm.line_postings import LINES, describe_lines, keep_partnered, passes_filters
 from ledgerwright.llm.thresholds import Jaccard
 from ledgerwright.operators.cleaning import union_all
+from ledgerwright.session import with_settings
 from ledgerwright.sources.scratch import materialize, release
 
 # A line is first tried against this many of the earliest lines of its cell, and only then against
 # all. One match settles it, so a crowd of near copies is never compared pair by pair.
 _EARLIEST_TRIED = (4, None)
+# Postings are small and alike, so their number bounds a batch and Spark need not weigh each one.
+_POSTING_BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "100000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+}
 
 
 def remove_duplicate_lines(
@@ -62,13 +68,18 @@ def _with_cleaned(
     """Add the struct ``name``: the text rebuilt from its staying and blank lines, with counts."""
     verdict = F.col(name)
     verdicts = _staying_lines(docs, jaccard, per_cell).select(F.struct("*").alias(name))
-    joined = docs.join(verdicts, columns.document_key() == verdict.document, "left")
+    joined = docs.join(_hashed(verdicts), columns.document_key() == verdict.document, "left")
     if not keep_emptied:
         joined = joined.where(verdict.isNotNull() | ~columns.text_or_empty().rlike(columns.WORD))
     rebuild = partial(_rebuild, staying=F.coalesce(verdict.line_nos, F.array()))
     return joined.withColumn(name, columns.bind(columns.lines(F.col("text")), rebuild))
 
 
+def _hashed(rows: DataFrame) -> DataFrame:
+    """Have a join hash this side, which has one small row per key, instead of sorting both."""
+    return rows.hint("shuffle_hash")
+
+
 def _rebuild(lines: Column, staying: Column) -> Column:
     blank = F.transform(lines, lambda line, line_no: F.when(~line.rlike(columns.WORD), line_no))
     return columns.bind(
@@ -85,7 +96,8 @@ def _staying_lines(docs: DataFrame, jaccard: Jaccard, per_cell: int) -> DataFram
     """For each ``document``, the ``line_nos`` with a word that repeat no earlier line."""
     texts = docs.select(columns.document_key().alias("document"), columns.utf8_text())
     levels = docs.sparkSession.sparkContext.broadcast(rarity.frequency_levels(docs))
-    all_lines = texts.mapInArrow(partial(describe_lines, jaccard=jaccard, levels=levels), LINES)
+    describe = partial(describe_lines, jaccard=jaccard, levels=levels, crowd=per_cell)
+    all_lines = texts.mapInArrow(describe, LINES)
     firsts = materialize(
         first_per_key(all_lines, ["digest"], "document", "line_no").select(
             F.monotonically_increasing_id().alias("line"), "document", "line_no", "parts"
@@ -93,7 +105,7 @@ def _staying_lines(docs: DataFrame, jaccard: Jaccard, per_cell: int) -> DataFram
     )
     near_copies = _near_copies(firsts, texts, jaccard, per_cell)
     staying = materialize(
-        firsts.join(near_copies, "line", "left_anti")
+        firsts.join(_hashed(near_copies), "line", "left_anti")
         .groupBy("document")
         .agg(F.collect_list("line_no").alias("line_nos"))
     )
@@ -103,7 +115,8 @@ def _staying_lines(docs: DataFrame, jaccard: Jaccard, per_cell: int) -> DataFram
 
 def _near_copies(firsts: DataFrame, texts: DataFrame, jaccard: Jaccard, per_cell: int) -> DataFrame:
     """Among lines with different sets of words, those that are similar to an earlier one."""
-    postings = _postings_with_partners(firsts, jaccard, per_cell)
+    with with_settings(firsts.sparkSession, _POSTING_BATCHES):
+        postings = _postings_with_partners(firsts, jaccard, per_cell)
     word_sets = materialize(_word_sets(postings, texts))
     found, unsettled = [], postings
     for earliest in _EARLIEST_TRIED:
@@ -119,11 +132,15 @@ def _postings_with_partners(firsts: DataFrame, jaccard: Jaccard, per_cell: int)
 
     The postings of a crowded word are dealt over several cells, and all of them are kept.
     """
-    postings = firsts.select("line", F.inline("parts")).select(
-        "line", "size", "bitmap", F.posexplode("prefix").alias("position", "word")
+    word_before = F.col("prefix")[F.greatest(F.col("position") - 1, F.lit(0))]
+    postings = (
+        firsts.select("line", F.inline("parts"))
+        .select("*", F.posexplode("prefix").alias("position", "word"))
+        .select("word", "line", "size", "bitmap", "position", word_before.alias("before"))
     )
     crowded = materialize(
-        postings.groupBy("word")
+        postings.where(F.col("word") < 0)
+        .groupBy("word")
         .agg(F.ceil(F.count("*") / per_cell).alias("cells"))
         .where(F.col("cells") > 1)
     )
@@ -140,6 +157,7 @@ def _postings_with_partners(firsts: DataFrame, jaccard: Jaccard, per_cell: int)
         .join(firsts.select("line", F.struct("document", "line_no").alias("place")), "line")
         .withColumn("cell", F.pmod(F.xxhash64("line"), "cells"))
         .withColumn("age", F.row_number().over(by_age))
+        .drop("before")
     )
 
 
@@ -179,7 +197,7 @@ def _word_sets(postings: DataFrame, texts: DataFrame) -> DataFrame:
     picked = columns.bind(columns.lines(F.col("text").cast("string")), pick)
     words = F.array_distinct(columns.words(columns.lower_ascii(F.col("text"))))
     return (
-        texts.join(wanted, "document")
+        texts.join(_hashed(wanted), "document")
         .select(F.inline(picked))
         .distinct()
         .select("line", words.alias("set"))

@@ -21,9 +21,10 @@ from ledgerwright.llm.arrays import (
 )
 from ledgerwright.llm.columns import DOCUMENT_KEY_TYPE
 from ledgerwright.llm.hashed_words import HashedWords, set_digests
-from ledgerwright.llm.rarity import rare_first
+from ledgerwright.llm.rarity import may_exceed, rare_first
 from ledgerwright.llm.thresholds import Jaccard
 
+# A word in a prefix is 31 bits of its hash, made negative if the word may be a crowded one.
 LINES = f"""document {DOCUMENT_KEY_TYPE}, line_no int, digest binary,
     parts array<struct<size: long, bitmap: long, prefix: array<int>>>"""
 
@@ -51,7 +52,8 @@ def keep_partnered(batches: Iterable[pa.RecordBatch], jaccard: Jaccard) -> Itera
     """Of postings sorted by word, those that pass the filters with another of their word.
 
     In order of size, the only partners that length and position allow directly follow a posting,
-    so most pairs of a word are never looked at.
+    so most pairs of a word are never looked at. A pair that also shares the word ``before`` is left
+    to that word.
     """
     for postings in _whole_words(batches):
         key = postings["word"].to_numpy().astype(np.int64) << 32 | postings["size"].to_numpy()
@@ -59,6 +61,7 @@ def keep_partnered(batches: Iterable[pa.RecordBatch], jaccard: Jaccard) -> Itera
         key, postings = key[order], postings.take(order)
         size, position = postings["size"].to_numpy(), postings["position"].to_numpy()
         bitmap = postings["bitmap"].to_numpy().view(np.uint64)
+        before = postings["before"].to_numpy()
 
         last_key = key - size + jaccard.largest_partner(size - position, size)
         place = np.arange(len(key))
@@ -71,12 +74,14 @@ def keep_partnered(batches: Iterable[pa.RecordBatch], jaccard: Jaccard) -> Itera
             passing = passes_filters(
                 jaccard, size[own], position[own], size[other], position[other], differing
             )
-            has_partner[own[passing]] = has_partner[other[passing]] = True
+            own, other = own[passing], other[passing]
+            is_first = (before[own] != before[other]) | (position[own] * position[other] == 0)
+            has_partner[own[is_first]] = has_partner[other[is_first]] = True
         yield postings.filter(has_partner)
 
 
 def describe_lines(
-    batches: Iterable[pa.RecordBatch], jaccard: Jaccard, levels: Broadcast
+    batches: Iterable[pa.RecordBatch], jaccard: Jaccard, levels: Broadcast, crowd: int
 ) -> Iterator[pa.RecordBatch]:
     """One row per line with a word: where it stands, a digest of its set, and what it posts."""
     for docs in in_slices(batches):
@@ -87,18 +92,20 @@ def describe_lines(
         vocabulary = vocabulary[order]
         line, rank, _ = count_pairs(owners(words_per_line), np.argsort(order)[number])
         line, sizes = runs(line)
+        codes = (vocabulary >> 33).astype(np.int32)
+        codes = np.where(may_exceed(vocabulary, levels.value, crowd), ~codes, codes)
         yield pa.record_batch(
             {
                 "document": docs["document"].take(owners(lines_per_text)[line]),
                 "line_no": positions(lines_per_text)[line].astype(np.int32),
                 "digest": set_digests(vocabulary[rank], sizes),
-                "parts": _parts(vocabulary, rank, sizes, jaccard),
+                "parts": _parts(vocabulary, codes, rank, sizes, jaccard),
             }
         )
 
 
 def _parts(
-    vocabulary: np.ndarray, rank: np.ndarray, sizes: np.ndarray, jaccard: Jaccard
+    vocabulary: np.ndarray, codes: np.ndarray, rank: np.ndarray, sizes: np.ndarray, jaccard: Jaccard
 ) -> pa.ListArray:
     """For each set, the size, bitmap and prefix of its parts. Most sets are a single part.
 
@@ -122,12 +129,11 @@ def _parts(
     part, rank, _ = count_pairs(np.concatenate(numbers), np.concatenate(ranks))
     part, part_sizes = runs(part)
 
-    members = vocabulary[rank]
-    bitmaps = reduce_runs(np.bitwise_xor, 1 << (members >> 26 & 63), part_sizes)
+    bitmaps = reduce_runs(np.bitwise_xor, (1 << (vocabulary >> 26 & 63))[rank], part_sizes)
     lengths = jaccard.prefix_length(part_sizes)
-    prefixes = members[np.repeat(offsets(part_sizes)[:-1], lengths) + positions(lengths)]
+    prefixes = codes[rank[np.repeat(offsets(part_sizes)[:-1], lengths) + positions(lengths)]]
     described = pa.StructArray.from_arrays(
-        [part_sizes, bitmaps.view(np.int64), as_lists((prefixes >> 32).astype(np.int32), lengths)],
+        [part_sizes, bitmaps.view(np.int64), as_lists(prefixes, lengths)],
         names=["size", "bitmap", "prefix"],
     )
     return as_lists(described, np.diff(np.searchsorted(part, first_part)))

@@ -42,6 +42,15 @@ def rare_first(hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return by_hash[np.argsort(levels[_counter(hashes[by_hash])], kind="stable")]
 
 
+def may_exceed(hashes: np.ndarray, levels: np.ndarray, count: int) -> np.ndarray:
+    """False for the words that are certain to occur no more than ``count`` times."""
+    return levels[_counter(hashes)] >= _level(count)
+
+
+def _level(counts) -> np.ndarray:
+    return (5 * np.log2(1 + counts)).astype(np.uint8)
+
+
 def _counter(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> 64 - _COUNTER_BITS).view(np.int64)
 
@@ -59,8 +68,7 @@ def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for number, counts in zip(batch["range"].to_pylist(), batch["counts"]):
             totals[number] += np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64)
-    levels = {number: (5 * np.log2(1 + total)).astype(np.uint8) for number, total in totals.items()}
-    yield _by_range(levels, "levels")
+    yield _by_range({number: _level(total) for number, total in totals.items()}, "levels")
 
 
 def _by_range(ranges: dict[int, np.ndarray], name: str) -> pa.RecordBatch:
