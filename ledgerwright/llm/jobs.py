@@ -25,6 +25,8 @@ from ledgerwright.llm.vocabularies import read_ranks, vocabulary_file
 ENCODING_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -39,6 +41,8 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode every text and decode it again, with digests of the ids and of the decoded bytes."""
+    # Encoding and decoding each hold a batch at the same time, so keep batches small by default.
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "16m"))
     ranks = read_ranks(vocabulary_file(ENCODING_VOCABULARY, tokenizer_dir))
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), ranks).withColumns(
         {"n_tokens": F.size("ids").cast("long"), "ids_sha256": _ids_sha256(F.col("ids"))}
