@@ -9,7 +9,6 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -22,6 +21,7 @@ from ledgerwright.llm.pretokens import (
     solve_distinct,
     solved_blocks,
 )
+from ledgerwright.llm.splitting import pattern_splitter
 from ledgerwright.llm.vocabularies import SPLIT_PATTERN
 
 _UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
@@ -38,9 +38,9 @@ def encode(
 
     Each match of ``pattern`` is encoded on its own, and each distinct match once in the corpus; its
     ids are then joined back and put in place by position. There are no special tokens. A null or
-    empty text has no ids. Letters and digits are those that the ``regex`` package's Unicode knows.
+    empty text has no ids. Letters and digits are those that the tokenizer libraries know.
     """
-    blocks = into_blocks(docs, regex.compile(pattern).findall, _by_position, block_bytes)
+    blocks = into_blocks(docs, pattern_splitter(pattern), _by_position, block_bytes)
     encoded_words = solve_distinct(blocks, lambda: partial(encode_word, ranks=ranks))
     joined = join_answers(blocks, encoded_words)
     return joined.mapInArrow(_reassemble, "doc_id long, ids array<int>")

@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 
 from ledgerwright.llm.arrays import as_lists, in_slices, pack, unpack
 from ledgerwright.llm.columns import utf8_text
+from ledgerwright.llm.splitting import Splitter
 from ledgerwright.session import shuffle_partitions
 from ledgerwright.sources.scratch import materialize
 
-Splitter = Callable[[str], Iterable[str]]
 Layout = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
 Solver = Callable[[bytes], Sequence[int]]
 

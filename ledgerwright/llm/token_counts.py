@@ -18,12 +18,12 @@ from ledgerwright.llm.bpe import encode_word
 from ledgerwright.llm.pretokens import (
     BLOCK_BYTES,
     Solver,
-    Splitter,
     into_blocks,
     join_answers,
     solve_distinct,
     solved_blocks,
 )
+from ledgerwright.llm.splitting import Splitter, pattern_splitter
 from ledgerwright.llm.vocabularies import SPLIT_PATTERN, read_ranks
 
 
@@ -80,9 +80,9 @@ def _special_strings(definition: str) -> list[str]:
 
 
 def _splitter(special: list[str]) -> Splitter:
-    ordinary = regex.compile(SPLIT_PATTERN)
+    ordinary = pattern_splitter(SPLIT_PATTERN)
     if not special:
-        return ordinary.findall
+        return ordinary
     longest_first = sorted(special, key=len, reverse=True)
     at_special = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})")
 
@@ -90,7 +90,7 @@ def _splitter(special: list[str]) -> Splitter:
         parts = at_special.split(text)
         found = parts[1::2]
         for between in parts[0::2]:
-            found += ordinary.findall(between)
+            found += ordinary(between)
         return found
 
     return split

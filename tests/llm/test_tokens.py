@@ -1,6 +1,9 @@
 """Encoding, decoding and counting must agree with the public tokenizer libraries."""
 
+import sys
+
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -50,6 +53,26 @@ def test_ids_are_those_of_the_library_and_decode_to_the_text(spark, ranks, libra
     assert_clashing_columns_kept(decoded)
 
 
+def test_every_letter_and_digit_is_cut_as_the_libraries_cut_it(spark, ranks, library):
+    # After a letter or digit, "'s" is a pre-token; any other character takes the apostrophe.
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = ["'s ".join(characters[start::40]) for start in range(40)]
+    docs = corpus(spark, texts)
+    encoded = dict(rows(bpe.encode(docs, ranks)))
+    assert [n for n, text in enumerate(texts) if encoded[n] != library.encode_ordinary(text)] == []
+
+    path = vocabulary_file("byte_bpe_50k.json")
+    expected = map(len, Tokenizer.from_file(str(path)).encode_batch(texts))
+    assert rows(count_tokens(docs, path), "doc_id", "n_tokens") == list(enumerate(expected))
+
+
+def test_a_pattern_with_groups_gives_its_whole_matches(spark, ranks):
+    pattern, text = r"'(s|ll)| ?(\p{L})+|(?s:.)", "it's what they'll do"
+    library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    encoded = bpe.encode(corpus(spark, [text]), ranks, pattern)
+    assert rows(encoded) == [(0, library.encode_ordinary(text))]
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(word=st.text("aenthé日", min_size=1, max_size=40))
 def test_merging_agrees_with_the_library_on_any_word(ranks, library, word):
