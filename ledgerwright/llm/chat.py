@@ -19,7 +19,7 @@ from ledgerwright.distributed import ordered
 from ledgerwright.distributed.joins import join_back
 from ledgerwright.functions.conditions import holds
 from ledgerwright.llm.chat_messages import PARSED, parse_messages
-from ledgerwright.llm.json_values import check_schema
+from ledgerwright.llm.tool_schemas import ToolSchema
 from ledgerwright.operators.cleaning import union_all
 from ledgerwright.sources.scratch import materialize
 
@@ -43,9 +43,8 @@ def format_conversations(
     conversation of more than ``messages_per_part`` messages comes in parts, numbered from 0, with
     every result in the part of its call, so no conversation has to fit in one task.
     """
-    for schema in tools.values():
-        check_schema(schema)
-    parsed = materialize(_parse(messages, tools))
+    schemas = {name: ToolSchema(schema) for name, schema in tools.items()}
+    parsed = materialize(_parse(messages, schemas))
     each_call = F.posexplode("calls").alias("step", "call")
     calls = parsed.select("*", each_call).select("conv_id", "position", "step", "call.*")
     results = parsed.where(F.col("answers").isNotNull()).withColumnRenamed("answers", "call_id")
@@ -62,12 +61,12 @@ def format_conversations(
     return _assemble(entries, messages_per_part)
 
 
-def _parse(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+def _parse(messages: DataFrame, tools: Mapping[str, ToolSchema]) -> DataFrame:
     once = messages.select(F.col("conv_id").cast("long"), "turn", "role", "text").distinct()
     order = ["turn", "role", F.xxhash64("text")]
     numbered = ordered.in_order(once, ["conv_id"], order, position=ordered.row_number())
     schema = StructType.fromDDL(PARSED)
-    parse = partial(parse_messages, tools=dict(tools), schema=to_arrow_schema(schema))
+    parse = partial(parse_messages, tools=tools, schema=to_arrow_schema(schema))
     return numbered.mapInArrow(parse, schema)
 
 

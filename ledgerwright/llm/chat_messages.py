@@ -10,7 +10,8 @@ from typing import Any
 
 import pyarrow as pa
 
-from ledgerwright.llm.json_values import canonical, conforms, parse, walk
+from ledgerwright.llm.json_values import canonical, is_reference, parse, walk
+from ledgerwright.llm.tool_schemas import ToolSchema
 
 # ``json`` is the whole message in canonical form; ``needs`` lists calls of other messages.
 PARSED = """conv_id long, position long, json string, answers string, problems array<string>,
@@ -20,14 +21,14 @@ _CALL = re.compile(r"<tool_call>(.*?)(?:</tool_call>|\Z)", re.DOTALL)
 
 
 def parse_messages(
-    batches: Iterable[pa.RecordBatch], tools: Mapping[str, Mapping], schema: pa.Schema
+    batches: Iterable[pa.RecordBatch], tools: Mapping[str, ToolSchema], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         parsed = [row | _parse(row["role"], row["text"] or "", tools) for row in batch.to_pylist()]
         yield pa.RecordBatch.from_pylist(parsed, schema)
 
 
-def _parse(role: str | None, text: str, tools: Mapping[str, Mapping]) -> dict:
+def _parse(role: str | None, text: str, tools: Mapping[str, ToolSchema]) -> dict:
     if role == "assistant":
         return _parse_calls(text, tools)
     result = _json_object(text, "id") if role == "tool" else None
@@ -38,7 +39,7 @@ def _parse(role: str | None, text: str, tools: Mapping[str, Mapping]) -> dict:
     return {"json": canonical({"role": role, "content": text}), "problems": problems}
 
 
-def _parse_calls(text: str, tools: Mapping[str, Mapping]) -> dict:
+def _parse_calls(text: str, tools: Mapping[str, ToolSchema]) -> dict:
     """A call that cannot be read stays in the content, so that no text is lost."""
     calls, problems = [], []
 
@@ -53,7 +54,7 @@ def _parse_calls(text: str, tools: Mapping[str, Mapping]) -> dict:
                 arguments = parse(arguments)
         if call["name"] not in tools:
             problems.append("unknown_tool")
-        elif not conforms(arguments, tools[call["name"]], _is_reference):
+        elif not tools[call["name"]].accepts(arguments):
             problems.append("invalid_arguments")
         calls.append({"id": call["id"], "name": call["name"], "arguments": arguments})
         return ""
@@ -87,11 +88,7 @@ def _in_dependency_order(calls: list[dict]) -> tuple[list[dict], list[dict]]:
 
 
 def _needs(call: dict) -> set[str]:
-    return {value["$result"] for value, _ in walk(call["arguments"]) if _is_reference(value)}
-
-
-def _is_reference(value: Any) -> bool:
-    return isinstance(value, dict) and len(value) == 1 and isinstance(value.get("$result"), str)
+    return {value["$result"] for value, _ in walk(call["arguments"]) if is_reference(value)}
 
 
 def _json_object(text: str, *string_keys: str) -> dict | None:

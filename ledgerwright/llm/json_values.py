@@ -1,32 +1,12 @@
-"""Strict and canonical JSON, and the common keywords of JSON Schema."""
+"""Strict and canonical JSON."""
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator
 from typing import Any
 
-_TYPES = {
-    "null": (type(None),),
-    "boolean": (bool,),
-    "integer": (int,),
-    "number": (int, float),
-    "string": (str,),
-    "array": (list,),
-    "object": (dict,),
-}
-# For each type, the keywords that bound a value, or its length, from below and above.
-_BOUNDS = {
-    int: ("minimum", "maximum"),
-    float: ("minimum", "maximum"),
-    str: ("minLength", "maxLength"),
-    list: ("minItems", "maxItems"),
-}
-_KEYWORDS = {
-    "type", "enum", "required", "properties", "additionalProperties", "items",
-    "title", "description", "default", *[keyword for pair in _BOUNDS.values() for keyword in pair],
-}
 _MAX_DEPTH = 100
 
 
@@ -55,41 +35,9 @@ def walk(value: Any, depth: int = 0) -> Iterator[tuple[Any, int]]:
             yield from walk(inner, depth + 1)
 
 
-def check_schema(schema: Mapping | bool) -> None:
-    """Refuse keywords that ``conforms`` would overlook."""
-    if isinstance(schema, bool):
-        return
-    if unknown := schema.keys() - _KEYWORDS:
-        raise ValueError(f"unsupported schema keywords: {sorted(unknown)}")
-    inner = [schema.get(keyword, True) for keyword in ("items", "additionalProperties")]
-    for part in [*inner, *schema.get("properties", {}).values()]:
-        check_schema(part)
-
-
-def conforms(value: Any, schema: Mapping | bool, is_exempt: Callable[[Any], bool]) -> bool:
-    """Whether a value fits a schema. Exempt values fit wherever any value may stand."""
-    if isinstance(schema, bool):
-        return schema
-    if is_exempt(value):
-        return True
-    names = schema.get("type", list(_TYPES))
-    if not any(type(value) in _TYPES[name] for name in ([names] if type(names) is str else names)):
-        return False
-    if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
-        return False
-    if type(value) in _BOUNDS:
-        lowest, highest = _BOUNDS[type(value)]
-        measure = len(value) if isinstance(value, (str, list)) else value
-        if not schema.get(lowest, -math.inf) <= measure <= schema.get(highest, math.inf):
-            return False
-    if isinstance(value, list):
-        return all(conforms(item, schema.get("items", True), is_exempt) for item in value)
-    if isinstance(value, dict):
-        named, others = schema.get("properties", {}), schema.get("additionalProperties", True)
-        return value.keys() >= set(schema.get("required", ())) and all(
-            conforms(inner, named.get(key, others), is_exempt) for key, inner in value.items()
-        )
-    return True
+def is_reference(value: Any) -> bool:
+    """Whether a value is ``{"$result": id}``, which stands for what another call returns."""
+    return isinstance(value, dict) and len(value) == 1 and isinstance(value.get("$result"), str)
 
 
 def _number(text: str) -> int | float:

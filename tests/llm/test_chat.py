@@ -117,20 +117,11 @@ def test_values_without_a_canonical_form_are_refused(text):
         json_values.parse(text)
 
 
-@pytest.mark.parametrize(
-    "schema, fitting, unfitting",
-    [
-        ({"type": ["integer", "null"], "minimum": 1}, [1, None], [0, 1.5, True, "1"]),
-        ({"enum": [1, "a"]}, [1, "a"], [True, "A"]),
-        ({"type": "string", "maxLength": 2}, ["", "éé"], ["abc", []]),
-        (TOOLS["add"], [{"terms": [1]}], [{}, {"terms": []}, {"terms": [1], "more": 0}, []]),
-    ],
-)
-def test_schema_keywords(schema, fitting, unfitting):
-    verdicts = [json_values.conforms(one, schema, lambda _: False) for one in fitting + unfitting]
-    assert verdicts == [True] * len(fitting) + [False] * len(unfitting)
-
-
-def test_a_keyword_that_would_be_overlooked_is_refused():
-    with pytest.raises(ValueError, match="pattern"):
-        json_values.check_schema({"properties": {"code": {"pattern": "[A-Z]+"}}})
+def test_a_schema_with_definitions_is_applied_in_the_tasks(spark):
+    tools = {"add": {"$ref": "#/$defs/sum", "$defs": {"sum": TOOLS["add"]}}}
+    turns = [(n, 0, "assistant", call("a", term)) for n, term in enumerate([1, "one"])]
+    found = format_conversations(messages(spark, turns), tools)
+    assert rows(found, "conv_id", "problems") == [
+        (0, ["missing_result"]),
+        (1, ["invalid_arguments", "missing_result"]),
+    ]
