@@ -1,9 +1,10 @@
 """Parquet tables that change together or not at all.
 
 Spark writes every load to a new folder, ``<table>/load=<id>``. A small JSON file in ``_versions``
-then names the folders that make up each table, and readers follow the newest such file. A job
-that stops halfway has published nothing, so readers keep the last complete state and a restart
-needs no clean-up. Nothing is ever overwritten or removed. One writer at a time is assumed.
+then names the folders that make up each table, or their files where only some still count, and
+readers follow the newest such file. A job that stops halfway has published nothing, so readers keep
+the last complete state and a restart needs no clean-up. Nothing is ever overwritten or removed. One
+writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from ledgerwright.tables import Table
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_DATA_SUFFIX = ".parquet"
 
 
 @dataclass
@@ -52,8 +54,13 @@ class Snapshot:
         stored = self.folders.get(table.name, [])
         return self._read(table, [folder for folder in stored if _partition(folder) in chosen])
 
+    def read_files(self, table: Table, files: Collection[str]) -> DataFrame:
+        """The rows of some of a table's files, named as ``input_file_name`` names them."""
+        return self._read(table, sorted(map(_within_table, files)))
+
     def loads_per_partition(self, table: Table) -> Counter[int | None]:
-        values = (folder.rpartition("=")[2] for folder in self.folders.get(table.name, []))
+        folders = set(map(_folder, self.folders.get(table.name, [])))
+        values = (folder.rpartition("=")[2] for folder in sorted(folders))
         return Counter(None if value == _NULL_PARTITION else int(value) for value in values)
 
     def stream(self, table: Table, **options: Any) -> DataFrame:
@@ -115,6 +122,20 @@ class Draft(Snapshot):
         kept = [folder for folder in stored if _partition(folder) not in chosen]
         return self._put(table, written, kept)
 
+    def replace_files(self, table: Table, rows: DataFrame, files: Collection[str]) -> DataFrame:
+        """Put rows of any partitions in place of those that ``read_files`` gives for ``files``."""
+        dropped = set(map(_within_table, files))
+        touched = set(map(_folder, dropped))
+        entries = []
+        for entry in self.folders.get(table.name, []):
+            if entry in touched:
+                names = Location(self.spark, f"{self.root}/{table.name}/{entry}").names()
+                entries += [f"{entry}/{name}" for name in names if name.endswith(_DATA_SUFFIX)]
+            else:
+                entries.append(entry)
+        kept = [entry for entry in entries if entry not in dropped]
+        return self._put(table, self._write(table, rows), kept)
+
     def _put(self, table: Table, written: list[str], kept: list[str]) -> DataFrame:
         self.folders[table.name] = kept + written
         return self._read(table, written)
@@ -138,12 +159,20 @@ def _load_prefix(version: int) -> str:
     return f"load={version:06d}-"
 
 
-def _depth(folder: str) -> int:
-    return folder.count("/")
+def _within_table(file: str) -> str:
+    return file[file.rindex("/load=") + 1 :]
+
+
+def _folder(entry: str) -> str:
+    return entry.rpartition("/")[0] if entry.endswith(_DATA_SUFFIX) else entry
+
+
+def _depth(entry: str) -> int:
+    return _folder(entry).count("/")
 
 
-def _partition(folder: str) -> str:
-    return folder.rpartition("/")[2]
+def _partition(entry: str) -> str:
+    return _folder(entry).rpartition("/")[2]
 
 
 def _partition_names(table: Table, values: Collection[int | None]) -> set[str]:

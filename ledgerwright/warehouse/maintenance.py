@@ -1,4 +1,4 @@
-"""Changing a stored ledger without a full reload. Only the periods affected are rewritten."""
+"""Changing a stored ledger without a full reload. Only the files affected are rewritten."""
 
 from __future__ import annotations
 
@@ -45,22 +45,21 @@ def adopt(store: Store, source: Ledger, tables: Collection[Table], distinct: boo
 def upsert_documents(draft: Draft, lines: DataFrame) -> DataFrame:
     """Store whole documents: each loses any lines it had and gets those in ``lines``.
 
-    Returns each of these documents with its ``origin``, replaced or inserted.
+    Only the files that hold such earlier lines are rewritten, so new documents cost just their own
+    rows. Returns each of these documents with its ``origin``, replaced or inserted.
     """
-    stored = draft.read(POSTINGS)
+    lowest, highest = lines.agg(F.min("document_number"), F.max("document_number")).first()
     outdated = materialize(
-        stored.select("document_number", "fiscal_period_key")
+        draft.read(POSTINGS)
+        .where(F.col("document_number").between(lowest, highest))
+        .select("document_number", F.input_file_name().alias("file"))
         .distinct()
         .join(lines, "document_number", "left_semi")
     )
-    # One value per partition of the table.
-    affected = outdated.select("fiscal_period_key").union(lines.select("fiscal_period_key"))
-    periods = [period for (period,) in affected.distinct().collect()]
-
-    period = F.col("fiscal_period_key")
-    is_affected = period.isin(periods) | (period.isNull() & F.lit(None in periods))
-    kept = stored.where(is_affected).join(outdated, "document_number", "left_anti")
-    draft.replace_partitions(POSTINGS, kept.unionByName(lines), periods)
+    # At most one value per file of the table, all of which Spark has listed for the scan.
+    files = [file for (file,) in outdated.select("file").distinct().collect()]
+    kept = draft.read_files(POSTINGS, files).join(outdated, "document_number", "left_anti")
+    draft.replace_files(POSTINGS, kept.unionByName(lines), files)
 
     return (
         lines.select("document_number", F.lit(False).alias("was_stored"))

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerwright.sources.scratch import materialize, scratch_scope, shared_folder
 from ledgerwright.tables import Table
@@ -18,6 +19,11 @@ def readings(spark):
     return lambda *data: spark.createDataFrame(list(data), "period long, value double")
 
 
+def files_holding(snapshot, value):
+    found = snapshot.read(READINGS).where(F.col("value") == value).select(F.input_file_name())
+    return [file for (file,) in found.collect()]
+
+
 def test_rows_are_appended_by_name_with_null_for_nan_and_absent_columns(spark, store, readings):
     assert store.append_table(READINGS, readings((1, 1.5))) == 1
     shuffled = spark.createDataFrame(
@@ -57,6 +63,39 @@ def test_replacing_partitions_leaves_the_files_of_the_others_alone(store, readin
     assert untouched and set(untouched) < set(stored.inputFiles())
 
 
+@pytest.mark.parametrize("layout", [READINGS, replace(READINGS, partition_by=None)])
+def test_replacing_files_keeps_their_neighbours(store, readings, configure, layout):
+    configure({"spark.sql.files.maxRecordsPerFile": "1"})
+    store.replace_table(layout, readings((1, 1.0), (1, 2.0), (1, 3.0), (None, 4.0)))
+    for value in (1.0, 2.0):
+        with store.new_version() as draft:
+            files = files_holding(draft, value)
+            assert rows(draft.read_files(READINGS, files)) == [(1, value, None)]
+            draft.replace_files(READINGS, readings((2, -value)), files)
+    stored = store.snapshot().read(READINGS)
+    assert rows(stored, "period", "value") == [(None, 4.0), (1, 3.0), (2, -2.0), (2, -1.0)]
+    assert store.snapshot(1).read(READINGS).count() == 4
+    assert store.unused_loads(READINGS, versions_kept=1) == []
+
+
+def test_a_partition_that_lost_a_file_can_be_streamed_and_replaced(store, readings, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "1"})
+    store.replace_table(READINGS, readings((1, 1.0), (1, 2.0), (1, 3.0), (2, 4.0)))
+    with store.new_version() as draft:
+        draft.replace_files(READINGS, readings(), files_holding(draft, 1.0))
+    stored, streamed = store.snapshot(), []
+    assert rows(stored.read_partitions(READINGS, [1]), "value") == [(2.0,), (3.0,)]
+    assert stored.loads_per_partition(READINGS) == {1: 1, 2: 1}
+
+    writer = stored.stream(READINGS).writeStream.trigger(availableNow=True)
+    writer.foreachBatch(lambda batch, _: streamed.extend(rows(batch))).start().awaitTermination()
+    assert streamed == [(1, 2.0, None), (1, 3.0, None), (2, 4.0, None)]
+
+    with store.new_version() as draft:
+        draft.replace_partitions(READINGS, readings((1, 9.0)), [1])
+    assert rows(store.snapshot().read(READINGS), "value") == [(4.0,), (9.0,)]
+
+
 def test_rows_outside_the_replaced_partitions_are_refused(store, readings):
     with pytest.raises(ValueError, match="period=3"), store.new_version() as draft:
         draft.replace_partitions(READINGS, readings((3, 1.0)), [1])

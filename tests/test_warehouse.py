@@ -5,7 +5,7 @@ import pytest
 from ledgerwright import FiscalCalendar, open_ledger, tables
 from ledgerwright.operators import checks, postings, reports
 from ledgerwright.plans import loading as jobs
-from ledgerwright.warehouse import loading, totals
+from ledgerwright.warehouse import loading, maintenance, totals
 from ledgerwright.warehouse.verification import VerificationError
 from tests.support.comparison import rows
 from tests.support.ledgers import CASH, MASTER_DATA, RENT, document, entry, line
@@ -96,6 +96,24 @@ def test_an_upsert_replaces_whole_documents_even_across_periods(spark, make, sto
     ]
 
 
+def test_an_upsert_rewrites_only_the_files_of_the_documents_it_replaces(make, store, configure):
+    def upsert(*lines):
+        before = set(store.snapshot().read(tables.POSTINGS).inputFiles())
+        with store.new_version() as draft:
+            maintenance.upsert_documents(draft, make.ledger(list(lines)).postings)
+        after = set(store.snapshot().read(tables.POSTINGS).inputFiles())
+        return {"dropped": len(before - after), "written": len(after - before)}
+
+    configure({"spark.sql.files.maxRecordsPerFile": "2"})
+    assert upsert(*[line(n, 1, RENT, "D", "1.00") for n in range(8)])["written"] == 4
+    assert upsert(line(8, 1, RENT, "D", "1.00")) == {"dropped": 0, "written": 1}
+    assert upsert(line(3, 1, RENT, "D", "2.00")) == {"dropped": 1, "written": 1}
+    assert upsert() == {"dropped": 0, "written": 0}
+    assert rows(store.snapshot().read(tables.POSTINGS), "document_number", "amount_local") == [
+        (f"{n:010d}", "2.00" if n == 3 else "1.00") for n in range(9)
+    ]
+
+
 def test_an_upsert_into_a_refreshed_warehouse_uses_its_keys(spark, make, store):
     jobs.refresh_warehouse(spark, make.folder(source_documents=[document(1)]), store.root)
     later = make.folder(source_documents=[document(2)])
