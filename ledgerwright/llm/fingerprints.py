@@ -10,6 +10,7 @@ to escape it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,11 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwright.llm.columns import bind, spare_name, text_or_empty
-from ledgerwright.sources.scratch import materialize
+from ledgerwright.sources.scratch import materialize, release
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 # A lexicon of up to this many 8-byte hashes is broadcast; a larger one is joined by a shuffle.
 _BROADCAST_TERMS = 2_000_000
+# A text with more than this share of common terms may be one of the copies that made them common.
+_CROWDED_SHARE = 0.75
+# Fewer lexicon terms than this say too little about a text, as one edit may have brought them all.
+_FEWEST_TERMS = 4
 
 
 @dataclass(frozen=True)
@@ -39,15 +44,33 @@ def build_lexicon(docs: DataFrame, min_idf: float = 2.3, max_idf: float = 10.0)
     Terms are lower-cased runs of letters and digits. The frequency is ln(rows / rows with the
     term), over all rows, repeated and empty ones included. The default band keeps what is in at
     most a tenth and at least one in 22,000 of them, so the lexicon stops growing with the corpus.
+
+    A large group of copies or near copies makes all terms of its text common. So the common terms
+    are counted again without the texts that consist mostly of them, and those that are then no
+    longer common belong to the lexicon too, whatever share of the rows the group holds.
     """
-    idf = F.log(F.lit(docs.count()) / F.col("count"))
-    return materialize(
+    n_rows = docs.count()
+    idf = F.log(F.lit(n_rows) / F.col("count"))
+    counted = materialize(
         docs.select(F.explode(_distinct_terms()).alias("term"))
         .groupBy(F.xxhash64("term").alias("term"))
         .count()
-        .where(idf.between(min_idf, max_idf))
-        .select("term")
+        .where(idf <= max_idf)
+    )
+    common = counted.where(idf < min_idf)
+    crowded = materialize(_crowded_texts(docs, common.select("term")))
+    other_rows = n_rows - (crowded.agg(F.sum("copies")).first()[0] or 0)
+    only_copied = (
+        crowded.select(F.explode("terms").alias("term"), "copies")
+        .groupBy("term")
+        .agg(F.sum("copies").alias("copies"))
+        .join(common, "term")
+        .where(F.col("count") - F.col("copies") <= other_rows * math.exp(-min_idf))
     )
+    in_band = counted.where(idf >= min_idf)
+    lexicon = materialize(in_band.select("term").union(only_copied.select("term")))
+    release(counted, crowded)
+    return lexicon
 
 
 def fingerprint(
@@ -58,34 +81,38 @@ def fingerprint(
 ) -> DataFrame:
     """Each document with a ``fingerprint`` in place of its ``text``.
 
-    Equal texts have equal fingerprints. A text without lexicon terms, such as a null or empty one,
+    Equal texts have equal fingerprints. A text with hardly any lexicon terms, such as one of filler
+    words alone, is signed by all of its terms. One without any term, such as a null or empty text,
     is hashed as it stands, so it is like equal texts only. Rows equal in ``keys`` and ``text`` give
     one row, with the other columns of any of them. Documents that are already partitioned by a key
     are not shuffled, as long as the lexicon is small enough to broadcast.
     """
-    if lexicon.count() <= _BROADCAST_TERMS:
-        lexicon = F.broadcast(lexicon)
+    lexicon = _broadcast_if_small(lexicon)
     work = spare_name(docs)
-    text_hash, others, position, term, known = (f"{work}_{part}" for part in "hoptk")
+    text_hash, others, position, term, known, all_terms = (f"{work}_{part}" for part in "hoptka")
     passed_on = docs.drop(*keys, "text", "fingerprint").columns
-    # Every document keeps its first term's row, which alone carries the other columns.
+    # Every document keeps its first term's row, which alone carries the other columns and terms.
     is_first = F.coalesce(position, F.lit(0)) == 0
+    signed = F.when(F.size(term) >= _FEWEST_TERMS, F.col(term)).otherwise(F.col(all_terms))
     return (
         docs.select(
             *keys,
-            "text",
+            _term_hashes().alias(all_terms),
             F.xxhash64(text_or_empty()).alias(text_hash),
             F.struct(*[f"`{name}`" for name in passed_on]).alias(others),
         )
-        .select("*", F.posexplode_outer(_distinct_terms()).alias(position, term))
-        .join(lexicon.select(F.col("term").alias(known)), F.xxhash64(term) == F.col(known), "left")
+        .select("*", F.posexplode_outer(all_terms).alias(position, term))
+        .withColumn(all_terms, F.when(is_first, F.col(all_terms)))
+        .join(lexicon.select(F.col("term").alias(known)), F.col(term) == F.col(known), "left")
         .where(F.col(known).isNotNull() | is_first)
         .withColumn(others, F.when(is_first, F.col(others)))
         .groupBy(text_hash, *keys)
         .agg(
             F.first(others, ignorenulls=True).alias(others),
-            F.sort_array(F.collect_set(known)).alias(term),
+            F.first(all_terms, ignorenulls=True).alias(all_terms),
+            F.collect_set(known).alias(term),
         )
+        .withColumn(term, F.sort_array(signed))
         .select(
             *keys,
             f"{others}.*",
@@ -111,6 +138,29 @@ def _distinct_terms() -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_TERM), 0))
 
 
+def _term_hashes() -> Column:
+    return F.transform(_distinct_terms(), lambda term: F.xxhash64(term))
+
+
+def _broadcast_if_small(terms: DataFrame) -> DataFrame:
+    return F.broadcast(terms) if terms.count() <= _BROADCAST_TERMS else terms
+
+
+def _crowded_texts(docs: DataFrame, common: DataFrame) -> DataFrame:
+    """The common ``terms`` and number of ``copies`` of each text that has few other terms."""
+    return (
+        docs.select(F.xxhash64(text_or_empty()).alias("text"), _term_hashes().alias("terms"))
+        .withColumn("n_terms", F.size("terms"))
+        # A plain explode would have Spark split each text again, only to skip the empty ones.
+        .select("text", "n_terms", F.explode_outer("terms").alias("term"))
+        .join(_broadcast_if_small(common), "term")
+        .groupBy("text", "n_terms")
+        .agg(F.collect_set("term").alias("terms"), F.count("*").alias("count"))
+        .where(F.size("terms") > F.col("n_terms") * _CROWDED_SHARE)
+        .select("terms", (F.col("count") / F.size("terms")).cast("long").alias("copies"))
+    )
+
+
 def _signatures(terms: Column, text_hash: Column, subsets: Subsets) -> Column:
     """In hex, joined by dashes: 64 bits for the whole lexicon, then 32 or none for each subset."""
     whole = F.when(F.size(terms) > 0, F.xxhash64(terms)).otherwise(text_hash)

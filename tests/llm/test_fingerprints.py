@@ -55,6 +55,37 @@ def test_likeness_falls_as_edits_grow(spark, lexicon, n_words):
     assert 1 > slight > 0.7 > heavy > 0.05 > unrelated
 
 
+@pytest.mark.parametrize("n_others", [200, 10, 0])
+def test_near_copies_stay_alike_when_they_are_a_third_of_the_rows_or_more(spark, n_others):
+    text, draw = f"the {prose(500, 150)}", random.Random(1)
+    near = [edited(text, 1, draw) for _ in range(80)]
+    lexicon = build_lexicon(corpus(spark, [*BACKGROUND[:n_others], *near, *[text] * 20]))
+    retyped = text.upper().replace(" ", "  ")
+    new_ending = " ".join([*text.split()[:100], prose(1, 50)])
+    same, heavy, unrelated, *slight = likeness_to_first(
+        spark, lexicon, [text, retyped, new_ending, BACKGROUND[0], *near[:10]]
+    )
+    assert same == 1
+    assert min(slight) > 0.7 > heavy > 0.05 > unrelated
+
+
+def test_groups_of_copies_keep_their_terms_but_not_their_filler(spark):
+    copied = [prose(500, 150), prose(501, 40)]
+    texts = [*BACKGROUND, *[f"the {text}" for text in copied] * 200]
+    found = set(rows(build_lexicon(corpus(spark, texts))))
+    terms = [(term,) for term in set(re.findall(r"\w+", " ".join(["the", *copied])))]
+    hashes = spark.createDataFrame(terms, "term string").select("term", F.xxhash64("term"))
+    assert [term for term, hashed in rows(hashes) if (hashed,) not in found] == ["the"]
+
+
+def test_near_copies_of_a_text_of_filler_words_are_alike(spark):
+    filler = " ".join(f"filler{n}" for n in range(40))
+    lexicon = build_lexicon(corpus(spark, [f"{filler} {text}" for text in BACKGROUND]))
+    others = [f" {filler.upper()}", f"{filler} {prose(1, 1)}", BACKGROUND[0]]
+    same, slight, unrelated = likeness_to_first(spark, lexicon, [filler, *others])
+    assert same == 1 > slight > 0.7 > 0.05 > unrelated
+
+
 def test_a_text_without_lexicon_terms_is_like_equal_texts_only(spark, lexicon):
     assert likeness_to_first(spark, lexicon, [None, "", "the", " "]) == [1.0, 0.0, 0.0]
 
