@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerwright.distributed.clearing import clear_latest_first, pair_off
 from ledgerwright.distributed.joins import first_per_key, join_back
-from ledgerwright.distributed.ordered import in_order, row_number, running_sum
+from ledgerwright.distributed.ordered import following, in_order, row_number, running_sum
 from ledgerwright.functions.lines import (
     PAYABLES,
     RECEIVABLES,
@@ -23,7 +23,7 @@ from ledgerwright.functions.lines import (
     is_positive,
     on_statement_line,
 )
-from ledgerwright.functions.money import AMOUNT, or_zero, total
+from ledgerwright.functions.money import AMOUNT, difference, or_zero, total
 from ledgerwright.functions.text import match_reference
 from ledgerwright.ledger import Ledger
 from ledgerwright.operators.cleaning import distinct_lines, union_all
@@ -55,15 +55,27 @@ def unreferenced_payment_matching(ledger: Ledger, tolerance_percent: int = 3) ->
     """
     items = materialize(_open_items(ledger))
     proposals = []
+    # The number of proposals there were when the oldest bills last had nothing more to offer.
+    settled = None
     small_difference = partial(_small_difference, percent=tolerance_percent)
-    for match in (_same_amount, _oldest_bills, _neighbouring_bills, small_difference, _spread):
-        while not (matched := materialize(match(items))).isEmpty():
+    # A search that takes bills from between others may leave oldest ones that add up to a payment.
+    searches = (_oldest_bills, _neighbouring_bills, _oldest_bills, small_difference, _oldest_bills)
+    for match in (_same_amount, *searches, _spread):
+        searched = items
+        if match is _oldest_bills and settled is not None:
+            if not proposals[settled:]:
+                continue
+            searched = _of_partners(items, union_all(proposals[settled:]))
+        while not (matched := materialize(match(searched))).isEmpty():
             proposals.append(matched)
             used = matched.select(F.inline(F.array("bill", "payment"))).select(*LINE_KEY)
             items = materialize(items.join(used, LINE_KEY, "left_anti"))
-            # In the other two searches, a payment that lost its bills to another may try again.
-            if match in (_same_amount, _oldest_bills, _spread):
+            # These two find all in one pass. In the others, a match may make way for another.
+            if match in (_same_amount, _spread):
                 break
+            searched = _of_partners(items, matched)
+        if match is _oldest_bills:
+            settled = len(proposals)
     unmatched = items.where("is_payment").select(
         *_PARTNER, _item().alias("payment"), F.lit("unmatched").alias("basis")
     )
@@ -131,9 +143,12 @@ def _paired(items: DataFrame, by: str, bill: Column) -> DataFrame:
     return pair_off(items, [*_PARTNER, by], _IN_TIME, bill).withColumn("payment", _item())
 
 
+def _of_partners(items: DataFrame, partners: DataFrame) -> DataFrame:
+    return join_back(items, partners.select(*_PARTNER).distinct(), _PARTNER, "left_semi")
+
+
 def _of_paying_partners(items: DataFrame) -> DataFrame:
-    paying = items.where("is_payment").select(*_PARTNER).distinct()
-    return join_back(items, paying, _PARTNER, "left_semi")
+    return _of_partners(items, items.where("is_payment"))
 
 
 def _same_amount(items: DataFrame) -> DataFrame:
@@ -141,19 +156,53 @@ def _same_amount(items: DataFrame) -> DataFrame:
 
 
 def _oldest_bills(items: DataFrame) -> DataFrame:
-    """Payments that clear an account up to some bill, however many bills that takes."""
-    bills = _of_paying_partners(items).where("is_bill")
-    bills = in_order(bills, _PARTNER, _IN_TIME, owed=running_sum("amount"))
-    ends = bills.select(*_PARTNER, _item().alias("last"), F.col("owed").alias("amount"))
-    fitting = (
-        items.where("is_payment")
-        .select(*_PARTNER, "amount", _item().alias("payment"))
-        .transform(join_back, ends, [*_PARTNER, "amount"])
-        .where(F.col("last") < F.col("payment"))
-    )
-    earliest = first_per_key(fitting, _PARTNER, "payment").drop("amount")
-    pairs = join_back(bills.withColumn("bill", _item()), earliest, _PARTNER)
-    return _whole_bills(pairs.where(F.col("bill") <= F.col("last")), "several_bills")
+    """Payments that in turn clear an account up to some bill, however many bills that takes."""
+    summed = in_order(
+        _of_paying_partners(items),
+        _PARTNER,
+        _IN_TIME,
+        owed=running_sum(F.when(F.col("is_bill"), F.col("amount"))),
+        paid=running_sum(F.when(F.col("is_payment"), F.col("amount"))),
+    )
+    bills = summed.where("is_bill").select(*_PARTNER, "owed", _item().alias("bill"))
+    payments = summed.where("is_payment").select(
+        *_PARTNER, "owed", "paid", _item().alias("payment")
+    )
+    clearing = materialize(_clearing_in_turn(payments, bills))
+    pairs = join_back(_of_partners(bills, clearing), clearing, [*_PARTNER, "owed"], "left")
+    if clearing.isEmpty():
+        return _whole_bills(pairs.limit(0), "several_bills")
+    pairs = in_order(pairs, _PARTNER, ["owed"], paid_by=following("payment", includes_own=True))
+    pairs = pairs.withColumn("payment", F.col("paid_by")).dropna(subset="payment")
+    return _whole_bills(pairs, "several_bills")
+
+
+def _clearing_in_turn(payments: DataFrame, bills: DataFrame) -> DataFrame:
+    """Each partner's earliest ``payment`` that equals a sum of its oldest bills, and the payments
+    after it for as long as they do so too, with the running sum ``owed`` that each clears up to."""
+    ends = bills.select(*_PARTNER, F.col("owed").alias("end"), F.lit(True).alias("ends_bill"))
+    payment, amount, owed = F.col("payment"), F.col("payment.amount"), F.col("owed")
+
+    def ending_at(rows: DataFrame, end: Column) -> DataFrame:
+        found = join_back(rows.withColumn("end", end), ends, [*_PARTNER, "end"], "left")
+        return found.withColumn("fits", F.col("ends_bill").isNotNull() & (F.col("end") <= owed))
+
+    earliest = first_per_key(ending_at(payments, amount).where("fits"), _PARTNER, "payment").select(
+        *_PARTNER, payment.alias("first"), difference("paid", amount).alias("passed_over")
+    )
+    from_first = join_back(payments, earliest, _PARTNER)
+    placed = materialize(ending_at(from_first, difference("paid", "passed_over")))
+    first = F.col("first")
+    # A payment that was passed over has the first claim on bills before it that are still open.
+    may_claim = (payment < first) & (owed > first.amount)
+    stop = F.when(may_claim, first).when((payment > first) & ~F.col("fits"), payment)
+    stops = placed.groupBy(*_PARTNER).agg(F.min(stop).alias("stop"))
+    follows = (payment > first) & (F.col("stop").isNull() | (payment < F.col("stop")))
+    return (
+        join_back(placed, stops, _PARTNER)
+        .where((payment == first) | follows)
+        .select(*_PARTNER, "payment", F.col("end").alias("owed"))
+    )
 
 
 def _neighbouring_bills(items: DataFrame) -> DataFrame:

@@ -83,6 +83,50 @@ def test_sums_repeated_amounts_and_later_bills_do_not_mislead(make):
     ]
 
 
+def test_every_payment_of_the_oldest_open_bills_finds_them(make):
+    # Each partner's items in date order; payments are negative.
+    partners = {
+        1: [*[10] * 9, *[20] * 9, 4000, -90, -180],
+        2: [*[10] * 7, -70, *[10] * 7, -70, *[10] * 7, 4000, -5, -70],
+        3: [*[10] * 7, *[21] * 7, -147, -70, *[21] * 7, -147],
+        4: [1000, *[20] * 7, 4000, -980, -140],
+        5: [*[10] * 7, -70, -140, *[20] * 7],
+    }
+    lines = [
+        line(
+            100 * partner + n,
+            1,
+            DEBTORS,
+            "D" if amount > 0 else "C",
+            f"{abs(amount)}.00",
+            f"2024-01-{n:02d}",
+            cost_center_key=partner,
+        )
+        for partner, amounts in partners.items()
+        for n, amount in enumerate(amounts, start=1)
+    ]
+
+    def settles(payment, first, last):
+        return [(payment, bill, "several_bills") for bill in range(first, last + 1)]
+
+    numbers = [F.col(name).cast("int") for name in ("payment_document", "bill_document")]
+    assert rows(unreferenced_payment_matching(make.ledger(lines)), *numbers, "basis") == [
+        *settles(120, 101, 109),
+        *settles(121, 110, 118),
+        *settles(208, 201, 207),
+        *settles(216, 209, 215),
+        (225, 224, "part_payment"),
+        *settles(226, 217, 223),
+        *settles(315, 308, 314),
+        *settles(316, 301, 307),
+        *settles(324, 317, 323),
+        (410, 401, "small_difference"),
+        *settles(411, 402, 408),
+        *settles(508, 501, 507),
+        (509, None, "unmatched"),
+    ]
+
+
 def test_proposals_never_overdraw_a_bill_or_a_payment(spark, awkward_dir):
     proposals = unreferenced_payment_matching(open_ledger(spark, awkward_dir)).dropna().toPandas()
     assert len(proposals) and (proposals.days >= 0).all() and (proposals.applied > 0).all()
