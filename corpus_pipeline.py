@@ -54,9 +54,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The ``doc_id``, token ``ids`` and ``n_tokens`` of every copy. A null text has no tokens."""
+    """The ``doc_id``, token ``ids`` and ``n_tokens`` of every copy. A null text has no tokens.
+
+    The ids are decoded again, and ``decoded_sha256`` is the digest of the bytes that they give.
+    """
+    jobs.keep_batches_small(spark)
     ranks = read_ranks(vocabulary_file(jobs.ENCODING_VOCABULARY))
-    return bpe.encode(docs, ranks).withColumn("n_tokens", F.size("ids").cast("long"))
+    encoded = bpe.encode(docs, ranks).withColumn("tokens", F.col("ids"))
+    return bpe.decode(encoded, ranks).select(
+        "doc_id",
+        F.col("tokens").alias("ids"),
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [

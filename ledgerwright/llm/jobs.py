@@ -37,12 +37,16 @@ def reference_sql(name: str) -> str:
     return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Encoding and decoding each hold a batch at the same time, so keep them small by default."""
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "16m"))
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode every text and decode it again, with digests of the ids and of the decoded bytes."""
-    # Encoding and decoding each hold a batch at the same time, so keep batches small by default.
-    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "16m"))
+    keep_batches_small(spark)
     ranks = read_ranks(vocabulary_file(ENCODING_VOCABULARY, tokenizer_dir))
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), ranks).withColumns(
         {"n_tokens": F.size("ids").cast("long"), "ids_sha256": _ids_sha256(F.col("ids"))}

@@ -77,6 +77,11 @@ def test_every_copy_in_the_mix_is_encoded(stages):
     )
 
 
+def test_the_last_stage_decodes_every_copy_to_its_text(stages):
+    mixed, encoded = stages[-2:]
+    assert rows(encoded, "doc_id", "decoded_sha256") == rows(mixed, "doc_id", F.sha2("text", 256))
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     found = corpus_pipeline.run(spark, write_tables(spark, tmp_path, {}, []))
-    assert (found.columns, rows(found)) == (["doc_id", "ids", "n_tokens"], [])
+    assert (found.columns, rows(found)) == (["doc_id", "ids", "n_tokens", "decoded_sha256"], [])
