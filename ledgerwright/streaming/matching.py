@@ -17,6 +17,7 @@ from ledgerwright.functions.lines import is_credit, is_positive
 from ledgerwright.functions.money import AMOUNT, TOTAL
 from ledgerwright.ledger import Ledger
 from ledgerwright.operators.checks import balance_figures
+from ledgerwright.operators.cleaning import per_document, union_all
 from ledgerwright.operators.receivables import (
     SETTLEMENT_KEY,
     SETTLEMENT_TIME,
@@ -80,15 +81,15 @@ def track_unbalanced_documents(ledger: Ledger, store: Store) -> DataStreamWriter
         arrived = materialize(batch)
         ranges = _DOCUMENT_LINES.append(draft, arrived)
         touched = arrived.select("document_number").distinct()
-        unbalanced = (
-            join_back(_DOCUMENT_LINES.read(draft, ranges), touched, touched.columns, "left_semi")
-            .distinct()
-            .groupBy("document_number")
-            .agg(*balance_figures())
-            .where(F.col("variance") != 0)
+        # The published version does not hold this batch yet, so its own lines need no join.
+        stored = _DOCUMENT_LINES.read(store.snapshot(), ranges)
+        earlier = materialize(join_back(stored, touched, touched.columns, "left_semi"))
+        documents = per_document(
+            union_all([arrived, earlier]), ["debit_credit", "amount_local"], *balance_figures()
         )
-        listed = UNBALANCED_DOCUMENTS.read(draft, ranges).join(touched, "document_number")
-        UNBALANCED_DOCUMENTS.upsert(draft, unbalanced, removed=listed)
+        continued = earlier.select("document_number").distinct()
+        listed = UNBALANCED_DOCUMENTS.read(draft, ranges).join(continued, "document_number")
+        UNBALANCED_DOCUMENTS.upsert(draft, documents.where(F.col("variance") != 0), removed=listed)
 
     return to_store(ledger.postings.select(*_DOCUMENT_LINES.table.columns), store, apply)
 
