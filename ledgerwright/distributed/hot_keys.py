@@ -2,11 +2,13 @@
 
 Chained aggregations are safe under skew because each merges rows before it shuffles them, but each
 has a shuffle of its own. Partitioning once by the common key needs only one, yet sends all rows of
-a hot key to one task. A count over the key column alone tells which route a key must take.
+a hot key to one task. A count over the key column alone tells which route a key must take, and
+how many tasks the rows need.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -15,13 +17,18 @@ from pyspark.sql import functions as F
 from ledgerwright.distributed.joins import first_per_key
 from ledgerwright.session import shuffle_partitions
 
+ROWS_PER_TASK = 250_000
+
 _BUCKETS_PER_PARTITION = 64
 
 
-def per_key(rows: DataFrame, key: str, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def per_key(
+    rows: DataFrame, key: str | Sequence[str], work: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The result of ``work``, which must never combine rows of different keys."""
-    ordinary, hot = _split_hot(rows, [key])
-    result = work(ordinary.repartition(key))
+    columns = [key] if isinstance(key, str) else key
+    ordinary, hot, size = _split_hot(rows, columns)
+    result = work(_spread(ordinary, columns, size))
     return result if hot is None else result.unionByName(work(hot))
 
 
@@ -30,7 +37,7 @@ def distinct_in_order(rows: DataFrame, key: Sequence[str], order: Sequence[str])
 
     Rows that agree in ``key`` must be copies.
     """
-    ordinary, hot = _split_hot(rows, key)
+    ordinary, hot, _ = _split_hot(rows, key)
     few_copies = ordinary if hot is None else ordinary.unionByName(hot.distinct())
     columns = [*order, *key]
     # The one sort serves both to find the copies and to order the result.
@@ -38,14 +45,32 @@ def distinct_in_order(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     return once.sortWithinPartitions(*columns)
 
 
-def _split_hot(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of keys that may fill half a partition, if any."""
+def _spread(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
+    """Partition ``size`` rows by key, so that a task gets about ``ROWS_PER_TASK`` at most.
+
+    Spark sizes partitions by their compressed bytes, a small part of what a hash table of their
+    rows takes, and never makes more than the session names. Only few rows are left to it.
+    """
+    spark = rows.sparkSession
+    tasks, partitions = math.ceil(size / ROWS_PER_TASK), shuffle_partitions(spark)
+    if tasks <= min(partitions, spark.sparkContext.defaultParallelism):
+        return rows.repartition(*key)
+    return rows.repartition(max(tasks, partitions), *key)
+
+
+def _split_hot(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None, int]:
+    """The rows of ordinary keys, those of hot keys if any, and the number of the ordinary rows.
+
+    A key is hot if it may fill half a partition or a whole task.
+    """
     partitions = shuffle_partitions(rows.sparkSession)
-    bucket = F.pmod(F.xxhash64(*key), F.lit(partitions * _BUCKETS_PER_PARTITION))
-    counts = rows.groupBy(bucket.alias("bucket")).count()
-    is_heavy = F.col("count") * (2 * partitions) > counts.agg(F.sum("count")).scalar()
-    # Fewer than two buckets per partition can be that heavy.
-    heavy = [row.bucket for row in counts.where(is_heavy).collect()]
+    buckets = partitions * _BUCKETS_PER_PARTITION
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
+    counts = dict(rows.groupBy(bucket.alias("bucket")).count().collect())
+    size = sum(counts.values())
+    most = min(size / (2 * partitions), size / buckets + ROWS_PER_TASK)
+    heavy = [number for number, count in counts.items() if count > most]
     if not heavy:
-        return rows, None
-    return rows.where(~bucket.isin(heavy)), rows.where(bucket.isin(heavy))
+        return rows, None, size
+    is_hot = bucket.isin(heavy)
+    return rows.where(~is_hot), rows.where(is_hot), size - sum(map(counts.get, heavy))
