@@ -79,7 +79,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
     labels = materialize(union_all(found))
     cycles = labels.groupBy("component").count().where(F.col("count") > 1)
-    return join_back(labels, cycles, ["component"], "left_semi")
+    return join_back(labels, _shuffled(cycles), ["component"], "left_semi")
 
 
 def _split_by_reach(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -94,12 +94,12 @@ def _split_by_reach(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     )
     reach = materialize(
         ancestors.select("node", F.col("label").alias("ancestor")).join(
-            descendants.select("node", F.col("label").alias("descendant")), "node"
+            _shuffled(descendants).select("node", F.col("label").alias("descendant")), "node"
         )
     )
     release(ancestors, descendants)
     is_settled = F.col("ancestor") == F.col("descendant")
-    open_nodes = reach.where(~is_settled)
+    open_nodes = _shuffled(reach.where(~is_settled))
     remaining = edges.join(open_nodes.withColumnRenamed("node", "source"), "source").join(
         open_nodes.withColumnRenamed("node", "target"), ["target", "ancestor", "descendant"]
     )
@@ -128,7 +128,7 @@ def _first_ancestors(edges: DataFrame, seed: int) -> DataFrame:
                 labels.select("far", "node", F.lit(True)).toDF("source", "target", "is_far"),
             ]
         )
-        heard = paths.join(labels.withColumnRenamed("node", "source"), "source").select(
+        heard = paths.join(_shuffled(labels).withColumnRenamed("node", "source"), "source").select(
             F.col("target").alias("node"),
             "label",
             F.when(F.col("is_far"), F.col("far")).alias("far"),
@@ -162,10 +162,20 @@ def _trimmed(edges: DataFrame) -> DataFrame:
 def _without_dead_ends(edges: DataFrame) -> DataFrame:
     """Drop the edges from nodes that nothing reaches and to nodes that lead nowhere."""
     for end in ("source", "target"):
-        edges = join_back(edges, _reversed(edges).select(end).distinct(), [end], "left_semi")
+        passable = _shuffled(_reversed(edges).select(end).distinct())
+        edges = join_back(edges, passable, [end], "left_semi")
     return edges
 
 
+def _shuffled(nodes: DataFrame) -> DataFrame:
+    """Have a join with these rows shuffle both sides.
+
+    Stored node ids are small enough to be broadcast even for a large graph, which would then go
+    through the driver again in every pass.
+    """
+    return nodes.hint("merge")
+
+
 def _reversed(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("target").alias("source"), F.col("source").alias("target"))
 

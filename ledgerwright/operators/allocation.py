@@ -92,7 +92,7 @@ def allocation_loops(ledger: Ledger) -> DataFrame:
     edges = materialize(counted_rules(ledger).drop("weight").toDF("source", "target"))
     codes = ledger.cost_centers.select(F.col("cost_center_key").alias("node"), "cost_center")
     members = materialize(strong_components(edges).join(codes, "node"))
-    labels = members.select("node", "component")
+    labels = members.select("node", "component").hint("merge")
     exits = (
         edges.join(labels.toDF("source", "component"), "source")
         .join(labels.toDF("target", "component"), ["target", "component"], "left_anti")

@@ -2,11 +2,13 @@
 
 import re
 
+import pyarrow.dataset
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerwright.distributed import hot_keys
-from ledgerwright.operators import checks
+from ledgerwright.operators import allocation, checks
 from tests.support.comparison import rows
 from tests.support.ledgers import RENT, line
 
@@ -38,3 +40,24 @@ def test_a_key_that_fills_a_task_is_hot_however_small_its_share(spark, small_tas
     parts = []
     hot_keys.per_key(keys, "key", lambda part: parts.append(part) or part)
     assert [part.where("key = 0").count() for part in parts] == [0, 200]
+
+
+@pytest.fixture
+def steps(spark, monkeypatch):
+    """The plan, columns and row count of everything that a job stores along the way."""
+    stored, save = [], DataFrameWriter.save
+
+    def recording_save(writer, path):
+        save(writer, path)
+        size = pyarrow.dataset.dataset(path.removeprefix("file:")).count_rows()
+        stored.append((plan_of(writer._df), writer._df.columns, size))
+
+    monkeypatch.setattr(DataFrameWriter, "save", recording_save)
+    return stored
+
+
+def test_no_pass_of_the_search_for_loops_broadcasts_the_graph(make, steps):
+    ledger = make.ledger(allocation_rules=[(1, 2, 5), (2, 1, 1), (2, 3, 3)])
+    assert rows(allocation.allocation_loops(ledger), "cost_center") == [("K2",), ("K3",)]
+    passes = [plan for plan, _, _ in steps if "cost_center" not in plan]
+    assert len(passes) > 5 and not any("Broadcast" in plan for plan in passes)
