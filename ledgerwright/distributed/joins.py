@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerwright.session import shuffle_partitions
 
+_BITMAP_WORDS = 2**20
+
 
 def join_back(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -24,6 +26,24 @@ def join_back(
     return rows.join(summary.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in ``wanted``, and all others, without shuffling either.
+
+    The wanted keys are hashed into a bitmap of fixed size, which can be broadcast however many they
+    are. No wanted row is missed, but other keys share their bits, the more so the fuller it is.
+    The key columns must have the same types on both sides.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, 64).cast("int"))
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(is_set).select(*rows.columns), marked.where(~is_set).select(*rows.columns)
+
+
 def join_many_to_many(
     left: DataFrame, right: DataFrame, keys: Sequence[str], per_piece: int = 64
 ) -> DataFrame:

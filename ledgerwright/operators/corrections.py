@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwright.distributed.graphs import connected_components
-from ledgerwright.distributed.joins import join_back
+from ledgerwright.distributed.hot_keys import per_key
+from ledgerwright.distributed.joins import join_back, split_by_keys
 from ledgerwright.distributed.ordered import in_order, row_number
 from ledgerwright.functions.lines import is_credit, is_debit, line_count
 from ledgerwright.ledger import Ledger
@@ -33,12 +34,11 @@ def reversal_pairs(ledger: Ledger) -> DataFrame:
         )
     )
     # Few transfers were ever made in both directions, and only those need sorting.
-    two_way = (
-        transfers.groupBy(*transfer)
-        .agg((F.min("direction") != F.max("direction")).alias("is_two_way"))
-        .where("is_two_way")
-    )
-    candidates = join_back(transfers, two_way, transfer, "left_semi")
+    is_two_way = (F.min("direction") != F.max("direction")).alias("is_two_way")
+    directions = per_key(transfers, transfer, lambda part: part.groupBy(*transfer).agg(is_two_way))
+    two_way = materialize(directions.where("is_two_way"))
+    likely, _ = split_by_keys(transfers, two_way, transfer)
+    candidates = join_back(likely, two_way, transfer, "left_semi")
     return (
         in_order(candidates, [*transfer, "direction"], ["document_number"], turn=row_number())
         .groupBy(*transfer, "turn")

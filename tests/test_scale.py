@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from ledgerwright.distributed import hot_keys
-from ledgerwright.operators import allocation, checks
+from ledgerwright.distributed import hot_keys, joins
+from ledgerwright.operators import allocation, checks, corrections
 from tests.support.comparison import rows
-from tests.support.ledgers import RENT, line
+from tests.support.ledgers import CASH, RENT, entry, line
 
 
 def plan_of(frame) -> str:
@@ -61,3 +61,27 @@ def test_no_pass_of_the_search_for_loops_broadcasts_the_graph(make, steps):
     assert rows(allocation.allocation_loops(ledger), "cost_center") == [("K2",), ("K3",)]
     passes = [plan for plan, _, _ in steps if "cost_center" not in plan]
     assert len(passes) > 5 and not any("Broadcast" in plan for plan in passes)
+
+
+@pytest.fixture
+def transfers(make):
+    """A thousand documents of different amounts, but for the last, which reverses the first."""
+    lines = [row for n in range(1, 1_000) for row in entry(n, RENT, CASH, f"{n}.00")]
+    return make.ledger(lines + entry(1_000, CASH, RENT, "1.00"))
+
+
+def test_reversals_are_sought_in_as_many_tasks_as_the_rows_need(transfers, small_tasks, steps):
+    pairs = corrections.reversal_pairs(transfers)
+    assert rows(pairs, "first_document", "second_document") == [("0000000001", "0000001000")]
+    plans = "".join(plan for plan, _, _ in steps)
+    assert tasks_by("document_number", plans) == {20}
+    assert tasks_by("company_code_key", plans) == {10}
+
+
+def test_a_split_by_keys_loses_no_row_even_when_keys_share_bits(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", 4)
+    keys = spark.range(2_000).selectExpr("nullif(id, 0) AS key")
+    wanted = keys.where("key IS NULL OR key % 20 = 0")
+    likely, others = (rows(part) for part in joins.split_by_keys(keys, wanted, ["key"]))
+    assert set(rows(wanted)) < set(likely) and len(likely) < 1_000
+    assert len(likely + others) == len(set(likely + others)) == 2_000
