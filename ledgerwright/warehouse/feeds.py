@@ -5,10 +5,12 @@ from __future__ import annotations
 from dataclasses import asdict
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwright.distributed.joins import first_per_key, join_back
+from ledgerwright.distributed.hot_keys import per_key
+from ledgerwright.distributed.joins import first_per_key, join_back, split_by_keys
+from ledgerwright.functions.lines import line_count
 from ledgerwright.ledger import CALENDAR_NOTE, Ledger
 from ledgerwright.operators.checks import document_fault, ledger_balance_check
 from ledgerwright.operators.cleaning import conform, union_all
@@ -49,22 +51,24 @@ def load_all_feeds(source: Ledger, store: Store) -> Snapshot:
     with scratch_scope(), store.new_version() as draft:
         readers = (_source_lines, _message_lines, _extract_lines, _earlier_lines)
         feeds = side_by_side(spark, [partial(read, source, draft) for read in readers])
-        lines = materialize(
+        doubtful, plain = _split_doubtful(
             union_all(
                 conform(rows.withColumn("feed", F.lit(feed)), LOADED_LINES)
                 for feed, rows in zip(FEEDS, feeds)
             )
         )
-        judged = join_back(lines, materialize(_losers(lines)), ["feed", "document_number"], "left")
+        losers = materialize(per_key(doubtful, "document_number", _losers))
+        judged = materialize(join_back(doubtful, losers, ["feed", "document_number"], "left"))
         judged = judged.fillna({"outcome": LOADED})
         writes = [
-            (LOADED_LINES, judged.where(is_loaded)),
+            (LOADED_LINES, union_all([plain, judged.where(is_loaded)])),
             (LINES_SET_ASIDE, judged.where(~is_loaded)),
             *[(dimension, source.read(dimension)) for dimension in MASTER_DATA],
         ]
         side_by_side(spark, [partial(draft.replace_table, *write) for write in writes])
         draft.notes[CALENDAR_NOTE] = asdict(source.calendar)
 
+        lines = plain.unionByName(doubtful)
         received, stored = (rows.groupBy("feed").count() for rows in (lines, line_outcomes(draft)))
         require_same(received, stored, "a feed's lines were lost or doubled")
         balance = ledger_balance_check(Ledger(spark, draft))
@@ -78,9 +82,36 @@ def line_outcomes(snapshot: Snapshot) -> DataFrame:
     return loaded.unionByName(snapshot.read(LINES_SET_ASIDE))
 
 
+def _split_doubtful(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that need a closer look, stored without the ledger's copies, and all others.
+
+    A few columns tell which documents are sound, repeat no line and come from one feed alone. Those
+    are loaded as they are, so their whole lines are shuffled only to be written.
+    """
+    documents = materialize(per_key(lines, "document_number", _doubtful_documents))
+    doubtful, plain = split_by_keys(lines, documents, ["document_number"])
+    is_earlier = F.col("feed") == "ledger"
+    once = doubtful.where(is_earlier).distinct().unionByName(doubtful.where(~is_earlier))
+    return materialize(once), plain
+
+
+def _doubtful_documents(lines: DataFrame) -> DataFrame:
+    is_plain = (
+        document_fault().isNull()
+        & (F.count_distinct("line_item") == line_count())
+        & (F.min(_precedence()) == F.max(_precedence()))
+    )
+    documents = lines.groupBy("document_number").agg(is_plain.alias("is_plain"))
+    return documents.where(~F.col("is_plain")).select("document_number")
+
+
+def _precedence() -> Column:
+    return F.array_position(F.lit(FEEDS), F.col("feed"))
+
+
 def _losers(lines: DataFrame) -> DataFrame:
     """The versions of documents that are not loaded, with their ``outcome``."""
-    is_sound, precedence = F.col("fault").isNull(), F.array_position(F.lit(FEEDS), F.col("feed"))
+    is_sound, precedence = F.col("fault").isNull(), _precedence()
     # The window holds one row per feed.
     first_sound = F.min(F.when(is_sound, precedence)).over(Window.partitionBy("document_number"))
     outcome = F.when(~is_sound, "faulty").when(precedence > first_sound, "superseded")
@@ -101,7 +132,7 @@ def _message_lines(source: Ledger, draft: Draft) -> DataFrame:
     judged = messages.judge_messages(source.read(JOURNAL_MESSAGES), source)
     accepted = _quarantine_refused(judged, draft, messages.REFUSED_MESSAGES)
     last = accepted.groupBy("document_number").agg(F.max("message_id").alias("message_id"))
-    return (
+    return materialize(
         accepted.join(last, last.columns, "left_semi")
         .join(source.cost_centers.select("cost_center", "cost_center_key"), "cost_center", "left")
         .withColumn("fiscal_period_key", source.calendar.period_of("posting_date"))
@@ -113,11 +144,12 @@ def _extract_lines(source: Ledger, draft: Draft) -> DataFrame:
     """Each line as it was last delivered; a document may span files."""
     parsed = extracts.parse_extract_lines(extracts.split_extracts(source.read(POSTING_EXTRACTS)))
     readable = _quarantine_refused(parsed, draft, extracts.REJECTED_EXTRACT_LINES)
-    return first_per_key(readable, LINE_KEY, F.desc("file_id"), F.desc("line_no"))
+    last = first_per_key(readable, LINE_KEY, F.desc("file_id"), F.desc("line_no"))
+    return materialize(conform(last, POSTINGS))
 
 
 def _earlier_lines(source: Ledger, draft: Draft) -> DataFrame:
-    return source.postings.distinct()
+    return source.postings
 
 
 def _quarantine_refused(judged: DataFrame, draft: Draft, quarantine: Table) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerwright.distributed import hot_keys, joins
 from ledgerwright.operators import allocation, checks, corrections
+from ledgerwright.warehouse import feeds
 from tests.support.comparison import rows
 from tests.support.ledgers import CASH, RENT, entry, line
 
@@ -85,3 +86,13 @@ def test_a_split_by_keys_loses_no_row_even_when_keys_share_bits(spark, monkeypat
     likely, others = (rows(part) for part in joins.split_by_keys(keys, wanted, ["key"]))
     assert set(rows(wanted)) < set(likely) and len(likely) < 1_000
     assert len(likely + others) == len(set(likely + others)) == 2_000
+
+
+def test_a_load_stores_only_the_lines_of_doubtful_documents_on_the_way(make, store, steps):
+    sound = [row for n in range(200) for row in entry(n, RENT, CASH, "1.00")]
+    # The last document would balance if its repeated line counted twice.
+    uneven = [line(200, 1, RENT, "D", "2.00"), *[line(200, 2, CASH, "C", "1.00")] * 2]
+    loaded = feeds.load_all_feeds(make.ledger(sound + sound[:2] + uneven), store)
+    outcomes = feeds.line_outcomes(loaded).groupBy("outcome").count()
+    assert rows(outcomes) == [("faulty", 2), ("loaded", 400)]
+    assert max(size for _, columns, size in steps if "line_item" in columns) == 4
