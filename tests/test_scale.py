@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerwright.distributed import hot_keys, joins
-from ledgerwright.operators import allocation, checks, corrections
+from ledgerwright.operators import allocation, checks, corrections, reconciliation
 from ledgerwright.warehouse import feeds
 from tests.support.comparison import rows
 from tests.support.ledgers import CASH, RENT, entry, line
@@ -96,3 +96,9 @@ def test_a_load_stores_only_the_lines_of_doubtful_documents_on_the_way(make, sto
     outcomes = feeds.line_outcomes(loaded).groupBy("outcome").count()
     assert rows(outcomes) == [("faulty", 2), ("loaded", 400)]
     assert max(size for _, columns, size in steps if "line_item" in columns) == 4
+
+
+def test_both_sides_are_reconciled_in_as_many_tasks_as_the_lines_need(transfers, small_tasks):
+    found = reconciliation.source_ledger_reconciliation(transfers)
+    assert tasks_by("document_number", plan_of(found)) == {20}
+    assert rows(found.groupBy("status").count()) == [("ledger_only", 1_000)]
