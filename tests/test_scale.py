@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerwright.distributed import hot_keys, joins
-from ledgerwright.operators import allocation, checks, corrections, reconciliation
+from ledgerwright.operators import allocation, checks, corrections, reconciliation, spend
 from ledgerwright.warehouse import feeds
 from tests.support.comparison import rows
 from tests.support.ledgers import CASH, RENT, entry, line
@@ -102,3 +102,9 @@ def test_both_sides_are_reconciled_in_as_many_tasks_as_the_lines_need(transfers,
     found = reconciliation.source_ledger_reconciliation(transfers)
     assert tasks_by("document_number", plan_of(found)) == {20}
     assert rows(found.groupBy("status").count()) == [("ledger_only", 1_000)]
+
+
+def test_flows_are_shared_out_in_as_many_tasks_as_the_lines_need(transfers, small_tasks):
+    found = spend.account_flow_matrix(transfers)
+    assert tasks_by("document_number", plan_of(found)) == {20}
+    assert rows(found) == [("1000", "6000", 499_500.0, 999), ("6000", "1000", 1.0, 1)]
