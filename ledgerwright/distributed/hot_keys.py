@@ -28,7 +28,7 @@ def per_key(
     """The result of ``work``, which must never combine rows of different keys."""
     columns = [key] if isinstance(key, str) else key
     ordinary, hot, size = _split_hot(rows, columns)
-    result = work(_spread(ordinary, columns, size))
+    result = work(spread(ordinary, columns, size))
     return result if hot is None else result.unionByName(work(hot))
 
 
@@ -45,7 +45,7 @@ def distinct_in_order(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     return once.sortWithinPartitions(*columns)
 
 
-def _spread(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
+def spread(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
     """Partition ``size`` rows by key, so that a task gets about ``ROWS_PER_TASK`` at most.
 
     Spark sizes partitions by their compressed bytes, a small part of what a hash table of their

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwright.distributed.hot_keys import per_key
 from ledgerwright.distributed.joins import first_per_key
 from ledgerwright.functions.conditions import are_present, first_failure
 from ledgerwright.functions.lines import CREDIT, DEBIT, line_count
@@ -36,7 +37,8 @@ _ATTRIBUTES_NEEDED = ("currency", "category")
 
 def current_revisions(documents: DataFrame) -> DataFrame:
     """The highest revision of each document."""
-    return first_per_key(documents, ["document_id"], F.desc("revision"))
+    key = ["document_id"]
+    return per_key(documents, key, lambda part: first_per_key(part, key, F.desc("revision")))
 
 
 def number_documents(documents: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwright.distributed.hot_keys import spread
 from ledgerwright.functions.conditions import first_failure, holds
 from ledgerwright.functions.lines import (
     EXPENSE,
@@ -36,6 +37,9 @@ def source_ledger_reconciliation(ledger: Ledger) -> DataFrame:
     stored = per_document(
         ledger.postings, ["debit_credit", "amount_local"], debit_total().alias("ledger_amount")
     )
+    # The larger table decides the tasks of the join. A side already dealt that way does not move.
+    size = max(ledger.source_documents.count(), ledger.postings.count())
+    source, stored = (spread(side, ["document_number"], size) for side in (source, stored))
     gap = difference("source_amount", "ledger_amount")
     status = first_failure(
         source_only=F.col("ledger_amount").isNotNull(),

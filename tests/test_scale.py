@@ -8,10 +8,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerwright.distributed import hot_keys, joins
-from ledgerwright.operators import allocation, checks, corrections, reconciliation, spend
+from ledgerwright.operators import allocation, checks, corrections, postings, reconciliation, spend
 from ledgerwright.warehouse import feeds
 from tests.support.comparison import rows
-from tests.support.ledgers import CASH, RENT, entry, line
+from tests.support.ledgers import CASH, RENT, document, entry, line
 
 
 def plan_of(frame) -> str:
@@ -104,6 +104,32 @@ def test_both_sides_are_reconciled_in_as_many_tasks_as_the_lines_need(transfers,
     assert rows(found.groupBy("status").count()) == [("ledger_only", 1_000)]
 
 
+def test_the_revisions_of_a_task_do_not_grow_with_the_source(make, small_tasks):
+    for size in (1_000, 2_000):
+        revisions = [document(n, revision=revision) for n in range(size) for revision in (1, 2)]
+        found = postings.current_revisions(make.ledger(source_documents=revisions).source_documents)
+        per_task = [count for _, count in rows(found.groupBy(F.spark_partition_id()).count())]
+        assert rows(found.groupBy("revision").count()) == [(2, size)]
+        assert max(per_task) < 75
+
+
+def test_a_source_larger_than_the_ledger_decides_the_tasks_of_their_join(make, small_tasks):
+    lines = [row for n in range(100) for row in entry(n, RENT, CASH, "100.00")]
+    ledger = make.ledger(lines, source_documents=[document(n) for n in range(2_000)])
+    found = reconciliation.source_ledger_reconciliation(ledger)
+    assert max(count for _, count in rows(found.groupBy(F.spark_partition_id()).count())) < 150
+    assert rows(found.groupBy("status").count()) == [("matched", 100), ("source_only", 1_900)]
+
+
+def test_one_huge_document_does_not_crowd_the_others_into_few_tasks(make, small_tasks):
+    lines = [line(n, 1, RENT, "D", "1.00") for n in range(1, 2_000)]
+    huge = [line(0, item, RENT, "D", "0.25") for item in range(400)]
+    ledger = make.ledger(lines + huge, source_documents=[document(0)])
+    found = reconciliation.source_ledger_reconciliation(ledger)
+    assert max(count for _, count in rows(found.groupBy(F.spark_partition_id()).count())) < 150
+    assert rows(found.groupBy("status").count()) == [("ledger_only", 1_999), ("matched", 1)]
+
+
 def test_flows_are_shared_out_in_as_many_tasks_as_the_lines_need(transfers, small_tasks):
     found = spend.account_flow_matrix(transfers)
     assert tasks_by("document_number", plan_of(found)) == {20}
