@@ -12,6 +12,7 @@ from ledgerwright.distributed.joins import first_per_key, join_as_of_day
 from ledgerwright.distributed.ordered import in_order, row_number, running_sum
 from ledgerwright.functions.lines import (
     document_count,
+    has_side,
     is_credit,
     is_debit,
     is_positive,
@@ -140,7 +141,7 @@ def account_flow_matrix(ledger: Ledger) -> DataFrame:
     first added up per account, so the chart of accounts bounds the work for a document however
     many lines it has.
     """
-    lines = ledger.postings.where(is_positive())
+    lines = ledger.postings.where(has_side() & is_positive())
     return (
         per_key(lines, "document_number", partial(_document_flows, accounts=ledger.accounts))
         .groupBy("credit_account", "debit_account")
@@ -155,12 +156,18 @@ def _document_flows(lines: DataFrame, accounts: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("amount_local").cast("double")).alias("amount"))
         .join(accounts, "gl_account_key")
     )
-    debited = account_totals.where(is_debit()).select(
-        "document_number", F.col("gl_account").alias("debit_account"), "amount"
+    # A window brings the credits to the debits; a join would read and total the lines per side.
+    document = Window.partitionBy("document_number")
+    credit = F.when(is_credit(), F.struct("gl_account", "amount"))
+    debits = account_totals.withColumns(
+        {
+            "credits": F.collect_list(credit).over(document),
+            "credit_total": F.sum(credit["amount"]).over(document),
+        }
+    ).where(is_debit())
+    share = F.col("credit.amount") / F.col("credit_total")
+    return debits.withColumn("credit", F.explode("credits")).select(
+        F.col("credit.gl_account").alias("credit_account"),
+        F.col("gl_account").alias("debit_account"),
+        (F.col("amount") * share).alias("flow"),
     )
-    share = F.col("amount") / F.sum("amount").over(Window.partitionBy("document_number"))
-    credited = account_totals.where(is_credit()).select(
-        "document_number", F.col("gl_account").alias("credit_account"), share.alias("share")
-    )
-    flow = F.col("amount") * F.col("share")
-    return debited.join(credited, "document_number").withColumn("flow", flow)

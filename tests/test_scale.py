@@ -134,3 +134,10 @@ def test_flows_are_shared_out_in_as_many_tasks_as_the_lines_need(transfers, smal
     found = spend.account_flow_matrix(transfers)
     assert tasks_by("document_number", plan_of(found)) == {20}
     assert rows(found) == [("1000", "6000", 499_500.0, 999), ("6000", "1000", 1.0, 1)]
+
+
+def test_flows_need_one_scan_shuffle_and_sort_of_the_lines(transfers, small_tasks):
+    plan = plan_of(spend.account_flow_matrix(transfers))
+    assert plan.count("FileScan parquet [document_number") == 1
+    assert plan.count("Exchange hashpartitioning(document_number") == 1
+    assert plan.count("Sort [document_number") == 1
