@@ -5,12 +5,13 @@ from __future__ import annotations
 from dataclasses import asdict
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ledgerwright.distributed.hot_keys import per_key
 from ledgerwright.distributed.joins import first_per_key, join_back, split_by_keys
 from ledgerwright.functions.lines import line_count
+from ledgerwright.functions.money import or_zero, total
 from ledgerwright.ledger import CALENDAR_NOTE, Ledger
 from ledgerwright.operators.checks import document_fault, ledger_balance_check
 from ledgerwright.operators.cleaning import conform, union_all
@@ -51,7 +52,7 @@ def load_all_feeds(source: Ledger, store: Store) -> Snapshot:
     with scratch_scope(), store.new_version() as draft:
         readers = (_source_lines, _message_lines, _extract_lines, _earlier_lines)
         feeds = side_by_side(spark, [partial(read, source, draft) for read in readers])
-        doubtful, plain = _split_doubtful(
+        doubtful, plain, received = _split_doubtful(
             union_all(
                 conform(rows.withColumn("feed", F.lit(feed)), LOADED_LINES)
                 for feed, rows in zip(FEEDS, feeds)
@@ -67,12 +68,7 @@ def load_all_feeds(source: Ledger, store: Store) -> Snapshot:
         ]
         side_by_side(spark, [partial(draft.replace_table, *write) for write in writes])
         draft.notes[CALENDAR_NOTE] = asdict(source.calendar)
-
-        lines = plain.unionByName(doubtful)
-        received, stored = (rows.groupBy("feed").count() for rows in (lines, line_outcomes(draft)))
-        require_same(received, stored, "a feed's lines were lost or doubled")
-        balance = ledger_balance_check(Ledger(spark, draft))
-        require_none(balance.where(~F.col("balanced")), "the loaded lines must balance")
+        _verify(draft, received)
     return draft
 
 
@@ -82,27 +78,71 @@ def line_outcomes(snapshot: Snapshot) -> DataFrame:
     return loaded.unionByName(snapshot.read(LINES_SET_ASIDE))
 
 
-def _split_doubtful(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lines that need a closer look, stored without the ledger's copies, and all others.
+def _verify(draft: Draft, received: dict[str, int]) -> None:
+    """Check the number of each feed's lines and the balance, in one pass over what was stored."""
+    totals = materialize(
+        line_outcomes(draft)
+        .groupBy("feed", "outcome", "debit_credit")
+        .agg(line_count().alias("lines"), total().alias("amount_local"))
+    )
+    due = draft.spark.range(1).select(*[F.lit(received[feed]).alias(feed) for feed in FEEDS])
+    require_same(due, totals.agg(*_lines_per_feed()), "a feed's lines were lost or doubled")
+    loaded = Ledger(draft.spark).with_postings(totals.where(F.col("outcome") == LOADED))
+    balance = ledger_balance_check(loaded)
+    require_none(balance.where(~F.col("balanced")), "the loaded lines must balance")
+
+
+def _split_doubtful(lines: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """The lines that need a closer look, all others, and the number of lines of each feed.
 
     A few columns tell which documents are sound, repeat no line and come from one feed alone. Those
-    are loaded as they are, so their whole lines are shuffled only to be written.
+    are loaded as they are, so their whole lines are shuffled only to be written. The lines of the
+    rest are stored. The ledger's copies are neither stored nor counted.
     """
-    documents = materialize(per_key(lines, "document_number", _doubtful_documents))
+    # Both count after the last shuffle, where a task that is run again does not count twice.
+    delivered, dropped = Observation(), Observation()
+    documents = materialize(
+        per_key(lines, "document_number", _describe_documents)
+        .observe(delivered, *[or_zero(F.sum(feed)).alias(feed) for feed in FEEDS])
+        .where(~F.col("is_plain"))
+        .select("document_number")
+    )
     doubtful, plain = split_by_keys(lines, documents, ["document_number"])
     is_earlier = F.col("feed") == "ledger"
-    once = doubtful.where(is_earlier).distinct().unionByName(doubtful.where(~is_earlier))
-    return materialize(once), plain
+    once = materialize(
+        doubtful.where(is_earlier)
+        .groupBy(*lines.columns)
+        .agg(line_count().alias("lines"))
+        .observe(dropped, or_zero(F.sum(F.col("lines") - 1)).alias("copies"))
+        .drop("lines")
+        .unionByName(doubtful.where(~is_earlier))
+    )
+    received = delivered.get
+    return once, plain, received | {"ledger": received["ledger"] - dropped.get["copies"]}
 
 
-def _doubtful_documents(lines: DataFrame) -> DataFrame:
+def _describe_documents(lines: DataFrame) -> DataFrame:
+    """Each document with the number of its lines in each feed, and whether it ``is_plain``."""
+    alike = lines.groupBy("feed", *LINE_KEY, "debit_credit", "amount_local")
     is_plain = (
         document_fault().isNull()
-        & (F.count_distinct("line_item") == line_count())
-        & (F.min(_precedence()) == F.max(_precedence()))
+        & (F.sum("lines") == line_count())
+        & (F.sum("lines") == F.greatest(*map(_lines_of, FEEDS)))
     )
-    documents = lines.groupBy("document_number").agg(is_plain.alias("is_plain"))
-    return documents.where(~F.col("is_plain")).select("document_number")
+    return (
+        alike.agg(line_count().alias("lines"))
+        .groupBy("document_number")
+        .agg(is_plain.alias("is_plain"), *_lines_per_feed())
+    )
+
+
+def _lines_of(feed: str) -> Column:
+    """Aggregate: the sum of one feed's ``lines``."""
+    return or_zero(F.sum(F.when(F.col("feed") == feed, F.col("lines"))))
+
+
+def _lines_per_feed() -> list[Column]:
+    return [_lines_of(feed).alias(feed) for feed in FEEDS]
 
 
 def _precedence() -> Column:

@@ -98,6 +98,39 @@ def test_a_load_stores_only_the_lines_of_doubtful_documents_on_the_way(make, sto
     assert max(size for _, columns, size in steps if "line_item" in columns) == 4
 
 
+@pytest.fixture
+def actions(spark, monkeypatch, configure):
+    """The plan of everything that a job writes or collects."""
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plans, frame = [], type(spark.range(0))
+
+    def record(owner, name, rows_of):
+        run = getattr(owner, name)
+
+        def recording(self, *arguments, **options):
+            plans.append(plan_of(rows_of(self)))
+            return run(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, recording)
+
+    record(frame, "collect", lambda rows: rows)
+    for name in ("save", "parquet"):
+        record(DataFrameWriter, name, lambda writer: writer._df)
+    return plans
+
+
+def scans_of(folder: str, plans: list[str]) -> int:
+    return len(re.findall(rf"FileScan parquet .*{re.escape(folder)}", "\n".join(plans)))
+
+
+def test_a_load_is_verified_in_one_pass_over_what_it_stored(make, store, actions):
+    lines = [row for n in range(2_000) for row in entry(n, RENT, CASH, "1.00")]
+    feeds.load_all_feeds(make.ledger(lines), store)
+    # Two narrow passes find the doubtful documents; one takes their lines, and one the others.
+    assert scans_of("/fact_gl_posting.parquet", actions) == 4
+    assert scans_of("/fact_gl_posting/load=", actions) == 1
+
+
 def test_both_sides_are_reconciled_in_as_many_tasks_as_the_lines_need(transfers, small_tasks):
     found = reconciliation.source_ledger_reconciliation(transfers)
     assert tasks_by("document_number", plan_of(found)) == {20}

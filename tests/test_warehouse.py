@@ -5,7 +5,8 @@ import pytest
 from ledgerwright import FiscalCalendar, open_ledger, tables
 from ledgerwright.operators import checks, postings, reports
 from ledgerwright.plans import loading as jobs
-from ledgerwright.warehouse import loading, maintenance, totals
+from ledgerwright.sources.store import Draft
+from ledgerwright.warehouse import feeds, loading, maintenance, totals
 from ledgerwright.warehouse.verification import VerificationError
 from tests.support.comparison import rows
 from tests.support.ledgers import CASH, MASTER_DATA, RENT, document, entry, line
@@ -75,6 +76,50 @@ def test_a_warehouse_remembers_its_calendar(spark, make, store):
     ]
 
 
+def test_a_load_of_all_feeds_drops_exact_copies_and_no_other_odd_line(make, store):
+    lines = [
+        *entry(1, RENT, CASH, "1.00") * 3,
+        *entry(2, RENT, CASH, "2.00"),
+        *entry(2, RENT, CASH, "2.50"),
+        *entry(3, RENT, CASH, "3.00"),
+        line(3, 1, RENT, "D", "3.00", reference="not a copy"),
+        *entry(4, RENT, CASH, "4.00", document_number=None) * 2,
+        *entry(5, RENT, CASH, "5.00", line_item=None),
+        *[line(6, 1, RENT, None, None)] * 2,
+    ]
+    loaded = feeds.line_outcomes(feeds.load_all_feeds(make.ledger(lines), store))
+    assert rows(loaded.groupBy("document_number", "outcome").count()) == [
+        (None, "loaded", 2),
+        ("0000000001", "loaded", 2),
+        ("0000000002", "loaded", 4),
+        ("0000000003", "faulty", 3),
+        ("0000000005", "loaded", 2),
+        ("0000000006", "faulty", 1),
+    ]
+
+
+@pytest.mark.parametrize(
+    "spoil, problem",
+    [
+        (lambda lines: lines.where("feed != 'source'"), "lost or doubled"),
+        (lambda lines: lines.replace("C", "D", "debit_credit"), "must balance"),
+    ],
+)
+def test_a_load_of_all_feeds_that_was_stored_wrongly_is_not_published(
+    make, store, monkeypatch, spoil, problem
+):
+    write = Draft.replace_table
+
+    def spoiling_write(draft, table, lines):
+        return write(draft, table, spoil(lines) if table is feeds.LOADED_LINES else lines)
+
+    monkeypatch.setattr(Draft, "replace_table", spoiling_write)
+    source = make.ledger(entry(1, RENT, CASH, "1.00"), source_documents=[document(2)])
+    with pytest.raises(VerificationError, match=problem):
+        feeds.load_all_feeds(source, store)
+    assert store.snapshot().version == 0
+
+
 def test_an_upsert_replaces_whole_documents_even_across_periods(spark, make, store):
     folder = make.folder(
         [
