stream_posting_volume: write one file per range and batch

Symptom: The job took 370 CPU seconds a GB, most of them for writing and reading back a result of only 315,407 rows.
Evidence: Spark runs a stream with state without adaptive execution and ignores the store's rebalance hint, so each state partition wrote a tiny file to each 30-day range in each batch. Reading them back took 232 tasks.
Fix: Turn adaptive execution on for the write of a batch, so the changed figures are gathered by range first. State and stored layout are as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1103 -> 451 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.44 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 1654 -> 826 s, shuffle 0.50 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 2.55 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 135 -> 101 MB; with hot keys, at 1 GB of input CPU 1043 -> 396 s, shuffle 0.14 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.44 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,7 +10,8 @@ from ledgerwright.functions.lines import credit_total, debit_total, line_count
 from ledgerwright.functions.money import TOTAL
 from ledgerwright.ledger import Ledger
 from ledgerwright.operators.reports import profit_and_loss_lines
-from ledgerwright.sources.store import Store
+from ledgerwright.session import with_settings
+from ledgerwright.sources.store import Draft, Store
 from ledgerwright.streaming.sinks import KeyedTable, day_range, to_store
 from ledgerwright.tables import Table
 
@@ -64,4 +66,12 @@ def track_posting_volume(ledger: Ledger, store: Store) -> DataStreamWriter:
         .agg(line_count().alias("lines"), debit_total().alias("debit_total"))
         .withColumn("span_start", F.col("window.start"))
     )
-    return to_store(totals, store, POSTING_VOLUME.upsert)
+
+    def apply(draft: Draft, changed: DataFrame) -> None:
+        # Spark turns adaptive execution off for a stream with state, and the store's rebalancing
+        # with it, so every state partition would write a tiny file to every range. The batch has
+        # been planned by now, and the setting reaches only the write.
+        with with_settings(changed.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            POSTING_VOLUME.upsert(draft, changed)
+
+    return to_store(totals, store, apply)

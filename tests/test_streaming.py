@@ -216,6 +216,24 @@ def test_the_rows_a_batch_reads_do_not_grow_with_history(spark, store, tmp_path,
     assert max(per_batch[20:]) <= 1.1 * max(per_batch[:20]) < 400
 
 
+def test_a_batch_of_volumes_adds_one_file_to_each_range_it_touches(spark, make, store, tmp_path):
+    lines = [
+        line(n, 1, RENT, "D", "1.00", entered_at=NINE + timedelta(days=days, minutes=20 * n))
+        for days in (0, 60)
+        for n in range(20)
+    ]
+    odd = [
+        *[line(20, 1, RENT, "D", "2.00", entered_at=NINE, doc_type_key=None)] * 2,
+        line(21, 1, RENT, "D", None, entered_at=NINE, doc_type_key=99),
+        line(22, 1, RENT, None, "3.00", entered_at=NINE),
+    ]
+    feed = land(tmp_path, POSTINGS, lines, odd)
+    found = streams.stream_posting_volume(spark, make.folder(), store.root, feed, batch_bytes=1)
+    assert len(found.inputFiles()) == 3
+    expected = run_sql(reference_sql("stream_posting_volume"), make.folder(lines + odd))
+    assert_same_table(found.toArrow(), expected)
+
+
 def test_compaction_keeps_the_current_rows_and_the_removals(spark, store, monkeypatch):
     monkeypatch.setattr(sinks, "_LOADS_BEFORE_COMPACTION", 2)
     keyed = sinks.KeyedTable(Table("prices", {"item": "string", "edition": "int"}), ["item"])
