@@ -11,7 +11,6 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwright.distributed.joins import join_back
 from ledgerwright.functions.conditions import holds
 from ledgerwright.functions.lines import credit_total, debit_total, document_count, line_count
 from ledgerwright.ledger import Ledger, open_ledger
@@ -98,14 +97,9 @@ def upsert_postings(spark: SparkSession, data_dir: str, output_dir: str | None =
     source, store = open_ledger(spark, data_dir), Store(spark, output_dir)
     maintenance.adopt(store, source, _LEDGER, distinct=True)
     with store.new_version() as draft:
-        origins = maintenance.upsert_documents(draft, _built_lines(source, draft))
-    return join_back(store.snapshot().read(POSTINGS), origins, ["document_number"], "left").select(
-        *LINE_KEY,
-        "gl_account_key",
-        "fiscal_period_key",
-        "amount_local",
-        "debit_credit",
-        F.coalesce("origin", F.lit("kept")).alias("origin"),
+        merged = maintenance.upsert_documents(draft, _built_lines(source, draft))
+    return merged.select(
+        *LINE_KEY, "gl_account_key", "fiscal_period_key", "amount_local", "debit_credit", "origin"
     )
 
 

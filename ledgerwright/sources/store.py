@@ -58,6 +58,10 @@ class Snapshot:
         """The rows of some of a table's files, named as ``input_file_name`` names them."""
         return self._read(table, sorted(map(_within_table, files)))
 
+    def read_other_files(self, table: Table, files: Collection[str]) -> DataFrame:
+        """The rows that ``read_files`` leaves out."""
+        return self._read(table, self._without(table, files))
+
     def loads_per_partition(self, table: Table) -> Counter[int | None]:
         folders = set(map(_folder, self.folders.get(table.name, [])))
         values = (folder.rpartition("=")[2] for folder in sorted(folders))
@@ -74,6 +78,19 @@ class Snapshot:
             for alike in _by_layout(self.folders.get(table.name, []))
         )
 
+    def _without(self, table: Table, files: Collection[str]) -> list[str]:
+        """A table's folders; those that hold any of ``files`` give way to their other files."""
+        dropped = set(map(_within_table, files))
+        touched = set(map(_folder, dropped))
+        entries = []
+        for entry in self.folders.get(table.name, []):
+            if entry in touched:
+                names = Location(self.spark, f"{self.root}/{table.name}/{entry}").names()
+                entries += [f"{entry}/{name}" for name in names if name.endswith(_DATA_SUFFIX)]
+            else:
+                entries.append(entry)
+        return [entry for entry in entries if entry not in dropped]
+
     def _read(self, table: Table, folders: list[str]) -> DataFrame:
         # A load's files never change, so they need to be listed only once.
         contents = (table.name, table.schema, *folders)
@@ -124,16 +141,7 @@ class Draft(Snapshot):
 
     def replace_files(self, table: Table, rows: DataFrame, files: Collection[str]) -> DataFrame:
         """Put rows of any partitions in place of those that ``read_files`` gives for ``files``."""
-        dropped = set(map(_within_table, files))
-        touched = set(map(_folder, dropped))
-        entries = []
-        for entry in self.folders.get(table.name, []):
-            if entry in touched:
-                names = Location(self.spark, f"{self.root}/{table.name}/{entry}").names()
-                entries += [f"{entry}/{name}" for name in names if name.endswith(_DATA_SUFFIX)]
-            else:
-                entries.append(entry)
-        kept = [entry for entry in entries if entry not in dropped]
+        kept = self._without(table, files)
         return self._put(table, self._write(table, rows), kept)
 
     def _put(self, table: Table, written: list[str], kept: list[str]) -> DataFrame:

@@ -10,16 +10,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwright.distributed.hot_keys import distinct_in_order
+from ledgerwright.distributed.joins import join_back
 from ledgerwright.functions.lines import line_count
 from ledgerwright.functions.money import total
 from ledgerwright.ledger import CALENDAR_NOTE, Ledger
 from ledgerwright.operators import master_data
-from ledgerwright.session import side_by_side
+from ledgerwright.operators.cleaning import union_all
+from ledgerwright.session import side_by_side, with_settings
 from ledgerwright.sources.scratch import materialize
 from ledgerwright.sources.store import Draft, Store
 from ledgerwright.tables import COST_CENTERS, LINE_KEY, POSTINGS, Table
 from ledgerwright.warehouse.verification import require_none, require_unique_members
 
+# The posting table itself, with one more column that is filled for the lines an upsert brought.
+_MERGED_LINES = Table(POSTINGS.name, {**POSTINGS.types, "origin": "string"}, POSTINGS.partition_by)
+# A task gets one large period or several small ones, so it can keep a file open for each instead of
+# holding all its rows to sort them by period. Spark still sorts what is left beyond this number.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def adopt(store: Store, source: Ledger, tables: Collection[Table], distinct: bool = False) -> None:
     """Start a store off with copies, keys included, of those tables of ``source`` that it lacks.
@@ -46,7 +54,7 @@ def upsert_documents(draft: Draft, lines: DataFrame) -> DataFrame:
     """Store whole documents: each loses any lines it had and gets those in ``lines``.
 
     Only the files that hold such earlier lines are rewritten, so new documents cost just their own
-    rows. Returns each of these documents with its ``origin``, replaced or inserted.
+    rows. Returns all stored lines, read back, with their ``origin``: replaced, inserted or kept.
     """
     lowest, highest = lines.agg(F.min("document_number"), F.max("document_number")).first()
     outdated = materialize(
@@ -59,14 +67,14 @@ def upsert_documents(draft: Draft, lines: DataFrame) -> DataFrame:
     # At most one value per file of the table, all of which Spark has listed for the scan.
     files = [file for (file,) in outdated.select("file").distinct().collect()]
     kept = draft.read_files(POSTINGS, files).join(outdated, "document_number", "left_anti")
-    draft.replace_files(POSTINGS, kept.unionByName(lines), files)
-
-    return (
-        lines.select("document_number", F.lit(False).alias("was_stored"))
-        .union(outdated.select("document_number", F.lit(True)))
-        .groupBy("document_number")
-        .agg(F.when(F.some("was_stored"), "replaced").otherwise("inserted").alias("origin"))
-    )
+    replaced = outdated.select("document_number").distinct().withColumn("origin", F.lit("replaced"))
+    new = join_back(lines, replaced, ["document_number"], "left").fillna({"origin": "inserted"})
+
+    # Read without ``origin``, which in these files would be that of an earlier upsert.
+    untouched = draft.read_other_files(POSTINGS, files)
+    with with_settings(draft.spark, _WRITE_UNSORTED):
+        written = draft.replace_files(_MERGED_LINES, union_all([kept, new]), files)
+    return union_all([untouched, written]).fillna({"origin": "kept"})
 
 
 def replace_periods(draft: Draft, lines: DataFrame, periods: Collection[int]) -> None:

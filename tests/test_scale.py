@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerwright.distributed import hot_keys, joins
 from ledgerwright.operators import allocation, checks, corrections, postings, reconciliation, spend
+from ledgerwright.plans import loading
+from ledgerwright.tables import POSTINGS
 from ledgerwright.warehouse import feeds
 from tests.support.comparison import rows
 from tests.support.ledgers import CASH, RENT, document, entry, line
@@ -131,6 +133,15 @@ def test_a_load_is_verified_in_one_pass_over_what_it_stored(make, store, actions
     assert scans_of("/fact_gl_posting/load=", actions) == 1
 
 
+def test_an_upsert_lists_its_lines_straight_from_the_stored_ledger(spark, make, store):
+    lines = [row for n in range(3) for row in entry(n, RENT, CASH, "1.00")]
+    folder = make.folder(lines, source_documents=[document(2), document(3)])
+    merged = loading.upsert_postings(spark, folder, store.root)
+    assert "Join" not in plan_of(merged) and "Exchange" not in plan_of(merged)
+    assert set(merged.inputFiles()) == set(store.snapshot().read(POSTINGS).inputFiles())
+    assert rows(merged.groupBy("origin").count()) == [("inserted", 2), ("kept", 4), ("replaced", 2)]
+
+
 def test_both_sides_are_reconciled_in_as_many_tasks_as_the_lines_need(transfers, small_tasks):
     found = reconciliation.source_ledger_reconciliation(transfers)
     assert tasks_by("document_number", plan_of(found)) == {20}

@@ -159,6 +159,26 @@ def test_an_upsert_rewrites_only_the_files_of_the_documents_it_replaces(make, st
     ]
 
 
+def test_the_origin_of_a_line_is_that_of_the_latest_upsert(spark, make, store):
+    stored = [
+        *entry(1, RENT, CASH, "1.00") * 2,
+        line(1, 3, RENT, "D", None, fiscal_period_key=None),
+        *entry(9, RENT, CASH, "9.00", document_number=None),
+    ]
+
+    def origins(*documents):
+        folder = make.folder(stored, source_documents=list(documents))
+        merged = jobs.upsert_postings(spark, folder, store.root)
+        found = rows(merged.groupBy("document_number", "origin").count())
+        return {number and int(number): (origin, lines) for number, origin, lines in found}
+
+    kept, replaced, inserted = [(origin, 2) for origin in ("kept", "replaced", "inserted")]
+    assert origins(document(1), *[document(2)] * 2) == {None: kept, 1: replaced, 2: inserted}
+    assert origins(document(3)) == {None: kept, 1: kept, 2: kept, 3: inserted}
+    assert origins(document(2)) == {None: kept, 1: kept, 2: replaced, 3: kept}
+    assert origins() == {None: kept, 1: kept, 2: kept, 3: kept}
+
+
 def test_an_upsert_into_a_refreshed_warehouse_uses_its_keys(spark, make, store):
     jobs.refresh_warehouse(spark, make.folder(source_documents=[document(1)]), store.root)
     later = make.folder(source_documents=[document(2)])
